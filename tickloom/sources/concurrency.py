@@ -1,0 +1,21 @@
+"""Submit independent Spark jobs together, so that one's last tasks overlap another's first."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def for_each(
+    spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
+) -> list[Result]:
+    """Run ``job`` on a few items at once. A failure is raised only after all jobs have ended."""
+    with ThreadPoolExecutor() as pool:
+        # Each job gets its own copy of the caller's job group and other thread settings.
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [task.result() for task in running]

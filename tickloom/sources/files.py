@@ -1,0 +1,87 @@
+"""Folder listings and small marker files, on any file system that Spark can read."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# A file of this name says that the staged output in its folder is whole and may be published.
+COMPLETE_MARKER = "_COMPLETE"
+
+
+class Files:
+    """The Hadoop file system that holds ``location``. Table rows never pass through it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of ``path``."""
+        return self._system.makeQualified(self._path(path)).depth()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in ``folder`` that Spark does not hide; none if it is missing."""
+        return sorted(self._entries(folder))
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a new file, so that a reader sees all of it or nothing."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Rename a file or folder, refusing to replace anything."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def publish(self, staged: str, target: str) -> None:
+        """Add the data files under ``staged`` to the same subfolders of ``target``.
+
+        Each file is in exactly one of the two places, so an interrupted call can be repeated.
+        """
+        self.make_folder(target)
+        for name, status in self._entries(staged).items():
+            if status.isDirectory() and self.exists(f"{target}/{name}"):
+                self.publish(f"{staged}/{name}", f"{target}/{name}")
+            else:
+                self.rename(f"{staged}/{name}", f"{target}/{name}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent``, removed if the block succeeds and kept if it fails."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        yield folder
+        # The marker goes first, so that a half-removed folder never passes for complete output.
+        self._system.delete(self._path(f"{folder}/{COMPLETE_MARKER}"), False)
+        self._system.delete(self._path(folder), True)
+
+    def _entries(self, folder: str) -> dict[str, JavaObject]:
+        if not self.exists(folder):
+            return {}
+        statuses = self._system.listStatus(self._path(folder))
+        named = ((status.getPath().getName(), status) for status in statuses)
+        return {name: status for name, status in named if not name.startswith(("_", "."))}

@@ -1,0 +1,66 @@
+"""A lasting record of which steps of a job have finished, so that a restart can skip them."""
+
+import json
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from tickloom.sources.files import Files
+
+log = logging.getLogger(__name__)
+
+RUNNING = "running"
+SUCCESS = "success"
+FAILED = "failed"
+
+
+@dataclass(frozen=True)
+class Entry:
+    number: int
+    step: str
+    status: str
+    recorded_at: str
+    details: dict[str, Any]
+
+
+class Journal:
+    """A folder of numbered JSON files that is only ever added to.
+
+    Two writers cannot take the same number, so a second run that overlaps with a first one fails.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._files = Files(spark, folder)
+        self.entries = [
+            Entry(**json.loads(self._files.read_text(f"{folder}/{name}")))
+            for name in self._files.names(folder)
+        ]
+
+    def latest(self, status: str | None = None) -> dict[str, Entry]:
+        """The last entry of each step, or its last with ``status``, in the order steps began."""
+        return {entry.step: entry for entry in self.entries if status in (None, entry.status)}
+
+    def record(self, step: str, status: str, **details: Any) -> Entry:
+        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+        entry = Entry(len(self.entries) + 1, step, status, now, details)
+        self._files.write_text(f"{self._folder}/{entry.number:09}.json", json.dumps(asdict(entry)))
+        self.entries.append(entry)
+        log.info("%s: %s", step, status)
+        return entry
+
+    @contextmanager
+    def track(self, step: str, **details: Any) -> Iterator[None]:
+        """Record that ``step`` started and then how it ended. A failure is raised again."""
+        self.record(step, RUNNING, **details)
+        try:
+            yield
+        except Exception as error:
+            self.record(step, FAILED, **details, error=f"{type(error).__name__}: {error}")
+            raise
+        self.record(step, SUCCESS, **details)
