@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.sources.files import Files
+from tickloom.sources.scratch import staged
 from tickloom.sources.store import DatedTable, no_rows
 from tickloom.streaming.job import StreamJob
 
@@ -55,11 +56,8 @@ def upsert_batch(
     table: DatedTable, changes: DataFrame, key: Sequence[str], delete_if: Column | None = None
 ) -> None:
     """Upsert a batch's changes, computing them only once."""
-    changes.persist()
-    try:
-        table.upsert(changes, key, delete_if)
-    finally:
-        changes.unpersist()
+    with staged(changes) as computed:
+        table.upsert(computed, key, delete_if)
 
 
 def upsert_job(aggregates: DataFrame, key: Sequence[str], folder: str) -> StreamJob:
