@@ -38,9 +38,10 @@ def assert_same_rows(
 
 
 def assert_matches_sql(
-    result: DataFrame, archive: str, statement: str, abs_tol: float = 1e-10
+    result: DataFrame | pa.Table, archive: str, statement: str, abs_tol: float = 1e-10
 ) -> None:
-    actual, expected = result.toArrow(), run_sql(archive, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(archive, statement)
     assert actual.schema.names == expected.schema.names, expected.schema.names
     assert actual.schema.types == expected.schema.types, expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected), abs_tol)

@@ -7,13 +7,10 @@ and favour obviousness over speed. The tests hold the Spark jobs to them.
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def sql_definition(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``{{other}}`` replaced by that one as a subquery."""
-    path = next(_PACKAGE.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL definition named {name}")
-    text = path.read_text(encoding="utf-8")
+    """The statement in ``<name>.sql``, with each ``{{other}}`` filled in as a subquery."""
+    text = SQL_FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{sql_definition(match[1])})", text)

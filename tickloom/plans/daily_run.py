@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from tickloom.plans.end_of_day import load_end_of_day
 from tickloom.plans.ingestion import ingest_new_files
 from tickloom.plans.publishing import affected_dates, publish_enriched_quotes
+from tickloom.sources.archive import open_lake
 from tickloom.sources.journal import SUCCESS, Journal
-from tickloom.sources.lake import EventLake, Load
+from tickloom.sources.lake import Load
 from tickloom.sources.landing import Landing
 from tickloom.sources.store import MarketStore
 
@@ -34,7 +35,7 @@ def run_daily(
     lake loads that they have not yet finished. So the same call serves as the daily increment, as
     the restart after a stop, and as the restatement when late lines land for old dates.
     """
-    lake = EventLake(spark, f"{output_folder}/lake")
+    lake = open_lake(spark, output_folder)
     store = MarketStore(spark, output_folder)
     journal = run_journal(spark, output_folder)
 

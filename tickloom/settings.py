@@ -29,6 +29,8 @@ MAX_TASK_CELLS = Setting("spark.tickloom.maxTaskCells", 4_000_000)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where an aggregation on the same key follows it.

@@ -1,7 +1,8 @@
 """Read a market archive: a folder with one Parquet table for each stage of the data.
 
 ``csv_lines`` and ``json_lines`` hold landed feed lines, ``common_events`` the event lake, and
-``eod_trades`` and ``eod_quotes`` the corrected records. Each is stored as ``<name>.parquet``.
+``eod_trades`` and ``eod_quotes`` the corrected records. Each is stored as ``<name>.parquet``. The
+daily run writes the last three in this layout, so reports run directly on its output folder.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,13 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.sources.feeds import FEEDS
+from tickloom.sources.lake import EventLake
+from tickloom.sources.store import table_path
+
+
+def open_lake(spark: SparkSession, archive: str) -> EventLake:
+    """The archive's event lake, for jobs that add to it or follow it."""
+    return EventLake(spark, table_path(archive, "common_events"))
 
 
 def read_trades(spark: SparkSession, archive: str) -> DataFrame:
@@ -43,4 +51,4 @@ def read_lines(spark: SparkSession, archive: str, feeds: Sequence[str] = FEEDS)
 
 
 def _read(spark: SparkSession, archive: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{archive}/{table}.parquet")
+    return spark.read.schema(schema).parquet(table_path(archive, table)).select(*schema.names)

@@ -15,6 +15,11 @@ from tickloom import schemas
 from tickloom.sources.files import COMPLETE_MARKER, Files
 
 
+def table_path(archive: str, name: str) -> str:
+    """Where a market archive keeps one of its tables, as a single file or as a folder."""
+    return f"{archive.rstrip('/')}/{name}.parquet"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -123,14 +128,16 @@ def save_by_date(
 
 
 class MarketStore:
-    """The corrected trades and quotes, and the enriched quotes published from them."""
+    """The corrected trades and quotes of the archive at ``root``, and its enriched quotes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.trades = DatedTable(spark, f"{root}/trades", schemas.TRADES)
-        self.quotes = DatedTable(spark, f"{root}/quotes", schemas.QUOTES)
-        self.enriched = DatedTable(spark, f"{root}/enriched_quotes", schemas.ENRICHED_QUOTES)
+        self.trades = DatedTable(spark, table_path(root, "eod_trades"), schemas.TRADES)
+        self.quotes = DatedTable(spark, table_path(root, "eod_quotes"), schemas.QUOTES)
+        self.enriched = DatedTable(
+            spark, table_path(root, "enriched_quotes"), schemas.ENRICHED_QUOTES
+        )
         self.table_of_type = {schemas.TRADE: self.trades, schemas.QUOTE: self.quotes}
 
     def records(self) -> DataFrame:

@@ -28,8 +28,8 @@ from tickloom.schemas import (
     VENUE_ORDER,
     layout,
 )
+from tickloom.sources.archive import open_lake
 from tickloom.sources.feeds import FEEDS, to_events
-from tickloom.sources.lake import EventLake
 from tickloom.sources.landing import Landing
 from tickloom.sources.store import DatedTable, MarketStore, no_rows
 from tickloom.streaming.job import StreamJob
@@ -39,8 +39,8 @@ _CONTENT = layout(*(name for name in RECORDS.names if name != "arrival_tm"))
 
 
 def ingestion_job(landing: Landing, folder: str, files_per_batch: int = 10_000) -> StreamJob:
-    """Append the events of both feeds to the lake ``<folder>/lake`` as files land, exactly once."""
-    lake = EventLake(landing.spark, f"{folder}/lake")
+    """Append the events of both feeds to the lake in ``folder`` as files land, exactly once."""
+    lake = open_lake(landing.spark, folder)
     feeds = (
         to_events(landing.stream(feed, maxFilesPerTrigger=str(files_per_batch)), [feed])
         for feed in FEEDS
