@@ -53,7 +53,8 @@ def unusually_busy_slots(
     min_days: int = 2,
 ) -> DataFrame:
     """The half-hours with ``times_usual`` the symbol's mean count there on the days before."""
-    earlier = Window.partitionBy("symbol", "slot").orderBy("day_nb").rangeBetween(-lookback_days, -1)
+    same_slot = Window.partitionBy("symbol", "slot").orderBy("day_nb")
+    earlier = same_slot.rangeBetween(-lookback_days, -1)
     n, n_earlier = F.col("n_trades"), F.col("n_earlier")
     n_days = F.least("day_nb", F.lit(lookback_days))
     return (

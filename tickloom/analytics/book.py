@@ -51,6 +51,18 @@ class _Book:
     def is_best(self, exchange: str, side: str) -> Column:
         return F.col(f"{self.columns[exchange]}.{side}_pr") == F.col(f"best_{side}_pr")
 
+    def size_at_best(self, side: str) -> Column:
+        """The shares that all exchanges show at the best price; null if the side is not live."""
+        shown = (
+            F.when(self.is_best(name, side), F.col(f"{column}.{side}_size").cast("long"))
+            for name, column in self.columns.items()
+        )
+        return F.nullifzero(sum(size.otherwise(0) for size in shown))
+
+    def first_at_best(self, side: str) -> Column:
+        """The smallest name among the exchanges at the best price."""
+        return F.coalesce(*(F.when(self.is_best(name, side), name) for name in self.columns))
+
     def moments(self) -> OrderedGroups:
         """The book after the last quote of each distinct time, with the next such time."""
         return (
@@ -66,11 +78,7 @@ def best_quotes(quotes: DataFrame) -> DataFrame:
     book = _Book(quotes)
     best = []
     for side in SIDES:
-        shown = sum(
-            F.when(book.is_best(name, side), F.col(f"{column}.{side}_size")).otherwise(0).cast("long")
-            for name, column in book.columns.items()
-        )
-        best += [F.col(f"best_{side}_pr"), F.nullifzero(shown).alias(f"best_{side}_size")]
+        best += [F.col(f"best_{side}_pr"), book.size_at_best(side).alias(f"best_{side}_size")]
     return book.moments().rows.select(*SYMBOL_DAY, "event_tm", *best)
 
 
@@ -129,12 +137,11 @@ def trades_through_better_quotes(trades: DataFrame, quotes: DataFrame) -> DataFr
     }
 
     def best_elsewhere(side: str) -> Column:
-        first_at_best = F.coalesce(*(F.when(book.is_best(name, side), name) for name in book.columns))
         return F.struct(
             F.lit(side).alias("side"),
             "trade_pr",
             F.col(f"best_{side}_pr").alias("better_pr"),
-            first_at_best.alias("better_exchange"),
+            book.first_at_best(side).alias("better_exchange"),
         )
 
     price, better = F.col("trade_pr"), F.col("better_pr")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_valid_price
 from tickloom.operators.joins import broadcast_if_small
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import SYMBOL_DAY
 from tickloom.settings import MAX_TASK_CELLS
-from tickloom.sources.scratch import checkpoint
 
 # Added to the allowed distance, so that rounding cannot remove one of many equal prices.
 _SLACK = 1e-6

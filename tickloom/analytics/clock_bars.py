@@ -30,7 +30,7 @@ def price_bars(trades: DataFrame, length: timedelta) -> DataFrame:
 
 
 def bars_of_lengths(trades: DataFrame, minutes: Sequence[int] = (1, 5, 30)) -> DataFrame:
-    """Bars of several lengths, all rolled up from one set of short bars in one pass over the trades."""
+    """Bars of several lengths, rolled up from one set of short bars, so trades are read once."""
     enclosing = (
         F.struct(
             F.lit(length).alias("bar_minutes"),

@@ -1,4 +1,4 @@
-"""Daily figures per symbol. Only finite prices above zero count, but any trade makes a trading day."""
+"""Daily figures per symbol. Only valid prices count, but any trade makes a trading day."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,9 +90,10 @@ def carry_closes_forward(trades: DataFrame) -> DataFrame:
         .withColumnsRenamed({"trade_dt": "close_dt", "day_nb": "close_nb"})
     )
     listing = Window.partitionBy("symbol", "exchange").orderBy("close_nb")
+    next_close = F.lead("close_nb", default=len(calendar.days) - 1).over(listing)
     first_use, last_use = F.col("close_nb") + 1, F.col("last_use_nb")
     return (
-        closes.withColumn("last_use_nb", F.lead("close_nb", 1, len(calendar.days) - 1).over(listing))
+        closes.withColumn("last_use_nb", next_close)
         .where(first_use <= last_use)
         .withColumn("day_nb", F.explode(F.sequence(first_use, last_use)))
         .join(calendar.day_numbers(), "day_nb")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import FIVE_MINUTES, MICROSECOND, SECOND
 from tickloom.functions.prices import (
     BASIS_POINTS,
+    TOLERANCE,
     is_two_sided,
     is_valid_price,
     mid_price,
     sign_beyond,
 )
 from tickloom.operators.asof import as_of, over_span
-from tickloom.operators.ordered import count, highest, latest, lowest, previous
-from tickloom.schemas import IDENTITY, SYMBOL_DAY, VENUE_DAY, VENUE_ORDER
+from tickloom.operators.ordered import OrderedGroups, count, highest, latest, lowest, previous
+from tickloom.schemas import IDENTITY, SYMBOL_DAY, TAPE_ORDER, VENUE_DAY, VENUE_ORDER
 
 
 def classify_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def trading_costs(
     with_mids = (
         as_of(lookups, two_sided, VENUE_DAY, VENUE_ORDER, mid=latest(mid_price()))
         .rows.groupBy(*VENUE_DAY, "trade_tm", "event_seq_nb", "trade_pr")
-        .agg(F.min_by("mid", offset).alias("mid_before"), F.max_by("mid", offset).alias("mid_after"))
+        .agg(
+            F.min_by("mid", offset).alias("mid_before"), F.max_by("mid", offset).alias("mid_after")
+        )
         .where(before.isNotNull())
     )
     sign = F.coalesce(sign_beyond(F.col("trade_pr") - before), F.lit(0))
@@ -88,8 +91,33 @@ def trading_costs(
     )
 
 
+def bounce_spreads(trades: DataFrame, max_step: float = 0.25, min_pairs: int = 10) -> DataFrame:
+    """Each symbol's daily spread from its trades alone, by the estimator of Roll (1984).
+
+    Trades bounce between bid and ask, so successive price changes tend to undo each other, the more
+    so the wider the spread. The estimate is null where they do not. Changes of over ``max_step`` in
+    the logarithm are bad ticks and are left out.
+    """
+    days = OrderedGroups.of(trades.where(is_valid_price()), SYMBOL_DAY, TAPE_ORDER)
+    step, covariance = F.col("step"), F.col("covariance")
+    steps = (
+        days.scan(old_pr=previous("trade_pr"))
+        .with_columns(step=BASIS_POINTS * F.log(F.col("trade_pr") / F.col("old_pr")))
+        .scan(old_step=previous(step))
+    )
+    spread = F.when(covariance < -TOLERANCE, 2 * F.sqrt(-covariance))
+    return (
+        steps.rows.dropna(subset="old_step")
+        .where(F.greatest(F.abs(step), F.abs("old_step")) <= BASIS_POINTS * max_step)
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.count("*").alias("n_pairs"), F.covar_pop(step, "old_step").alias("covariance"))
+        .where(F.col("n_pairs") >= min_pairs)
+        .select(*SYMBOL_DAY, "n_pairs", spread.alias("implied_spread_bps"))
+    )
+
+
 def nearby_quoting(trades: DataFrame, quotes: DataFrame, reach: timedelta = SECOND) -> DataFrame:
-    """For every trade, the symbol's quotes within ``reach`` before and after, and their extremes."""
+    """For every trade, the number and extremes of its symbol's quotes within ``reach`` of it."""
     around = over_span(
         trades.select(*IDENTITY),
         quotes,

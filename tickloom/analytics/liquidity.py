@@ -12,7 +12,7 @@ from tickloom.schemas import QUOTE_VALUES, SYMBOL_DAY, VENUE_DAY, VENUE_ORDER
 
 
 def weigh_spreads_by_time(quotes: DataFrame) -> DataFrame:
-    """Spread and depth per symbol, exchange and day, each firm quote weighing as long as it stood."""
+    """Spread and depth per symbol, exchange and day, weighted by how long firm quotes stood."""
     stood_us = F.when(is_firm(), micros_between("event_tm", "next_tm"))
     weight = F.col("stood_us")
 

@@ -36,11 +36,11 @@ _FIRST_LOOKAHEAD = 256
 
 
 def move_bars(trades: DataFrame, move: float = 0.01) -> DataFrame:
-    """Cut each symbol's day into bars that end with the first trade over ``move`` from their open."""
+    """Cut each symbol's day into bars that end on the first trade over ``move`` from the open."""
     walk = _Walk(move + TOLERANCE)
     valid = trades.where(is_valid_price()).select(*SYMBOL_DAY, *TAPE_ORDER, "trade_pr")
     days = OrderedGroups.of(valid, SYMBOL_DAY, TAPE_ORDER)
-    if not days.is_cut:
+    if not days.cuts:
         return valid.groupBy(*SYMBOL_DAY).applyInArrow(lambda day: walk.bars(day), _BARS)
 
     entries = (

@@ -16,8 +16,8 @@ from tickloom.analytics import (
 from tickloom.analytics.clipping import clip_prices
 from tickloom.analytics.clock_bars import bars_of_lengths
 from tickloom.analytics.move_bars import move_bars
+from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_quotes, read_trades
-from tickloom.sources.scratch import new_workspace
 from tickloom.sources.store import save_by_date
 
 
@@ -129,6 +129,11 @@ def execution_quality(spark: SparkSession, archive: str) -> DataFrame:
     return execution.trading_costs(read_trades(spark, archive), read_quotes(spark, archive))
 
 
+def trade_implied_spread(spark: SparkSession, archive: str) -> DataFrame:
+    """Each symbol's daily spread as implied by its trades, for days without usable quotes."""
+    return execution.bounce_spreads(read_trades(spark, archive))
+
+
 def quotes_around_trades(spark: SparkSession, archive: str) -> DataFrame:
     """The quoting in the second before and after every trade."""
     return execution.nearby_quoting(read_trades(spark, archive), read_quotes(spark, archive))
@@ -165,6 +170,11 @@ def realized_volatility(spark: SparkSession, archive: str) -> DataFrame:
     return returns.daily_volatility(read_quotes(spark, archive))
 
 
+def price_jump_share(spark: SparkSession, archive: str) -> DataFrame:
+    """How much of each symbol's daily variance came from jumps."""
+    return returns.jump_variation(read_quotes(spark, archive))
+
+
 def symbol_market_beta(spark: SparkSession, archive: str) -> DataFrame:
     """How strongly each symbol's half-hourly returns follow the market."""
     return returns.market_betas(read_quotes(spark, archive))

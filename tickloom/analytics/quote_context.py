@@ -9,8 +9,8 @@ from tickloom.operators.asof import as_of
 from tickloom.operators.calendar import TradingCalendar, trade_dates
 from tickloom.operators.ordered import Reach, latest, total
 from tickloom.plans.enrichment import with_moving_average
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import IDENTITY, VENUE_DAY, VENUE_ORDER
-from tickloom.sources.scratch import checkpoint
 
 
 def with_venue_last_trade(quotes: DataFrame, trades: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def with_venue_last_trade(quotes: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def with_next_trade(quotes: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each quote with the first trade price and moving average at or after it, on any later day too.
+    """Each quote with the first trade price and moving average at or after it, on any day.
 
-    This looks into the quote's future: it is for studying what followed, never for a trading signal.
+    This looks into the quote's future: it is for studying what followed, not for trading signals.
     """
     backwards = -to_micros("event_tm")
     matched = as_of(
@@ -37,6 +37,7 @@ def with_next_trade(quotes: DataFrame, trades: DataFrame) -> DataFrame:
         with_moving_average(trades).withColumn("backwards", backwards),
         ["symbol"],
         ["backwards", "event_seq_nb", "exchange", "trade_dt"],
+        costly_events=True,
         next_trade_pr=latest("trade_pr"),
         next_mov_avg_pr=latest("mov_avg_pr"),
     )

@@ -1,5 +1,6 @@
 """Returns of the quote midpoint over clock intervals, and risk figures made from them."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from tickloom.schemas import SYMBOL_DAY, TAPE_ORDER
 
 PERIOD = ("trade_dt", "period_start")
 
-# A symbol with fewer returns than this gets no estimate of how it moves with others.
+# Fewer returns than this give no estimate of a symbol's jumps or of how it moves with others.
 MIN_RETURNS = 10
 
 
@@ -45,6 +46,30 @@ def daily_volatility(quotes: DataFrame, period: timedelta = FIVE_MINUTES) -> Dat
     )
 
 
+def jump_variation(quotes: DataFrame, period: timedelta = FIVE_MINUTES) -> DataFrame:
+    """Split each symbol's daily variance into steady movement and jumps.
+
+    A jump inflates a squared return but hardly its product with the neighbouring one, so these
+    products estimate the steady part: the bipower variation of Barndorff-Nielsen and Shephard.
+    """
+    size, n = F.abs("log_return"), F.count("*")
+    earlier_size = F.lag(size).over(Window.partitionBy(*SYMBOL_DAY).orderBy("period_start"))
+    bipower = math.pi / 2 * n * F.avg(size * F.col("earlier_size"))
+    excess = 1 - F.try_divide("steady_variance", "realized_variance")
+    return (
+        mid_returns(quotes, period)
+        .withColumn("earlier_size", earlier_size)
+        .groupBy(*SYMBOL_DAY)
+        .agg(
+            n.alias("n_returns"),
+            F.sum(size * size).alias("realized_variance"),
+            bipower.alias("steady_variance"),
+        )
+        .where(F.col("n_returns") >= MIN_RETURNS)
+        .withColumn("jump_share", F.greatest(excess, F.lit(0.0)))
+    )
+
+
 def market_betas(quotes: DataFrame, period: timedelta = HALF_HOUR) -> DataFrame:
     """Each symbol's least-squares line on the market, whose return is the mean of all symbols'."""
     own, market = F.col("log_return"), F.col("market_return")

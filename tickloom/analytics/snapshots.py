@@ -59,10 +59,14 @@ def _greatest_at_marks(
     )
 
 
-def take_snapshots(trades: DataFrame, quotes: DataFrame, step: timedelta = FIVE_MINUTES) -> DataFrame:
+def take_snapshots(
+    trades: DataFrame, quotes: DataFrame, step: timedelta = FIVE_MINUTES
+) -> DataFrame:
     """Each symbol's last valid trade and two-sided quote of the day at every mark."""
     records = trades.unionByName(quotes, allowMissingColumns=True)
-    marks = _greatest_at_marks(records, SESSION_OPEN, step, trade=_valid_trade(), quote=_valid_quote())
+    marks = _greatest_at_marks(
+        records, SESSION_OPEN, step, trade=_valid_trade(), quote=_valid_quote()
+    )
     return marks.select(
         *SYMBOL_DAY,
         F.col("mark_tm").alias("snapshot_tm"),

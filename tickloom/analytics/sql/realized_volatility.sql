@@ -1,14 +1,4 @@
-WITH mids AS (
-    SELECT trade_dt, symbol, time_bucket(INTERVAL 5 MINUTE, event_tm) AS period_start,
-           arg_max(mid, quote_nb) AS mid
-    FROM {{two_sided_quotes}}
-    GROUP BY ALL
-), changes AS (
-    SELECT *, ln(mid / lag(mid) OVER (PARTITION BY trade_dt, symbol ORDER BY period_start)) AS r
-    FROM mids
-)
 SELECT trade_dt, symbol,
        count(*) AS n_returns, sqrt(sum(r * r)) AS realized_vol, max(abs(r)) AS max_abs_return
-FROM changes
-WHERE r IS NOT NULL
+FROM {{five_minute_returns}}
 GROUP BY ALL

@@ -87,19 +87,20 @@ def average_crossovers(
     with_both = _with_average(with_fast, valid, "slow_avg_pr", -slow)
     side = direction_beyond(relative_change("fast_avg_pr", "slow_avg_pr"), margin)
     sided = with_both.withColumn("direction", side).dropna(subset="direction")
+    sided = sided.select(*SYMBOL_DAY, *VENUE_ORDER, "direction", "fast_avg_pr", "slow_avg_pr")
     # Trades of one moment are on the same side, so at most the first of them is a crossing.
     days = OrderedGroups.of(sided, SYMBOL_DAY, VENUE_ORDER, sized_like=valid)
     return (
         days.scan(earlier=previous("direction"))
         .rows.where(F.col("direction") != F.col("earlier"))
-        .select(*SYMBOL_DAY, "event_tm", "direction", "fast_avg_pr", "slow_avg_pr")
+        .drop("event_seq_nb", "earlier")
     )
 
 
 def far_from_market(
     trades: DataFrame, max_deviation: float = 0.05, span: timedelta = HALF_HOUR, min_trades: int = 3
 ) -> DataFrame:
-    """The trades priced over ``max_deviation`` from the mean of the strictly earlier ones in span."""
+    """The trades priced over ``max_deviation`` from the mean of the earlier ones in ``span``."""
     valid = _valid(trades)
     return (
         _with_average(valid, valid, "reference_pr", -span, -MICROSECOND)

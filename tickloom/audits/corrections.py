@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import to_micros, wall_clock
 from tickloom.operators.joins import with_group_aggregates
 from tickloom.operators.ordered import OrderedGroups, Reach, count, following, highest
-from tickloom.operators.versions import is_trade_or_quote, precedence, record_versions
+from tickloom.operators.versions import (
+    TIME_FIRST_KEY,
+    is_trade_or_quote,
+    precedence,
+    record_versions,
+)
 from tickloom.schemas import FEED_DAY, QUOTE, QUOTES, RECORD_KEY, RECORDS, VALUES
 
-_DELIVERY = (*RECORD_KEY, "arrival_tm")
+_DELIVERY = (*TIME_FIRST_KEY, "arrival_tm")
 
 
 def version_history(events: DataFrame) -> DataFrame:
     """Every version of every record, with the period in which it was the accepted one."""
     versions = record_versions(events)
     deliveries = versions.groupBy(*_DELIVERY).agg(F.max(F.struct(*VALUES)).alias("accepted"))
-    records = OrderedGroups.of(deliveries, RECORD_KEY, ["arrival_tm"], sized_like=versions)
+    records = OrderedGroups.of(deliveries, TIME_FIRST_KEY, ["arrival_tm"], sized_like=versions)
     return records.scan(version_nb=count(), valid_to=following("arrival_tm")).rows.select(
         *RECORD_KEY,
         F.col("version_nb").cast("int"),
@@ -35,7 +40,7 @@ def known_at(events: DataFrame, cutoff: datetime) -> DataFrame:
     had_arrived = F.col("arrival_tm") <= wall_clock(cutoff)
     return (
         record_versions(events)
-        .groupBy(*RECORD_KEY)
+        .groupBy(*TIME_FIRST_KEY)
         .agg(
             F.max(F.when(had_arrived, precedence())).alias("known"),
             F.bool_or(~had_arrived).alias("superseded_later"),
@@ -60,7 +65,7 @@ def changed_fields(events: DataFrame) -> DataFrame:
     )
     return (
         record_versions(events)
-        .groupBy(*RECORD_KEY)
+        .groupBy(*TIME_FIRST_KEY)
         .agg(F.max(earliest_first).alias("first"), F.max(precedence()).alias("final"))
         .where(first["arrival_tm"] < final["arrival_tm"])
         .select(
@@ -74,18 +79,24 @@ def changed_fields(events: DataFrame) -> DataFrame:
 
 
 def _variants(events: DataFrame) -> DataFrame:
-    """Each distinct version with its ``n_rows``, its record's last arrival and its place in it."""
+    """Each distinct version with its ``n_rows``, and how it stands among those of its record."""
     versions = record_versions(events)
     distinct = versions.groupBy(*_DELIVERY, *VALUES).agg(F.count("*").alias("n_rows"))
-    records = OrderedGroups.of(distinct, RECORD_KEY, ["arrival_tm", *VALUES], sized_like=versions)
-    return records.scan(last_arrival_tm=highest("arrival_tm", Reach.ALL), variant_nb=count()).rows
+    order = ["arrival_tm", *VALUES]
+    records = OrderedGroups.of(distinct, TIME_FIRST_KEY, order, sized_like=versions)
+    return records.scan(
+        variant_nb=count(),
+        record_variants=count(Reach.ALL),
+        last_arrival_tm=highest("arrival_tm", Reach.ALL),
+    ).rows
 
 
 def conflicts(events: DataFrame) -> DataFrame:
     """Deliveries that gave a record different values at once; unresolved if none came later."""
     return (
         _variants(events)
-        .groupBy(*_DELIVERY)
+        .where(F.col("record_variants") > 1)
+        .groupBy(*RECORD_KEY, "arrival_tm")
         .agg(
             F.count("*").alias("n_variants"),
             F.sum("n_rows").alias("n_rows"),

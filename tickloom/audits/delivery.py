@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import (
@@ -15,14 +15,18 @@ from tickloom.functions.clock import (
     micros_between,
     to_micros,
 )
+from tickloom.operators.calendar import trade_dates
 from tickloom.operators.joins import broadcast_if_small
-from tickloom.operators.ordered import OrderedGroups, Reach, count, following, scan, total
+from tickloom.operators.ordered import OrderedGroups, Reach, count, following, scan
 from tickloom.operators.versions import record_versions
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import FEED_DAY, RECORD_KEY, VENUE_DAY
 
 LATENCY_PERCENTILES = (50, 95, 99)
 RATE_SPANS = {"second": SECOND, "minute": MINUTE}
 
+_SECOND_US = in_micros(SECOND)
+
 
 def missing_sequence_numbers(records: DataFrame) -> DataFrame:
     """The ranges of numbers absent from each counter, which trades and quotes share."""
@@ -36,6 +40,52 @@ def missing_sequence_numbers(records: DataFrame) -> DataFrame:
     )
 
 
+def reused_numbers(records: DataFrame) -> DataFrame:
+    """The counters that gave one number to events at different times, as they do after a restart.
+
+    A request to resend such a number is ambiguous. ``reused_from`` is the earliest time at which
+    one of them was used for the last time, which dates a single restart.
+    """
+    numbers = records.groupBy(*VENUE_DAY, "event_seq_nb").agg(
+        F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm")
+    )
+    return (
+        numbers.where(F.col("first_tm") < F.col("last_tm"))
+        .groupBy(*VENUE_DAY)
+        .agg(
+            F.count("*").alias("n_reused"),
+            F.min("event_seq_nb").alias("first_reused"),
+            F.max("event_seq_nb").alias("last_reused"),
+            F.min("last_tm").alias("reused_from"),
+        )
+    )
+
+
+def volume_shortfalls(
+    records: DataFrame, below_share: float = 0.5, lookback_days: int = 5
+) -> DataFrame:
+    """The days on which an exchange has under ``below_share`` of its recent median of records.
+
+    Every stored day after an exchange's first is judged, so a day that it missed altogether shows
+    here although it holds no silence between two records.
+    """
+    counts = checkpoint(records.groupBy(*FEED_DAY).agg(F.count("*").alias("n_records")))
+    all_days = F.lit(trade_dates(counts)).cast("array<date>")
+    due = (
+        counts.groupBy("exchange")
+        .agg(F.min("trade_dt").alias("first_dt"))
+        .withColumn("trade_dt", F.explode(all_days))
+        .where(F.col("trade_dt") >= F.col("first_dt"))
+    )
+    before = Window.partitionBy("exchange").orderBy("trade_dt").rowsBetween(-lookback_days, -1)
+    return (
+        due.join(counts, list(FEED_DAY), "left")
+        .select(*FEED_DAY, F.zeroifnull("n_records").alias("n_records"))
+        .withColumn("usual_records", F.percentile("n_records", 0.5).over(before))
+        .where(F.col("n_records") < below_share * F.col("usual_records"))
+    )
+
+
 def latency_profile(events: DataFrame) -> DataFrame:
     """Exact percentiles of the delay to a record's first arrival, and how many settle overnight.
 
@@ -51,8 +101,9 @@ def latency_profile(events: DataFrame) -> DataFrame:
     order = ["delay", "symbol", "event_seq_nb"]
     by_delay = OrderedGroups.of(records, FEED_DAY, order, sized_like=versions)
     ranked = by_delay.scan(rank=count(), n_records=count(Reach.ALL)).rows
+    rank, n_records = F.col("rank"), F.col("n_records")
     percentiles = (
-        F.min(F.when(100 * F.col("rank") >= p * F.col("n_records"), F.col("delay"))).alias(f"p{p}_us")
+        F.min(F.when(100 * rank >= p * n_records, F.col("delay"))).alias(f"p{p}_us")
         for p in LATENCY_PERCENTILES
     )
     return ranked.groupBy(*FEED_DAY).agg(
@@ -107,25 +158,59 @@ def silences(records: DataFrame, longer_than: timedelta = FIVE_MINUTES) -> DataF
 def peak_rates(records: DataFrame) -> DataFrame:
     """Each exchange's busiest sliding second and minute of every day, and when they first ended.
 
-    A record raises the load at its time and lowers it one span later, so loads are running sums.
+    Counts per clock second show the few seconds in which a peak can end. Within those, a record
+    raises the load at its time and lowers it one span later, so loads are running sums over at
+    most a million microseconds.
     """
-    time = F.col("time")
-    steps = [F.struct(time, F.lit(None).cast("string").alias("expires"))]
-    for name, span in RATE_SPANS.items():
-        steps.append(F.struct((time + in_micros(span)).alias("time"), F.lit(name).alias("expires")))
-    changes = (
-        records.withColumn("time", to_micros("event_tm"))
-        .select(*FEED_DAY, "event_seq_nb", F.inline(F.array(*steps)))
-        .withColumn("is_record", F.isnull("expires"))
+    times = records.select(*FEED_DAY, to_micros("event_tm").alias("time"))
+    times = times.withColumn("second", F.col("time") - F.pmod("time", F.lit(_SECOND_US)))
+    counts = times.groupBy(*FEED_DAY, "second").agg(F.count("*").alias("n"))
+    candidate = [*FEED_DAY, "n_events", "span", "last_second", "load_before"]
+    so_far = Window.partitionBy(*candidate).orderBy("moment")
+    loads = (
+        times.join(broadcast_if_small(_seconds_that_shape_peaks(counts)), [*FEED_DAY, "second"])
+        .groupBy(*candidate, (F.col("time") + F.col("shift")).alias("moment"))
+        .agg(F.sum(F.when(F.col("shift") == 0, 1).otherwise(-1)).alias("step"))
+        .withColumn("load", F.col("load_before") + F.sum("step").over(so_far))
     )
-    is_record = F.col("is_record")
-    loads = {
-        name: total(F.when(is_record, 1).when(F.col("expires") == name, -1)) for name in RATE_SPANS
-    }
-    loaded = scan(changes, FEED_DAY, ["time", "is_record", "event_seq_nb"], **loads)
-
+    highest_and_first = F.struct("load", (-F.col("moment")).alias("earliness"))
     peaks = []
     for name in RATE_SPANS:
-        peaks.append(F.max(name).alias(f"peak_{name}_events"))
-        peaks.append(from_micros(F.max_by(time, F.struct(name, -time))).alias(f"peak_{name}_tm"))
-    return loaded.where(is_record).groupBy(*FEED_DAY).agg(F.count("*").alias("n_events"), *peaks)
+        peak = F.max(F.when(F.col("span") == name, highest_and_first))
+        peaks.append(peak["load"].alias(f"peak_{name}_events"))
+        peaks.append(from_micros(-peak["earliness"]).alias(f"peak_{name}_tm"))
+    return loads.groupBy(*FEED_DAY, "n_events").agg(*peaks)
+
+
+def _seconds_that_shape_peaks(counts: DataFrame) -> DataFrame:
+    """For each ``last_second`` in which a span can peak: that second, and the one that leaves it.
+
+    The load is ``load_before`` as the last second begins. ``shift`` is how long after their own
+    time the records of a ``second`` change it.
+    """
+    feed = Window.partitionBy(*FEED_DAY)
+
+    def total_through(offset_us: int) -> Column:
+        frame = feed.orderBy("second").rangeBetween(Window.unboundedPreceding, offset_us)
+        return F.zeroifnull(F.sum("n").over(frame))
+
+    spans = []
+    for name, length in RATE_SPANS.items():
+        in_whole_seconds = total_through(0) - total_through(-in_micros(length))
+        at_most = total_through(0) - total_through(-in_micros(length) - _SECOND_US)
+        spans.append(
+            F.struct(
+                F.lit(name).alias("span"),
+                F.lit([0, in_micros(length)]).alias("shifts"),
+                (at_most - F.col("n")).alias("load_before"),
+                (at_most >= F.max(in_whole_seconds).over(feed)).alias("can_peak"),
+            )
+        )
+    return (
+        counts.withColumns({"spans": F.array(*spans), "n_events": F.sum("n").over(feed)})
+        .select(*FEED_DAY, "n_events", F.col("second").alias("last_second"), F.inline("spans"))
+        .where("can_peak")
+        .withColumn("shift", F.explode("shifts"))
+        .withColumn("second", F.col("last_second") - F.col("shift"))
+        .drop("shifts", "can_peak")
+    )

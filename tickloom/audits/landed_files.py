@@ -10,9 +10,8 @@ from tickloom.sources.feeds import JSON_KEYS, parse_lines
 
 _FILE = ("feed", "landing_dt", "file_path")
 
-# A line's SHA-256 digest is read as four numbers of 15 hexadecimal digits.
-_DIGEST_PARTS = 4
-_PART_DIGITS = 15
+# A line's digest is this many 64-bit hashes with different seeds.
+_DIGEST_PARTS = 3
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -42,20 +41,15 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def find_redeliveries(lines: DataFrame) -> DataFrame:
     """Files that hold the same lines, in any order, as an earlier file of their feed.
 
-    A file's fingerprint is the sum of its lines' digests, 240 bits wide. It does not depend on
-    their order, it counts repeats, and it is added up where the lines are read, so no text moves.
+    A file's fingerprint is the sum of its lines' 192-bit digests. It does not depend on their
+    order, it counts repeats, and it is added up where the lines are read, so no text moves.
     """
-    fingerprint = {}
-    for part in range(_DIGEST_PARTS):
-        digits = F.substring("digest", 1 + part * _PART_DIGITS, _PART_DIGITS)
-        fingerprint[f"part_{part}"] = F.sum(F.conv(digits, 16, 10).cast("long").cast("decimal(20)"))
-    files = (
-        lines.withColumn("digest", F.sha2("line", 256))
-        .groupBy(*_FILE)
-        .agg(
-            F.count("*").alias("n_lines"),
-            *(part.alias(name) for name, part in fingerprint.items()),
-        )
+    fingerprint = {
+        f"part_{seed}": F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(20)"))
+        for seed in range(_DIGEST_PARTS)
+    }
+    files = lines.groupBy(*_FILE).agg(
+        F.count("*").alias("n_lines"), *(part.alias(name) for name, part in fingerprint.items())
     )
     landed = F.struct("landing_dt", "file_path")
     return (

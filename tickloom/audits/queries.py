@@ -6,9 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.audits import corrections, delivery, landed_files, sketches
-from tickloom.audits.validation import validate_events
+from tickloom.audits.validation import stray_spellings, validate_events
+from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_lines, read_quotes, read_records
-from tickloom.sources.scratch import new_workspace
 from tickloom.sources.store import save_by_date
 
 
@@ -32,6 +32,11 @@ def validate_market_events(spark: SparkSession, archive: str) -> DataFrame:
     return validate_events(read_events(spark, archive), new_workspace(spark, "validation")).failed
 
 
+def misspelt_symbols(spark: SparkSession, archive: str) -> DataFrame:
+    """The stored symbols that are another one in the wrong case or with stray spaces."""
+    return stray_spellings(read_records(spark, archive))
+
+
 def record_version_history(spark: SparkSession, archive: str) -> DataFrame:
     """The audit trail of all record versions, as read back from its table by trade date."""
     history = corrections.version_history(read_events(spark, archive))
@@ -83,6 +88,16 @@ def sequence_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return delivery.missing_sequence_numbers(read_records(spark, archive))
 
 
+def reused_sequence_numbers(spark: SparkSession, archive: str) -> DataFrame:
+    """The counters that gave out numbers twice in one day, and since when."""
+    return delivery.reused_numbers(read_records(spark, archive))
+
+
+def feed_volume_shortfalls(spark: SparkSession, archive: str) -> DataFrame:
+    """The days on which an exchange has under half its usual records, or none at all."""
+    return delivery.volume_shortfalls(read_records(spark, archive))
+
+
 def arrival_latency_profile(spark: SparkSession, archive: str) -> DataFrame:
     """How long each exchange takes to deliver records and to finish correcting them."""
     return delivery.latency_profile(read_events(spark, archive))

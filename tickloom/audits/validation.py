@@ -1,5 +1,6 @@
-"""Check typed trades and quotes for missing or impossible values before they are loaded."""
+"""Check typed trades and quotes for missing or impossible values and misspelt symbols."""
 
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import any_null, any_of
 from tickloom.functions.prices import is_finite, is_valid_price
+from tickloom.operators.joins import with_group_aggregates
 from tickloom.operators.versions import is_trade_or_quote, own_values
 from tickloom.plans.checks import require_same_counts
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import IDENTITY, VALUES_OF_TYPE
 
 
@@ -59,3 +62,22 @@ def validate_events(events: DataFrame, path: str) -> Validated:
         passed=written.where(has_passed).drop("outcome", "violations"),
         failed=written.where(~has_passed).drop("outcome"),
     )
+
+
+def stray_spellings(records: DataFrame) -> DataFrame:
+    """The symbols that differ from a more frequent one only in case or surrounding spaces.
+
+    All jobs compare symbols exactly, so these records miss their symbol's prices and its close.
+    """
+    spellings = records.groupBy("symbol").agg(
+        F.count("*").alias("n_records"),
+        F.min("trade_dt").alias("first_dt"),
+        F.max("trade_dt").alias("last_dt"),
+        F.translate(F.trim("symbol"), ascii_lowercase, ascii_uppercase).alias("plain"),
+    )
+    most_frequent = F.min_by("symbol", F.struct(-F.col("n_records"), "symbol"))
+    return (
+        with_group_aggregates(checkpoint(spellings), ["plain"], usual_symbol=most_frequent)
+        .where(F.col("symbol") != F.col("usual_symbol"))
+        .select("symbol", "usual_symbol", "n_records", "first_dt", "last_dt")
+    )

@@ -4,17 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.audits.corrections import known_at, look_up_versions
+from tickloom.audits.validation import validate_events
 from tickloom.catalog import QUERIES
 from tickloom.plans import ingestion, publishing
 from tickloom.plans.compaction import compact_lake
 from tickloom.plans.daily_run import run_daily, run_journal
 from tickloom.plans.end_of_day import EndOfDayBackfill, load_end_of_day
+from tickloom.plans.views import register_views
 from tickloom.settings import start_session
-from tickloom.sources.archive import open_lake
+from tickloom.sources.archive import open_lake, read_events, read_quotes, read_trades
 from tickloom.sources.landing import Landing
 from tickloom.sources.store import MarketStore, table_path
 from tickloom.streaming import lake_jobs
@@ -94,9 +97,42 @@ def follow_lake(
     _run_stream(LAKE_STREAMS[stream](open_lake(spark, archive).stream(), output), every)
 
 
+def validate(spark: SparkSession, archive: str, output: str, trade_dates: Dates = None) -> None:
+    """Write the lake's trades and quotes to two folders: those that pass all rules and the rest."""
+    validate_events(open_lake(spark, archive).read(trade_dates), output)
+
+
+def versions(
+    spark: SparkSession,
+    archive: str,
+    trade_date: date,
+    symbol: str,
+    numbers: Sequence[int],
+    output: str | None = None,
+) -> None:
+    """List all delivered versions of the records with these sequence numbers."""
+    _deliver(look_up_versions(read_events(spark, archive), trade_date, symbol, numbers), output)
+
+
+def as_known_at(
+    spark: SparkSession, archive: str, cutoff: datetime, output: str | None = None
+) -> None:
+    """Reproduce the trades and quotes as they were known at a past moment."""
+    _deliver(known_at(read_events(spark, archive), cutoff), output)
+
+
+def sql(spark: SparkSession, archive: str, statement: str, output: str | None = None) -> None:
+    """Run SQL on the views trades, quotes, trade_mov_avg, prior_close and quote_movement."""
+    register_views(read_trades(spark, archive), read_quotes(spark, archive))
+    _deliver(spark.sql(statement), output)
+
+
 def query(spark: SparkSession, archive: str, name: str, output: str | None = None) -> None:
-    """Run a named query, and write its result as Parquet or else print its first rows."""
-    result = QUERIES[name](spark, archive)
+    """Run a named query."""
+    _deliver(QUERIES[name](spark, archive), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -122,6 +158,10 @@ _COMMANDS = (
     compact,
     follow_landing,
     follow_lake,
+    validate,
+    versions,
+    as_known_at,
+    sql,
     query,
 )
 
@@ -129,9 +169,14 @@ _DATES = {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "
 _OPTIONS = {
     "landing": {"help": "the folder where the exchanges drop their files"},
     "archive": {"help": "the folder of the event lake and the tables"},
-    "output": {"help": "the folder for the result"},
+    "output": {"help": "the folder for the result; where optional, the default prints a few rows"},
     "landing_dates": _DATES,
     "trade_dates": _DATES,
+    "trade_date": {"type": date.fromisoformat, "metavar": "DATE"},
+    "symbol": {"help": "the symbol, exactly as it was delivered"},
+    "numbers": {"nargs": "+", "type": int, "metavar": "NUMBER"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "an exchange time: YYYY-MM-DDTHH:MM:SS"},
+    "statement": {"help": "a Spark SQL query"},
     "max_dates": {"type": int, "help": "stop after this many dates"},
     "stream": {"choices": LAKE_STREAMS},
     "every": {"help": "keep running at this interval, such as '10 seconds'; default: catch up"},

@@ -1,7 +1,7 @@
 """The plain SQL statements that define what the queries return.
 
-They lie in each package's ``sql`` folder, are written for DuckDB over the tables of a market archive
-and favour obviousness over speed. The tests hold the Spark jobs to them.
+They lie in each package's ``sql`` folder, are written for DuckDB over the tables of a market
+archive and favour obviousness over speed. The tests hold the Spark jobs to them.
 """
 
 import re

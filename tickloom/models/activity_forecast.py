@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HALF_HOUR, SESSION_CLOSE, SESSION_OPEN, half_hour_slot
 from tickloom.models.classifier import report_quality
 from tickloom.operators.calendar import trade_dates
-from tickloom.sources.scratch import checkpoint
+from tickloom.runtime.scratch import checkpoint
 
 SESSION_SLOTS = range(SESSION_OPEN // HALF_HOUR, SESSION_CLOSE // HALF_HOUR)
 

@@ -11,8 +11,8 @@ from tickloom.functions.prices import (
     mid_price,
     spread_bps,
 )
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import VENUE_DAY
-from tickloom.sources.scratch import checkpoint
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826

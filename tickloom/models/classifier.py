@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import OrderedGroups, total
-from tickloom.sources.files import Files
+from tickloom.runtime.files import Files
+from tickloom.runtime.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -31,26 +32,32 @@ class Classifier:
     probability: str
 
     def train(self, examples: DataFrame, model_folder: str) -> None:
-        """Fit the model and save it in ``model_folder``, which must not hold one yet."""
+        """Fit the model and save it in ``model_folder``, which must not hold one yet.
+
+        Equal examples are counted first and weigh as much as their number. With coarse features
+        the examples are thus read once, however many steps the fit takes.
+        """
+        label = F.col(self.label).cast("long").alias("label")
         # Laplace's rule, one featureless case of each outcome, keeps the fit defined on any input.
         prior = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
-        cases = examples.select(*self.features, F.col(self.label).cast("long").alias("label"))
+        cases = examples.select(*self.features, label).unionByName(prior, allowMissingColumns=True)
+        counted = checkpoint(cases.groupBy(*cases.columns).count())
         stages = [
             FeatureHasher(
                 inputCols=list(self.features), outputCol="features", numFeatures=_HASH_BUCKETS
             ),
-            LogisticRegression(regParam=_REGULARIZATION, tol=1e-4),
+            LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4),
         ]
-        model = Pipeline(stages=stages).fit(cases.unionByName(prior, allowMissingColumns=True))
-        model.save(f"{model_folder}/model")
+        Pipeline(stages=stages).fit(counted).save(f"{model_folder}/model")
 
     def score(self, rows: DataFrame, model_folder: str) -> DataFrame:
         """Add the probability of a yes according to the saved model."""
         scored = PipelineModel.load(f"{model_folder}/model").transform(rows)
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(self.probability))
+        chance_of_yes = vector_to_array("probability")[1]
+        return scored.select(*rows.columns, chance_of_yes.alias(self.probability))
 
     def quality(self, scored: DataFrame, baseline: str) -> dict[str, dict[str, float | None]]:
-        """Log loss and exact area under the ROC curve, of the model and of a baseline probability."""
+        """Log loss and exact area under the ROC curve of the model and of a baseline column."""
         outcome, p = F.col(self.label), F.col("p")
         scorers = F.create_map(F.lit("model"), self.probability, F.lit("baseline"), baseline)
         stacked = scored.select(outcome, F.explode(scorers).alias("scorer", "p"))

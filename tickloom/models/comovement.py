@@ -13,14 +13,14 @@ from tickloom.functions.clock import HALF_HOUR
 from tickloom.operators.components import smallest_connected
 from tickloom.operators.joins import with_group_aggregates
 from tickloom.operators.vectors import Vectors
-from tickloom.sources.scratch import checkpoint
+from tickloom.runtime.scratch import checkpoint
 
 
 def return_series(quotes: DataFrame, period: timedelta = HALF_HOUR) -> Vectors:
     """Each symbol's returns, centred and of unit length, so that dot products are correlations.
 
     A series has one entry for each period in which any symbol has a return, 0 where it has none, so
-    its length depends on the calendar and not on the traffic. Thin and constant series are left out.
+    its length depends on the calendar, not on the traffic. Thin and constant series are left out.
     """
     returns = checkpoint(mid_returns(quotes, period))
     periods = returns.select(*PERIOD).distinct().toArrow().sort_by("period_start")
@@ -87,7 +87,7 @@ def peer_groups(series: Vectors, n_peers: int = 3) -> DataFrame:
 
 
 def leading_factor(series: Vectors) -> DataFrame:
-    """Each symbol's loading on the first principal component, and the variance share it explains."""
+    """Each symbol's loading on the first principal component, and that one's share of variance."""
     eigenvalue, entries = series.leading_eigenvector()
     share = eigenvalue / max(series.count, 1)
     return entries.toDF("symbol", "loading").withColumn("explained_share", F.lit(share))

@@ -1,4 +1,4 @@
-"""Predict which newly delivered records will be superseded, so they can be treated as provisional."""
+"""Predict which new records will be superseded, so that they can be treated as provisional."""
 
 from datetime import date, timedelta
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, time_on
 from tickloom.models.classifier import Classifier, report_quality
 from tickloom.operators.joins import broadcast_if_small
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import RECORD_KEY
-from tickloom.sources.scratch import checkpoint
 
 CORRECTION_RISK = Classifier(
     "superseded", ("exchange", "rec_type", "outside_session", "arrived_late"), "risk"

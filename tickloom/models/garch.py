@@ -26,7 +26,7 @@ _FORECAST = (
 
 
 def forecast_volatility(quotes: DataFrame, period: timedelta = FIVE_MINUTES) -> DataFrame:
-    """Per symbol: the fitted model, its usual daily volatility, and that of the day after ``last_dt``.
+    """Per symbol: the model, its usual daily volatility, and that of the day after ``last_dt``.
 
     Volatilities are standard deviations of the log return over one day's quoting. A task holds a
     symbol's returns, one per period, whatever the number of its quotes.

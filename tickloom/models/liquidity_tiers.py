@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_two_sided, spread, spread_bps
 from tickloom.operators.ordered import Reach, count, scan
-from tickloom.sources.files import Files
-from tickloom.sources.scratch import checkpoint
+from tickloom.runtime.files import Files
+from tickloom.runtime.scratch import checkpoint
 
 MIN_QUOTES = 10
 
@@ -38,7 +38,8 @@ class TierModel:
         return _with_points(profiles, self.scaling).select(*profiles.columns, tier.alias("tier"))
 
     def save(self, spark: SparkSession, model_folder: str) -> None:
-        Files(spark, model_folder).write_text(f"{model_folder}/tiers.json", json.dumps(asdict(self)))
+        text = json.dumps(asdict(self))
+        Files(spark, model_folder).write_text(f"{model_folder}/tiers.json", text)
 
     @classmethod
     def load(cls, spark: SparkSession, model_folder: str) -> TierModel:
@@ -115,7 +116,8 @@ def _with_equal_groups(points: DataFrame, n_groups: int) -> DataFrame:
     """Add the ``group`` that ``ntile`` would give, without ranking all symbols in one task."""
     everyone = points.withColumn("market", F.lit(0))
     ranked = scan(everyone, ["market"], ["n_quotes", "symbol"], rank=count(), n=count(Reach.ALL))
-    before, size, n_larger = F.col("rank") - 1, F.floor(F.col("n") / n_groups), F.col("n") % n_groups
+    before = F.col("rank") - 1
+    size, n_larger = F.floor(F.col("n") / n_groups), F.col("n") % n_groups
     group = F.greatest(before / (size + 1), F.try_divide(before - n_larger, size))
     return ranked.withColumn("group", F.floor(group))
 

@@ -44,17 +44,19 @@ def discovery_shares(
     rivals = Window.partitionBy("symbol")
     gain = F.greatest("credit", F.lit(0.0))
     quote_share = F.col("n_quotes") / F.sum("n_quotes").over(rivals)
+    share_of_gain = F.try_divide(gain, F.sum(gain).over(rivals))
+    leaders_first = rivals.orderBy(F.desc("discovery_share"), "exchange")
     shares = credited.select(
         "symbol",
         "exchange",
         "n_quotes",
         quote_share.alias("quote_share"),
         F.zeroifnull(F.try_divide("credit", F.sum("credit").over(rivals))).alias("contribution"),
-        F.coalesce(F.try_divide(gain, F.sum(gain).over(rivals)), quote_share).alias("discovery_share"),
+        F.coalesce(share_of_gain, quote_share).alias("discovery_share"),
     )
     return shares.withColumns(
         {
             "lead_ratio": F.col("discovery_share") / F.col("quote_share"),
-            "leader_rank": F.row_number().over(rivals.orderBy(F.desc("discovery_share"), "exchange")),
+            "leader_rank": F.row_number().over(leaders_first),
         }
     )

@@ -12,8 +12,8 @@ from tickloom.models.price_discovery import discovery_shares
 from tickloom.models.quote_moves import predict_quote_moves
 from tickloom.operators.calendar import last_trade_date
 from tickloom.operators.versions import record_versions
+from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_quotes, read_trades
-from tickloom.sources.scratch import new_workspace
 
 
 def most_correlated_symbols(spark: SparkSession, archive: str) -> DataFrame:

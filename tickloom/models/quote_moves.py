@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import is_firm, sign_beyond
 from tickloom.models.classifier import Classifier, report_quality
 from tickloom.operators.ordered import following, previous, scan
+from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import IDENTITY, VENUE_DAY, VENUE_ORDER
-from tickloom.sources.scratch import checkpoint
 
 QUOTE_MOVE = Classifier("moved_up", ("size_lean", "size_imbalance", "last_move"), "up_probability")
 
 # The log ratio of the sizes is limited to this, so that an absurd size cannot dominate the fit.
 _MAX_LEAN = 4.0
 
+# It is also rounded to this step, which leaves a few thousand distinct examples to train on.
+_LEAN_STEP = 0.01
+
 
 def quote_examples(quotes: DataFrame) -> DataFrame:
     """The firm quotes whose successor has another mid, with features known at the quote's time."""
     level = F.col("bid_pr") + F.col("ask_pr")
     neighbours = {"last_level": previous(level), "next_level": following(level)}
     next_move = sign_beyond(F.col("next_level") - level)
-    lean = F.log(F.col("bid_size") / F.col("ask_size"))
+    log_ratio = F.rint(F.log(F.col("bid_size") / F.col("ask_size")) / _LEAN_STEP) * _LEAN_STEP
+    lean = F.greatest(F.lit(-_MAX_LEAN), F.least(F.lit(_MAX_LEAN), log_ratio))
     bid_share = F.col("bid_size") / (F.col("bid_size").cast("double") + F.col("ask_size"))
     return (
         scan(quotes.where(is_firm()), VENUE_DAY, VENUE_ORDER, **neighbours)
@@ -30,8 +34,8 @@ def quote_examples(quotes: DataFrame) -> DataFrame:
         .select(
             *IDENTITY,
             (next_move > 0).alias("moved_up"),
-            F.greatest(F.lit(-_MAX_LEAN), F.least(F.lit(_MAX_LEAN), lean)).alias("size_lean"),
-            (2 * bid_share - 1).alias("size_imbalance"),
+            lean.alias("size_lean"),
+            F.tanh(lean / 2).alias("size_imbalance"),
             F.zeroifnull(sign_beyond(level - F.col("last_level"))).alias("last_move"),
             bid_share.alias("bid_share"),
         )
@@ -39,7 +43,7 @@ def quote_examples(quotes: DataFrame) -> DataFrame:
 
 
 def predict_quote_moves(quotes: DataFrame, day: date | None, model_folder: str) -> DataFrame:
-    """Train on the dates before ``day`` and score that date, against the bid's share of the size."""
+    """Train on the dates before ``day`` and score that date, against the bid's share of size."""
     QUOTE_MOVE.train(quote_examples(quotes.where(F.col("trade_dt") < day)), model_folder)
     held_out = quote_examples(quotes.where(F.col("trade_dt") == day))
     scored = checkpoint(QUOTE_MOVE.score(held_out, model_folder))

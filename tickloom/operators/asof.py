@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import in_micros, to_micros
 from tickloom.operators.ordered import Measure, OrderedGroups, Reach
+from tickloom.operators.slices import find_cuts
+from tickloom.runtime.scratch import checkpoint
 
 # At equal positions rows are ordered by their role: before the probes, a probe, or after them.
 _ROLE = "_role"
@@ -26,6 +28,7 @@ def as_of(
     order: Sequence[str],
     *,
     strict: bool = False,
+    costly_events: bool = False,
     **measures: Measure,
 ) -> OrderedGroups:
     """Give each probe measures over the events of its group at or before it.
@@ -33,6 +36,7 @@ def as_of(
     Probes and events are compared on the first column of ``order``; with ``strict``, an event that
     is equal there counts as later. The other columns order the events among themselves. Every
     probe is returned once, and the result can be scanned further without another shuffle.
+    With ``costly_events``, the events are saved rather than computed twice where groups are cut.
     """
     position, *tie_breaks = order
     answers = events.select(
@@ -41,9 +45,12 @@ def as_of(
         F.lit(_LATE if strict else _EARLY).alias(_ROLE),
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
-    merged = probes.withColumn(_ROLE, F.lit(_PROBE)).unionByName(answers, allowMissingColumns=True)
+    asking, merged_order = probes.withColumn(_ROLE, F.lit(_PROBE)), [position, _ROLE, *tie_breaks]
+    cuts = find_cuts(_stack(asking, answers), by, merged_order)
+    if cuts and costly_events:
+        answers = checkpoint(answers)
     answered = (
-        OrderedGroups.of(merged, by, [position, _ROLE, *tie_breaks])
+        OrderedGroups.cut_at(cuts, _stack(asking, answers), by, merged_order)
         .scan(**{name: replace(measure, value=F.col(name)) for name, measure in measures.items()})
         .where(F.col(_ROLE) == _PROBE)
     )
@@ -72,31 +79,34 @@ def over_span(
     length = in_micros(end - start)
     role, position = F.col(_ROLE), F.col("_position")
 
-    answers = events.select(
+    asking = probes.withColumns(
+        {_ROLE: F.lit(_PROBE), "_position": to_micros("event_tm") + in_micros(end)}
+    )
+    entries = events.select(
         *by,
         "event_seq_nb",
+        F.lit(_EARLY).alias(_ROLE),
         to_micros("event_tm").alias("_position"),
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
-    entries_and_exits = answers.withColumn(_ROLE, F.explode(F.lit([_EARLY, _LATE]))).withColumn(
-        "_position", F.when(role == _LATE, position + length).otherwise(position)
-    )
-    merged = (
-        probes.withColumns(
-            {_ROLE: F.lit(_PROBE), "_position": to_micros("event_tm") + in_micros(end)}
-        )
-        .unionByName(entries_and_exits, allowMissingColumns=True)
-        .withColumn("_block", position - F.pmod(position, F.lit(length)))
-    )
+    exits = entries.withColumns({_ROLE: F.lit(_LATE), "_position": position + length})
+    block = position - F.pmod(position, F.lit(length))
+    merged = _stack(asking, entries, exits).withColumn("_block", block)
 
-    parts, wholes = {}, {}
+    heads, tails, wholes = {}, {}, {}
     for name, measure in measures.items():
         head, tail = f"_head_{name}", f"_tail_{name}"
-        parts[head] = Measure(F.when(role == _EARLY, F.col(name)), measure.fold, Reach.SO_FAR)
-        parts[tail] = Measure(F.when(role == _LATE, F.col(name)), measure.fold, Reach.AFTER)
+        heads[head] = Measure(F.when(role == _EARLY, F.col(name)), measure.fold, Reach.SO_FAR)
+        tails[tail] = Measure(F.when(role == _LATE, F.col(name)), measure.fold, Reach.AFTER)
         wholes[name] = measure.fold.combine(F.col(head), F.col(tail))
 
     # The sequence number is in the order only so that a crowded instant can be cut.
-    blocks = OrderedGroups.of(merged, [*by, "_block"], ["_position", _ROLE, "event_seq_nb"])
-    answered = blocks.scan(**parts).rows.where(role == _PROBE)
-    return answered.withColumns(wholes).select(*probes.columns, *measures)
+    blocks = OrderedGroups.of(merged, ["_block", *by], ["_position", _ROLE, "event_seq_nb"])
+    answered = blocks.scan(**heads).where(role != _EARLY).scan(**tails).where(role == _PROBE)
+    return answered.rows.withColumns(wholes).select(*probes.columns, *measures)
+
+
+def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import with_group_aggregates
-from tickloom.sources.scratch import checkpoint
+from tickloom.runtime.scratch import checkpoint
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def _downward(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its smallest neighbour."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root"))
+    new_root = F.coalesce("onward", "root").alias("root")
+    return edges.join(onward, "root", "left").select("node", new_root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -6,12 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_of
+from tickloom.runtime.scratch import checkpoint
 from tickloom.settings import MAX_BROADCAST_BYTES
-from tickloom.sources.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a flat table, and tell whether it is small enough to be copied to every executor."""
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
+    for name, kind in lookup.dtypes:
+        if kind == "string":
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    n_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_BYTES.get(lookup.sparkSession)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a flat lookup table once and mark it for broadcast if its measured size allows.
 
@@ -19,14 +29,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     a shuffle join, whose skewed partitions adaptive execution splits.
     """
     lookup = checkpoint(lookup)
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
-    for name, kind in lookup.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    n_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES.get(lookup.sparkSession):
-        return F.broadcast(lookup)
-    return lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
 def join_null_safe(

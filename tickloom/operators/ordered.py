@@ -16,8 +16,9 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, as_column
-from tickloom.operators.slices import CUT_GROUP, SLICE, find_cuts
+from tickloom.functions.columns import ColumnOrName, any_of, as_column
+from tickloom.operators.slices import CUT_GROUP, SLICE, Cuts, find_cuts
+from tickloom.runtime.scratch import checkpoint
 
 
 class Reach(Enum):
@@ -135,7 +136,7 @@ class OrderedGroups:
     sliced: DataFrame
     by: Sequence[str]
     order: Sequence[str]
-    is_cut: bool
+    cuts: Cuts | None
 
     @classmethod
     def of(
@@ -148,10 +149,19 @@ class OrderedGroups:
         """Group ``rows``, after a look at their keys to find the groups that need cutting.
 
         If ``rows`` are costly to compute, ``sized_like`` gives cheaper rows with similar keys to
-        look at instead, such as the input of an aggregation.
+        look at instead, such as the input of an aggregation. Cut groups are read twice, so costly
+        rows are then computed once and saved.
         """
         cuts = find_cuts(rows if sized_like is None else sized_like, by, order)
-        return cls(cuts.assign_slices(rows) if cuts else rows, by, order, cuts is not None)
+        if cuts and sized_like is not None:
+            rows = checkpoint(rows)
+        return cls.cut_at(cuts, rows, by, order)
+
+    @classmethod
+    def cut_at(
+        cls, cuts: Cuts | None, rows: DataFrame, by: Sequence[str], order: Sequence[str]
+    ) -> OrderedGroups:
+        return cls(cuts.assign_slices(rows) if cuts else rows, by, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -160,7 +170,7 @@ class OrderedGroups:
     @property
     def slice_key(self) -> list[str]:
         """The columns of ``sliced`` that identify a slice."""
-        return [*self.by, CUT_GROUP, SLICE] if self.is_cut else list(self.by)
+        return [*self.by, CUT_GROUP, SLICE] if self.cuts else list(self.by)
 
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, sliced=self.sliced.where(condition))
@@ -174,7 +184,7 @@ class OrderedGroups:
         scanned = self.sliced.withColumns(
             {name: measure.over(own_slice, self.order) for name, measure in measures.items()}
         )
-        if self.is_cut:
+        if self.cuts:
             completed = {
                 name: measure.with_carry(F.col(name), F.col("_carry")[name])
                 for name, measure in measures.items()
@@ -186,15 +196,20 @@ class OrderedGroups:
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each slice of a cut group, with what the other slices contribute to it."""
+        # This filter lets the optimizer skip an input that has no values, such as a join's probes.
+        contributes = any_of(measure.value.isNotNull() for measure in measures.values())
         carries = (measure.carry(F.col(name)).alias(name) for name, measure in measures.items())
         return (
-            self.sliced.where(F.col(CUT_GROUP).isNotNull())
+            self.sliced.where(F.col(CUT_GROUP).isNotNull() & contributes)
             .groupBy(CUT_GROUP, SLICE)
             .agg(*(measure.of_slice(self.order).alias(name) for name, measure in measures.items()))
+            .join(self.cuts.slices(), [CUT_GROUP, SLICE], "right")
             .select(CUT_GROUP, SLICE, F.struct(*carries).alias("_carry"))
         )
 
 
-def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
     """``rows`` with one more column for each measure over their ordered groups."""
     return OrderedGroups.of(rows, by, order).scan(**measures).rows

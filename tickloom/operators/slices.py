@@ -48,6 +48,11 @@ class Cuts:
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
         return rows.drop("_points")
 
+    def slices(self) -> DataFrame:
+        """``CUT_GROUP`` and ``SLICE`` of every slice, whether or not any row falls into it."""
+        numbers = F.sequence(F.lit(0), F.size("_points"))
+        return self.points.select(CUT_GROUP, F.explode(numbers).alias(SLICE))
+
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cuts for the groups that exceed half a task's share of ``rows``; None if there are none."""
@@ -60,10 +65,10 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     starts_slice = F.filter("_sample", lambda _, index: (index > 0) & (index % per_slice == 0))
     oversized = (
-        rows.select(*by, F.struct(*order).alias("_position"))
+        rows.select(*by, *order)
         .sample(per_slice / slice_rows, seed=0)
         .groupBy(*by)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
         .where(F.size("_sample") >= 2 * per_slice)
         .select(
             *by,

@@ -75,7 +75,7 @@ class Vectors:
         )
 
     def leading_eigenvector(self) -> tuple[float, DataFrame]:
-        """The top eigenvalue of the matrix of all dot products, and each key's ``entry`` in its vector.
+        """The top eigenvalue of the matrix of dot products, and each key's ``entry`` in its vector.
 
         The entries have unit length and a non-negative sum. That matrix is never formed. Subspace
         iteration works on the vectors' own coordinates, so only ``length`` times a few numbers
@@ -97,7 +97,7 @@ class Vectors:
         raise ArithmeticError(f"the leading eigenvector did not settle in {_MAX_PASSES} passes")
 
     def _scatter_times(self, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """With the vectors as rows of X: the product of X transposed, X and ``basis``; their sum."""
+        """With the vectors as rows of X: ``X.T @ X @ basis``, and the sum of the vectors."""
         shape = (basis.shape[0], basis.shape[1] + 1)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tickloom.schemas import IDENTITY, QUOTE, RECORD_KEY, RECORDS, TRADE, VALUES, VALUES_OF_TYPE
 
+# The record key for grouping and joining. Spark sorts by a prefix of the first column and compares
+# whole rows only on ties, which a time rarely has.
+TIME_FIRST_KEY = ("event_tm", *(name for name in RECORD_KEY if name != "event_tm"))
+
 
 def is_trade_or_quote() -> Column:
     """The lake event is not a bad line."""
@@ -46,7 +50,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """
     values = tuple(name for name in VALUES if name in versions.columns)
     return (
-        versions.groupBy(*RECORD_KEY)
+        versions.groupBy(*TIME_FIRST_KEY)
         .agg(F.max(precedence(values)).alias("accepted"))
         .select(*RECORD_KEY, "accepted.*")
         .select(*versions.columns)

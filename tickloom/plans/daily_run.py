@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from tickloom.plans.end_of_day import load_end_of_day
 from tickloom.plans.ingestion import ingest_new_files
 from tickloom.plans.publishing import affected_dates, publish_enriched_quotes
+from tickloom.runtime.journal import SUCCESS, Journal
 from tickloom.sources.archive import open_lake
-from tickloom.sources.journal import SUCCESS, Journal
 from tickloom.sources.lake import Load
 from tickloom.sources.landing import Landing
 from tickloom.sources.store import MarketStore

@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.calendar import trade_dates
 from tickloom.operators.versions import latest_versions, record_versions
+from tickloom.runtime.concurrency import for_each
+from tickloom.runtime.journal import SUCCESS, Journal
 from tickloom.schemas import QUOTE, TRADE
-from tickloom.sources.concurrency import for_each
-from tickloom.sources.journal import SUCCESS, Journal
 from tickloom.sources.lake import EventLake
 from tickloom.sources.store import MarketStore
 
 
-def load_table(events: DataFrame, store: MarketStore, rec_type: str) -> None:
+def load_table(
+    lake: EventLake, store: MarketStore, rec_type: str, dates: Sequence[date] | None = None
+) -> None:
     """Store the accepted version of each trade or each quote, replacing the dates they are of."""
     table = store.table_of_type[rec_type]
-    versions = record_versions(events.where(F.col("partition") == rec_type))
+    versions = record_versions(lake.read(dates).where(F.col("partition") == rec_type))
+    accepted = latest_versions(versions.select(*table.schema.names))
     table.recover()
-    table.replace_dates(latest_versions(versions.select(*table.schema.names)))
+    table.replace_dates(accepted, n_dates=None if dates is None else len(dates))
 
 
 def load_end_of_day(
@@ -31,8 +34,7 @@ def load_end_of_day(
 
     For a lake that holds only part of a stored date, use ``merge_events`` instead.
     """
-    events = lake.read(dates)
-    for_each(store.spark, (TRADE, QUOTE), lambda rec_type: load_table(events, store, rec_type))
+    for_each(store.spark, (TRADE, QUOTE), lambda kind: load_table(lake, store, kind, dates))
 
 
 class EndOfDayBackfill:

@@ -21,14 +21,13 @@ from tickloom.schemas import (
     TAPE_ORDER,
     TRADE,
     VENUE_DAY,
-    VENUE_ORDER,
 )
 
 AVERAGE_SPAN = HALF_HOUR
 
 
 def with_moving_average(trades: DataFrame, span: timedelta = AVERAGE_SPAN) -> DataFrame:
-    """Add ``mov_avg_pr``: the symbol's mean price that day from ``span`` before through the trade."""
+    """Add ``mov_avg_pr``: the symbol's mean price that day over the ``span`` up to the trade."""
     priced = trades.where(F.col("trade_pr").isNotNull())
     sums = over_span(trades, priced, SYMBOL_DAY, start=-span, amount=total("trade_pr"), n=count())
     return sums.select(*trades.columns, (F.col("amount") / F.col("n")).alias("mov_avg_pr"))
@@ -41,28 +40,32 @@ def with_last_trade(quotes: DataFrame, averaged_trades: DataFrame) -> DataFrame:
         averaged_trades,
         SYMBOL_DAY,
         TAPE_ORDER,
+        costly_events=True,
         last_trade_pr=latest("trade_pr"),
         last_mov_avg_pr=latest("mov_avg_pr"),
     ).rows
 
 
-def prior_closes(averaged_trades: DataFrame, prior_days: DataFrame) -> DataFrame:
+def prior_closes(
+    trades: DataFrame, prior_days: DataFrame, span: timedelta = AVERAGE_SPAN
+) -> DataFrame:
     """Each symbol's last trade per exchange on ``prior_dt``, under the ``trade_dt`` it applies to.
 
-    The close is that trade's moving average, which one stray last price cannot distort.
+    The close is that trade's moving average, which one stray last price cannot distort. Only one
+    average per exchange is needed, so two aggregations do it and the trades are never sorted.
     """
-    last = F.max(F.struct(*VENUE_ORDER, "trade_pr", "mov_avg_pr")).alias("last")
-    closes = averaged_trades.groupBy(F.col("trade_dt").alias("prior_dt"), "symbol", "exchange")
+    close_tm, time = F.col("close_tm"), F.col("event_tm")
+    closing_times = trades.groupBy(*VENUE_DAY).agg(F.max(time).alias("close_tm"))
+    is_at_close = (F.col("traded_on") == F.col("exchange")) & (time == close_tm)
+    last_price = F.max_by("trade_pr", F.when(is_at_close, F.col("event_seq_nb")))
     return (
-        closes.agg(last)
+        trades.withColumnRenamed("exchange", "traded_on")
+        .join(broadcast_if_small(closing_times), list(SYMBOL_DAY))
+        .where(time.between(close_tm - F.lit(span), close_tm))
+        .groupBy(F.col("trade_dt").alias("prior_dt"), "symbol", "exchange", close_tm)
+        .agg(last_price.alias("last_trade_pr"), F.avg("trade_pr").alias("close_pr"))
         .join(prior_days, "prior_dt")
-        .select(
-            *VENUE_DAY,
-            "prior_dt",
-            F.col("last.event_tm").alias("close_tm"),
-            F.col("last.trade_pr").alias("last_trade_pr"),
-            F.col("last.mov_avg_pr").alias("close_pr"),
-        )
+        .select(*VENUE_DAY, "prior_dt", close_tm, "last_trade_pr", "close_pr")
     )
 
 
@@ -73,11 +76,10 @@ def with_price_moves(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     return quotes.join(lookup, list(VENUE_DAY), "left").withColumns(moves)
 
 
-def enrich_quotes(quotes: DataFrame, trades: DataFrame, prior_days: DataFrame) -> DataFrame:
-    """One enriched row per quote. ``trades`` must cover the quotes' dates and their prior days."""
-    averaged = with_moving_average(trades)
-    enriched = with_price_moves(with_last_trade(quotes, averaged), prior_closes(averaged, prior_days))
-    return enriched.select(*ENRICHED_QUOTES.names)
+def enrich_quotes(quotes: DataFrame, trades: DataFrame, closes: DataFrame) -> DataFrame:
+    """One enriched row per quote, from the trades of its date and :func:`prior_closes`."""
+    with_trade = with_last_trade(quotes, with_moving_average(trades))
+    return with_price_moves(with_trade, closes).select(*ENRICHED_QUOTES.names)
 
 
 def consolidated_tape(quotes: DataFrame, averaged_trades: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.calendar import trade_dates
-from tickloom.operators.versions import latest_versions, record_versions
-from tickloom.schemas import QUOTE, RECORD_KEY, TRADE
-from tickloom.sources.concurrency import for_each
+from tickloom.operators.versions import TIME_FIRST_KEY, latest_versions, record_versions
+from tickloom.runtime.concurrency import for_each
+from tickloom.schemas import IDENTITY, QUOTE, RECORD_KEY, TRADE
 from tickloom.sources.store import DatedTable, MarketStore
 
 
@@ -19,9 +19,7 @@ def merge_versions(incoming: DataFrame, table: DatedTable) -> list[date]:
     order gives the same table.
     """
     incoming = incoming.select(*table.schema.names)
-    days = trade_dates(incoming)
-    table.update_dates(days, lambda stored: latest_versions(incoming.unionByName(stored)))
-    return days
+    return table.upsert(incoming, IDENTITY, lambda old: latest_versions(incoming.unionByName(old)))
 
 
 def merge_events(events: DataFrame, store: MarketStore) -> dict[str, list[date]]:
@@ -35,9 +33,9 @@ def merge_events(events: DataFrame, store: MarketStore) -> dict[str, list[date]]
 
 
 def preview_merge(events: DataFrame, trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What a merge would do with each incoming record: ``insert``, ``update``, ``replay``, ``stale``."""
+    """What a merge would make of each incoming record: an insert, update, replay or stale row."""
     versions = record_versions(events)
-    incoming = versions.groupBy(*RECORD_KEY).agg(
+    incoming = versions.groupBy(*TIME_FIRST_KEY).agg(
         F.count("*").alias("incoming_rows"), F.max("arrival_tm").alias("incoming_arrival_tm")
     )
     stored = (
@@ -53,4 +51,5 @@ def preview_merge(events: DataFrame, trades: DataFrame, quotes: DataFrame) -> Da
         .when(new == old, "replay")
         .otherwise("stale")
     )
-    return incoming.join(stored, list(RECORD_KEY), "left").withColumn("action", action)
+    matched = incoming.join(stored, list(TIME_FIRST_KEY), "left")
+    return matched.select(*RECORD_KEY, "incoming_rows", new, old, action.alias("action"))

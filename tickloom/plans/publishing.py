@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.plans.checks import require_same_counts
-from tickloom.plans.enrichment import enrich_quotes
+from tickloom.plans.enrichment import enrich_quotes, prior_closes
 from tickloom.plans.merge import merge_events
 from tickloom.schemas import QUOTE, TRADE
 from tickloom.sources.store import MarketStore
@@ -24,8 +24,10 @@ def publish_enriched_quotes(store: MarketStore, dates: Iterable[date] | None = N
         return
     calendar = TradingCalendar(store.spark, store.trades.dates())
     quotes = store.quotes.read(days)
-    trades = store.trades.read([*days, *filter(None, map(calendar.prior_day, days))])
-    store.enriched.replace_dates(enrich_quotes(quotes, trades, calendar.prior_days(days)))
+    prior_trades = store.trades.read(filter(None, map(calendar.prior_day, days)))
+    closes = prior_closes(prior_trades, calendar.prior_days(days))
+    enriched = enrich_quotes(quotes, store.trades.read(days), closes)
+    store.enriched.replace_dates(enriched, n_dates=len(days))
     require_same_counts(quotes, store.enriched.read(days), ["trade_dt"])
 
 

@@ -12,11 +12,11 @@ from tickloom.plans import enrichment, ingestion, publishing, views
 from tickloom.plans.daily_run import run_daily
 from tickloom.plans.end_of_day import load_end_of_day
 from tickloom.plans.merge import merge_events, preview_merge
+from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_lines, read_quotes, read_trades
 from tickloom.sources.feeds import to_events
 from tickloom.sources.lake import EventLake
 from tickloom.sources.replay import replay_landing, restore_lake, restore_landing, restore_store
-from tickloom.sources.scratch import new_workspace
 from tickloom.sources.store import MarketStore
 
 
@@ -83,8 +83,7 @@ def trade_moving_average(spark: SparkSession, archive: str) -> DataFrame:
 def prior_day_close(spark: SparkSession, archive: str) -> DataFrame:
     """Each symbol's close per exchange, under the next trading day."""
     trades = read_trades(spark, archive)
-    prior_days = TradingCalendar.of(trades).prior_days()
-    return enrichment.prior_closes(enrichment.with_moving_average(trades), prior_days)
+    return enrichment.prior_closes(trades, TradingCalendar.of(trades).prior_days())
 
 
 def quote_trade_union(spark: SparkSession, archive: str) -> DataFrame:
@@ -97,7 +96,7 @@ def enriched_quotes(spark: SparkSession, archive: str) -> DataFrame:
     """Every quote with its last trade, moving average and moves, computed without publishing."""
     trades, quotes = read_trades(spark, archive), read_quotes(spark, archive)
     prior_days = TradingCalendar.of(trades).prior_days(trade_dates(quotes))
-    return enrichment.enrich_quotes(quotes, trades, prior_days)
+    return enrichment.enrich_quotes(quotes, trades, enrichment.prior_closes(trades, prior_days))
 
 
 def analytical_etl_for_date(spark: SparkSession, archive: str) -> DataFrame:

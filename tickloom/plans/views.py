@@ -23,10 +23,10 @@ _COVERAGE_REPORT = """
 
 
 def register_views(trades: DataFrame, quotes: DataFrame) -> None:
-    """Register ``trades``, ``quotes``, ``trade_mov_avg``, ``prior_close`` and ``quote_movement``."""
+    """Register both tables and the three enrichment stages as temporary views."""
     calendar = TradingCalendar.of(trades)
     averaged = with_moving_average(trades)
-    closes = prior_closes(averaged, calendar.prior_days({*calendar.days, *trade_dates(quotes)}))
+    closes = prior_closes(trades, calendar.prior_days({*calendar.days, *trade_dates(quotes)}))
     views = {
         "trades": trades,
         "quotes": quotes,

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tickloom.sources.files import Files
+from tickloom.runtime.files import Files
 
 log = logging.getLogger(__name__)
 

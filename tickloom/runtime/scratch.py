@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Files
+from tickloom.runtime.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

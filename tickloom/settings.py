@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams save a few small tables with every batch; Spark removes them once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where an aggregation on the same key follows it.

@@ -4,13 +4,23 @@ Every line gives exactly one event. A line that is not well-formed gives an even
 with nulls everywhere else, so no line can stop a job. Everything here works on streams too.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.schemas import BAD, EVENTS, HEADER, QUOTE, RECORDS, TRADE, VALUES_OF_TYPE
+from tickloom.schemas import (
+    BAD,
+    EVENTS,
+    HEADER,
+    QUOTE,
+    QUOTE_VALUES,
+    RECORDS,
+    TRADE,
+    TRADE_VALUES,
+    VALUES_OF_TYPE,
+)
 from tickloom.sources import strict_json
 from tickloom.sources.fields import parse_date, parse_integer, parse_price, parse_time
 
@@ -30,7 +40,7 @@ CSV_POSITIONS = {
     "ask_size": 10,
 }
 
-# The key of each column in a JSON line.
+# The key of each column in a JSON line, in the order in which exchanges usually send them.
 JSON_KEYS = {
     "trade_dt": "trade_dt",
     "arrival_tm": "file_tm",
@@ -46,6 +56,11 @@ JSON_KEYS = {
     "ask_size": "ask_size",
 }
 
+# A JSON number, and a JSON string without escapes, each with a group for its text.
+_JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
+_USUAL_EXTRA_KEYS = 8
+
 _NUMBER_PARSERS: dict[str, Callable[[Column], Column]] = {
     "event_seq_nb": lambda text: parse_integer(text).cast("bigint"),
     "trade_pr": parse_price,
@@ -70,14 +85,40 @@ def _csv_texts(lines: DataFrame) -> DataFrame:
     return split.withColumns({**texts, "_in_format": F.size("_fields") > len(HEADER)})
 
 
+def _usual_json_pattern() -> str:
+    """A flat object that starts with the keys of a trade or quote, with a group for each value."""
+
+    def members(names: Iterable[str]) -> str:
+        return ", ?".join(
+            f'"{JSON_KEYS[name]}": ?{_JSON_NUMBER if name in _NUMBER_PARSERS else _PLAIN_STRING}'
+            for name in names
+        )
+
+    header = members(name for name in JSON_KEYS if name in HEADER)
+    values = f"(?:{members(TRADE_VALUES)}|{members(QUOTE_VALUES)})"
+    known_key = "|".join(f'"{key}"' for key in JSON_KEYS.values())
+    extra = f"(?!{known_key}){_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|{_JSON_NUMBER})"
+    return rf"\A\{{{header}, ?{values}(?:, ?{extra}){{0,{_USUAL_EXTRA_KEYS}}}\}}\z"
+
+
 def _json_texts(lines: DataFrame) -> DataFrame:
-    """Add the text of each column, or null where its value has the wrong JSON type."""
+    """Add the text of each column, or null where its value has the wrong JSON type.
+
+    One pattern takes apart the lines in the usual layout, several times faster than a JSON parser
+    would. The parser reads all the others.
+    """
+    one_per_row = "\n".join(f"${number}" for number in range(1, len(JSON_KEYS) + 1))
+    fields = F.split(F.regexp_replace("line", _usual_json_pattern(), one_per_row), "\n")
+    is_usual = F.size("_fields") > 1
     texts = {}
-    for name, key in JSON_KEYS.items():
+    for position, (name, key) in enumerate(JSON_KEYS.items()):
         read = strict_json.number_text if name in _NUMBER_PARSERS else strict_json.string_value
-        texts[name] = read(strict_json.member(key))
-    objects = strict_json.with_members(lines, list(JSON_KEYS.values()))
-    return objects.withColumns({**texts, "_in_format": F.col("members").isNotNull()})
+        parsed = read(strict_json.member(key))
+        texts[name] = F.when(is_usual, F.get("_fields", position)).otherwise(parsed)
+    objects = strict_json.with_members(
+        lines.withColumn("_fields", fields), F.when(~is_usual, F.col("line")), JSON_KEYS.values()
+    )
+    return objects.withColumns({**texts, "_in_format": is_usual | F.col("members").isNotNull()})
 
 
 _TEXT_READERS = {"csv": _csv_texts, "json": _json_texts}

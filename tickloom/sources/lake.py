@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.runtime.files import COMPLETE_MARKER, Files
+from tickloom.runtime.journal import SUCCESS, Journal
 from tickloom.schemas import EVENTS, layout
-from tickloom.sources.files import COMPLETE_MARKER, Files
-from tickloom.sources.journal import SUCCESS, Journal
 from tickloom.sources.store import no_rows
 
 _STAGED = "staged"
@@ -52,8 +52,8 @@ class EventLake:
 
     def replace(self, events: DataFrame) -> None:
         """Make ``events`` the whole lake, with an empty ledger."""
-        writer = events.select(*EVENTS.names).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy("partition").parquet(self.root)
+        writer = events.select(*EVENTS.names).write.partitionBy("partition")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.root)
 
     def append(self, events: DataFrame, file_paths: Sequence[str]) -> None:
         """Add the events of the landed files ``file_paths`` without touching any existing file.
@@ -65,7 +65,8 @@ class EventLake:
             raise ValueError(f"{self.root} belongs to a stream, whose readers miss added files")
         name = uuid.uuid4().hex
         seen = Observation()
-        observed = events.select(*EVENTS.names).observe(seen, F.collect_set("trade_dt").alias("days"))
+        days = F.collect_set("trade_dt").alias("days")
+        observed = events.select(*EVENTS.names).observe(seen, days)
         observed.write.partitionBy(*self._folder_columns()).parquet(f"{self._ledger}/{name}/events")
         self._files.write_text(f"{self._ledger}/{name}/files.txt", "\n".join(file_paths))
         self._journal().record(name, _STAGED, trade_dates=sorted(map(str, seen.get["days"])))
@@ -89,7 +90,7 @@ class EventLake:
         return self._files.exists(f"{self.root}/_spark_metadata")
 
     def switch_to_successor(self) -> str:
-        """Put the lake written at ``successor`` in this one's place. Returns where the old is kept."""
+        """Put the lake at ``successor`` in this one's place. Returns where the old one is kept."""
         kept = f"{self.root}.before-{uuid.uuid4().hex}"
         self._files.write_text(f"{self.successor}/{COMPLETE_MARKER}", kept)
         self._files.rename(self.root, kept)

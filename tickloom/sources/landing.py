@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.sources.concurrency import for_each
+from tickloom.runtime.concurrency import for_each
+from tickloom.runtime.files import Files
 from tickloom.sources.feeds import FEEDS
-from tickloom.sources.files import Files
 from tickloom.sources.store import no_rows
 
 # A date folder is named 2025-02-27, or landing_dt=2025-02-27 if Spark wrote it.
@@ -65,25 +65,33 @@ class Landing:
         text = self.spark.readStream.options(**_FIND_FILES, **options).text(self._locate(feed))
         return self._with_origin(text, feed)
 
-    def restore(self, lines: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
+    def restore(
+        self, lines: DataFrame, feeds: Sequence[str] = FEEDS, keep_files_apart: bool = False
+    ) -> None:
         """Land archived lines again as text files, to put them through ingestion once more.
 
-        Each original file becomes a folder, so that a very large one can be written in parts.
+        ``keep_files_apart`` costs a shuffle and gives each original file a folder of its own, in
+        which a very large one is written in parts.
         """
-        folders = ["landing_dt", "file_path"]
+        folders = ["landing_dt", "file"] if keep_files_apart else ["landing_dt"]
 
         def restore_feed(feed: str) -> None:
-            own = lines.where(F.col("feed") == feed).select(*folders, "line")
-            writer = own.hint("rebalance", *folders).write.mode("append")
+            own = lines.where(F.col("feed") == feed).withColumn("file", F.xxhash64("file_path"))
+            if keep_files_apart:
+                own = own.hint("rebalance", *folders)
+            # Readers drop a byte order mark from the first line of a file, so such lines go last.
+            own = own.sortWithinPartitions(*folders, F.col("line").startswith("\N{BOM}"))
+            writer = own.select(*folders, "line").write.mode("append")
             writer.partitionBy(*folders).text(f"{self.root}/{feed}")
 
         for_each(self.spark, feeds, restore_feed)
 
     def _with_origin(self, text: DataFrame, feed: str) -> DataFrame:
         path = self._relative(F.col("_metadata.file_path"))
+        landing_dt = F.regexp_extract(path, f"^{feed}/{_DATE_FOLDER}/", 1).try_cast("date")
         return text.select(
             F.lit(feed).alias("feed"),
-            F.regexp_extract(path, f"^{feed}/{_DATE_FOLDER}/", 1).try_cast("date").alias("landing_dt"),
+            landing_dt.alias("landing_dt"),
             F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
             F.col("value").alias("line"),
         )

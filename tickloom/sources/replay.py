@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_micros
+from tickloom.runtime.concurrency import for_each
+from tickloom.runtime.files import Files
+from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_lines, read_quotes, read_trades
-from tickloom.sources.concurrency import for_each
 from tickloom.sources.feeds import FEEDS
-from tickloom.sources.files import Files
 from tickloom.sources.lake import EventLake
 from tickloom.sources.landing import Landing
-from tickloom.sources.scratch import new_workspace
 from tickloom.sources.store import DatedTable, MarketStore
 
 _QUANTILE_ACCURACY = 100
@@ -51,7 +51,8 @@ def restore_store(spark: SparkSession, archive: str) -> MarketStore:
 
 def replay_landing(spark: SparkSession, archive: str) -> tuple[Landing, Iterator[date]]:
     """An empty landing area, and an iterator that lands the next date's files at each step."""
-    source = restore_landing(spark, archive)
+    source = Landing(spark, new_workspace(spark, "landing"))
+    source.restore(read_lines(spark, archive), keep_files_apart=True)
     target = Landing(spark, new_workspace(spark, "landing"))
     files = Files(spark, target.root)
     folders = {path: day for feed in FEEDS for path, day in source.folders(feed).items()}

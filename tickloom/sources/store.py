@@ -7,12 +7,16 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.sources.files import COMPLETE_MARKER, Files
+from tickloom.operators.joins import fits_broadcast
+from tickloom.runtime.files import COMPLETE_MARKER, Files
+from tickloom.runtime.scratch import checkpoint
+
+_FEW_DATES = 3
 
 
 def table_path(archive: str, name: str) -> str:
@@ -46,62 +50,87 @@ class DatedTable:
         days = self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
         if not days:
             return no_rows(self.spark, self.schema)
-        folders = (f"{self.path}/{self.date_column}={day}" for day in days)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*map(self._folder, days)).select(*self.schema.names)
 
-    def replace_dates(self, rows: DataFrame) -> None:
+    def replace_dates(self, rows: DataFrame, n_dates: int | None = None) -> None:
         """Replace the dates that occur in ``rows`` and leave all others alone.
 
-        Rebalancing gives a small date one file and spreads a large one over as many as it needs.
+        Every task writes a file for each date it holds, so the rows are first regrouped by date,
+        unless ``n_dates`` says that they have too few dates to be worth that shuffle.
         """
-        self._write(rows.select(*self.schema.names).hint("rebalance", self.date_column))
+        is_few = n_dates is not None and n_dates <= _FEW_DATES
+        self._write(rows if is_few else self._regrouped(rows))
 
-    def update_dates(self, dates: Sequence[date], update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``dates`` by what ``update`` makes of their stored rows.
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    ) -> list[date]:
+        """Put new rows in place of the stored ones that share a ``key`` with ``changes``.
 
-        Replacing a folder is not atomic, and the new rows could not be computed again without the
-        old. So they are first saved beside the table, where :meth:`recover` finds them after a stop.
+        ``resolve`` is given those stored rows and returns all rows to be stored for the changed
+        keys. Only the dates of ``changes`` are rewritten, and they are returned.
         """
         self.recover()
-        if not dates:
-            return
-        stored = sorted(set(dates).intersection(self.dates()))
-        rows = update(self.read(stored))
-        if not stored:
-            self.replace_dates(rows)
-            return
-        with self._files.temporary_folder(self._pending) as folder:
-            self._saved_in(folder).replace_dates(rows)
-            self._files.write_text(f"{folder}/{COMPLETE_MARKER}", " ".join(map(str, stored)))
-            self._apply(folder)
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], delete_if: Column | None = None) -> None:
-        """Insert or replace one row per key, or delete it where ``delete_if`` holds for the change."""
-        kept = changes if delete_if is None else changes.where(~delete_if)
-        days = [day for (day,) in changes.select(self.date_column).distinct().collect()]
-        self.update_dates(
-            days, lambda stored: stored.join(changes, list(key), "left_anti").unionByName(kept)
-        )
+        days = sorted(day for (day,) in changes.select(self.date_column).distinct().collect())
+        stored_days = sorted(set(days).intersection(self.dates()))
+        stored = self.read(stored_days)
+        if not stored_days:
+            self.replace_dates(resolve(stored), len(days))
+            return days
+
+        in_stored_day = F.col(self.date_column).isin(stored_days)
+        keys = checkpoint(changes.where(in_stored_day).select(*key).distinct())
+        if fits_broadcast(keys):
+            # The usual case: all other rows go from the old files to the new without a shuffle.
+            keys = F.broadcast(keys)
+            untouched = stored.join(keys, list(key), "left_anti")
+        else:
+            untouched = self._regrouped(stored.join(keys, list(key), "left_anti"))
+        resolved = resolve(stored.join(keys, list(key), "left_semi"))
+        self._rewrite(stored_days, untouched.unionByName(self._regrouped(resolved)))
+        return days
 
     def recover(self) -> None:
-        """Finish an update that was interrupted. Its saved rows stay, marked as applied."""
+        """Finish an upsert that was interrupted. Its saved rows stay, marked as applied."""
         for name in self._files.names(self._pending):
             folder = f"{self._pending}/{name}"
-            applied = f"{folder}/_APPLIED"
-            if self._files.exists(f"{folder}/{COMPLETE_MARKER}") and not self._files.exists(applied):
+            complete, applied = f"{folder}/{COMPLETE_MARKER}", f"{folder}/_APPLIED"
+            if self._files.exists(complete) and not self._files.exists(applied):
                 self._apply(folder)
                 self._files.write_text(applied, "")
 
+    def _rewrite(self, stored_days: Sequence[date], rows: DataFrame) -> None:
+        """Store ``rows``, which were computed from the folders of ``stored_days``, in their place.
+
+        Replacing a folder is not atomic, and the new rows could not be computed again without the
+        old. So they are first saved beside the table, where :meth:`recover` finds them.
+        """
+        with self._files.temporary_folder(self._pending) as folder:
+            self._saved_in(folder)._write(rows)
+            self._files.write_text(f"{folder}/{COMPLETE_MARKER}", " ".join(map(str, stored_days)))
+            self._apply(folder)
+
     def _apply(self, folder: str) -> None:
         saved = self._saved_in(folder)
-        self._write(saved.read())
-        replaced = self._files.read_text(f"{folder}/{COMPLETE_MARKER}").split()
-        for emptied in set(replaced).difference(map(str, saved.dates())):
+        saved_days = set(saved.dates())
+        listed = self._files.read_text(f"{folder}/{COMPLETE_MARKER}").split()
+        stored_days = set(map(date.fromisoformat, listed))
+        self._write(saved.read(stored_days))
+        for new_day in saved_days - stored_days:
+            self._files.rename(saved._folder(new_day), self._folder(new_day))
+        for emptied_day in stored_days - saved_days:
             writer = no_rows(self.spark, self.schema).drop(self.date_column).write
-            writer.mode("overwrite").parquet(f"{self.path}/{self.date_column}={emptied}")
+            writer.mode("overwrite").parquet(self._folder(emptied_day))
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """A small date goes to one task, and a large one is spread over as many as it needs."""
+        return rows.hint("rebalance", self.date_column)
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.date_column}={day}"
 
     def _write(self, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names)
         writer = rows.sortWithinPartitions(self.date_column, *self.file_order).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.path)

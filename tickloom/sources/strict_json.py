@@ -9,7 +9,7 @@ same text. Two cheap rewrites of the line close both gaps without leaving the JV
   that is one whole value leaves that object in second place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +24,11 @@ _OPTIONS = {
 }
 
 
-def with_members(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``members``: the last value of each of ``keys``, or null if ``line`` is no object."""
+def with_members(lines: DataFrame, text: Column, keys: Iterable[str]) -> DataFrame:
+    """Add ``members``: the last value of each of ``keys``, or null if ``text`` is no object."""
     names = [*(_MARK + key for key in keys), _END_KEY]
     shape = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return _with_object(lines, "members", shape)
+    return _with_object(lines, "members", text, shape)
 
 
 def member(key: str) -> Column:
@@ -38,7 +38,8 @@ def member(key: str) -> Column:
 
 def all_members(lines: DataFrame) -> DataFrame:
     """One row per object and distinct top-level ``key``, with the last ``value`` of that key."""
-    objects = _with_object(lines, "_object", T.MapType(T.StringType(), T.StringType()))
+    shape = T.MapType(T.StringType(), T.StringType())
+    objects = _with_object(lines, "_object", F.col("line"), shape)
     # A parsed map keeps repeated keys, and a lookup finds the first, so search from the back.
     keys, values = F.col("_keys"), F.col("_values")
     return (
@@ -81,9 +82,9 @@ def type_name(value: Column) -> Column:
     )
 
 
-def _with_object(lines: DataFrame, name: str, shape: T.DataType) -> DataFrame:
+def _with_object(lines: DataFrame, name: str, text: Column, shape: T.DataType) -> DataFrame:
     # Spelling escaped backslashes and quotation marks by code point leaves only the delimiters.
-    marked = F.col("line")
+    marked = text
     for char in ("\\", '"'):
         marked = F.replace(marked, F.lit(f"\\{char}"), F.lit(f"\\u{ord(char):04x}"))
     marked = F.replace(marked, F.lit('"'), F.lit('"' + _MARK))

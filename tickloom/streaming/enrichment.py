@@ -2,7 +2,7 @@
 
 A quote can be finished only when the trade stream has passed it. A stream-to-stream join cannot
 wait for "the last one before", and state per symbol would put a busy symbol into one task. So each
-batch runs the batch operators on the new rows plus a small table of held rows: quotes still waiting,
+batch runs the batch operators on the new rows plus a small table of held rows: waiting quotes,
 trades that averages may yet need, and one carry row per symbol and day for all older trades.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import in_micros, to_micros
 from tickloom.operators.ordered import latest
 from tickloom.plans.enrichment import AVERAGE_SPAN, with_last_trade, with_moving_average
+from tickloom.runtime.files import Files
+from tickloom.runtime.scratch import staged
 from tickloom.schemas import (
     IDENTITY,
     QUOTE,
@@ -25,7 +27,6 @@ from tickloom.schemas import (
     VALUES,
     layout,
 )
-from tickloom.sources.files import Files
 from tickloom.streaming.heartbeats import Heartbeats
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.sinks import BatchLog
@@ -44,7 +45,8 @@ def enrichment_job(
     enricher = _Enricher(trades.sparkSession, folder)
     tape = heartbeats.stream().withColumn("rec_type", F.lit(_HEARTBEAT))
     for rec_type, rows in ((TRADE, trades), (QUOTE, quotes)):
-        tape = tape.unionByName(rows.withColumn("rec_type", F.lit(rec_type)), True)
+        typed = rows.withColumn("rec_type", F.lit(rec_type))
+        tape = tape.unionByName(typed, allowMissingColumns=True)
     writer = tape.writeStream.foreachBatch(enricher.process)
     return StreamJob(enricher.spark, folder, writer, enricher.output.read)
 
@@ -62,8 +64,18 @@ class _Progress:
         return min(self.trades, self.quotes)
 
 
+def _carry_rows(averaged_trades: DataFrame) -> DataFrame:
+    """One row per symbol and day that answers every later quote as these trades would."""
+    return averaged_trades.groupBy(*SYMBOL_DAY).agg(
+        F.lit(_CARRY).alias("rec_type"),
+        F.max("event_tm").alias("event_tm"),
+        latest("trade_pr").of_slice(TAPE_ORDER).alias("trade_pr"),
+        latest("mov_avg_pr").of_slice(TAPE_ORDER).alias("mov_avg_pr"),
+    )
+
+
 class _Enricher:
-    """Held rows alternate between two folders, so a repeated batch still finds its predecessor's."""
+    """Held rows alternate between two folders, so a repeated batch finds its predecessor's."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -79,25 +91,15 @@ class _Enricher:
         trades = rows.where((kind == TRADE) & (time < now.trades) & (time <= now.quotes))
         # Older trades are held only to feed averages; the carry rows already stand for them.
         averaged = with_moving_average(trades.drop("mov_avg_pr")).where(time >= before.settled)
-        answers = averaged.unionByName(rows.where(kind == _CARRY))
         ready = rows.where((kind == QUOTE) & (time < now.trades))
-        self.output.write(with_last_trade(ready, answers), batch_id)
-
-        carries = (
-            answers.where(time < now.settled)
-            .groupBy(*SYMBOL_DAY)
-            .agg(
-                F.lit(_CARRY).alias("rec_type"),
-                F.max("event_tm").alias("event_tm"),
-                latest("trade_pr").of_slice(TAPE_ORDER).alias("trade_pr"),
-                latest("mov_avg_pr").of_slice(TAPE_ORDER).alias("mov_avg_pr"),
-            )
-        )
         still_needed = rows.where(
             ((kind == TRADE) & (time >= now.settled - in_micros(AVERAGE_SPAN)))
             | ((kind == QUOTE) & (time >= now.trades))
         )
-        self._hold(still_needed.unionByName(carries, allowMissingColumns=True), now, batch_id)
+        with staged(averaged.unionByName(rows.where(kind == _CARRY))) as answers:
+            self.output.write(with_last_trade(ready, answers), batch_id)
+            carries = _carry_rows(answers.where(time < now.settled))
+            self._hold(still_needed.unionByName(carries, allowMissingColumns=True), now, batch_id)
 
     def _advance(self, before: _Progress, batch: DataFrame) -> _Progress:
         def reached(rec_type: str, so_far: int) -> Column:

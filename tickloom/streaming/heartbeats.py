@@ -10,8 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.runtime.files import Files
 from tickloom.schemas import layout
-from tickloom.sources.files import Files
 
 
 class Heartbeats:
@@ -24,7 +24,7 @@ class Heartbeats:
         self._files.make_folder(folder)
 
     def announce(self, complete_before: datetime) -> None:
-        """Send a heartbeat. Do so only after the streams have taken in the records it vouches for."""
+        """Send a heartbeat, but only after the streams have taken in what it vouches for."""
         beat = json.dumps({"event_tm": complete_before.isoformat()})
         self._files.write_text(f"{self.folder}/{uuid.uuid4().hex}.json", beat)
 

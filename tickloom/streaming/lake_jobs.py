@@ -76,7 +76,9 @@ def distinct_contents_job(events: DataFrame, folder: str) -> StreamJob:
     return StreamJob(forwarded.spark, folder, writer, forwarded.read)
 
 
-def corrected_bars_job(events: DataFrame, folder: str, length: timedelta = FIVE_MINUTES) -> StreamJob:
+def corrected_bars_job(
+    events: DataFrame, folder: str, length: timedelta = FIVE_MINUTES
+) -> StreamJob:
     """Keep price bars of the accepted trade versions.
 
     A replaced price cannot be taken back out of a high or a low, so the versions are kept, and each
@@ -96,7 +98,8 @@ def corrected_bars_job(events: DataFrame, folder: str, length: timedelta = FIVE_
         versions.write(batch, batch_id)
         touched = batch.select(*SYMBOL_DAY, bar_start).distinct()
         history = versions.read(trade_dates(batch)).select("*", bar_start)
-        rebuilt = bars_of(latest_versions(history.join(touched, key, "left_semi").drop("bar_start")))
+        in_touched_bars = history.join(touched, key, "left_semi").drop("bar_start")
+        rebuilt = bars_of(latest_versions(in_touched_bars))
         upsert_batch(bars, touched.join(rebuilt, key, "left"), key, delete_if=F.isnull("n_trades"))
 
     trades = record_versions(events.where(F.col("partition") == TRADE))

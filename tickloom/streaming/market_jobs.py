@@ -26,7 +26,7 @@ def _duration(span: timedelta) -> str:
 def sliding_average_job(
     trades: DataFrame, folder: str, length: timedelta = HALF_HOUR, every: timedelta = FIVE_MINUTES
 ) -> StreamJob:
-    """Keep each symbol's mean valid price over sliding windows; a late trade updates its windows."""
+    """Keep each symbol's mean valid price over sliding windows, which late trades still update."""
     averages = (
         trades.where(is_valid_price())
         .groupBy(*SYMBOL_DAY, F.window("event_tm", _duration(length), _duration(every)))
@@ -45,7 +45,7 @@ def sliding_average_job(
 def price_alerts_job(
     trades: DataFrame, history: DataFrame, folder: str, move: float = 0.05
 ) -> StreamJob:
-    """Keep the first trade of each symbol, day and direction over ``move`` from the prior last price.
+    """Keep the first trade per symbol, day and direction over ``move`` from the prior last price.
 
     ``history`` is the stored trades. Trades of a date after its last are measured against that last
     date, so define the job anew after each end-of-day load.

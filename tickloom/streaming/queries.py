@@ -9,9 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_quotes, read_trades
 from tickloom.sources.replay import replay_landing, replay_rows
-from tickloom.sources.scratch import new_workspace
 from tickloom.streaming import lake_jobs, market_jobs
 from tickloom.streaming.enrichment import enrichment_job
 from tickloom.streaming.heartbeats import Heartbeats

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickloom.sources.files import Files
-from tickloom.sources.scratch import staged
+from tickloom.runtime.files import Files
+from tickloom.runtime.scratch import staged
 from tickloom.sources.store import DatedTable, no_rows
 from tickloom.streaming.job import StreamJob
 
@@ -55,13 +55,14 @@ class BatchLog:
 def upsert_batch(
     table: DatedTable, changes: DataFrame, key: Sequence[str], delete_if: Column | None = None
 ) -> None:
-    """Upsert a batch's changes, computing them only once."""
+    """Insert or replace one row per key, or delete it where ``delete_if`` holds for the change."""
     with staged(changes) as computed:
-        table.upsert(computed, key, delete_if)
+        kept = computed if delete_if is None else computed.where(~delete_if)
+        table.upsert(computed, key, lambda _: kept)
 
 
 def upsert_job(aggregates: DataFrame, key: Sequence[str], folder: str) -> StreamJob:
-    """Keep a streaming aggregation in a table by trade date, rewriting only the dates that change."""
+    """Keep a streaming aggregation in a table by trade date, rewriting only dates that change."""
     table = DatedTable(
         aggregates.sparkSession, f"{folder}/table", aggregates.schema, file_order=["symbol"]
     )
@@ -78,4 +79,5 @@ def snapshot_job(aggregates: DataFrame, folder: str) -> StreamJob:
     writer = aggregates.writeStream.outputMode("complete").foreachBatch(
         lambda rows, _: rows.write.mode("overwrite").parquet(path)
     )
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(aggregates.schema).parquet(path))
+    reader = spark.read.schema(aggregates.schema)
+    return StreamJob(spark, folder, writer, lambda: reader.parquet(path))
