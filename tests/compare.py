@@ -1,7 +1,9 @@
 """Compare a Spark result with that of a SQL statement, in any row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,12 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: Iterable[Sequence] | DataFrame, expected: Iterable[Sequence], abs_tol: float = 1e-10
 ) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.odd_market import write_odd_archive
 from tickloom import settings
+from tickloom.sources.lake import EventLake
+from tickloom.sources.store import MarketStore
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -57,3 +60,13 @@ def data_folder() -> Path:
 @pytest.fixture(scope="session")
 def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> EventLake:
+    return EventLake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> MarketStore:
+    return MarketStore(spark, str(tmp_path / "store"))

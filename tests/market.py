@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import EVENTS, LINES, QUOTES, TRADES
+from tickloom.sources.store import DatedTable
 
 FRIDAY, MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (7, 10, 11, 12))
 
@@ -117,9 +118,14 @@ def land(root: Path, path: str, *lines: Mapping | str) -> None:
 
 def data_files(folder: str | Path) -> dict[Path, int]:
     """The Parquet files that Spark sees under ``folder``, with the time each was written."""
-    found = (path for path in Path(folder).rglob("part-*.parquet"))
     return {
         path: path.stat().st_mtime_ns
-        for path in found
+        for path in Path(folder).rglob("part-*.parquet")
         if not any(name.startswith(("_", ".")) for name in path.relative_to(folder).parts)
     }
+
+
+def date_files(dated: DatedTable, day: date) -> dict[Path, int]:
+    files = data_files(f"{dated.path}/{dated.date_column}={day}")
+    assert files, f"nothing is stored for {day}"
+    return files
