@@ -1,4 +1,4 @@
-"""Compare a Spark result with that of a SQL statement, in any row order."""
+"""Compare Spark results with expected rows, SQL statements and baselines, in any row order."""
 
 import io
 import math
@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -55,6 +56,12 @@ def assert_matches_sql(
     assert_same_rows(rows_of(actual), rows_of(expected), abs_tol)
 
 
+def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
+    """The chance that a true outcome scores above a false one, ties counting half."""
+    n_true, n_false = outcomes.sum(), (~outcomes).sum()
+    return float((scores.rank()[outcomes].mean() - (n_true + 1) / 2) / n_false)
+
+
 def _agree(one: object, other: object, abs_tol: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

@@ -79,6 +79,16 @@ def test_rebuild_keeps_only_the_chosen_dates_and_reads_compressed_files(landing,
     assert_same_rows(lake.read(), values([QUOTE]))
 
 
+def test_folder_that_is_no_lake_is_never_replaced(spark, landing):
+    with pytest.raises(ValueError, match="other than an event lake"):
+        rebuild_lake(landing, EventLake(spark, landing.root))
+    assert landing.read().count() == 2
+
+
+def test_lake_that_nothing_has_reached_yet_is_empty(lake):
+    assert lake.read().isEmpty()
+
+
 def test_quarantine_of_one_landing_date_leaves_the_others(landing, drop, tmp_path):
     land(drop, f"json/{TUESDAY}/Y/b.txt", "{")
     quarantine_lines(landing.read(), str(tmp_path / "quarantine"))

@@ -6,11 +6,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import area_under_curve, assert_same_rows, rows_of, run_sql
 from tests.market import FRIDAY, MONDAY, TUESDAY, WEDNESDAY, at, frame, quote, trade
 from tickloom.definitions import sql_definition
 from tickloom.functions.clock import FIVE_MINUTES, HALF_HOUR, MINUTE, SECOND
@@ -44,11 +43,6 @@ def quote_around(mid: float, elapsed: timedelta, **fields) -> dict:
     return after_open(quote("00:00", mid * 0.9995, mid * 1.0005, **fields), elapsed)
 
 
-def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
-    margins = np.subtract.outer(scores[outcomes].to_numpy(), scores[~outcomes].to_numpy())
-    return float((np.sign(margins).mean() + 1) / 2)
-
-
 def reported_quality(folder: Path) -> dict:
     return json.loads((folder / "quality.json").read_text())
 

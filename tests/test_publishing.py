@@ -1,5 +1,7 @@
 """The analytical job and the daily run, on a market small enough to work out by hand."""
 
+from datetime import date
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -36,6 +38,8 @@ ENRICHED = [
 LATE_TRADE = trade("16:00", 12.0, day=FRIDAY, arrived="23:00")
 RESTATED = [(1, None, None, 1.0), (2, 14.0, 13.0, 1.0), *ENRICHED[2:]]
 
+WITH_MISTYPED_YEAR = trade("10:00", 1.0, day=date(25, 3, 10))
+
 
 def published(store):
     columns = ("event_seq_nb", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv")
@@ -74,7 +78,7 @@ def test_row_check_notices_a_row_under_the_wrong_date(spark):
 
 def test_daily_run_stops_at_a_failure_restarts_and_takes_late_files(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
-    land(landing, f"csv/{MONDAY}/X/trades.txt", *TRADES, "")
+    land(landing, f"csv/{MONDAY}/X/trades.txt", *TRADES, "", WITH_MISTYPED_YEAR)
     land(landing, f"json/{MONDAY}/X/quotes.txt", *QUOTES, *QUOTES)
 
     def outcomes() -> list[tuple[str, str]]:

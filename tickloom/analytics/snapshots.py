@@ -12,6 +12,7 @@ from tickloom.functions.clock import (
     MICROSECOND,
     SESSION_CLOSE,
     SESSION_OPEN,
+    is_one_of_days,
     time_on,
     whole_steps,
 )
@@ -82,7 +83,7 @@ def count_breadth(trades: DataFrame, step: timedelta = HALF_HOUR) -> DataFrame:
     """How many symbols stand above, below and at their prior last price at every mark."""
     calendar = TradingCalendar.of(trades)
     price, base = F.col("trade.trade_pr"), F.col("prior_last_pr")
-    after_first_day = trades.where(F.col("trade_dt").isin(calendar.days[1:]))
+    after_first_day = trades.where(is_one_of_days("trade_dt", calendar.days[1:]))
     return (
         _greatest_at_marks(after_first_day, SESSION_OPEN + step, step, trade=_valid_trade())
         .join(prior_last_prices(trades, calendar.prior_days()), list(SYMBOL_DAY), "left")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import to_micros, wall_clock
+from tickloom.functions.clock import calendar_day, to_micros, wall_clock
 from tickloom.operators.joins import with_group_aggregates
 from tickloom.operators.ordered import OrderedGroups, Reach, count, following, highest
 from tickloom.operators.versions import (
@@ -129,7 +129,7 @@ def look_up_versions(
     """All delivered rows of a few records, in order, marking those that arrived last."""
     wanted = events.where(
         is_trade_or_quote()
-        & (F.col("trade_dt") == trade_dt)
+        & (F.col("trade_dt") == calendar_day(trade_dt))
         & (F.col("symbol") == symbol)
         & F.col("event_seq_nb").isin(list(sequence_numbers))
     )

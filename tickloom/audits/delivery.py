@@ -9,6 +9,7 @@ from tickloom.functions.clock import (
     FIVE_MINUTES,
     MINUTE,
     SECOND,
+    calendar_day,
     from_micros,
     in_micros,
     interval_start,
@@ -70,7 +71,7 @@ def volume_shortfalls(
     here although it holds no silence between two records.
     """
     counts = checkpoint(records.groupBy(*FEED_DAY).agg(F.count("*").alias("n_records")))
-    all_days = F.lit(trade_dates(counts)).cast("array<date>")
+    all_days = F.array(*map(calendar_day, trade_dates(counts))).cast("array<date>")
     due = (
         counts.groupBy("exchange")
         .agg(F.min("trade_dt").alias("first_dt"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.audits import corrections, delivery, landed_files, sketches
 from tickloom.audits.validation import stray_spellings, validate_events
+from tickloom.operators.calendar import trade_dates
 from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_lines, read_quotes, read_records
 from tickloom.sources.store import save_by_date
@@ -39,9 +40,13 @@ def misspelt_symbols(spark: SparkSession, archive: str) -> DataFrame:
 
 def record_version_history(spark: SparkSession, archive: str) -> DataFrame:
     """The audit trail of all record versions, as read back from its table by trade date."""
-    history = corrections.version_history(read_events(spark, archive))
-    path = new_workspace(spark, "history")
-    return save_by_date(history, path, file_order=["symbol", "event_tm"]).read()
+    events = read_events(spark, archive)
+    return save_by_date(
+        corrections.version_history(events),
+        new_workspace(spark, "history"),
+        file_order=["symbol", "event_tm"],
+        n_dates=len(trade_dates(events)),
+    ).read()
 
 
 def records_as_known_at(

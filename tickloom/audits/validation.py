@@ -46,14 +46,13 @@ def with_violations(events: DataFrame) -> DataFrame:
 
 
 def validate_events(events: DataFrame, path: str) -> Validated:
-    """Write passing and failing rows to separate folders of ``path``, in one pass over the lake.
+    """Write passing and failing rows to two folders in the new folder ``path``, in one pass.
 
     Raises if the two do not add up to the rows checked.
     """
     outcome = F.when(F.col("violations") == "", "passed").otherwise("quarantined")
     checked = with_violations(events).withColumn("outcome", outcome)
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(path)
+    checked.write.partitionBy("outcome").parquet(path)
 
     written = events.sparkSession.read.schema(checked.schema).parquet(path)
     require_same_counts(checked, written, ["partition"])

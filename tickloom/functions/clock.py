@@ -4,7 +4,8 @@
 which shifts times around daylight-saving changes. These functions use intervals instead.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,15 @@ def wall_clock(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date | None) -> Column:
+    """A literal date; ``lit`` fails on a year before 1000, which one mistyped line can bring."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_one_of_days(column: ColumnOrName, days: Iterable[date]) -> Column:
+    return as_column(column).isin([calendar_day(day) for day in days])
+
+
 def whole_steps(length: Column, step: timedelta) -> Column:
     """How often ``step`` fits into an interval, truncated towards zero."""
     return F.call_function("div", length, F.lit(step))

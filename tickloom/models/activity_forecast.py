@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HALF_HOUR, SESSION_CLOSE, SESSION_OPEN, half_hour_slot
+from tickloom.functions.clock import (
+    HALF_HOUR,
+    SESSION_CLOSE,
+    SESSION_OPEN,
+    calendar_day,
+    half_hour_slot,
+)
 from tickloom.models.classifier import report_quality
 from tickloom.operators.calendar import trade_dates
 from tickloom.runtime.scratch import checkpoint
@@ -27,7 +33,7 @@ def forecast_activity(trades: DataFrame, model_folder: str, day: date | None = N
     days = trade_dates(trades)
     day = day or max(days, default=None)
     n_training_days = max(1, sum(earlier < day for earlier in days))
-    in_training, slot = F.col("trade_dt") < day, half_hour_slot("event_tm")
+    in_training, slot = F.col("trade_dt") < calendar_day(day), half_hour_slot("event_tm")
     slots = (
         F.struct(
             F.lit(number).alias("slot"),
@@ -37,7 +43,7 @@ def forecast_activity(trades: DataFrame, model_folder: str, day: date | None = N
         for number in SESSION_SLOTS
     )
     counts = checkpoint(
-        trades.where(F.col("trade_dt") <= day)
+        trades.where(F.col("trade_dt") <= calendar_day(day))
         .groupBy("symbol")
         .agg(
             F.array(*slots).alias("slots"),

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, time_on
+from tickloom.functions.clock import SESSION_CLOSE, SESSION_OPEN, calendar_day, time_on
 from tickloom.models.classifier import Classifier, report_quality
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.runtime.scratch import checkpoint
@@ -34,10 +34,10 @@ def record_examples(versions: DataFrame) -> DataFrame:
 
 def predict_corrections(versions: DataFrame, day: date | None, model_folder: str) -> DataFrame:
     """Train on the trade dates before ``day`` and score that date, against each exchange's rate."""
-    training = checkpoint(record_examples(versions.where(F.col("trade_dt") < day)))
+    training = checkpoint(record_examples(versions.where(F.col("trade_dt") < calendar_day(day))))
     CORRECTION_RISK.train(training, model_folder)
     rates = training.groupBy("exchange").agg(F.avg(F.col("superseded").cast("int")).alias("rate"))
-    held_out = record_examples(versions.where(F.col("trade_dt") == day))
+    held_out = record_examples(versions.where(F.col("trade_dt") == calendar_day(day)))
     with_rates = held_out.join(broadcast_if_small(rates), "exchange", "left").fillna(0.0, "rate")
     scored = checkpoint(CORRECTION_RISK.score(with_rates, model_folder))
     report_quality(versions.sparkSession, model_folder, CORRECTION_RISK.quality(scored, "rate"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import calendar_day
 from tickloom.functions.prices import is_firm, sign_beyond
 from tickloom.models.classifier import Classifier, report_quality
 from tickloom.operators.ordered import following, previous, scan
@@ -44,8 +45,9 @@ def quote_examples(quotes: DataFrame) -> DataFrame:
 
 def predict_quote_moves(quotes: DataFrame, day: date | None, model_folder: str) -> DataFrame:
     """Train on the dates before ``day`` and score that date, against the bid's share of size."""
-    QUOTE_MOVE.train(quote_examples(quotes.where(F.col("trade_dt") < day)), model_folder)
-    held_out = quote_examples(quotes.where(F.col("trade_dt") == day))
+    training = quote_examples(quotes.where(F.col("trade_dt") < calendar_day(day)))
+    QUOTE_MOVE.train(training, model_folder)
+    held_out = quote_examples(quotes.where(F.col("trade_dt") == calendar_day(day)))
     scored = checkpoint(QUOTE_MOVE.score(held_out, model_folder))
     report_quality(quotes.sparkSession, model_folder, QUOTE_MOVE.quality(scored, "bid_share"))
     return scored.select(*IDENTITY, "moved_up", "up_probability")

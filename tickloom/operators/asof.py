@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import in_micros, to_micros
+from tickloom.operators.joins import stack
 from tickloom.operators.ordered import Measure, OrderedGroups, Reach
 from tickloom.operators.slices import find_cuts
 from tickloom.runtime.scratch import checkpoint
@@ -46,11 +47,11 @@ def as_of(
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
     asking, merged_order = probes.withColumn(_ROLE, F.lit(_PROBE)), [position, _ROLE, *tie_breaks]
-    cuts = find_cuts(_stack(asking, answers), by, merged_order)
+    cuts = find_cuts([asking, answers], by, merged_order)
     if cuts and costly_events:
         answers = checkpoint(answers)
     answered = (
-        OrderedGroups.cut_at(cuts, _stack(asking, answers), by, merged_order)
+        OrderedGroups.cut_at(cuts, stack([asking, answers]), by, merged_order)
         .scan(**{name: replace(measure, value=F.col(name)) for name, measure in measures.items()})
         .where(F.col(_ROLE) == _PROBE)
     )
@@ -91,7 +92,7 @@ def over_span(
     )
     exits = entries.withColumns({_ROLE: F.lit(_LATE), "_position": position + length})
     block = position - F.pmod(position, F.lit(length))
-    merged = _stack(asking, entries, exits).withColumn("_block", block)
+    parts = [rows.withColumn("_block", block) for rows in (asking, entries, exits)]
 
     heads, tails, wholes = {}, {}, {}
     for name, measure in measures.items():
@@ -101,12 +102,7 @@ def over_span(
         wholes[name] = measure.fold.combine(F.col(head), F.col(tail))
 
     # The sequence number is in the order only so that a crowded instant can be cut.
-    blocks = OrderedGroups.of(merged, ["_block", *by], ["_position", _ROLE, "event_seq_nb"])
+    key, order = ["_block", *by], ["_position", _ROLE, "event_seq_nb"]
+    blocks = OrderedGroups.cut_at(find_cuts(parts, key, order), stack(parts), key, order)
     answered = blocks.scan(**heads).where(role != _EARLY).scan(**tails).where(role == _PROBE)
     return answered.rows.withColumns(wholes).select(*probes.columns, *measures)
-
-
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

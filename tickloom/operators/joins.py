@@ -1,6 +1,7 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Unions, and equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from tickloom.settings import MAX_BROADCAST_BYTES
 _BYTES_PER_FIELD = 16
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, with null in the columns that a row's own table lacks."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a flat table, and tell whether it is small enough to be copied to every executor."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))

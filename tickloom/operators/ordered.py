@@ -152,7 +152,7 @@ class OrderedGroups:
         look at instead, such as the input of an aggregation. Cut groups are read twice, so costly
         rows are then computed once and saved.
         """
-        cuts = find_cuts(rows if sized_like is None else sized_like, by, order)
+        cuts = find_cuts([rows if sized_like is None else sized_like], by, order)
         if cuts and sized_like is not None:
             rows = checkpoint(rows)
         return cls.cut_at(cuts, rows, by, order)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import join_null_safe
+from tickloom.operators.joins import join_null_safe, stack
 from tickloom.settings import MIN_SLICE_ROWS
 
 # Columns added to sliced rows: the number of their group if it is cut, else null, and the number
@@ -39,14 +39,14 @@ class Cuts:
 
     def assign_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``CUT_GROUP`` and ``SLICE``, by a binary search that stays in generated code."""
-        position = F.struct(*self.order)
+        position = F.when(F.col(CUT_GROUP).isNotNull(), F.struct(*self.order))
         rows = join_null_safe(rows, F.broadcast(self.points), self.by, "left")
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumns({SLICE: F.lit(0), "_place": position})
         for bit in reversed(range(self.most_per_group.bit_length())):
             step = 1 << bit
-            passed = F.get("_points", F.col(SLICE) + (step - 1)) <= position
+            passed = F.get("_points", F.col(SLICE) + (step - 1)) <= F.col("_place")
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-        return rows.drop("_points")
+        return rows.drop("_points", "_place")
 
     def slices(self) -> DataFrame:
         """``CUT_GROUP`` and ``SLICE`` of every slice, whether or not any row falls into it."""
@@ -54,10 +54,13 @@ class Cuts:
         return self.points.select(CUT_GROUP, F.explode(numbers).alias(SLICE))
 
 
-def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cuts for the groups that exceed half a task's share of ``rows``; None if there are none."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
+def find_cuts(inputs: Sequence[DataFrame], by: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Cuts for the groups over half a task's share of all ``inputs``; None if there are none.
+
+    Each input is sampled on its own, because a union would build every row before it is dropped.
+    """
+    spark, keys = inputs[0].sparkSession, [rows.select(*by, *order) for rows in inputs]
+    n_rows = stack(keys).count()
     slice_rows = max(MIN_SLICE_ROWS.get(spark), n_rows // (_SLICES_PER_TASK * _n_tasks(spark)))
     if n_rows < 2 * slice_rows:
         return None
@@ -65,8 +68,7 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     starts_slice = F.filter("_sample", lambda _, index: (index > 0) & (index % per_slice == 0))
     oversized = (
-        rows.select(*by, *order)
-        .sample(per_slice / slice_rows, seed=0)
+        stack(rows.sample(per_slice / slice_rows, seed) for seed, rows in enumerate(keys))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
         .where(F.size("_sample") >= 2 * per_slice)

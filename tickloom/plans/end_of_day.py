@@ -21,10 +21,10 @@ def load_table(
 ) -> None:
     """Store the accepted version of each trade or each quote, replacing the dates they are of."""
     table = store.table_of_type[rec_type]
-    versions = record_versions(lake.read(dates).where(F.col("partition") == rec_type))
-    accepted = latest_versions(versions.select(*table.schema.names))
+    events = lake.read(dates).where(F.col("partition") == rec_type)
+    accepted = latest_versions(record_versions(events).select(*table.schema.names))
     table.recover()
-    table.replace_dates(accepted, n_dates=None if dates is None else len(dates))
+    table.replace_dates(accepted, n_dates=len(trade_dates(events) if dates is None else dates))
 
 
 def load_end_of_day(

@@ -4,13 +4,15 @@ Averages and last prices are consolidated over all exchanges, while the close is
 quote's own exchange. Null prices are skipped; zero, negative and NaN prices count as they are.
 """
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HALF_HOUR
 from tickloom.operators.asof import as_of, over_span
+from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordered import count, latest, total
 from tickloom.schemas import (
@@ -82,6 +84,12 @@ def enrich_quotes(quotes: DataFrame, trades: DataFrame, closes: DataFrame) -> Da
     return with_price_moves(with_trade, closes).select(*ENRICHED_QUOTES.names)
 
 
+def enrich_history(quotes: DataFrame, trades: DataFrame, days: Iterable[date]) -> DataFrame:
+    """Enrich the quotes of ``days``, finding their prior days and closes among all ``trades``."""
+    prior_days = TradingCalendar.of(trades).prior_days(days)
+    return enrich_quotes(quotes, trades, prior_closes(trades, prior_days))
+
+
 def consolidated_tape(quotes: DataFrame, averaged_trades: DataFrame) -> DataFrame:
     """Quotes and trades in one layout.
 

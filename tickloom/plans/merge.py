@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import is_one_of_days
 from tickloom.operators.calendar import trade_dates
 from tickloom.operators.versions import TIME_FIRST_KEY, latest_versions, record_versions
 from tickloom.runtime.concurrency import for_each
@@ -41,7 +42,7 @@ def preview_merge(events: DataFrame, trades: DataFrame, quotes: DataFrame) -> Da
     stored = (
         trades.withColumn("rec_type", F.lit(TRADE))
         .unionByName(quotes.withColumn("rec_type", F.lit(QUOTE)), allowMissingColumns=True)
-        .where(F.col("trade_dt").isin(trade_dates(versions)))
+        .where(is_one_of_days("trade_dt", trade_dates(events)))
         .select(*RECORD_KEY, F.col("arrival_tm").alias("stored_arrival_tm"))
     )
     new, old = F.col("incoming_arrival_tm"), F.col("stored_arrival_tm")

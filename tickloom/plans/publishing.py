@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.calendar import TradingCalendar
+from tickloom.operators.calendar import TradingCalendar, trade_dates
 from tickloom.plans.checks import require_same_counts
-from tickloom.plans.enrichment import enrich_quotes, prior_closes
+from tickloom.plans.enrichment import enrich_history, enrich_quotes, prior_closes
 from tickloom.plans.merge import merge_events
 from tickloom.schemas import QUOTE, TRADE
-from tickloom.sources.store import MarketStore
+from tickloom.sources.store import DatedTable, MarketStore
 
 
 def publish_enriched_quotes(store: MarketStore, dates: Iterable[date] | None = None) -> None:
@@ -31,6 +31,13 @@ def publish_enriched_quotes(store: MarketStore, dates: Iterable[date] | None = N
     require_same_counts(quotes, store.enriched.read(days), ["trade_dt"])
 
 
+def publish_history(quotes: DataFrame, trades: DataFrame, table: DatedTable) -> None:
+    """Publish every date of ``quotes``, for a history that is kept elsewhere than in a store."""
+    days = trade_dates(quotes)
+    table.replace_dates(enrich_history(quotes, trades, days), n_dates=len(days))
+    require_same_counts(quotes, table.read(days), ["trade_dt"])
+
+
 def affected_dates(
     store: MarketStore, trade_dates: Iterable[date], quote_dates: Iterable[date]
 ) -> list[date]:

@@ -4,9 +4,12 @@ Jobs that work on folders first restore their input from the archive into a new
 return their output as read back from there.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import calendar_day
 from tickloom.operators.calendar import TradingCalendar, trade_dates
 from tickloom.plans import enrichment, ingestion, publishing, views
 from tickloom.plans.daily_run import run_daily
@@ -94,30 +97,31 @@ def quote_trade_union(spark: SparkSession, archive: str) -> DataFrame:
 
 def enriched_quotes(spark: SparkSession, archive: str) -> DataFrame:
     """Every quote with its last trade, moving average and moves, computed without publishing."""
-    trades, quotes = read_trades(spark, archive), read_quotes(spark, archive)
-    prior_days = TradingCalendar.of(trades).prior_days(trade_dates(quotes))
-    return enrichment.enrich_quotes(quotes, trades, enrichment.prior_closes(trades, prior_days))
+    quotes = read_quotes(spark, archive)
+    return enrichment.enrich_history(quotes, read_trades(spark, archive), trade_dates(quotes))
 
 
-def analytical_etl_for_date(spark: SparkSession, archive: str) -> DataFrame:
-    """The enriched quotes that the nightly job publishes for the last stored date."""
+def analytical_etl_for_date(
+    spark: SparkSession, archive: str, run_date: date | None = None
+) -> DataFrame:
+    """The enriched quotes that the nightly job publishes for ``run_date``, by default the last."""
     store = restore_store(spark, archive)
-    publishing.publish_enriched_quotes(store, store.quotes.dates()[-1:])
+    publishing.publish_enriched_quotes(store, [run_date] if run_date else store.quotes.dates()[-1:])
     return store.enriched.read()
 
 
 def analytical_etl_backfill(spark: SparkSession, archive: str) -> DataFrame:
     """The enriched quotes of the whole history, published in one run."""
-    store = restore_store(spark, archive)
-    publishing.publish_enriched_quotes(store)
-    return store.enriched.read()
+    table = MarketStore(spark, new_workspace(spark, "store")).enriched
+    publishing.publish_history(read_quotes(spark, archive), read_trades(spark, archive), table)
+    return table.read()
 
 
 def restate_quote_analytics(spark: SparkSession, archive: str) -> DataFrame:
     """The published quotes after restatement for the lake's rows of already stored dates."""
     store = restore_store(spark, archive)
     publishing.publish_enriched_quotes(store)
-    is_late = F.col("trade_dt") <= F.lit(max(store.quotes.dates(), default=None))
+    is_late = F.col("trade_dt") <= calendar_day(max(store.quotes.dates(), default=None))
     publishing.restate(read_events(spark, archive).where(is_late), store)
     return store.enriched.read()
 

@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import is_one_of_days
 from tickloom.runtime.files import COMPLETE_MARKER, Files
 from tickloom.runtime.journal import SUCCESS, Journal
 from tickloom.schemas import EVENTS, layout
 from tickloom.sources.store import no_rows
 
 _STAGED = "staged"
+_OWN_FOLDERS = ("partition=", "trade_dt=")
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,12 @@ class EventLake:
 
     def read(self, trade_dates: Iterable[date] | None = None) -> DataFrame:
         """All events, or those of ``trade_dates``. A filter on ``partition`` prunes folders."""
+        if not self._files.exists(self.root) and not self._files.exists(self.successor):
+            return no_rows(self.spark, EVENTS)
         events = self.spark.read.schema(EVENTS).parquet(self.root).select(*EVENTS.names)
         if trade_dates is None:
             return events
-        return events.where(F.col("trade_dt").isin(list(trade_dates)))
+        return events.where(is_one_of_days("trade_dt", trade_dates))
 
     def stream(self, **options: str) -> DataFrame:
         """Events as files are added; ``options`` go to Spark's file source."""
@@ -51,7 +55,9 @@ class EventLake:
         return events.select(*EVENTS.names)
 
     def replace(self, events: DataFrame) -> None:
-        """Make ``events`` the whole lake, with an empty ledger."""
+        """Make ``events`` the whole lake, with an empty ledger. Other folders are refused."""
+        if not all(name.startswith(_OWN_FOLDERS) for name in self._files.names(self.root)):
+            raise ValueError(f"{self.root} holds something other than an event lake")
         writer = events.select(*EVENTS.names).write.partitionBy("partition")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.root)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_micros
+from tickloom.operators.calendar import trade_dates
 from tickloom.runtime.concurrency import for_each
 from tickloom.runtime.files import Files
 from tickloom.runtime.scratch import new_workspace
@@ -42,8 +43,8 @@ def restore_store(spark: SparkSession, archive: str) -> MarketStore:
     store = MarketStore(spark, new_workspace(spark, "store"))
 
     def restore(table: DatedTable) -> None:
-        read = read_trades if table is store.trades else read_quotes
-        table.replace_dates(read(spark, archive))
+        rows = (read_trades if table is store.trades else read_quotes)(spark, archive)
+        table.replace_dates(rows, n_dates=len(trade_dates(rows)))
 
     for_each(spark, (store.trades, store.quotes), restore)
     return store

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.clock import is_one_of_days
 from tickloom.operators.joins import fits_broadcast
 from tickloom.runtime.files import COMPLETE_MARKER, Files
 from tickloom.runtime.scratch import checkpoint
 
-_FEW_DATES = 3
+_FEW_DATES = 10
 
 
 def table_path(archive: str, name: str) -> str:
@@ -78,7 +79,7 @@ class DatedTable:
             self.replace_dates(resolve(stored), len(days))
             return days
 
-        in_stored_day = F.col(self.date_column).isin(stored_days)
+        in_stored_day = is_one_of_days(self.date_column, stored_days)
         keys = checkpoint(changes.where(in_stored_day).select(*key).distinct())
         if fits_broadcast(keys):
             # The usual case: all other rows go from the old files to the new without a shuffle.
@@ -148,11 +149,15 @@ class DatedTable:
 
 
 def save_by_date(
-    rows: DataFrame, path: str, date_column: str = "trade_dt", file_order: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    date_column: str = "trade_dt",
+    file_order: Sequence[str] = (),
+    n_dates: int | None = None,
 ) -> DatedTable:
     """Store ``rows`` in the dated table at ``path``, replacing only the dates they cover."""
     table = DatedTable(rows.sparkSession, path, rows.schema, date_column, file_order)
-    table.replace_dates(rows)
+    table.replace_dates(rows, n_dates)
     return table
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.daily import prior_last_prices
-from tickloom.functions.clock import FIVE_MINUTES, HALF_HOUR, SECOND, in_micros, to_instant
+from tickloom.functions.clock import (
+    FIVE_MINUTES,
+    HALF_HOUR,
+    SECOND,
+    calendar_day,
+    in_micros,
+    to_instant,
+)
 from tickloom.functions.prices import TOLERANCE, direction_beyond, is_valid_price, relative_change
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.joins import broadcast_if_small
@@ -52,7 +59,7 @@ def price_alerts_job(
     """
     calendar = TradingCalendar.of(history)
     prior = prior_last_prices(history, calendar.prior_days({*calendar.days, date.max}))
-    is_new_day = F.col("trade_dt") > max(calendar.days, default=None)
+    is_new_day = F.col("trade_dt") > calendar_day(max(calendar.days, default=None))
     direction = direction_beyond(relative_change("trade_pr", "prior_last_pr"), move + TOLERANCE)
     key = [*SYMBOL_DAY, "direction"]
     alerts = (
