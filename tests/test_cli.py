@@ -38,10 +38,24 @@ def test_command_works_on_a_daily_run(archive, tmp_path, command, subfolder, col
     assert sorted(pq.read_table(tmp_path / "result" / subfolder)[column].to_pylist()) == expected
 
 
-def test_status_shows_the_three_stages(archive, capsys):
+def test_heartbeat_releases_the_last_quote_of_a_stream(archive, tmp_path):
+    beats = ["--heartbeats", str(tmp_path / "heartbeats")]
+    follow = ["follow-quotes", *beats, "--output", str(tmp_path / "result")]
+    for name in ("trades", "quotes"):
+        follow += [f"--{name}", f"{archive}/eod_{name}.parquet"]
+    cli.main(follow)
+    cli.main(["heartbeat", *beats, "--cutoff", f"{MONDAY}T18:00"])
+    cli.main(follow)
+    assert pq.read_table(tmp_path / "result" / "table")["last_trade_pr"].to_pylist() == [8.0]
+
+
+def test_status_shows_the_last_load_and_the_three_stages(archive, capsys):
     cli.main(["status", "--archive", archive])
-    stages = [line.split()[1:] for line in capsys.readouterr().out.splitlines()]
-    assert stages == [["ingest", "success"], ["end_of_day_load", "success"], ["publish", "success"]]
+    load, *stages = capsys.readouterr().out.splitlines()
+    assert load == "last load: 1 files, 4 lines, 1 bad"
+    assert [line.split()[1:] for line in stages] == [
+        [stage, "success"] for stage in ("ingest", "end_of_day_load", "publish")
+    ]
 
 
 def test_unknown_query_is_refused_before_spark_starts():

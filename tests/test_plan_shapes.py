@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.compare import plan_of
+from tickloom.audits.numbering import runs_of_numbers
 from tickloom.catalog import QUERIES
+from tickloom.sources.archive import read_records
 
 SHUFFLES = {
     "ingest_csv_feed": 0,
@@ -35,5 +37,5 @@ def test_record_lookup_is_pushed_into_the_scan(spark, odd_archive):
 
 
 def test_scans_leave_out_unused_columns(spark, odd_archive):
-    scans = re.findall("ReadSchema: .*", plan_of(QUERIES["sequence_gaps"](spark, odd_archive)))
+    scans = re.findall("ReadSchema: .*", plan_of(runs_of_numbers(read_records(spark, odd_archive))))
     assert scans and not any("_pr" in scan or "arrival_tm" in scan for scan in scans)

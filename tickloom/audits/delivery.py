@@ -1,65 +1,19 @@
-"""How completely, how promptly and how fast the exchanges deliver their records."""
+"""How completely and how promptly the exchanges deliver their records."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import (
-    FIVE_MINUTES,
-    MINUTE,
-    SECOND,
-    calendar_day,
-    from_micros,
-    in_micros,
-    interval_start,
-    micros_between,
-    to_micros,
-)
+from tickloom.functions.clock import FIVE_MINUTES, calendar_day, interval_start, micros_between
 from tickloom.operators.calendar import trade_dates
 from tickloom.operators.joins import broadcast_if_small
-from tickloom.operators.ordered import OrderedGroups, Reach, count, following, scan
+from tickloom.operators.ordered import OrderedGroups, Reach, count
 from tickloom.operators.versions import record_versions
 from tickloom.runtime.scratch import checkpoint
-from tickloom.schemas import FEED_DAY, RECORD_KEY, VENUE_DAY
+from tickloom.schemas import FEED_DAY, RECORD_KEY
 
 LATENCY_PERCENTILES = (50, 95, 99)
-RATE_SPANS = {"second": SECOND, "minute": MINUTE}
-
-_SECOND_US = in_micros(SECOND)
-
-
-def missing_sequence_numbers(records: DataFrame) -> DataFrame:
-    """The ranges of numbers absent from each counter, which trades and quotes share."""
-    number, next_number = F.col("event_seq_nb"), F.col("next_nb")
-    numbered = scan(records, VENUE_DAY, ["event_seq_nb", "event_tm"], next_nb=following(number))
-    return numbered.where(next_number - number > 1).select(
-        *VENUE_DAY,
-        (number + 1).alias("first_missing"),
-        (next_number - 1).alias("last_missing"),
-        (next_number - number - 1).alias("n_missing"),
-    )
-
-
-def reused_numbers(records: DataFrame) -> DataFrame:
-    """The counters that gave one number to events at different times, as they do after a restart.
-
-    A request to resend such a number is ambiguous. ``reused_from`` is the earliest time at which
-    one of them was used for the last time, which dates a single restart.
-    """
-    numbers = records.groupBy(*VENUE_DAY, "event_seq_nb").agg(
-        F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm")
-    )
-    return (
-        numbers.where(F.col("first_tm") < F.col("last_tm"))
-        .groupBy(*VENUE_DAY)
-        .agg(
-            F.count("*").alias("n_reused"),
-            F.min("event_seq_nb").alias("first_reused"),
-            F.max("event_seq_nb").alias("last_reused"),
-            F.min("last_tm").alias("reused_from"),
-        )
-    )
 
 
 def volume_shortfalls(
@@ -154,64 +108,3 @@ def silences(records: DataFrame, longer_than: timedelta = FIVE_MINUTES) -> DataF
         .groupBy(*FEED_DAY, start, end)
         .agg((F.max("in_whole_intervals") + at_edges).alias("other_events"))
     )
-
-
-def peak_rates(records: DataFrame) -> DataFrame:
-    """Each exchange's busiest sliding second and minute of every day, and when they first ended.
-
-    Counts per clock second show the few seconds in which a peak can end. Within those, a record
-    raises the load at its time and lowers it one span later, so loads are running sums over at
-    most a million microseconds.
-    """
-    times = records.select(*FEED_DAY, to_micros("event_tm").alias("time"))
-    times = times.withColumn("second", F.col("time") - F.pmod("time", F.lit(_SECOND_US)))
-    counts = times.groupBy(*FEED_DAY, "second").agg(F.count("*").alias("n"))
-    candidate = [*FEED_DAY, "n_events", "span", "last_second", "load_before"]
-    so_far = Window.partitionBy(*candidate).orderBy("moment")
-    loads = (
-        times.join(broadcast_if_small(_seconds_that_shape_peaks(counts)), [*FEED_DAY, "second"])
-        .groupBy(*candidate, (F.col("time") + F.col("shift")).alias("moment"))
-        .agg(F.sum(F.when(F.col("shift") == 0, 1).otherwise(-1)).alias("step"))
-        .withColumn("load", F.col("load_before") + F.sum("step").over(so_far))
-    )
-    highest_and_first = F.struct("load", (-F.col("moment")).alias("earliness"))
-    peaks = []
-    for name in RATE_SPANS:
-        peak = F.max(F.when(F.col("span") == name, highest_and_first))
-        peaks.append(peak["load"].alias(f"peak_{name}_events"))
-        peaks.append(from_micros(-peak["earliness"]).alias(f"peak_{name}_tm"))
-    return loads.groupBy(*FEED_DAY, "n_events").agg(*peaks)
-
-
-def _seconds_that_shape_peaks(counts: DataFrame) -> DataFrame:
-    """For each ``last_second`` in which a span can peak: that second, and the one that leaves it.
-
-    The load is ``load_before`` as the last second begins. ``shift`` is how long after their own
-    time the records of a ``second`` change it.
-    """
-    feed = Window.partitionBy(*FEED_DAY)
-
-    def total_through(offset_us: int) -> Column:
-        frame = feed.orderBy("second").rangeBetween(Window.unboundedPreceding, offset_us)
-        return F.zeroifnull(F.sum("n").over(frame))
-
-    spans = []
-    for name, length in RATE_SPANS.items():
-        in_whole_seconds = total_through(0) - total_through(-in_micros(length))
-        at_most = total_through(0) - total_through(-in_micros(length) - _SECOND_US)
-        spans.append(
-            F.struct(
-                F.lit(name).alias("span"),
-                F.lit([0, in_micros(length)]).alias("shifts"),
-                (at_most - F.col("n")).alias("load_before"),
-                (at_most >= F.max(in_whole_seconds).over(feed)).alias("can_peak"),
-            )
-        )
-    return (
-        counts.withColumns({"spans": F.array(*spans), "n_events": F.sum("n").over(feed)})
-        .select(*FEED_DAY, "n_events", F.col("second").alias("last_second"), F.inline("spans"))
-        .where("can_peak")
-        .withColumn("shift", F.explode("shifts"))
-        .withColumn("second", F.col("last_second") - F.col("shift"))
-        .drop("shifts", "can_peak")
-    )

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.audits import corrections, delivery, landed_files, sketches
+from tickloom.audits import corrections, delivery, landed_files, numbering, rates, sketches
 from tickloom.audits.validation import stray_spellings, validate_events
 from tickloom.operators.calendar import trade_dates
 from tickloom.runtime.scratch import new_workspace
@@ -90,12 +90,12 @@ def conflicting_versions(spark: SparkSession, archive: str) -> DataFrame:
 
 def sequence_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """The ranges of sequence numbers that never arrived."""
-    return delivery.missing_sequence_numbers(read_records(spark, archive))
+    return numbering.missing_sequence_numbers(read_records(spark, archive))
 
 
 def reused_sequence_numbers(spark: SparkSession, archive: str) -> DataFrame:
     """The counters that gave out numbers twice in one day, and since when."""
-    return delivery.reused_numbers(read_records(spark, archive))
+    return numbering.reused_numbers(read_records(spark, archive))
 
 
 def feed_volume_shortfalls(spark: SparkSession, archive: str) -> DataFrame:
@@ -115,7 +115,7 @@ def feed_silences(spark: SparkSession, archive: str) -> DataFrame:
 
 def peak_message_rates(spark: SparkSession, archive: str) -> DataFrame:
     """Each exchange's busiest sliding second and minute of every day."""
-    return delivery.peak_rates(read_records(spark, archive))
+    return rates.peak_rates(read_records(spark, archive))
 
 
 def approx_spread_quantiles(spark: SparkSession, archive: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.audits.corrections import known_at, look_up_versions
 from tickloom.audits.validation import validate_events
@@ -16,11 +17,14 @@ from tickloom.plans.compaction import compact_lake
 from tickloom.plans.daily_run import run_daily, run_journal
 from tickloom.plans.end_of_day import EndOfDayBackfill, load_end_of_day
 from tickloom.plans.views import register_views
+from tickloom.schemas import QUOTES, TRADES
 from tickloom.settings import start_session
 from tickloom.sources.archive import open_lake, read_events, read_quotes, read_trades
 from tickloom.sources.landing import Landing
 from tickloom.sources.store import MarketStore, table_path
-from tickloom.streaming import lake_jobs
+from tickloom.streaming import lake_jobs, market_jobs
+from tickloom.streaming.enrichment import enrichment_job
+from tickloom.streaming.heartbeats import Heartbeats
 from tickloom.streaming.job import StreamJob
 
 Dates = Sequence[date] | None
@@ -40,7 +44,9 @@ def daily_run(spark: SparkSession, landing: str, archive: str, landing_dates: Da
 
 
 def status(spark: SparkSession, archive: str) -> None:
-    """Print how each stage of the daily run last ended."""
+    """Print what the last load brought, and how each stage of the daily run last ended."""
+    for load in open_lake(spark, archive).loads()[-1:]:
+        print(f"last load: {load.n_files} files, {load.n_lines} lines, {load.n_bad_lines} bad")
     for entry in run_journal(spark, archive).latest().values():
         print(entry.recorded_at, entry.step, entry.status, entry.details.get("error", ""))
 
@@ -97,6 +103,47 @@ def follow_lake(
     _run_stream(LAKE_STREAMS[stream](open_lake(spark, archive).stream(), output), every)
 
 
+def follow_averages(
+    spark: SparkSession, trades: str, output: str, every: str | None = None
+) -> None:
+    """Keep every symbol's sliding 30-minute average price from a stream of trades."""
+    _run_stream(market_jobs.sliding_average_job(_stream(spark, trades, TRADES), output), every)
+
+
+def follow_alerts(
+    spark: SparkSession, archive: str, trades: str, output: str, every: str | None = None
+) -> None:
+    """Alert when a stream of trades moves over 5% from the archive's prior last price."""
+    live, history = _stream(spark, trades, TRADES), read_trades(spark, archive)
+    _run_stream(market_jobs.price_alerts_job(live, history, output), every)
+
+
+def follow_bursts(
+    spark: SparkSession, quotes: str, heartbeats: str, output: str, every: str | None = None
+) -> None:
+    """Record each burst of rapid quoting in a stream of quotes."""
+    live = _stream(spark, quotes, QUOTES)
+    _run_stream(market_jobs.quote_bursts_job(live, Heartbeats(spark, heartbeats), output), every)
+
+
+def follow_quotes(
+    spark: SparkSession,
+    trades: str,
+    quotes: str,
+    heartbeats: str,
+    output: str,
+    every: str | None = None,
+) -> None:
+    """Give a stream of quotes the last price and moving average from a stream of trades."""
+    streams = _stream(spark, trades, TRADES), _stream(spark, quotes, QUOTES)
+    _run_stream(enrichment_job(*streams, Heartbeats(spark, heartbeats), output), every)
+
+
+def heartbeat(spark: SparkSession, heartbeats: str, cutoff: datetime) -> None:
+    """Tell the streams that they have everything before a time, so they write what they hold."""
+    Heartbeats(spark, heartbeats).announce(cutoff)
+
+
 def validate(spark: SparkSession, archive: str, output: str, trade_dates: Dates = None) -> None:
     """Write the lake's trades and quotes to two folders: those that pass all rules and the rest."""
     validate_events(open_lake(spark, archive).read(trade_dates), output)
@@ -139,6 +186,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+def _stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(folder)
+
+
 def _run_stream(job: StreamJob, every: str | None) -> None:
     if every:
         job.start(every).awaitTermination()
@@ -158,6 +209,11 @@ _COMMANDS = (
     compact,
     follow_landing,
     follow_lake,
+    follow_averages,
+    follow_alerts,
+    follow_bursts,
+    follow_quotes,
+    heartbeat,
     validate,
     versions,
     as_known_at,
@@ -170,6 +226,9 @@ _OPTIONS = {
     "landing": {"help": "the folder where the exchanges drop their files"},
     "archive": {"help": "the folder of the event lake and the tables"},
     "output": {"help": "the folder for the result; where optional, the default prints a few rows"},
+    "trades": {"help": "a folder to which Parquet files of trades are added"},
+    "quotes": {"help": "a folder to which Parquet files of quotes are added"},
+    "heartbeats": {"help": "the folder of the heartbeats"},
     "landing_dates": _DATES,
     "trade_dates": _DATES,
     "trade_date": {"type": date.fromisoformat, "metavar": "DATE"},

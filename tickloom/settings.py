@@ -33,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams save a few small tables with every batch; Spark removes them once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream generates more classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where an aggregation on the same key follows it.

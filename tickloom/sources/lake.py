@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import is_one_of_days
 from tickloom.runtime.files import COMPLETE_MARKER, Files
 from tickloom.runtime.journal import SUCCESS, Journal
-from tickloom.schemas import EVENTS, layout
+from tickloom.schemas import BAD, EVENTS, layout
 from tickloom.sources.store import no_rows
 
 _STAGED = "staged"
@@ -24,6 +24,9 @@ class Load:
 
     number: int
     trade_dates: list[date]
+    n_files: int
+    n_lines: int
+    n_bad_lines: int
 
 
 class EventLake:
@@ -69,20 +72,24 @@ class EventLake:
         """
         if self.is_stream_output():
             raise ValueError(f"{self.root} belongs to a stream, whose readers miss added files")
-        name = uuid.uuid4().hex
-        seen = Observation()
-        days = F.collect_set("trade_dt").alias("days")
-        observed = events.select(*EVENTS.names).observe(seen, days)
+        name, seen = uuid.uuid4().hex, Observation()
+        observed = events.select(*EVENTS.names).observe(
+            seen,
+            F.sort_array(F.collect_set("trade_dt")).cast("array<string>").alias("trade_dates"),
+            F.count("*").alias("n_lines"),
+            F.count_if(F.col("partition") == BAD).alias("n_bad_lines"),
+        )
         observed.write.partitionBy(*self._folder_columns()).parquet(f"{self._ledger}/{name}/events")
         self._files.write_text(f"{self._ledger}/{name}/files.txt", "\n".join(file_paths))
-        self._journal().record(name, _STAGED, trade_dates=sorted(map(str, seen.get["days"])))
+        self._journal().record(name, _STAGED, n_files=len(file_paths), **seen.get)
         self.recover()
 
     def loads(self) -> list[Load]:
-        return [
-            Load(entry.number, [date.fromisoformat(day) for day in entry.details["trade_dates"]])
-            for entry in self._journal().latest(SUCCESS).values()
-        ]
+        loads = []
+        for entry in self._journal().latest(SUCCESS).values():
+            days = [date.fromisoformat(day) for day in entry.details["trade_dates"]]
+            loads.append(Load(entry.number, **{**entry.details, "trade_dates": days}))
+        return loads
 
     def ingested_files(self) -> DataFrame:
         """The ``file_path`` of every landed file in the ledger."""

@@ -16,7 +16,7 @@ from tickloom.functions.clock import in_micros, to_micros
 from tickloom.operators.ordered import latest
 from tickloom.plans.enrichment import AVERAGE_SPAN, with_last_trade, with_moving_average
 from tickloom.runtime.files import Files
-from tickloom.runtime.scratch import staged
+from tickloom.runtime.scratch import cached, staged
 from tickloom.schemas import (
     IDENTITY,
     QUOTE,
@@ -85,7 +85,11 @@ class _Enricher:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, before = self._with_held_rows(batch, batch_id)
-        now = self._advance(before, batch)
+        # No filter reaches a batch's files, so each use of it would read both streams again.
+        with cached(rows):
+            self._enrich(rows, before, self._advance(before, rows), batch_id)
+
+    def _enrich(self, rows: DataFrame, before: _Progress, now: _Progress, batch_id: int) -> None:
         kind, time = F.col("rec_type"), to_micros("event_tm")
 
         trades = rows.where((kind == TRADE) & (time < now.trades) & (time <= now.quotes))
@@ -101,12 +105,12 @@ class _Enricher:
             carries = _carry_rows(answers.where(time < now.settled))
             self._hold(still_needed.unionByName(carries, allowMissingColumns=True), now, batch_id)
 
-    def _advance(self, before: _Progress, batch: DataFrame) -> _Progress:
+    def _advance(self, before: _Progress, rows: DataFrame) -> _Progress:
         def reached(rec_type: str, so_far: int) -> Column:
             time = F.when(F.col("rec_type").isin(rec_type, _HEARTBEAT), F.col("event_tm"))
             return F.greatest(to_micros(F.max(time)), F.lit(so_far))
 
-        times = batch.agg(reached(TRADE, before.trades), reached(QUOTE, before.quotes))
+        times = rows.agg(reached(TRADE, before.trades), reached(QUOTE, before.quotes))
         return _Progress(*times.first())
 
     def _with_held_rows(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, _Progress]:

@@ -14,7 +14,7 @@ from tickloom.analytics.clock_bars import price_bars
 from tickloom.functions.clock import FIVE_MINUTES, HOUR, interval_start, micros_between
 from tickloom.functions.columns import any_null
 from tickloom.operators.calendar import trade_dates
-from tickloom.operators.joins import join_null_safe
+from tickloom.operators.joins import broadcast_if_small, stack
 from tickloom.operators.versions import is_trade_or_quote, latest_versions, record_versions
 from tickloom.plans.merge import merge_events
 from tickloom.schemas import (
@@ -68,8 +68,13 @@ def distinct_contents_job(events: DataFrame, folder: str) -> StreamJob:
     def forward(batch: DataFrame, batch_id: int) -> None:
         days = [day for (day,) in batch.select("trade_dt").distinct().collect()]
         seen = forwarded.read(days, before_batch=batch_id)
-        new = join_null_safe(batch.distinct(), seen, _CONTENT.names, "left_anti")
-        forwarded.write(new, batch_id)
+        # Matching on a hash first keeps the rest of those days out of the shuffle.
+        identity = F.xxhash64(*IDENTITY)
+        in_batch = broadcast_if_small(batch.select(identity.alias("identity")))
+        rivals = seen.join(in_batch, identity == F.col("identity"), "left_semi")
+        copies = stack([batch, rivals.withColumn("was_seen", F.lit(True))])
+        tallies = copies.groupBy(*_CONTENT.names).agg(F.count("was_seen").alias("n_seen"))
+        forwarded.write(tallies.where(F.col("n_seen") == 0), batch_id)
 
     contents = events.where(is_trade_or_quote()).withColumn("rec_type", F.col("partition"))
     writer = contents.select(*_CONTENT.names).writeStream.foreachBatch(forward)

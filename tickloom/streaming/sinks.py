@@ -28,7 +28,6 @@ class BatchLog:
         """Add a batch's rows, replacing whatever an earlier attempt at that batch left."""
         (
             rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
-            .hint("rebalance", "trade_dt")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trade_dt", "batch_id")
