@@ -16,7 +16,7 @@ from tickloom.functions.clock import FIVE_MINUTES, HALF_HOUR, MINUTE, SECOND
 from tickloom.models.activity_forecast import forecast_activity
 from tickloom.models.anomalies import score_anomalies
 from tickloom.models.correction_risk import predict_corrections
-from tickloom.models.garch import forecast_volatility
+from tickloom.models.garch import backtest_volatility, forecast_volatility
 from tickloom.models.liquidity_tiers import TierModel, liquidity_profiles, tier_symbols
 from tickloom.models.price_discovery import discovery_shares
 from tickloom.models.queries import market_factor_loadings
@@ -157,6 +157,16 @@ def test_volatility_model_recovers_clustering_and_sees_none_in_steady_prices(spa
     assert flat.forecast_vol == 0
 
 
+def test_backtest_keeps_the_held_out_day_out_of_the_forecast(spark):
+    quotes = ODD_QUOTES + [quote(time, symbol="NEW", day=TUESDAY) for time in ("10:00", "11:00")]
+    for day, step in {MONDAY: 0.01, TUESDAY: 0.04}.items():
+        for period in range(17):
+            mid = math.exp(step * (period % 2))
+            quotes.append(quote_around(mid, period * FIVE_MINUTES, day=day))
+    expected = [("AAA", 16, 0.16, 0.04, 0.04, math.log(0.25), math.log(0.25))]
+    assert_same_rows(backtest_volatility(frame(spark, quotes), TUESDAY), expected)
+
+
 def test_exchange_that_moves_first_leads_although_another_quotes_more(spark, rng):
     quotes = [*ODD_QUOTES, quote("10:00", symbol="STILL")]
     for step, mid in enumerate(100 + rng.normal(0, 0.1, 300).cumsum()):

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, plan_of
 from tests.market import FRIDAY, MONDAY, TUESDAY, WEDNESDAY, at, frame, quote, trade, values
 from tickloom.functions.clock import HALF_HOUR, MICROSECOND, MINUTE
 from tickloom.operators import ordered
-from tickloom.operators.asof import as_of, over_span
+from tickloom.operators.asof import as_of, on_both_sides, over_span
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.components import smallest_connected
 from tickloom.operators.joins import broadcast_if_small, with_group_aggregates
@@ -119,6 +119,28 @@ def test_span_includes_both_ends_and_nothing_else(any_spark, start, end):
     assert_same_rows(spans.select("event_seq_nb", "amount"), expected)
 
 
+@pytest.mark.parametrize("reach", [MINUTE, 60 * MINUTE])
+def test_both_sides_include_their_ends_and_count_the_same_time_as_after(any_spark, reach):
+    probes, events = random_trades(9), random_trades(10)
+    sides = on_both_sides(
+        frame(any_spark, probes),
+        frame(any_spark, events),
+        SYMBOL_DAY,
+        reach,
+        amount=ordered.total("trade_pr"),
+    )
+
+    def answer(probe: dict, start: timedelta, end: timedelta) -> float | None:
+        near = [e for e in events if start <= e["event_tm"] - probe["event_tm"] <= end]
+        return total(prices(near, probe["symbol"]))
+
+    expected = [
+        (row["event_seq_nb"], answer(row, -reach, -MICROSECOND), answer(row, timedelta(0), reach))
+        for row in probes
+    ]
+    assert_same_rows(sides.select("event_seq_nb", "amount_before", "amount_after"), expected)
+
+
 def test_one_symbol_at_one_instant_is_spread_over_many_slices(cramped_spark):
     rows = cramped_spark.range(60_000).select(
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000).alias("symbol"),

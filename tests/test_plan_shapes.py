@@ -20,6 +20,7 @@ SHUFFLES = {
     "locked_crossed_periods": 1,
     "trade_direction": 1,
     "trade_throughs": 1,
+    "quotes_around_trades": 2,
 }
 
 

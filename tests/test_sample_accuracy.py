@@ -43,6 +43,11 @@ def test_activity_forecast_errs_no_more_than_the_mean(spark, archive):
     assert errors.predicted_trades.mean() <= errors.baseline_trades.mean()
 
 
+def test_volatility_forecast_errs_less_than_repeating_the_day_before(spark, archive):
+    rows = queries.volatility_backtest(spark, archive).toArrow().to_pandas()
+    assert rows.forecast_error.abs().mean() < rows.baseline_error.abs().mean()
+
+
 def test_tiers_are_settled_and_tighter_than_equal_groups(spark, archive):
     rows = queries.symbol_liquidity_tiers(spark, archive).toArrow().to_pandas()
     rows = rows.sort_values(["n_quotes", "symbol"])

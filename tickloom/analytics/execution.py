@@ -14,7 +14,7 @@ from tickloom.functions.prices import (
     mid_price,
     sign_beyond,
 )
-from tickloom.operators.asof import as_of, over_span
+from tickloom.operators.asof import as_of, on_both_sides
 from tickloom.operators.ordered import OrderedGroups, count, highest, latest, lowest, previous
 from tickloom.schemas import IDENTITY, SYMBOL_DAY, TAPE_ORDER, VENUE_DAY, VENUE_ORDER
 
@@ -118,21 +118,19 @@ def bounce_spreads(trades: DataFrame, max_step: float = 0.25, min_pairs: int = 1
 
 def nearby_quoting(trades: DataFrame, quotes: DataFrame, reach: timedelta = SECOND) -> DataFrame:
     """For every trade, the number and extremes of its symbol's quotes within ``reach`` of it."""
-    around = over_span(
+    sides = on_both_sides(
         trades.select(*IDENTITY),
         quotes,
         SYMBOL_DAY,
-        start=-reach,
-        end=reach,
-        n_around=count(),
-        max_bid_pr=highest(F.when(is_valid_price("bid_pr"), F.col("bid_pr"))),
-        min_ask_pr=lowest(F.when(is_valid_price("ask_pr"), F.col("ask_pr"))),
+        reach,
+        quotes=count(),
+        bid=highest(F.when(is_valid_price("bid_pr"), F.col("bid_pr"))),
+        ask=lowest(F.when(is_valid_price("ask_pr"), F.col("ask_pr"))),
     )
-    split = over_span(around, quotes, SYMBOL_DAY, start=-reach, end=-MICROSECOND, n_before=count())
-    return split.select(
+    return sides.select(
         *IDENTITY,
-        F.zeroifnull("n_before").alias("quotes_before"),
-        (F.zeroifnull("n_around") - F.zeroifnull("n_before")).alias("quotes_after"),
-        "max_bid_pr",
-        "min_ask_pr",
+        F.zeroifnull("quotes_before").alias("quotes_before"),
+        F.zeroifnull("quotes_after").alias("quotes_after"),
+        F.greatest("bid_before", "bid_after").alias("max_bid_pr"),
+        F.least("ask_before", "ask_after").alias("min_ask_pr"),
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FIVE_MINUTES, interval_start, micros_between
 from tickloom.functions.prices import is_firm, spread, spread_bps
-from tickloom.operators.ordered import following, previous, scan
-from tickloom.schemas import QUOTE_VALUES, SYMBOL_DAY, VENUE_DAY, VENUE_ORDER
+from tickloom.operators.ordered import OrderedGroups, count, following, previous, scan
+from tickloom.schemas import IDENTITY, QUOTE_VALUES, SYMBOL_DAY, TAPE_ORDER, VENUE_DAY, VENUE_ORDER
 
 
 def weigh_spreads_by_time(quotes: DataFrame) -> DataFrame:
@@ -32,6 +32,25 @@ def weigh_spreads_by_time(quotes: DataFrame) -> DataFrame:
     )
 
 
+def frozen_quotes(
+    quotes: DataFrame, longer_than: timedelta = FIVE_MINUTES, min_other_quotes: int = 50
+) -> DataFrame:
+    """The quotes that an exchange left standing while the others went on quoting the symbol.
+
+    The consolidated book never expires a quote, so these can leave it locked or crossed. An
+    exchange's last quote of the day has no successor and is not judged.
+    """
+    numbered = OrderedGroups.of(quotes, SYMBOL_DAY, TAPE_ORDER).scan(quote_nb=count()).rows
+    venues = OrderedGroups.of(numbered, VENUE_DAY, VENUE_ORDER, sized_like=quotes)
+    return (
+        venues.scan(replaced_tm=following("event_tm"), next_nb=following("quote_nb"))
+        .rows.withColumn("other_quotes", F.col("next_nb") - F.col("quote_nb") - 1)
+        .where(F.col("replaced_tm") - F.col("event_tm") > F.lit(longer_than))
+        .where(F.col("other_quotes") >= min_other_quotes)
+        .select(*IDENTITY, "bid_pr", "ask_pr", "replaced_tm", "other_quotes")
+    )
+
+
 def flow_imbalance(quotes: DataFrame, interval: timedelta = FIVE_MINUTES) -> DataFrame:
     """Shares added to the bid less shares added to the ask, per symbol and clock interval.
 

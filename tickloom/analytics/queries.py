@@ -114,6 +114,11 @@ def time_weighted_spread(spark: SparkSession, archive: str) -> DataFrame:
     return liquidity.weigh_spreads_by_time(read_quotes(spark, archive))
 
 
+def stale_quotes(spark: SparkSession, archive: str) -> DataFrame:
+    """The quotes that stood for over five minutes while other exchanges sent fifty or more."""
+    return liquidity.frozen_quotes(read_quotes(spark, archive))
+
+
 def order_flow_imbalance(spark: SparkSession, archive: str) -> DataFrame:
     """Net buying pressure per symbol and five minutes."""
     return liquidity.flow_imbalance(read_quotes(spark, archive))

@@ -33,16 +33,17 @@ def mid_returns(quotes: DataFrame, period: timedelta) -> DataFrame:
 
 
 def daily_volatility(quotes: DataFrame, period: timedelta = FIVE_MINUTES) -> DataFrame:
-    """Each symbol's realized volatility per day: the root of its summed squared returns."""
+    """Each symbol's realized volatility per day, from the returns of its mid."""
+    return volatility_of(mid_returns(quotes, period))
+
+
+def volatility_of(returns: DataFrame) -> DataFrame:
+    """The root of each symbol's summed squared returns per day, not annualized."""
     change = F.col("log_return")
-    return (
-        mid_returns(quotes, period)
-        .groupBy(*SYMBOL_DAY)
-        .agg(
-            F.count("*").alias("n_returns"),
-            F.sqrt(F.sum(change * change)).alias("realized_vol"),
-            F.max(F.abs(change)).alias("max_abs_return"),
-        )
+    return returns.groupBy(*SYMBOL_DAY).agg(
+        F.count("*").alias("n_returns"),
+        F.sqrt(F.sum(change * change)).alias("realized_vol"),
+        F.max(F.abs(change)).alias("max_abs_return"),
     )
 
 

@@ -3,14 +3,16 @@
 The variance of the next return is ``omega + alpha * last squared return + beta * last variance``.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.analytics.returns import PERIOD, mid_returns
-from tickloom.functions.clock import FIVE_MINUTES
+from tickloom.analytics.returns import PERIOD, mid_returns, volatility_of
+from tickloom.functions.clock import FIVE_MINUTES, calendar_day
+from tickloom.runtime.scratch import checkpoint
 
 # The candidates for alpha, and for alpha + beta, which is how slowly a shock fades.
 _ALPHAS = (0.02, 0.035, 0.05, 0.075, 0.1, 0.14, 0.2, 0.3)
@@ -31,7 +33,37 @@ def forecast_volatility(quotes: DataFrame, period: timedelta = FIVE_MINUTES) ->
     Volatilities are standard deviations of the log return over one day's quoting. A task holds a
     symbol's returns, one per period, whatever the number of its quotes.
     """
-    return mid_returns(quotes, period).groupBy("symbol").applyInArrow(_forecast_symbol, _FORECAST)
+    return _forecast(mid_returns(quotes, period))
+
+
+def backtest_volatility(
+    quotes: DataFrame, day: date | None, period: timedelta = FIVE_MINUTES
+) -> DataFrame:
+    """The forecast for ``day`` from the days before it, beside the volatility that came about.
+
+    The baseline simply repeats the symbol's last earlier day. Errors are logarithms of the ratio to
+    the realized volatility, so they compare across symbols, and null where either is zero.
+    """
+    returns = checkpoint(mid_returns(quotes.where(F.col("trade_dt") <= calendar_day(day)), period))
+    is_earlier, realized = F.col("trade_dt") < calendar_day(day), F.col("realized_vol")
+    days = volatility_of(returns)
+    outcomes = days.groupBy("symbol").agg(
+        F.max_by(realized, F.when(is_earlier, F.col("trade_dt"))).alias("baseline_vol"),
+        F.max(F.when(~is_earlier, realized)).alias("realized_vol"),
+    )
+    errors = (
+        F.log(F.try_divide(f"{name}_vol", realized)).alias(f"{name}_error")
+        for name in ("forecast", "baseline")
+    )
+    return (
+        _forecast(returns.where(is_earlier))
+        .join(outcomes.where(realized.isNotNull()), "symbol")
+        .select("symbol", "n_returns", realized, "forecast_vol", "baseline_vol", *errors)
+    )
+
+
+def _forecast(returns: DataFrame) -> DataFrame:
+    return returns.groupBy("symbol").applyInArrow(_forecast_symbol, _FORECAST)
 
 
 def _forecast_symbol(returns: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ from tickloom.models import comovement
 from tickloom.models.activity_forecast import forecast_activity
 from tickloom.models.anomalies import score_anomalies
 from tickloom.models.correction_risk import predict_corrections
-from tickloom.models.garch import forecast_volatility
+from tickloom.models.garch import backtest_volatility, forecast_volatility
 from tickloom.models.liquidity_tiers import tier_symbols
 from tickloom.models.price_discovery import discovery_shares
 from tickloom.models.quote_moves import predict_quote_moves
@@ -59,6 +59,12 @@ def volatility_forecast(spark: SparkSession, archive: str) -> DataFrame:
     return forecast_volatility(read_quotes(spark, archive))
 
 
+def volatility_backtest(spark: SparkSession, archive: str) -> DataFrame:
+    """Each symbol's forecast and realized volatility of the last day, beside a naive forecast."""
+    quotes = read_quotes(spark, archive)
+    return backtest_volatility(quotes, last_trade_date(quotes))
+
+
 def venue_price_leadership(spark: SparkSession, archive: str) -> DataFrame:
     """Each exchange's share in the price discovery of each symbol."""
     return discovery_shares(read_quotes(spark, archive))

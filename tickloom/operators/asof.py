@@ -1,6 +1,6 @@
 """As-of and time-range joins that never pair rows up.
 
-Both merge the rows that ask (probes) with the rows that answer (events) into one ordered sequence
+All merge the rows that ask (probes) with the rows that answer (events) into one ordered sequence
 and scan it, so their cost is that of a sort however many events a probe covers.
 """
 
@@ -17,9 +17,10 @@ from tickloom.operators.ordered import Measure, OrderedGroups, Reach
 from tickloom.operators.slices import find_cuts
 from tickloom.runtime.scratch import checkpoint
 
-# At equal positions rows are ordered by their role: before the probes, a probe, or after them.
+# At equal positions rows are ordered by their role: a probe sees the early events there and not
+# the late ones, and a leading probe sees neither.
 _ROLE = "_role"
-_EARLY, _PROBE, _LATE = 0, 1, 2
+_LEADING_PROBE, _EARLY, _PROBE, _LATE = range(4)
 
 
 def as_of(
@@ -83,16 +84,8 @@ def over_span(
     asking = probes.withColumns(
         {_ROLE: F.lit(_PROBE), "_position": to_micros("event_tm") + in_micros(end)}
     )
-    entries = events.select(
-        *by,
-        "event_seq_nb",
-        F.lit(_EARLY).alias(_ROLE),
-        to_micros("event_tm").alias("_position"),
-        *(measure.value.alias(name) for name, measure in measures.items()),
-    )
+    entries = _timed(events, by, measures)
     exits = entries.withColumns({_ROLE: F.lit(_LATE), "_position": position + length})
-    block = position - F.pmod(position, F.lit(length))
-    parts = [rows.withColumn("_block", block) for rows in (asking, entries, exits)]
 
     heads, tails, wholes = {}, {}, {}
     for name, measure in measures.items():
@@ -101,8 +94,58 @@ def over_span(
         tails[tail] = Measure(F.when(role == _LATE, F.col(name)), measure.fold, Reach.AFTER)
         wholes[name] = measure.fold.combine(F.col(head), F.col(tail))
 
-    # The sequence number is in the order only so that a crowded instant can be cut.
-    key, order = ["_block", *by], ["_position", _ROLE, "event_seq_nb"]
-    blocks = OrderedGroups.cut_at(find_cuts(parts, key, order), stack(parts), key, order)
+    blocks = _in_blocks([asking, entries, exits], by, length)
     answered = blocks.scan(**heads).where(role != _EARLY).scan(**tails).where(role == _PROBE)
     return answered.rows.withColumns(wholes).select(*probes.columns, *measures)
+
+
+def on_both_sides(
+    probes: DataFrame, events: DataFrame, by: Sequence[str], reach: timedelta, **measures: Measure
+) -> DataFrame:
+    """Give each probe totals and extremes over the events of its group within ``reach`` of it.
+
+    ``<name>_before`` covers the earlier events and ``<name>_after`` those at the same time or
+    later. Probes must be distinct. The blocks are those of :func:`over_span`, but here the probes
+    are copied, to their own time and to both ends of their reach, which suits far more numerous
+    events.
+    """
+    length = in_micros(reach)
+    mark, position = F.col("_mark"), F.col("_position")
+    # Only the last mark follows the events at its position, so that both ends are included.
+    asking = probes.withColumn("_mark", F.explode(F.lit([-1, 0, 1]))).withColumns(
+        {
+            _ROLE: F.when(mark < 1, _LEADING_PROBE).otherwise(_PROBE),
+            "_position": to_micros("event_tm") + mark.cast("long") * length,
+        }
+    )
+    answers = _timed(events, by, measures)
+
+    heads, tails, sides = {}, {}, []
+    for name, measure in measures.items():
+        head, tail = f"_head_{name}", f"_tail_{name}"
+        heads[head] = Measure(F.col(name), measure.fold, Reach.SO_FAR)
+        tails[tail] = Measure(F.col(name), measure.fold, Reach.AFTER)
+        for side, first_mark in (("before", -1), ("after", 0)):
+            part = F.when(mark == first_mark, F.col(tail)).when(mark == first_mark + 1, F.col(head))
+            sides.append(measure.fold.reduce(part).alias(f"{name}_{side}"))
+    answered = _in_blocks([asking, answers], by, length).scan(**heads, **tails)
+    return answered.rows.where(mark.isNotNull()).groupBy(*probes.columns).agg(*sides)
+
+
+def _timed(events: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    return events.select(
+        *by,
+        "event_seq_nb",
+        F.lit(_EARLY).alias(_ROLE),
+        to_micros("event_tm").alias("_position"),
+        *(measure.value.alias(name) for name, measure in measures.items()),
+    )
+
+
+def _in_blocks(parts: Sequence[DataFrame], by: Sequence[str], length: int) -> OrderedGroups:
+    """The rows of all ``parts``, grouped by block of time and ordered by position and role."""
+    block = F.col("_position") - F.pmod("_position", F.lit(length))
+    parts = [rows.withColumn("_block", block) for rows in parts]
+    # The sequence number is in the order only so that a crowded instant can be cut.
+    key, order = ["_block", *by], ["_position", _ROLE, "event_seq_nb"]
+    return OrderedGroups.cut_at(find_cuts(parts, key, order), stack(parts), key, order)

@@ -24,6 +24,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.stack(vectors.to_numpy(zero_copy_only=False))
 
 
+def _best_columns(scores: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` greatest scores, the leftmost on ties, without sorting."""
+    remaining, rows = scores.round(_RANKING_DECIMALS), np.arange(len(scores))
+    best = np.empty((len(scores), min(n, scores.shape[1])), dtype=int)
+    for place in range(best.shape[1]):
+        best[:, place] = remaining.argmax(axis=1)
+        remaining[rows, best[:, place]] = -np.inf
+    return best
+
+
 @dataclass(frozen=True)
 class Vectors:
     """``count`` rows of a text ``key`` and a ``vector`` of ``length`` doubles."""
@@ -51,7 +61,7 @@ class Vectors:
                 keys, peers = np.flatnonzero(block == own), np.flatnonzero(block == other)
                 scores = matrix[keys] @ matrix[peers].T
                 # One more than k, since a vector may find itself.
-                best = np.argsort(-scores.round(_RANKING_DECIMALS), kind="stable")[:, : k + 1]
+                best = _best_columns(scores, k + 1)
                 columns = {
                     "key": tile["key"].take(np.repeat(keys, best.shape[1])),
                     "peer": tile["key"].take(peers[best].ravel()),
