@@ -42,6 +42,12 @@ def test_rerun_of_a_date_replaces_only_that_date(spark, lake, store):
     assert_same_rows(store.records(), values([*friday, correction], RECORDS))
 
 
+def test_table_without_date_folders_does_not_pass_for_an_empty_one(spark, store):
+    frame(spark, UNTOUCHED, TRADES).write.parquet(store.trades.path)
+    with pytest.raises(ValueError, match="folders by trade_dt"):
+        store.trades.read()
+
+
 def test_backfill_resumes_a_half_written_date_and_leaves_finished_ones(spark, lake, store):
     quotes = [quote("10:00", day=day) for day in (FRIDAY, MONDAY, TUESDAY)]
     lake.replace(frame(spark, (UNTOUCHED + quotes) * 2))

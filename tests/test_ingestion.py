@@ -131,10 +131,28 @@ def test_unchecked_compaction_never_replaces_the_lake(spark, lake):
     assert data_files(lake.root) == before
 
 
-def test_ingestion_completes_an_interrupted_compaction_and_keeps_its_ledger(landing, drop, lake):
+def test_compaction_of_one_date_leaves_the_others(landing, drop, lake):
     ingest_new_files(landing, lake)
-    with stopped_at(EventLake, "_finish_switch", call_nb=2):
+    compact_lake(lake)
+    earlier_files = data_files(lake.root)
+    land(drop, f"csv/{TUESDAY}/X/b.txt", QUOTE)
+    ingest_new_files(landing, lake)
+    assert_same_rows(lake.read_loads(lake.loads()[1:]), values([QUOTE]))
+
+    kept = compact_lake(lake, [TUESDAY])
+    assert len(data_files(kept)) == 1
+    assert earlier_files.items() < data_files(lake.root).items()
+    assert_same_rows(lake.read(), values([TRADE, BAD_EVENT, QUOTE]))
+    assert_same_rows(lake.read_loads(lake.loads()[1:]), values([QUOTE]))
+
+
+@pytest.mark.parametrize("rename_nb", [3, 5, 6])
+def test_ingestion_completes_an_interrupted_compaction(landing, drop, lake, rename_nb):
+    ingest_new_files(landing, lake)
+    with stopped_at(Files, "rename", rename_nb):
         compact_lake(lake)
+    with pytest.raises(RuntimeError, match="incomplete"):
+        lake.read()
     land(drop, f"csv/{TUESDAY}/X/b.txt", QUOTE)
 
     assert ingest_new_files(landing, lake) == 1

@@ -76,6 +76,13 @@ def test_row_check_notices_a_row_under_the_wrong_date(spark):
         require_same_counts(frame(spark, QUOTES[:3]), frame(spark, QUOTES[1:]), ["trade_dt"])
 
 
+def test_late_line_corrects_a_stored_date_that_the_lake_never_held(spark, loaded, tmp_path):
+    land(tmp_path / "landing", f"csv/{TUESDAY}/X/late.txt", LATE_TRADE)
+    run_daily(spark, str(tmp_path / "landing"), loaded.root)
+    assert loaded.trades.read().count() == len(TRADES)
+    assert_same_rows(published(loaded), RESTATED[:3])
+
+
 def test_daily_run_stops_at_a_failure_restarts_and_takes_late_files(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     land(landing, f"csv/{MONDAY}/X/trades.txt", *TRADES, "", WITH_MISTYPED_YEAR)
@@ -85,7 +92,7 @@ def test_daily_run_stops_at_a_failure_restarts_and_takes_late_files(spark, tmp_p
         entries = run_journal(spark, output).entries
         return [(entry.step, entry.status) for entry in entries if entry.status != "running"]
 
-    with stopped_at(daily_run, "load_end_of_day"):
+    with stopped_at(daily_run, "merge_events"):
         run_daily(spark, str(landing), output)
     assert outcomes() == [("ingest", "success"), ("end_of_day_load", "failed")]
 

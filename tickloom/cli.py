@@ -84,9 +84,9 @@ def restate(spark: SparkSession, archive: str, trade_dates: Dates = None) -> Non
     publishing.restate(open_lake(spark, archive).read(trade_dates), MarketStore(spark, archive))
 
 
-def compact(spark: SparkSession, archive: str) -> None:
+def compact(spark: SparkSession, archive: str, trade_dates: Dates = None) -> None:
     """Rewrite the event lake into few ordered files, and print where the old ones are kept."""
-    print(compact_lake(open_lake(spark, archive)))
+    print(compact_lake(open_lake(spark, archive), trade_dates))
 
 
 def follow_landing(

@@ -1,6 +1,8 @@
 """Compaction: rewrite a lake of many small appended files so that daily jobs read little of it."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -13,16 +15,19 @@ _FOLDERS = ("trade_dt", "partition")
 _ORDER = (*_FOLDERS, "symbol", "event_tm")
 
 
-def compact_lake(lake: EventLake) -> str:
+def compact_lake(lake: EventLake, trade_dates: Sequence[date] | None = None) -> str:
     """Rewrite the lake into a folder per trade date and type, ordered by symbol and time.
 
-    The new layout takes the lake's place only if it has the same row counts. The old files are not
-    deleted: the returned folder holds them until their owner retires it.
+    The first compaction has to cover the whole lake; later ones can be limited to ``trade_dates``.
+    The new files take the place of the old only if they have the same row counts. The old files are
+    not deleted: the returned folder holds them until their owner retires it.
     """
     lake.recover()
     if lake.is_stream_output():
         raise ValueError(f"{lake.root} belongs to a stream, which would lose track of its files")
-    events = lake.read()
+    if trade_dates is not None and not lake.is_dated():
+        raise ValueError(f"{lake.root} has no folders by date yet, so compact all of it")
+    events = lake.read(trade_dates)
     (
         # Bad lines and repeats are equal in every column; their place in the old files splits them.
         events.withColumn("_place", F.col("_metadata.row_index"))
@@ -35,6 +40,6 @@ def compact_lake(lake: EventLake) -> str:
         .parquet(lake.successor)
     )
     require_same_counts(events, EventLake(lake.spark, lake.successor).read(), _FOLDERS)
-    kept = lake.switch_to_successor()
+    kept = lake.switch_to_successor(trade_dates)
     log.info("compacted %s; its old files are kept in %s", lake.root, kept)
     return kept

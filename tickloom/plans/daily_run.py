@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tickloom.plans.end_of_day import load_end_of_day
 from tickloom.plans.ingestion import ingest_new_files
+from tickloom.plans.merge import merge_events
 from tickloom.plans.publishing import affected_dates, publish_enriched_quotes
 from tickloom.runtime.journal import SUCCESS, Journal
 from tickloom.sources.archive import open_lake
@@ -31,34 +31,35 @@ def run_daily(
     """Take the files that landed on ``landing_dates``, by default all, through to enriched quotes.
 
     Each stage reads what the one before it wrote, and a failure stops the later ones. Stages do
-    only outstanding work: ingestion takes new files, and the other two redo the trade dates in the
-    lake loads that they have not yet finished. So the same call serves as the daily increment, as
-    the restart after a stop, and as the restatement when late lines land for old dates.
+    only outstanding work: ingestion takes new files, the load merges their events into the store,
+    and publishing redoes the dates that they affect. So the same call is the daily increment, the
+    restart after a stop, and the restatement when late lines land for old dates.
     """
     lake = open_lake(spark, output_folder)
     store = MarketStore(spark, output_folder)
     journal = run_journal(spark, output_folder)
 
-    def load(days: list[date]) -> None:
-        load_end_of_day(lake, store, days)
+    def merge(waiting: list[Load]) -> None:
+        merge_events(lake.read_loads(waiting), store)
 
-    def publish(days: list[date]) -> None:
+    def publish(waiting: list[Load]) -> None:
+        days = {day for load in waiting for day in load.trade_dates}
         publish_enriched_quotes(store, affected_dates(store, days, days))
 
     with journal.track(INGEST):
         ingest_new_files(Landing(spark, landing_folder), lake, landing_dates)
     loads = lake.loads()
-    _catch_up(journal, LOAD, loads, load)
+    _catch_up(journal, LOAD, loads, merge)
     _catch_up(journal, PUBLISH, loads, publish)
     return store
 
 
 def _catch_up(
-    journal: Journal, stage: str, loads: list[Load], work: Callable[[list[date]], None]
+    journal: Journal, stage: str, loads: list[Load], work: Callable[[list[Load]], None]
 ) -> None:
-    """Run ``work`` on the trade dates of the loads that came after the stage's last success."""
+    """Run ``work`` on the loads that came after the stage's last success."""
     last_success = journal.latest(SUCCESS).get(stage)
     finished = last_success.details["through_load"] if last_success else 0
     if waiting := [load for load in loads if load.number > finished]:
         with journal.track(stage, through_load=max(load.number for load in waiting)):
-            work(sorted({day for load in waiting for day in load.trade_dates}))
+            work(waiting)

@@ -23,7 +23,6 @@ def load_table(
     table = store.table_of_type[rec_type]
     events = lake.read(dates).where(F.col("partition") == rec_type)
     accepted = latest_versions(record_versions(events).select(*table.schema.names))
-    table.recover()
     table.replace_dates(accepted, n_dates=len(trade_dates(events) if dates is None else dates))
 
 

@@ -19,6 +19,7 @@ def publish_enriched_quotes(store: MarketStore, dates: Iterable[date] | None = N
     Only those dates' quotes and trades and their prior days' trades are read. Raises if a date
     does not end up with one row for each of its quotes.
     """
+    store.recover()
     days = store.quotes.dates() if dates is None else sorted(set(dates))
     if not days:
         return

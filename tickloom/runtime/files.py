@@ -32,6 +32,14 @@ class Files:
         """The sorted names in ``folder`` that Spark does not hide; none if it is missing."""
         return sorted(self._entries(folder))
 
+    def walk(self, folder: str) -> Iterator[str]:
+        """The relative paths of the files at any depth of ``folder`` that Spark does not hide."""
+        for name, status in self._entries(folder).items():
+            if status.isDirectory():
+                yield from (f"{name}/{inner}" for inner in self.walk(f"{folder}/{name}"))
+            else:
+                yield name
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -23,6 +23,7 @@ class Load:
     """One addition of landed files to the lake. Later loads have greater numbers."""
 
     number: int
+    name: str
     trade_dates: list[date]
     n_files: int
     n_lines: int
@@ -32,8 +33,8 @@ class Load:
 class EventLake:
     """Parquet with a folder each for ``partition`` T, Q and B, within date folders once compacted.
 
-    The hidden ``_loads`` folder is the ledger of the landed files that the lake holds. A lake has
-    one writer at a time.
+    The hidden ``_loads`` folder is the ledger: for each load, the landed files that it took and the
+    parts that it added to the lake. A lake has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -45,13 +46,21 @@ class EventLake:
 
     def read(self, trade_dates: Iterable[date] | None = None) -> DataFrame:
         """All events, or those of ``trade_dates``. A filter on ``partition`` prunes folders."""
-        if not self._files.exists(self.root) and not self._files.exists(self.successor):
-            return no_rows(self.spark, EVENTS)
-        events = self.spark.read.schema(EVENTS).parquet(self.root).select(*EVENTS.names)
+        if self._files.exists(self._switch_marker):
+            raise RuntimeError(f"{self.root} is incomplete until its compaction has been finished")
+        events = self._read([self.root] if self._files.exists(self.root) else [])
         if trade_dates is None:
             return events
         return events.where(is_one_of_days("trade_dt", trade_dates))
 
+    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
+        """The events of ``loads``, or all those of their dates once compaction has mixed them."""
+        lists = (self._files.read_text(f"{self._ledger}/{load.name}/parts.txt") for load in loads)
+        parts = [f"{self.root}/{part}" for listed in lists for part in listed.splitlines()]
+        if all(map(self._files.exists, parts)):
+            return self._read(parts)
+        return self.read({day for load in loads for day in load.trade_dates})
+
     def stream(self, **options: str) -> DataFrame:
         """Events as files are added; ``options`` go to Spark's file source."""
         events = self.spark.readStream.schema(EVENTS).options(**options).parquet(self.root)
@@ -61,6 +70,7 @@ class EventLake:
         """Make ``events`` the whole lake, with an empty ledger. Other folders are refused."""
         if not all(name.startswith(_OWN_FOLDERS) for name in self._files.names(self.root)):
             raise ValueError(f"{self.root} holds something other than an event lake")
+        self.recover()
         writer = events.select(*EVENTS.names).write.partitionBy("partition")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.root)
 
@@ -73,14 +83,18 @@ class EventLake:
         if self.is_stream_output():
             raise ValueError(f"{self.root} belongs to a stream, whose readers miss added files")
         name, seen = uuid.uuid4().hex, Observation()
+        folder = f"{self._ledger}/{name}"
         observed = events.select(*EVENTS.names).observe(
             seen,
             F.sort_array(F.collect_set("trade_dt")).cast("array<string>").alias("trade_dates"),
             F.count("*").alias("n_lines"),
             F.count_if(F.col("partition") == BAD).alias("n_bad_lines"),
         )
-        observed.write.partitionBy(*self._folder_columns()).parquet(f"{self._ledger}/{name}/events")
-        self._files.write_text(f"{self._ledger}/{name}/files.txt", "\n".join(file_paths))
+        levels = ["trade_dt", "partition"] if self.is_dated() else ["partition"]
+        observed.write.partitionBy(*levels).parquet(f"{folder}/events")
+        parts = self._files.walk(f"{folder}/events")
+        self._files.write_text(f"{folder}/parts.txt", "\n".join(parts))
+        self._files.write_text(f"{folder}/files.txt", "\n".join(file_paths))
         self._journal().record(name, _STAGED, n_files=len(file_paths), **seen.get)
         self.recover()
 
@@ -88,7 +102,7 @@ class EventLake:
         loads = []
         for entry in self._journal().latest(SUCCESS).values():
             days = [date.fromisoformat(day) for day in entry.details["trade_dates"]]
-            loads.append(Load(entry.number, **{**entry.details, "trade_dates": days}))
+            loads.append(Load(entry.number, entry.step, **{**entry.details, "trade_dates": days}))
         return loads
 
     def ingested_files(self) -> DataFrame:
@@ -98,15 +112,23 @@ class EventLake:
             return no_rows(self.spark, layout("file_path"))
         return self.spark.read.text(lists, lineSep="\n").toDF("file_path")
 
+    def is_dated(self) -> bool:
+        """Whether the lake has been compacted into a folder per trade date."""
+        return any(name.startswith("trade_dt=") for name in self._files.names(self.root))
+
     def is_stream_output(self) -> bool:
         """Whether a streaming file sink writes the lake and keeps its own list of its files."""
         return self._files.exists(f"{self.root}/_spark_metadata")
 
-    def switch_to_successor(self) -> str:
-        """Put the lake at ``successor`` in this one's place. Returns where the old one is kept."""
-        kept = f"{self.root}.before-{uuid.uuid4().hex}"
-        self._files.write_text(f"{self.successor}/{COMPLETE_MARKER}", kept)
-        self._files.rename(self.root, kept)
+    def switch_to_successor(self, trade_dates: Iterable[date] | None = None) -> str:
+        """Put the folders at ``successor`` in place of those of ``trade_dates``, by default all.
+
+        Returns where the old folders are kept.
+        """
+        kept, retired = f"{self.root}.before-{uuid.uuid4().hex}", set(self._files.names(self.root))
+        if trade_dates is not None:
+            retired &= {f"trade_dt={day}" for day in trade_dates}
+        self._files.write_text(self._switch_marker, "\n".join([kept, *sorted(retired)]))
         self._finish_switch()
         return kept
 
@@ -120,17 +142,25 @@ class EventLake:
                 journal.record(name, SUCCESS, **entry.details)
 
     def _finish_switch(self) -> None:
-        marker = f"{self.successor}/{COMPLETE_MARKER}"
-        if self._files.exists(self.root) or not self._files.exists(marker):
+        if not self._files.exists(self._switch_marker):
             return
-        old_ledger = f"{self._files.read_text(marker)}/_loads"
-        if self._files.exists(old_ledger):
-            self._files.rename(old_ledger, f"{self.successor}/_loads")
-        self._files.rename(self.successor, self.root)
-
-    def _folder_columns(self) -> list[str]:
-        is_dated = any(name.startswith("trade_dt=") for name in self._files.names(self.root))
-        return ["trade_dt", "partition"] if is_dated else ["partition"]
+        kept, *retired = self._files.read_text(self._switch_marker).splitlines()
+        self._files.make_folder(kept)
+        for name in retired:
+            if not self._files.exists(f"{kept}/{name}"):
+                self._files.rename(f"{self.root}/{name}", f"{kept}/{name}")
+        self._files.publish(self.successor, self.root)
+        self._files.rename(self._switch_marker, f"{kept}/{COMPLETE_MARKER}")
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, EVENTS)
+        reader = self.spark.read.schema(EVENTS).option("basePath", self.root)
+        return reader.parquet(*paths).select(*EVENTS.names)
 
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self._ledger}/journal")
+
+    @property
+    def _switch_marker(self) -> str:
+        return f"{self.successor}/{COMPLETE_MARKER}"

@@ -43,8 +43,10 @@ class DatedTable:
 
     def dates(self) -> list[date]:
         """The stored dates, ascending, from the folder names alone."""
-        folders = (name.partition("=") for name in self._files.names(self.path))
-        return [date.fromisoformat(day) for key, _, day in folders if key == self.date_column]
+        names, prefix = self._files.names(self.path), f"{self.date_column}="
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.path} is not laid out in folders by {self.date_column}")
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, by default all. The folders of other dates are not even listed."""
@@ -60,6 +62,7 @@ class DatedTable:
         Every task writes a file for each date it holds, so the rows are first regrouped by date,
         unless ``n_dates`` says that they have too few dates to be worth that shuffle.
         """
+        self.recover()
         is_few = n_dates is not None and n_dates <= _FEW_DATES
         self._write(rows if is_few else self._regrouped(rows))
 
@@ -174,6 +177,11 @@ class MarketStore:
         )
         self.table_of_type = {schemas.TRADE: self.trades, schemas.QUOTE: self.quotes}
 
+    def recover(self) -> None:
+        """Finish any interrupted merge, so that no stored date is read while it is incomplete."""
+        self.trades.recover()
+        self.quotes.recover()
+
     def records(self) -> DataFrame:
         """Trades and quotes stacked, each with null in the other's value columns."""
         return self.trades.read().unionByName(self.quotes.read(), allowMissingColumns=True)
