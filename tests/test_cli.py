@@ -1,10 +1,14 @@
 """The command line, from landed files to a report. The junk line is made up for the test."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.market import MONDAY, land, quote, trade
 from tickloom import cli
+from tickloom.catalog import QUERIES
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +62,11 @@ def test_status_shows_the_last_load_and_the_three_stages(archive, capsys):
     ]
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_unknown_query_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["query", "--archive", "anywhere", "--name", "nothing"])

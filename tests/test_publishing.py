@@ -61,6 +61,11 @@ def test_nightly_job_reads_only_its_date_and_the_day_before(loaded):
     assert_same_rows(published(loaded), ENRICHED)
 
 
+def test_backfill_in_several_jobs_takes_closes_from_the_job_before(loaded):
+    publish_enriched_quotes(loaded, dates_per_job=1)
+    assert_same_rows(published(loaded), ENRICHED)
+
+
 def test_late_trade_restates_the_next_day_and_no_other(spark, loaded):
     publish_enriched_quotes(loaded)
     assert_same_rows(published(loaded), ENRICHED)

@@ -22,164 +22,260 @@ from tickloom.sources.store import save_by_date
 
 
 def trade_price_bars(spark: SparkSession, archive: str) -> DataFrame:
-    """Bars of one, five and thirty minutes, as read back from their table by trade date."""
+    """Bars of one, five and thirty minutes, as read back from their table by trade date.
+
+    Charts and most studies start from these rather than from single trades.
+    """
     bars = bars_of_lengths(read_trades(spark, archive))
     order = ["bar_minutes", "symbol", "bar_start"]
     return save_by_date(bars, new_workspace(spark, "bars"), file_order=order).read()
 
 
 def price_move_bars(spark: SparkSession, archive: str) -> DataFrame:
-    """Bars that end when the price has moved over 1% from their open."""
+    """Bars that end when the price has moved over 1% from their open.
+
+    Unlike clock bars, they are many when the market moves and few when it rests.
+    """
     return move_bars(read_trades(spark, archive))
 
 
 def daily_symbol_summary(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's prices, overnight gap and return, day by day."""
+    """Each symbol's prices, overnight gap and return, day by day.
+
+    It is the one-row answer to how a symbol did.
+    """
     return daily.summarize_days(read_trades(spark, archive))
 
 
 def top_movers(spark: SparkSession, archive: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers."""
+    """Each day's ten biggest gainers and losers.
+
+    They lead the morning report, and a bad closing tick shows here first.
+    """
     return daily.rank_movers(read_trades(spark, archive))
 
 
 def last_known_close(spark: SparkSession, archive: str) -> DataFrame:
-    """Closing prices carried forward over silent days, with their age."""
+    """Closing prices carried forward over silent days, with their age.
+
+    A position in a symbol that rarely trades still has to be valued.
+    """
     return daily.carry_closes_forward(read_trades(spark, archive))
 
 
 def intraday_drawdown(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's deepest fall from a running high within a day."""
+    """Each symbol's deepest fall from a running high within a day.
+
+    It is the worst loss of a buyer that day, which open and close conceal.
+    """
     return daily.deepest_drawdowns(read_trades(spark, archive))
 
 
 def sigma_clipped_prices(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's daily mean, low and high without its outliers."""
+    """Each symbol's daily mean, low and high without its outliers.
+
+    One tenfold tick would otherwise be the day's high.
+    """
     return clip_prices(read_trades(spark, archive))
 
 
 def rolling_price_bands(spark: SparkSession, archive: str) -> DataFrame:
-    """Every trade with its symbol's trailing 30-minute low, high and deviation."""
+    """Every trade with its symbol's trailing 30-minute low, high and deviation.
+
+    They say whether a move away from the average is a large one for the symbol.
+    """
     return trailing.price_bands(read_trades(spark, archive))
 
 
 def moving_average_crossovers(spark: SparkSession, archive: str) -> DataFrame:
-    """The moments when a symbol's 5-minute average crosses its 30-minute average."""
+    """The moments when a symbol's 5-minute average crosses its 30-minute average.
+
+    They are the usual sign that a trend has turned.
+    """
     return trailing.average_crossovers(read_trades(spark, archive))
 
 
 def time_decayed_average(spark: SparkSession, archive: str) -> DataFrame:
-    """Every trade with an average price that has a half-life of 30 minutes."""
+    """Every trade with an average price that has a half-life of 30 minutes.
+
+    It does not jump when an old trade drops out, as a fixed window does.
+    """
     return trailing.decayed_average(read_trades(spark, archive))
 
 
 def off_market_trades(spark: SparkSession, archive: str) -> DataFrame:
-    """The trades priced over 5% from the average of the preceding half hour."""
+    """The trades priced over 5% from the average of the preceding half hour.
+
+    They are the candidates for being cancelled as erroneous.
+    """
     return trailing.far_from_market(read_trades(spark, archive))
 
 
 def venue_market_share(spark: SparkSession, archive: str) -> DataFrame:
-    """Each exchange's share of trades and quotes, at three levels of detail."""
+    """Each exchange's share of trades and quotes, at three levels of detail.
+
+    It shows where a symbol really trades, and who only quotes it.
+    """
     return activity.market_shares(read_trades(spark, archive), read_quotes(spark, archive))
 
 
 def unusual_trading_activity(spark: SparkSession, archive: str) -> DataFrame:
-    """The half-hours in which a symbol traded three times as often as usual."""
+    """The half-hours in which a symbol traded three times as often as usual.
+
+    Comparing like times of day keeps the busy open from being flagged.
+    """
     return activity.unusually_busy_slots(read_trades(spark, archive))
 
 
 def consolidated_best_quotes(spark: SparkSession, archive: str) -> DataFrame:
-    """The best bid and offer across exchanges after every quote update."""
+    """The best bid and offer across exchanges after every quote update.
+
+    It is the price at which an order could have been filled.
+    """
     return book.best_quotes(read_quotes(spark, archive))
 
 
 def locked_crossed_periods(spark: SparkSession, archive: str) -> DataFrame:
-    """The periods in which the best bid met or exceeded the best ask."""
+    """The periods in which the best bid met or exceeded the best ask.
+
+    Such a market should clear at once, so a long one points to a slow or stuck exchange.
+    """
     return book.tight_periods(read_quotes(spark, archive))
 
 
 def venue_time_at_best(spark: SparkSession, archive: str) -> DataFrame:
-    """For how long each exchange offered the best bid and the best ask."""
+    """For how long each exchange offered the best bid and the best ask.
+
+    It tells an order router where to look first.
+    """
     return book.time_at_best(read_quotes(spark, archive))
 
 
 def trade_throughs(spark: SparkSession, archive: str) -> DataFrame:
-    """The trades made at a worse price than another exchange was quoting."""
+    """The trades made at a worse price than another exchange was quoting.
+
+    Each is a possible breach of the duty of best execution.
+    """
     trades, quotes = read_trades(spark, archive), read_quotes(spark, archive)
     return book.trades_through_better_quotes(trades, quotes)
 
 
 def time_weighted_spread(spark: SparkSession, archive: str) -> DataFrame:
-    """Quoted spread and depth, weighted by how long each quote stood."""
+    """Quoted spread and depth, weighted by how long each quote stood.
+
+    A plain mean would be dominated by bursts of quotes that nobody could hit.
+    """
     return liquidity.weigh_spreads_by_time(read_quotes(spark, archive))
 
 
 def stale_quotes(spark: SparkSession, archive: str) -> DataFrame:
-    """The quotes that stood for over five minutes while other exchanges sent fifty or more."""
+    """The quotes that stood for over five minutes while other exchanges sent fifty or more.
+
+    They reveal a feed that is stuck for one symbol while the rest of it runs.
+    """
     return liquidity.frozen_quotes(read_quotes(spark, archive))
 
 
 def order_flow_imbalance(spark: SparkSession, archive: str) -> DataFrame:
-    """Net buying pressure per symbol and five minutes."""
+    """Net buying pressure per symbol and five minutes.
+
+    It explains short-term price moves better than the count of trades does.
+    """
     return liquidity.flow_imbalance(read_quotes(spark, archive))
 
 
 def trade_direction(spark: SparkSession, archive: str) -> DataFrame:
-    """Every trade with the quote it met, classified as a buy or a sell."""
+    """Every trade with the quote it met, classified as a buy or a sell.
+
+    The feeds do not say which side wanted the trade.
+    """
     return execution.classify_trades(read_trades(spark, archive), read_quotes(spark, archive))
 
 
 def execution_quality(spark: SparkSession, archive: str) -> DataFrame:
-    """Effective spread and five-minute price impact per symbol, exchange and day."""
+    """Effective spread and five-minute price impact per symbol, exchange and day.
+
+    It compares what trading really cost on each exchange.
+    """
     return execution.trading_costs(read_trades(spark, archive), read_quotes(spark, archive))
 
 
 def trade_implied_spread(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's daily spread as implied by its trades, for days without usable quotes."""
+    """Each symbol's daily spread as implied by its trades, for days without usable quotes.
+
+    It also checks the quoted spread against an independent source.
+    """
     return execution.bounce_spreads(read_trades(spark, archive))
 
 
 def quotes_around_trades(spark: SparkSession, archive: str) -> DataFrame:
-    """The quoting in the second before and after every trade."""
+    """The quoting in the second before and after every trade.
+
+    Heavy quoting just before a trade and none after it is a mark of spoofing.
+    """
     return execution.nearby_quoting(read_trades(spark, archive), read_quotes(spark, archive))
 
 
 def quotes_with_venue_last_trade(spark: SparkSession, archive: str) -> DataFrame:
-    """Every quote with the last trade of its own exchange and that trade's age."""
+    """Every quote with the last trade of its own exchange and that trade's age.
+
+    The age says how far the last price can be trusted.
+    """
     quotes, trades = read_quotes(spark, archive), read_trades(spark, archive)
     return quote_context.with_venue_last_trade(quotes, trades)
 
 
 def quotes_with_next_trade(spark: SparkSession, archive: str) -> DataFrame:
-    """Every quote with the next trade price and moving average of its symbol."""
+    """Every quote with the next trade price and moving average of its symbol.
+
+    It looks ahead, so it suits studies and training labels but never signals.
+    """
     return quote_context.with_next_trade(read_quotes(spark, archive), read_trades(spark, archive))
 
 
 def quotes_vs_prior_day_trades(spark: SparkSession, archive: str) -> DataFrame:
-    """Every quote placed among the prior day's trades on its exchange."""
+    """Every quote placed among the prior day's trades on its exchange.
+
+    A whole day of prices is a sturdier yardstick than one close.
+    """
     return quote_context.against_prior_day(read_quotes(spark, archive), read_trades(spark, archive))
 
 
 def market_snapshots(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's last trade and quote on a five-minute grid."""
+    """Each symbol's last trade and quote on a five-minute grid.
+
+    A common clock lets symbols be compared and joined.
+    """
     return snapshots.take_snapshots(read_trades(spark, archive), read_quotes(spark, archive))
 
 
 def market_breadth(spark: SparkSession, archive: str) -> DataFrame:
-    """The advancing, declining and unchanged symbols every half hour."""
+    """The advancing, declining and unchanged symbols every half hour.
+
+    It tells a broad move of the market from one in a few symbols.
+    """
     return snapshots.count_breadth(read_trades(spark, archive))
 
 
 def realized_volatility(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's daily volatility from five-minute returns."""
+    """Each symbol's daily volatility from five-minute returns.
+
+    Using mids keeps the bounce between bid and ask out of the figure.
+    """
     return returns.daily_volatility(read_quotes(spark, archive))
 
 
 def price_jump_share(spark: SparkSession, archive: str) -> DataFrame:
-    """How much of each symbol's daily variance came from jumps."""
+    """How much of each symbol's daily variance came from jumps.
+
+    Steady volatility tends to persist and jumps do not, which matters for limits.
+    """
     return returns.jump_variation(read_quotes(spark, archive))
 
 
 def symbol_market_beta(spark: SparkSession, archive: str) -> DataFrame:
-    """How strongly each symbol's half-hourly returns follow the market."""
+    """How strongly each symbol's half-hourly returns follow the market.
+
+    It gives the size of the market hedge for a position.
+    """
     return returns.market_betas(read_quotes(spark, archive))

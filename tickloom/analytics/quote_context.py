@@ -37,7 +37,7 @@ def with_next_trade(quotes: DataFrame, trades: DataFrame) -> DataFrame:
         with_moving_average(trades).withColumn("backwards", backwards),
         ["symbol"],
         ["backwards", "event_seq_nb", "exchange", "trade_dt"],
-        costly_events=True,
+        events_like=trades.withColumn("backwards", backwards),
         next_trade_pr=latest("trade_pr"),
         next_mov_avg_pr=latest("mov_avg_pr"),
     )

@@ -14,32 +14,50 @@ from tickloom.sources.store import save_by_date
 
 
 def landing_file_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Every landed file's trades, quotes, bad, repeated and late lines."""
+    """Every landed file's trades, quotes, bad, repeated and late lines.
+
+    A damaged or backdated delivery stands out among its neighbours.
+    """
     return landed_files.audit_files(read_lines(spark, archive))
 
 
 def redelivered_files(spark: SparkSession, archive: str) -> DataFrame:
-    """The files that landed again under another name."""
+    """The files that landed again under another name.
+
+    Ingestion knows files by path, so each of these would add its rows twice.
+    """
     return landed_files.find_redeliveries(read_lines(spark, archive))
 
 
 def json_field_drift(spark: SparkSession, archive: str) -> DataFrame:
-    """The keys and value types of the JSON feed, day by day."""
+    """The keys and value types of the JSON feed, day by day.
+
+    A new key is ignored and a changed type rejected, and neither is announced.
+    """
     return landed_files.field_drift(read_lines(spark, archive, ["json"]))
 
 
 def validate_market_events(spark: SparkSession, archive: str) -> DataFrame:
-    """The lake's trades and quotes that break a rule, as read back from their quarantine."""
+    """The lake's trades and quotes that break a rule, as read back from their quarantine.
+
+    A line can be well-formed and still carry an impossible price or time.
+    """
     return validate_events(read_events(spark, archive), new_workspace(spark, "validation")).failed
 
 
 def misspelt_symbols(spark: SparkSession, archive: str) -> DataFrame:
-    """The stored symbols that are another one in the wrong case or with stray spaces."""
+    """The stored symbols that are another one in the wrong case or with stray spaces.
+
+    Their records get no last trade and no close until the spelling is mended.
+    """
     return stray_spellings(read_records(spark, archive))
 
 
 def record_version_history(spark: SparkSession, archive: str) -> DataFrame:
-    """The audit trail of all record versions, as read back from its table by trade date."""
+    """The audit trail of all record versions, as read back from its table by trade date.
+
+    It answers which price the tables showed for a record at any time.
+    """
     events = read_events(spark, archive)
     return save_by_date(
         corrections.version_history(events),
@@ -52,7 +70,10 @@ def record_version_history(spark: SparkSession, archive: str) -> DataFrame:
 def records_as_known_at(
     spark: SparkSession, archive: str, cutoff: datetime = datetime(2025, 2, 25, 13)
 ) -> DataFrame:
-    """The trades and quotes as they were known at ``cutoff``."""
+    """The trades and quotes as they were known at ``cutoff``.
+
+    A back-test must not profit from corrections that came afterwards.
+    """
     return corrections.known_at(read_events(spark, archive), cutoff)
 
 
@@ -63,73 +84,115 @@ def inspect_record_versions(
     symbol: str = "ZQVA",
     sequence_numbers: Sequence[int] = (1, 10),
 ) -> DataFrame:
-    """All delivered versions of a few records, with the last to arrive marked."""
+    """All delivered versions of a few records, with the last to arrive marked.
+
+    It is the quickest way to see whether a correction has come in.
+    """
     events = read_events(spark, archive)
     return corrections.look_up_versions(events, trade_dt, symbol, sequence_numbers)
 
 
 def latest_quote_per_sequence(spark: SparkSession, archive: str) -> DataFrame:
-    """The quotes that survive correction by sequence number alone."""
+    """The quotes that survive correction by sequence number alone.
+
+    It reproduces loads made under that looser rule, for comparison.
+    """
     return corrections.latest_by_sequence_number(read_events(spark, archive))
 
 
 def eod_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
-    """Why the end-of-day load stores fewer rows than the lake holds."""
+    """Why the end-of-day load stores fewer rows than the lake holds.
+
+    The parts add up to the rows read, so none goes missing unexplained.
+    """
     return corrections.reconcile(read_events(spark, archive))
 
 
 def correction_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """The prices and sizes that corrections changed."""
+    """The prices and sizes that corrections changed.
+
+    It tells corrections of substance from records that were merely sent again.
+    """
     return corrections.changed_fields(read_events(spark, archive))
 
 
 def conflicting_versions(spark: SparkSession, archive: str) -> DataFrame:
-    """The records delivered with different values at one arrival time."""
+    """The records delivered with different values at one arrival time.
+
+    The load settles these by value, but only the exchange knows which is right.
+    """
     return corrections.conflicts(read_events(spark, archive))
 
 
 def sequence_gaps(spark: SparkSession, archive: str) -> DataFrame:
-    """The ranges of sequence numbers that never arrived."""
+    """The ranges of sequence numbers that never arrived.
+
+    They are the records to request from the exchange again.
+    """
     return numbering.missing_sequence_numbers(read_records(spark, archive))
 
 
 def reused_sequence_numbers(spark: SparkSession, archive: str) -> DataFrame:
-    """The counters that gave out numbers twice in one day, and since when."""
+    """The counters that gave out numbers twice in one day, and since when.
+
+    Such a restart hides gaps and makes a request by number ambiguous.
+    """
     return numbering.reused_numbers(read_records(spark, archive))
 
 
 def feed_volume_shortfalls(spark: SparkSession, archive: str) -> DataFrame:
-    """The days on which an exchange has under half its usual records, or none at all."""
+    """The days on which an exchange has under half its usual records, or none at all.
+
+    Closes from such a day are missing or come from a fraction of its trades.
+    """
     return delivery.volume_shortfalls(read_records(spark, archive))
 
 
 def arrival_latency_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """How long each exchange takes to deliver records and to finish correcting them."""
+    """How long each exchange takes to deliver records and to finish correcting them.
+
+    It shows how long the end-of-day load should wait.
+    """
     return delivery.latency_profile(read_events(spark, archive))
 
 
 def feed_silences(spark: SparkSession, archive: str) -> DataFrame:
-    """The spans of over five minutes in which an exchange reported nothing."""
+    """The spans of over five minutes in which an exchange reported nothing.
+
+    If the other exchanges were busy meanwhile, it was an outage and not a lull.
+    """
     return delivery.silences(read_records(spark, archive))
 
 
 def peak_message_rates(spark: SparkSession, archive: str) -> DataFrame:
-    """Each exchange's busiest sliding second and minute of every day."""
+    """Each exchange's busiest sliding second and minute of every day.
+
+    Whatever receives a feed has to be sized for these, not for the mean.
+    """
     return rates.peak_rates(read_records(spark, archive))
 
 
 def approx_spread_quantiles(spark: SparkSession, archive: str) -> DataFrame:
-    """Estimated quantiles of the relative spread per day and exchange."""
+    """Estimated quantiles of the relative spread per day and exchange.
+
+    The tail shows bad days that the mean hides, without sorting the quotes.
+    """
     return sketches.spread_quantiles(read_quotes(spark, archive))
 
 
 def approx_busiest_symbols(spark: SparkSession, archive: str) -> DataFrame:
-    """The symbols that dominate each exchange's daily quote traffic."""
+    """The symbols that dominate each exchange's daily quote traffic.
+
+    They are the ones to give their own capacity downstream.
+    """
     return sketches.busiest_symbols(read_quotes(spark, archive))
 
 
 def approx_distinct_records(spark: SparkSession, archive: str) -> DataFrame:
-    """Estimated distinct records per exchange, each arrival date and to date."""
+    """Estimated distinct records per exchange, each arrival date and to date.
+
+    Running totals come from stored daily sketches, so history is never read again.
+    """
     path = new_workspace(spark, "sketches")
     stored = sketches.save_record_sketches(read_events(spark, archive), path)
     return sketches.distinct_records(stored.read())

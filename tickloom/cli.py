@@ -239,7 +239,7 @@ _OPTIONS = {
     "max_dates": {"type": int, "help": "stop after this many dates"},
     "stream": {"choices": LAKE_STREAMS},
     "every": {"help": "keep running at this interval, such as '10 seconds'; default: catch up"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of " + ", ".join(QUERIES)},
 }
 
 

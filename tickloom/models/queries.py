@@ -17,59 +17,92 @@ from tickloom.sources.archive import read_events, read_quotes, read_trades
 
 
 def most_correlated_symbols(spark: SparkSession, archive: str) -> DataFrame:
-    """For every symbol, the five others whose half-hourly returns track it best."""
+    """For every symbol, the five others whose half-hourly returns track it best.
+
+    They are its natural hedges and partners for pair trades.
+    """
     return comovement.closest_peers(comovement.return_series(read_quotes(spark, archive)))
 
 
 def comovement_groups(spark: SparkSession, archive: str) -> DataFrame:
-    """Sectors found from prices alone, as chains of mutually closest symbols."""
+    """Sectors found from prices alone, as chains of mutually closest symbols.
+
+    Positions within one group are less diversified than they look.
+    """
     return comovement.peer_groups(comovement.return_series(read_quotes(spark, archive)))
 
 
 def market_factor_loadings(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's weight in the strongest common factor of all returns."""
+    """Each symbol's weight in the strongest common factor of all returns.
+
+    It is the first factor of a risk model that needs no sector list.
+    """
     return comovement.leading_factor(comovement.return_series(read_quotes(spark, archive)))
 
 
 def next_quote_move_model(spark: SparkSession, archive: str) -> DataFrame:
-    """The last day's quotes with the learned probability that the next one is higher."""
+    """The last day's quotes with the learned probability that the next one is higher.
+
+    An order can wait when the price is likely to come its way.
+    """
     quotes = read_quotes(spark, archive)
     return predict_quote_moves(quotes, last_trade_date(quotes), new_workspace(spark, "quote-moves"))
 
 
 def correction_risk_model(spark: SparkSession, archive: str) -> DataFrame:
-    """The last trade date's records with the learned probability of being superseded."""
+    """The last trade date's records with the learned probability of being superseded.
+
+    Users can hold back the risky ones until they have settled.
+    """
     versions = record_versions(read_events(spark, archive))
     folder = new_workspace(spark, "correction-risk")
     return predict_corrections(versions, last_trade_date(versions), folder)
 
 
 def trade_activity_forecast(spark: SparkSession, archive: str) -> DataFrame:
-    """The forecast and actual number of trades per symbol and half-hour of the last day."""
+    """The forecast and actual number of trades per symbol and half-hour of the last day.
+
+    A large order is best spread over the day as the trading is.
+    """
     return forecast_activity(read_trades(spark, archive), new_workspace(spark, "activity"))
 
 
 def symbol_liquidity_tiers(spark: SparkSession, archive: str) -> DataFrame:
-    """Every sufficiently quoted symbol in one of four liquidity tiers."""
+    """Every sufficiently quoted symbol in one of four liquidity tiers.
+
+    Limits and alert thresholds can then be set per tier instead of per symbol.
+    """
     return tier_symbols(read_quotes(spark, archive), new_workspace(spark, "tiers"))
 
 
 def volatility_forecast(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's GARCH model and its volatility forecast for the next day."""
+    """Each symbol's GARCH model and its volatility forecast for the next day.
+
+    Risk limits should tighten after turbulence and relax as it fades.
+    """
     return forecast_volatility(read_quotes(spark, archive))
 
 
 def volatility_backtest(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's forecast and realized volatility of the last day, beside a naive forecast."""
+    """Each symbol's forecast and realized volatility of the last day, beside a naive forecast.
+
+    It shows whether the model deserves to be trusted with limits.
+    """
     quotes = read_quotes(spark, archive)
     return backtest_volatility(quotes, last_trade_date(quotes))
 
 
 def venue_price_leadership(spark: SparkSession, archive: str) -> DataFrame:
-    """Each exchange's share in the price discovery of each symbol."""
+    """Each exchange's share in the price discovery of each symbol.
+
+    The leaders are the feeds to watch; the others repeat them late.
+    """
     return discovery_shares(read_quotes(spark, archive))
 
 
 def market_anomaly_scores(spark: SparkSession, archive: str) -> DataFrame:
-    """How unusual each symbol's activity was on each exchange in each half-hour."""
+    """How unusual each symbol's activity was on each exchange in each half-hour.
+
+    It orders the work of those who look for manipulation and faults.
+    """
     return score_anomalies(read_trades(spark, archive), read_quotes(spark, archive))

@@ -30,7 +30,7 @@ def as_of(
     order: Sequence[str],
     *,
     strict: bool = False,
-    costly_events: bool = False,
+    events_like: DataFrame | None = None,
     **measures: Measure,
 ) -> OrderedGroups:
     """Give each probe measures over the events of its group at or before it.
@@ -38,18 +38,22 @@ def as_of(
     Probes and events are compared on the first column of ``order``; with ``strict``, an event that
     is equal there counts as later. The other columns order the events among themselves. Every
     probe is returned once, and the result can be scanned further without another shuffle.
-    With ``costly_events``, the events are saved rather than computed twice where groups are cut.
+
+    If the events are costly to compute, ``events_like`` gives cheaper rows with similar keys to
+    find oversized groups in. Should there be any, the events are saved rather than computed twice.
     """
     position, *tie_breaks = order
+    role = F.lit(_LATE if strict else _EARLY)
     answers = events.select(
         *by,
         *order,
-        F.lit(_LATE if strict else _EARLY).alias(_ROLE),
+        role.alias(_ROLE),
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
     asking, merged_order = probes.withColumn(_ROLE, F.lit(_PROBE)), [position, _ROLE, *tie_breaks]
-    cuts = find_cuts([asking, answers], by, merged_order)
-    if cuts and costly_events:
+    stand_in = answers if events_like is None else events_like.withColumn(_ROLE, role)
+    cuts = find_cuts([asking, stand_in], by, merged_order)
+    if cuts and events_like is not None:
         answers = checkpoint(answers)
     answered = (
         OrderedGroups.cut_at(cuts, stack([asking, answers]), by, merged_order)

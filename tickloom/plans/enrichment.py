@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HALF_HOUR
+from tickloom.functions.clock import HALF_HOUR, interval_start
 from tickloom.operators.asof import as_of, over_span
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.joins import broadcast_if_small
@@ -35,14 +35,19 @@ def with_moving_average(trades: DataFrame, span: timedelta = AVERAGE_SPAN) -> Da
     return sums.select(*trades.columns, (F.col("amount") / F.col("n")).alias("mov_avg_pr"))
 
 
-def with_last_trade(quotes: DataFrame, averaged_trades: DataFrame) -> DataFrame:
-    """Add the day's last non-null trade price and moving average at or before each quote."""
+def with_last_trade(
+    quotes: DataFrame, averaged_trades: DataFrame, plain_trades: DataFrame | None = None
+) -> DataFrame:
+    """Add the day's last non-null trade price and moving average at or before each quote.
+
+    Give ``plain_trades`` too if the averages are yet to be computed, so that this happens once.
+    """
     return as_of(
         quotes,
         averaged_trades,
         SYMBOL_DAY,
         TAPE_ORDER,
-        costly_events=True,
+        events_like=plain_trades,
         last_trade_pr=latest("trade_pr"),
         last_mov_avg_pr=latest("mov_avg_pr"),
     ).rows
@@ -57,12 +62,19 @@ def prior_closes(
     average per exchange is needed, so two aggregations do it and the trades are never sorted.
     """
     close_tm, time = F.col("close_tm"), F.col("event_tm")
-    closing_times = trades.groupBy(*VENUE_DAY).agg(F.max(time).alias("close_tm"))
+    # A span touches two clock intervals of its length; trades in any other meet no close.
+    touched = F.array(interval_start(close_tm - F.lit(span), span), interval_start(close_tm, span))
+    closing_times = (
+        trades.groupBy(*VENUE_DAY)
+        .agg(F.max(time).alias("close_tm"))
+        .withColumn("interval", F.explode(touched))
+    )
     is_at_close = (F.col("traded_on") == F.col("exchange")) & (time == close_tm)
     last_price = F.max_by("trade_pr", F.when(is_at_close, F.col("event_seq_nb")))
     return (
         trades.withColumnRenamed("exchange", "traded_on")
-        .join(broadcast_if_small(closing_times), list(SYMBOL_DAY))
+        .withColumn("interval", interval_start(time, span))
+        .join(broadcast_if_small(closing_times), [*SYMBOL_DAY, "interval"])
         .where(time.between(close_tm - F.lit(span), close_tm))
         .groupBy(F.col("trade_dt").alias("prior_dt"), "symbol", "exchange", close_tm)
         .agg(last_price.alias("last_trade_pr"), F.avg("trade_pr").alias("close_pr"))
@@ -80,7 +92,7 @@ def with_price_moves(quotes: DataFrame, closes: DataFrame) -> DataFrame:
 
 def enrich_quotes(quotes: DataFrame, trades: DataFrame, closes: DataFrame) -> DataFrame:
     """One enriched row per quote, from the trades of its date and :func:`prior_closes`."""
-    with_trade = with_last_trade(quotes, with_moving_average(trades))
+    with_trade = with_last_trade(quotes, with_moving_average(trades), trades)
     return with_price_moves(with_trade, closes).select(*ENRICHED_QUOTES.names)
 
 

@@ -1,5 +1,6 @@
 """The analytical job: publish enriched quotes from the store, and restate them after late data."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -10,33 +11,44 @@ from tickloom.plans.checks import require_same_counts
 from tickloom.plans.enrichment import enrich_history, enrich_quotes, prior_closes
 from tickloom.plans.merge import merge_events
 from tickloom.schemas import QUOTE, TRADE
-from tickloom.sources.store import DatedTable, MarketStore
+from tickloom.sources.store import FEW_DATES, DatedTable, MarketStore
 
+log = logging.getLogger(__name__)
 
-def publish_enriched_quotes(store: MarketStore, dates: Iterable[date] | None = None) -> None:
+
+def publish_enriched_quotes(
+    store: MarketStore, dates: Iterable[date] | None = None, dates_per_job: int = FEW_DATES
+) -> None:
     """Replace the enriched quotes of ``dates``: one for the nightly run, all for a backfill.
 
-    Only those dates' quotes and trades and their prior days' trades are read. Raises if a date
-    does not end up with one row for each of its quotes.
+    Only those dates' quotes and trades and their prior days' trades are read. Taking a long history
+    a few dates at a time keeps the closes small enough to broadcast, so quotes are shuffled once.
+    Raises if a date does not end up with one row for each of its quotes.
     """
     store.recover()
-    days = store.quotes.dates() if dates is None else sorted(set(dates))
-    if not days:
-        return
+    all_days = store.quotes.dates() if dates is None else sorted(set(dates))
     calendar = TradingCalendar(store.spark, store.trades.dates())
-    quotes = store.quotes.read(days)
-    prior_trades = store.trades.read(filter(None, map(calendar.prior_day, days)))
-    closes = prior_closes(prior_trades, calendar.prior_days(days))
-    enriched = enrich_quotes(quotes, store.trades.read(days), closes)
-    store.enriched.replace_dates(enriched, n_dates=len(days))
-    require_same_counts(quotes, store.enriched.read(days), ["trade_dt"])
+    for first in range(0, len(all_days), dates_per_job):
+        days = all_days[first : first + dates_per_job]
+        quotes = store.quotes.read(days)
+        prior_trades = store.trades.read(filter(None, map(calendar.prior_day, days)))
+        closes = prior_closes(prior_trades, calendar.prior_days(days))
+        enriched = enrich_quotes(quotes, store.trades.read(days), closes)
+        _write_checked(enriched, quotes, days, store.enriched)
 
 
 def publish_history(quotes: DataFrame, trades: DataFrame, table: DatedTable) -> None:
     """Publish every date of ``quotes``, for a history that is kept elsewhere than in a store."""
     days = trade_dates(quotes)
-    table.replace_dates(enrich_history(quotes, trades, days), n_dates=len(days))
+    _write_checked(enrich_history(quotes, trades, days), quotes, days, table)
+
+
+def _write_checked(
+    enriched: DataFrame, quotes: DataFrame, days: list[date], table: DatedTable
+) -> None:
+    table.replace_dates(enriched, n_dates=len(days))
     require_same_counts(quotes, table.read(days), ["trade_dt"])
+    log.info("published %s to %s", ", ".join(map(str, days)), table.path)
 
 
 def affected_dates(

@@ -24,24 +24,36 @@ from tickloom.sources.store import MarketStore
 
 
 def ingest_csv_feed(spark: SparkSession, archive: str) -> DataFrame:
-    """The landed files of the comma-separated feed as events, bad lines in partition B."""
+    """The landed files of the comma-separated feed as events, bad lines in partition B.
+
+    Trades and quotes come in different layouts; later jobs should see only one.
+    """
     return to_events(restore_landing(spark, archive, ["csv"]).read(), ["csv"])
 
 
 def ingest_json_feed(spark: SparkSession, archive: str) -> DataFrame:
-    """The landed files of the JSON-lines feed as events, bad lines in partition B."""
+    """The landed files of the JSON-lines feed as events, bad lines in partition B.
+
+    A missing or wrongly typed field rejects its line rather than becoming a null price.
+    """
     return to_events(restore_landing(spark, archive, ["json"]).read(), ["json"])
 
 
 def ingest_market_feeds(spark: SparkSession, archive: str) -> DataFrame:
-    """The event lake built from both feeds of all landing dates."""
+    """The event lake built from both feeds of all landing dates.
+
+    It keeps every delivered version, so any later table can be rebuilt from it.
+    """
     lake = EventLake(spark, new_workspace(spark, "lake"))
     ingestion.rebuild_lake(restore_landing(spark, archive), lake)
     return lake.read()
 
 
 def append_landing_to_lake(spark: SparkSession, archive: str) -> DataFrame:
-    """The archived lake after ingestion has run on each landing date, and once more at the end."""
+    """The archived lake after ingestion has run on each landing date, and once more at the end.
+
+    A ledger of the files taken makes it safe to run ingestion as often as wanted.
+    """
     lake = restore_lake(spark, archive)
     landing, landing_days = replay_landing(spark, archive)
     for _ in landing_days:
@@ -51,52 +63,76 @@ def append_landing_to_lake(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, archive: str) -> DataFrame:
-    """Every line that ingestion rejects, with its origin and the reason."""
+    """Every line that ingestion rejects, with its origin and the reason.
+
+    This is what to send an exchange when asking it to deliver again.
+    """
     quarantine = new_workspace(spark, "quarantine")
     return ingestion.quarantine_lines(read_lines(spark, archive), quarantine).read()
 
 
 def eod_load(spark: SparkSession, archive: str) -> DataFrame:
-    """The trade and quote tables that the end-of-day load makes of the lake, stacked."""
+    """The trade and quote tables that the end-of-day load makes of the lake, stacked.
+
+    Only each record's latest correction is kept, so reports need not know of versions.
+    """
     store = MarketStore(spark, new_workspace(spark, "store"))
     load_end_of_day(restore_lake(spark, archive), store)
     return store.records()
 
 
 def eod_merge_preview(spark: SparkSession, archive: str) -> DataFrame:
-    """What each record in the lake would do to the stored tables."""
+    """What each record in the lake would do to the stored tables.
+
+    Many stale or replayed rows are a reason to look closer before merging.
+    """
     trades, quotes = read_trades(spark, archive), read_quotes(spark, archive)
     return preview_merge(read_events(spark, archive), trades, quotes)
 
 
 def eod_merge_corrections(spark: SparkSession, archive: str) -> DataFrame:
-    """The stored trades and quotes, stacked, after the lake has been merged into them."""
+    """The stored trades and quotes, stacked, after the lake has been merged into them.
+
+    Corrections come days late, when their date is already stored.
+    """
     store = restore_store(spark, archive)
     merge_events(read_events(spark, archive), store)
     return store.records()
 
 
 def trade_moving_average(spark: SparkSession, archive: str) -> DataFrame:
-    """Every trade with the trailing 30-minute average price of its symbol."""
+    """Every trade with the trailing 30-minute average price of its symbol.
+
+    It is steadier than the last price and is what the close is made of.
+    """
     return enrichment.with_moving_average(read_trades(spark, archive)).select(
         "symbol", "exchange", "trade_dt", "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr"
     )
 
 
 def prior_day_close(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's close per exchange, under the next trading day."""
+    """Each symbol's close per exchange, under the next trading day.
+
+    Quotes join it by their own date to measure how far they have moved.
+    """
     trades = read_trades(spark, archive)
     return enrichment.prior_closes(trades, TradingCalendar.of(trades).prior_days())
 
 
 def quote_trade_union(spark: SparkSession, archive: str) -> DataFrame:
-    """One tape of quotes and trades, each trade with its moving average."""
+    """One tape of quotes and trades, each trade with its moving average.
+
+    It shows in one place, and in one layout, all that happened in a symbol.
+    """
     averaged = enrichment.with_moving_average(read_trades(spark, archive))
     return enrichment.consolidated_tape(read_quotes(spark, archive), averaged)
 
 
 def enriched_quotes(spark: SparkSession, archive: str) -> DataFrame:
-    """Every quote with its last trade, moving average and moves, computed without publishing."""
+    """Every quote with its last trade, moving average and moves, computed without publishing.
+
+    Use it to try a change, or to enrich a history once.
+    """
     quotes = read_quotes(spark, archive)
     return enrichment.enrich_history(quotes, read_trades(spark, archive), trade_dates(quotes))
 
@@ -104,21 +140,30 @@ def enriched_quotes(spark: SparkSession, archive: str) -> DataFrame:
 def analytical_etl_for_date(
     spark: SparkSession, archive: str, run_date: date | None = None
 ) -> DataFrame:
-    """The enriched quotes that the nightly job publishes for ``run_date``, by default the last."""
+    """The enriched quotes that the nightly job publishes for ``run_date``, by default the last.
+
+    It reads two days of the store, however long the history.
+    """
     store = restore_store(spark, archive)
     publishing.publish_enriched_quotes(store, [run_date] if run_date else store.quotes.dates()[-1:])
     return store.enriched.read()
 
 
 def analytical_etl_backfill(spark: SparkSession, archive: str) -> DataFrame:
-    """The enriched quotes of the whole history, published in one run."""
+    """The enriched quotes of the whole history, published in one run.
+
+    Use it to start the table, or after its definition has changed.
+    """
     table = MarketStore(spark, new_workspace(spark, "store")).enriched
     publishing.publish_history(read_quotes(spark, archive), read_trades(spark, archive), table)
     return table.read()
 
 
 def restate_quote_analytics(spark: SparkSession, archive: str) -> DataFrame:
-    """The published quotes after restatement for the lake's rows of already stored dates."""
+    """The published quotes after restatement for the lake's rows of already stored dates.
+
+    A late trade changes its own day's last prices and the next day's moves.
+    """
     store = restore_store(spark, archive)
     publishing.publish_enriched_quotes(store)
     is_late = F.col("trade_dt") <= calendar_day(max(store.quotes.dates(), default=None))
@@ -127,12 +172,18 @@ def restate_quote_analytics(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def daily_market_run(spark: SparkSession, archive: str) -> DataFrame:
-    """The enriched quotes that one daily run makes of all landed files."""
+    """The enriched quotes that one daily run makes of all landed files.
+
+    It does ingestion, load and publishing in order, and can be restarted.
+    """
     landing = restore_landing(spark, archive)
     return run_daily(spark, landing.root, new_workspace(spark, "daily-run")).enriched.read()
 
 
 def sql_views_coverage_report(spark: SparkSession, archive: str) -> DataFrame:
-    """Register the SQL views and report from them the quotes without a last trade or close."""
+    """Register the SQL views and report from them the quotes without a last trade or close.
+
+    A rise in either count means that trades are missing.
+    """
     views.register_views(read_trades(spark, archive), read_quotes(spark, archive))
     return views.coverage_report(spark)

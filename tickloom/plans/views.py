@@ -32,7 +32,7 @@ def register_views(trades: DataFrame, quotes: DataFrame) -> None:
         "quotes": quotes,
         "trade_mov_avg": averaged,
         "prior_close": closes,
-        "quote_movement": with_price_moves(with_last_trade(quotes, averaged), closes),
+        "quote_movement": with_price_moves(with_last_trade(quotes, averaged, trades), closes),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a stream generates more classes than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A class loader for each session would make every start of a stream compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where an aggregation on the same key follows it.

@@ -17,7 +17,8 @@ from tickloom.operators.joins import fits_broadcast
 from tickloom.runtime.files import COMPLETE_MARKER, Files
 from tickloom.runtime.scratch import checkpoint
 
-_FEW_DATES = 10
+# A task's rows still make files of a fair size when divided among this many dates.
+FEW_DATES = 10
 
 
 def table_path(archive: str, name: str) -> str:
@@ -63,7 +64,7 @@ class DatedTable:
         unless ``n_dates`` says that they have too few dates to be worth that shuffle.
         """
         self.recover()
-        is_few = n_dates is not None and n_dates <= _FEW_DATES
+        is_few = n_dates is not None and n_dates <= FEW_DATES
         self._write(rows if is_few else self._regrouped(rows))
 
     def upsert(

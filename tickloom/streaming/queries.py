@@ -19,45 +19,69 @@ from tickloom.streaming.job import StreamJob
 
 
 def stream_ingest_feeds(spark: SparkSession, archive: str) -> DataFrame:
-    """The event lake that continuous ingestion builds as each date's files land."""
+    """The event lake that continuous ingestion builds as each date's files land.
+
+    Events become readable within one trigger of landing, and exactly once.
+    """
     landing, landing_days = replay_landing(spark, archive)
     return _follow(lake_jobs.ingestion_job(landing, new_workspace(spark, "stream")), landing_days)
 
 
 def stream_apply_corrections(spark: SparkSession, archive: str) -> DataFrame:
-    """The corrected trade and quote tables, stacked, after upserting the lake batch by batch."""
+    """The corrected trade and quote tables, stacked, after upserting the lake batch by batch.
+
+    Readers need not wait for the end of the day to see corrections.
+    """
     return _follow_lake(spark, archive, lake_jobs.corrections_job)
 
 
 def stream_drop_resent_events(spark: SparkSession, archive: str) -> DataFrame:
-    """Each distinct trade or quote content of the lake, once."""
+    """Each distinct trade or quote content of the lake, once.
+
+    Consumers get real corrections but no repeats or unchanged resends.
+    """
     return _follow_lake(spark, archive, lake_jobs.distinct_contents_job)
 
 
 def stream_corrected_bars(spark: SparkSession, archive: str) -> DataFrame:
-    """Five-minute bars, repaired whenever a correction replaced one of their trades."""
+    """Five-minute bars, repaired whenever a correction replaced one of their trades.
+
+    A cancelled bad tick leaves no spike in the chart.
+    """
     return _follow_lake(spark, archive, lake_jobs.corrected_bars_job)
 
 
 def stream_top_of_book(spark: SparkSession, archive: str) -> DataFrame:
-    """Every exchange's latest quote per symbol."""
+    """Every exchange's latest quote per symbol.
+
+    It is the current state of the market, small enough for any dashboard.
+    """
     return _follow_lake(spark, archive, lake_jobs.top_of_book_job)
 
 
 def stream_feed_health(spark: SparkSession, archive: str) -> DataFrame:
-    """Hourly counts and delivery delay of each exchange's feed."""
+    """Hourly counts and delivery delay of each exchange's feed.
+
+    A feed that falls behind shows here long before the nightly audits.
+    """
     return _follow_lake(spark, archive, lake_jobs.feed_health_job)
 
 
 def stream_sliding_average(spark: SparkSession, archive: str) -> DataFrame:
-    """Every symbol's 30-minute average price every five minutes, from trades as they arrived."""
+    """Every symbol's 30-minute average price every five minutes, from trades as they arrived.
+
+    It is the live counterpart of the stored moving average.
+    """
     trades, deliveries = replay_rows(read_trades(spark, archive), "arrival_tm")
     job = market_jobs.sliding_average_job(trades, new_workspace(spark, "stream"))
     return _follow(job, deliveries)
 
 
 def stream_price_move_alerts(spark: SparkSession, archive: str) -> DataFrame:
-    """The first trade per symbol, day and direction over 5% from the prior day's last price."""
+    """The first trade per symbol, day and direction over 5% from the prior day's last price.
+
+    One alert per move keeps a volatile symbol from flooding the desk.
+    """
     history = read_trades(spark, archive)
     trades, deliveries = replay_rows(history, "arrival_tm")
     job = market_jobs.price_alerts_job(trades, history, new_workspace(spark, "stream"))
@@ -65,7 +89,10 @@ def stream_price_move_alerts(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_quote_bursts(spark: SparkSession, archive: str) -> DataFrame:
-    """The runs of ten or more quotes, at most a second apart, of one symbol on one exchange."""
+    """The runs of ten or more quotes, at most a second apart, of one symbol on one exchange.
+
+    They can be attempts to slow down other traders.
+    """
     quotes, deliveries = replay_rows(read_quotes(spark, archive), "event_tm")
     heartbeats = Heartbeats(spark, new_workspace(spark, "heartbeats"))
     job = market_jobs.quote_bursts_job(quotes, heartbeats, new_workspace(spark, "stream"))
@@ -73,7 +100,10 @@ def stream_quote_bursts(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_quote_enrichment(spark: SparkSession, archive: str) -> DataFrame:
-    """Every quote with the last trade price and moving average, from two separate streams."""
+    """Every quote with the last trade price and moving average, from two separate streams.
+
+    It gives during the day the same values as the nightly job.
+    """
     trades, trade_deliveries = replay_rows(read_trades(spark, archive), "event_tm")
     quotes, quote_deliveries = replay_rows(read_quotes(spark, archive), "event_tm")
     heartbeats = Heartbeats(spark, new_workspace(spark, "heartbeats"))
