@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import is_one_of_days
 from tickloom.operators.calendar import trade_dates
+from tickloom.operators.joins import broadcast_if_small, stack
 from tickloom.operators.versions import TIME_FIRST_KEY, latest_versions, record_versions
 from tickloom.runtime.concurrency import for_each
 from tickloom.schemas import IDENTITY, QUOTE, RECORD_KEY, TRADE
@@ -39,18 +40,20 @@ def preview_merge(events: DataFrame, trades: DataFrame, quotes: DataFrame) -> Da
     incoming = versions.groupBy(*TIME_FIRST_KEY).agg(
         F.count("*").alias("incoming_rows"), F.max("arrival_tm").alias("incoming_arrival_tm")
     )
-    stored = (
-        trades.withColumn("rec_type", F.lit(TRADE))
-        .unionByName(quotes.withColumn("rec_type", F.lit(QUOTE)), allowMissingColumns=True)
-        .where(is_one_of_days("trade_dt", trade_dates(events)))
-        .select(*RECORD_KEY, F.col("arrival_tm").alias("stored_arrival_tm"))
-    )
-    new, old = F.col("incoming_arrival_tm"), F.col("stored_arrival_tm")
+    stored = stack(
+        rows.select(F.lit(kind).alias("rec_type"), *IDENTITY, "arrival_tm")
+        for kind, rows in ((TRADE, trades), (QUOTE, quotes))
+    ).where(is_one_of_days("trade_dt", trade_dates(events)))
+    # Few incoming records are of stored dates; picking theirs out spares the others the shuffle.
+    late = versions.where(is_one_of_days("trade_dt", trade_dates(stored))).select(*RECORD_KEY)
+    rivals = stored.join(broadcast_if_small(late.distinct()), list(TIME_FIRST_KEY), "left_semi")
+    new, old = F.col("incoming_arrival_tm"), F.col("arrival_tm")
     action = (
         F.when(old.isNull(), "insert")
         .when(new > old, "update")
         .when(new == old, "replay")
         .otherwise("stale")
     )
-    matched = incoming.join(stored, list(TIME_FIRST_KEY), "left")
-    return matched.select(*RECORD_KEY, "incoming_rows", new, old, action.alias("action"))
+    return incoming.join(rivals, list(TIME_FIRST_KEY), "left").select(
+        *RECORD_KEY, "incoming_rows", new, old.alias("stored_arrival_tm"), action.alias("action")
+    )

@@ -103,8 +103,8 @@ def corrected_bars_job(
         versions.write(batch, batch_id)
         touched = batch.select(*SYMBOL_DAY, bar_start).distinct()
         history = versions.read(trade_dates(batch)).select("*", bar_start)
-        in_touched_bars = history.join(touched, key, "left_semi").drop("bar_start")
-        rebuilt = bars_of(latest_versions(in_touched_bars))
+        in_touched_bars = history.join(broadcast_if_small(touched), key, "left_semi")
+        rebuilt = bars_of(latest_versions(in_touched_bars.drop("bar_start")))
         upsert_batch(bars, touched.join(rebuilt, key, "left"), key, delete_if=F.isnull("n_trades"))
 
     trades = record_versions(events.where(F.col("partition") == TRADE))
