@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tickloom.audits.numbering import runs_of_numbers
 from tickloom.catalog import QUERIES
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.settings import MAX_BROADCAST_BYTES
 from tickloom.sources.archive import read_records
 
 SHUFFLES = {
@@ -31,6 +34,26 @@ def test_query_stays_in_the_jvm_and_shuffles_no_more_than_it_must(spark, odd_arc
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+def test_join_with_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
+    session = spark.newSession()
+    # Spark's size thresholds, scaled down with the data.
+    for key, value in {
+        MAX_BROADCAST_BYTES.key: "0",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }.items():
+        session.conf.set(key, value)
+    symbol = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000)
+    rows = session.range(0, 300_000, numPartitions=8).withColumn("symbol", symbol)
+    lookup = rows.groupBy("symbol").agg(F.max("id").alias("last_id"))
+
+    joined = rows.join(broadcast_if_small(lookup), "symbol", "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id"), F.max("last_id"))
+    assert max(n_rows for _, n_rows, *_ in tasks.collect()) < 300_000 / 10
+
+
 def test_record_lookup_is_pushed_into_the_scan(spark, odd_archive):
     plan = plan_of(QUERIES["inspect_record_versions"](spark, odd_archive, symbol="HOT"))
     scans = re.findall("PushedFilters: .*", plan)

@@ -37,6 +37,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # A class loader for each session would make every start of a stream compile them all again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Date filters otherwise reach Parquet through Java's old calendar, which lacks some days.
+    "spark.sql.datetime.java8API.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where an aggregation on the same key follows it.
