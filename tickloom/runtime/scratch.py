@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.runtime.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +46,34 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, which is compressed and has a known size."""
+    return _write_and_reopen(rows, new_workspace(rows.sparkSession, "table"))
+
+
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`checkpoint`, but as a table that is removed again when the block succeeds."""
-    spark = rows.sparkSession
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`written`, whose tables are removed again when the block succeeds."""
     shared = shared_folder(spark)
     with Files(spark, shared).temporary_folder(shared) as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        yield lambda rows: _write_and_reopen(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as the only working table of a block."""
+    with working_tables(rows.sparkSession) as save:
+        yield save(rows)
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table, and free the shuffle files behind it at once since it takes their place."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
