@@ -127,13 +127,13 @@ def _recurring_lines(
             F.count("*").alias("n_lines"), F.min(F.struct("text_key", "position")).alias("example")
         )
     )
-    busy_leaves = (
+    busy_leaves = save(
         variants.groupBy("leaf")
         .agg(F.count("*").alias("n_variants"), F.sum("n_lines").alias("load"))
         .where((F.col("n_variants") > 1) & (F.col("load") >= tree.min_texts))
     )
     crowded = variants.join(busy_leaves, "leaf").select("variant", "n_lines", "example.*")
-    merges = save(_merge_variants(_with_tokens(crowded, docs), tree, save))
+    merges = _follow_chains(_merge_variants(_with_tokens(crowded, docs), tree, save), save)
 
     templated = lines.join(merges, "variant", "left").withColumn(
         "template", F.coalesce("template", "variant")
@@ -152,7 +152,7 @@ def _recurring_lines(
 def _merge_variants(
     variants: DataFrame, tree: TemplateTree, save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``variant, template`` for each variant that resembles one of higher rank in its leaf.
+    """Each ``variant`` that resembles one of higher rank, with the closest as its ``template``.
 
     A cell is one token at one position of one leaf, and its leader is the variant of highest rank
     that has it. Ranks rise with frequency, and hashes break the ties.
@@ -168,10 +168,11 @@ def _merge_variants(
     ranked = save(variants.select("variant", rank.alias("rank"), cells.alias("cells")))
 
     each_cell = ranked.select("rank", F.size("cells").alias("n"), F.explode("cells").alias("cell"))
-    leaders = (
+    leaders = save(
         each_cell.groupBy("cell")
         .agg(F.max("rank").alias("leader"), F.min("rank").alias("last"))
         .where("leader != last")
+        .drop("last")
     )
     nominees = (
         each_cell.join(leaders, "cell")
@@ -187,7 +188,19 @@ def _merge_variants(
     return (
         nominees.join(ranked, "rank")
         .join(ranked.toDF("template", "leader", "leader_cells"), "leader")
-        .where(agreement > tree.similarity * F.col("n"))
-        .groupBy("variant")
-        .agg(F.max_by("template", "leader").alias("template"))
+        .groupBy("variant", "n")
+        .agg(F.max(F.struct(agreement.alias("agreement"), "leader", "template")).alias("best"))
+        .where(F.col("best.agreement") > tree.similarity * F.col("n"))
+        .select("variant", "best.template")
     )
+
+
+def _follow_chains(merges: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Where a template has taken another itself, pass its variants on. Each step halves a chain."""
+    while True:
+        merges = save(merges)
+        onward = merges.toDF("template", "onward")
+        if merges.join(onward, "template").isEmpty():
+            return merges
+        template = F.coalesce("onward", "template").alias("template")
+        merges = merges.join(onward, "template", "left").select("variant", template)
