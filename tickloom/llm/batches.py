@@ -21,10 +21,15 @@ class Words(NamedTuple):
 
 def chunks(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[slice]:
     """Cut a batch into runs of whole texts that are small enough to be expanded into words."""
-    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    return chunks_of(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def chunks_of(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+    """Runs of rows whose ``sizes`` add up to ``max_size`` at most; a larger row stands alone."""
+    ends = offsets_of(sizes)
     start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(ends, ends[start] + max_bytes, side="right")) - 1
+    while start < len(sizes):
+        fitting = int(np.searchsorted(ends, ends[start] + max_size, side="right")) - 1
         stop = min(max(fitting, start + 1), start + MAX_CHUNK_ROWS)
         yield slice(start, stop)
         start = stop

@@ -1,36 +1,78 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and the tokenizer sees each distinct word once. The most frequent
-words are joined by broadcast, after which a text travels as under two bytes per word. Only the
-occurrences of the other words are shuffled to the table, and return to their positions.
+Tasks split the texts into words, an aggregation finds the distinct ones, and the tokenizer sees
+each of those once. The most frequent words are joined by broadcast, after which a text travels as
+under two bytes per word. The occurrences of all others are shuffled to the table, and their ids
+return to their positions. Broadcast joins run on Arrow arrays, as a Spark row for every word and
+token would cost several times as much.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
-from functools import cached_property
+import string
+from collections.abc import Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import chunks, offsets_of, owners_of
+from tickloom.llm.batches import Words, chunks, chunks_of, offsets_of, owners_of
 from tickloom.llm.corpus import or_empty
 from tickloom.operators.joins import join_null_safe
-from tickloom.runtime.scratch import working_tables, written
-
-# A word ends only where the tokenizer must cut too, whatever Unicode version either side knows:
-# before white space, after a lone line break, and between leading letters or digits and a sign.
-WORD_PATTERN = r"(?U)\n(?=\S)|\s*+(?:[\p{L}\p{N}]++(?:(?=[\s\p{P}\p{S}])|\S*+)|\S++)|\s++"
+from tickloom.runtime.scratch import staged, written
 
 _MAX_COMMON_WORD_BYTES = 32
-_ROWS_PER_GATHERING = 250_000
+_CHUNK_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class WordSplitter:
+    """Cuts texts only where the tokenizer must cut too, so that words can be encoded alone.
+
+    That is before the first and the last blank of a run, after a line feed that ends one, and
+    between a letter or digit and a sign. The rules look at single bytes and leave doubtful places
+    uncut, so they hold for any version of Unicode. The signs of special tokens never start a word.
+    """
+
+    _BLANK, _LINE_FEED, _VISIBLE, _ALPHANUMERIC, _SIGN, _STARTS_WORD = (1 << n for n in range(6))
+
+    def __init__(self, special_tokens: list[str]):
+        alphanumeric = (string.ascii_letters + string.digits).encode()
+        # No kind of white space begins with one of these bytes in UTF-8.
+        solid_leads = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+        self._kinds = np.zeros(256, np.uint8)
+        for kind, members in {
+            self._BLANK: string.whitespace.encode(),
+            self._LINE_FEED: b"\n",
+            self._VISIBLE: alphanumeric + string.punctuation.encode(),
+            self._ALPHANUMERIC: alphanumeric,
+            self._SIGN: set(string.punctuation.encode()) - set("".join(special_tokens).encode()),
+            self._STARTS_WORD: alphanumeric + solid_leads,
+        }.items():
+            self._kinds[list(members)] |= kind
+
+    def split(self, texts: pa.Array) -> Words:
+        data, text_starts = _bytes_of(texts)
+        kinds = np.pad(self._kinds[data], (1, 2))
+        kinds[text_starts + 1] &= ~np.uint8(self._STARTS_WORD)
+        before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+        is_cut = (
+            (here & self._BLANK > 0) & (before & self._VISIBLE | after & self._STARTS_WORD > 0)
+            | (before & self._LINE_FEED > 0) & (here & self._STARTS_WORD > 0)
+            | (before & self._ALPHANUMERIC > 0) & (here & self._SIGN > 0)
+        )
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_starts))
 
 
 class Vocabulary:
@@ -45,7 +87,7 @@ class Vocabulary:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and all(
-                re.fullmatch(r"[^\w\s]\S*", token["content"])
+                re.fullmatch(r"(?!\w)[!-~]+", token["content"])
                 and not (token["lstrip"] or token["rstrip"] or token["single_word"])
                 for token in parsed["added_tokens"]
             )
@@ -53,6 +95,7 @@ class Vocabulary:
         if not encodes_words_alone:
             raise ValueError("this tokenizer's ids for a word depend on the text around it")
         self._definition = definition
+        self.splitter = WordSplitter([token["content"] for token in parsed["added_tokens"]])
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -66,8 +109,11 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def ids(self, word: str) -> list[int]:
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def ids(self, words: list[str]) -> list[list[int]]:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def pieces(self) -> pa.Table:
         """Each ``id`` with the bytes of its ``piece``."""
@@ -93,139 +139,132 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
     broadcast, at 32 bytes a word at most, and does not change the result.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
-    split = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    keys = ["doc_id", "text_hash"]
-    with working_tables(docs.sparkSession) as save:
-        words = save(_word_table(texts.select(F.explode(split).alias("word")), vocabulary))
-        common = written(_most_common(words, max_common_words))
-        keyed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), split.alias("words"))
-        ranks = F.broadcast(common.select(F.col("word").alias("element"), "rank"))
-        occurrences = _scatter(keyed, "words").join(ranks, "element", "left")
+    texts, keys = texts.withColumn("text_hash", F.xxhash64("text")), ["doc_id", "text_hash"]
+    id_field = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    with staged(_word_table(texts, vocabulary)) as words:
+        common = docs.sparkSession.sparkContext.broadcast(_most_common(words, max_common_words))
+        occurrences = texts.mapInArrow(
+            partial(_rare_occurrences, vocabulary.splitter, common),
+            f"{id_field}, text_hash long, position int, word string",
+        )
         rare = written(
-            occurrences.where(F.isnull("rank"))
-            .select("row.*", "position", F.col("element").alias("word"))
-            .join(words, "word")
+            occurrences.join(words, "word")
             .groupBy(*keys)
             .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
         )
-
-    by_rank = common.select("rank", "ids").toArrow().sort_by("rank")["ids"].combine_chunks()
-    shared_ids = docs.sparkSession.sparkContext.broadcast(by_rank)
-    ranked = _gather(occurrences, F.zeroifnull("rank"), _to_varints)
-    ranked = ranked.select("row.*", F.col("gathered").alias("ranks"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    ranked = texts.mapInArrow(
+        partial(_packed_ranks, vocabulary.splitter, common),
+        f"{id_field}, text_hash long, ranks binary",
+    )
     return join_null_safe(ranked, rare, keys, "left").mapInArrow(
-        lambda batches: _splice(batches, shared_ids.value),
-        f"doc_id {id_type}, ids array<int>, packed_ids binary",
+        partial(_splice, common), f"{id_field}, ids array<int>, packed_ids binary"
     )
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells, special tokens included.
 
-    Null or no ids give an empty text, unknown ids give nothing, and bytes that are not UTF-8 give
-    U+FFFD. All other columns stay, but for an earlier ``text``. Nothing is shuffled.
+    Every id is joined to the broadcast table of pieces, so nothing is shuffled. Null or no ids give
+    an empty text, unknown ids give nothing, and bytes that are not UTF-8 give U+FFFD. All other
+    columns stay, but for an earlier ``text``.
     """
-    pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces()).toDF("element", "piece")
-    tokens = _scatter(encoded.drop("text"), "ids").join(F.broadcast(pieces), "element", "left")
-    spelt = _gather(
-        tokens,
-        F.coalesce("piece", F.lit(b"")),
-        lambda lists: pc.binary_join(lists, pa.scalar(b"", lists.type.value_type)),
-    )
-    return spelt.select("row.*", F.make_valid_utf8(F.col("gathered").cast("string")).alias("text"))
+    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        known, pieces = (column.combine_chunks() for column in table.value.columns)
+        lengths, texts = pc.list_value_length(ids).fill_null(0).to_numpy(), []
+        for chunk in chunks_of(lengths, _CHUNK_BYTES // 4):
+            joined = pieces.take(pc.index_in(ids[chunk].flatten(), known)).fill_null(b"")
+            by_text = pa.ListArray.from_arrays(offsets_of(lengths[chunk]), joined)
+            texts.append(pc.binary_join(by_text, b""))
+        return pa.chunked_array(texts, pa.binary()).combine_chunks()
 
+    text = F.make_valid_utf8(spell(F.col("ids").cast("array<int>")).cast("string"))
+    return encoded.withColumn("text", text).drop("ids")
 
-def _word_table(occurrences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def _word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` with its ``ids`` and a ``level`` that rises with its frequency."""
-    shared = occurrences.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, splitter = texts.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.splitter
+
+    def count_words(batches: Batches) -> Batches:
+        for batch in batches:
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+                words = splitter.split(batch["text"][chunk])
+                yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
 
     @F.arrow_udf("array<int>")
     def ids_of(words: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.ids, words.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(shared.value.ids(words.to_pylist()), pa.list_(pa.int32()))
 
-    level = F.floor(8 * F.log2(F.count("*"))).alias("level")
-    return occurrences.groupBy("word").agg(level).withColumn("ids", ids_of("word"))
+    counts = texts.select("text").mapInArrow(count_words, "word string, n long")
+    level = F.floor(8 * F.log2(F.sum("n"))).alias("level")
+    return counts.groupBy("word").agg(level).withColumn("ids", ids_of("word"))
 
 
-def _most_common(words: DataFrame, max_words: int) -> DataFrame:
-    """As many of the highest levels of short words as fit ``max_words``, with a ``rank`` from 1."""
+def _most_common(words: DataFrame, max_words: int) -> pa.Table:
+    """``word, ids`` of as many of the highest levels of short words as fit, the highest first."""
     short = words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
     levels = sorted(short.groupBy("level").count().collect(), reverse=True)
     totals = np.cumsum([n_words for _, n_words in levels])
     fitting = [level for (level, _), total in zip(levels, totals) if total <= max_words]
-    ordered = short.where(F.col("level").isin(fitting)).repartition(1)
-    rank = (F.monotonically_increasing_id() + 1).cast("int")
-    return ordered.sortWithinPartitions(F.desc("level"), "word").withColumn("rank", rank)
-
-
-def _scatter(rows: DataFrame, array: str) -> DataFrame:
-    """A ``position, element`` for each element of ``array``, and one with nulls if it has none."""
-    others = F.struct(*(rows[index] for index, name in enumerate(rows.columns) if name != array))
-    n_rows = F.greatest(F.size(array), F.lit(1))
-    sized = rows.select(others.alias("row"), n_rows.alias("n_rows"), F.col(array).alias("elements"))
-    each = F.posexplode_outer("elements").alias("position", "element")
-    return sized.select("row", "n_rows", each)
+    common = short.where(F.col("level").isin(fitting)).toArrow()
+    return common.sort_by([("level", "descending")]).select(["word", "ids"])
 
 
-def _gather(
-    scattered: DataFrame, value: Column, to_bytes: Callable[[pa.ListArray], pa.Array]
-) -> DataFrame:
-    """Undo :func:`_scatter` without a shuffle: each ``row`` with its values ``gathered`` as bytes.
-
-    A broadcast join leaves the elements of a row together and in order, so they need no sorting.
-    """
-    head = F.when(F.zeroifnull("position") == 0, F.struct("row", "n_rows"))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs_of_whole_rows(batches):
-            heads = pa.concat_arrays([batch["head"].drop_null() for batch in run])
-            is_head = pa.concat_arrays([batch["head"].is_valid() for batch in run])
-            offsets = offsets_of(heads.field("n_rows").to_numpy())
-            if not np.array_equal(np.append(pc.indices_nonzero(is_head), len(is_head)), offsets):
-                raise RuntimeError("the elements of a row were separated")
-            values = pa.concat_arrays([batch["value"] for batch in run])
-            gathered = to_bytes(pa.ListArray.from_arrays(offsets, values))
-            yield pa.record_batch({"row": heads.field("row"), "gathered": gathered})
-
-    schema = StructType([scattered.schema["row"], StructField("gathered", BinaryType())])
-    return scattered.select(head.alias("head"), value.alias("value")).mapInArrow(gather, schema)
+def _ranked_words(
+    splitter: WordSplitter, common: Broadcast, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Chunks of rows with their words, and each word's rank from 1 among the common ones, or 0."""
+    for batch in batches:
+        for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            words = splitter.split(batch["text"][chunk])
+            ranks = pc.index_in(words.distinct, common.value["word"]).fill_null(-1).to_numpy() + 1
+            yield batch[chunk], words, ranks[words.codes]
+
+
+def _rare_occurrences(splitter: WordSplitter, common: Broadcast, batches: Batches) -> Batches:
+    for rows, words, ranks in _ranked_words(splitter, common, batches):
+        places = np.flatnonzero(ranks == 0)
+        row = np.searchsorted(words.offsets, places, side="right") - 1
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(row),
+                "text_hash": rows["text_hash"].take(row),
+                "position": (places - words.offsets[row]).astype(np.int32),
+                "word": words.distinct.take(words.codes[places]),
+            }
+        )
 
 
-def _runs_of_whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    run, n_elements = [], 0
-    for batch in batches:
-        if n_elements >= _ROWS_PER_GATHERING and batch["head"].null_count < len(batch):
-            next_row = pc.index(batch["head"].is_valid(), True).as_py()
-            yield [*run, batch[:next_row]]
-            run, n_elements, batch = [], 0, batch[next_row:]
-        run.append(batch)
-        n_elements += len(batch)
-    if run:
-        yield run
+def _packed_ranks(splitter: WordSplitter, common: Broadcast, batches: Batches) -> Batches:
+    for rows, words, ranks in _ranked_words(splitter, common, batches):
+        keys = rows.select(["doc_id", "text_hash"])
+        yield keys.append_column("ranks", _to_varints(ranks, words.offsets))
 
 
-def _to_varints(lists: pa.ListArray) -> pa.Array:
+def _to_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Write numbers with seven bits to a byte, lowest first; the top bit says that more follow."""
-    numbers = lists.flatten().to_numpy()
     starts = offsets_of(np.maximum(np.frexp(numbers)[1] + 6, 7) // 7)
     owner = owners_of(starts)
     data = (numbers[owner] >> 7 * (np.arange(len(owner)) - starts[owner])).astype(np.uint8) | 0x80
     data[starts[1:] - 1] &= 0x7F
-    return _binary_array(data, starts[lists.offsets.to_numpy()])
+    return _binary_array(data, starts[offsets])
 
 
 def _from_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all rows end to end, and the offsets of the rows."""
-    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    data, row_starts = _bytes_of(packed)
     starts = np.concatenate([[0], np.flatnonzero(data < 0x80) + 1])
     shifts = 7 * (np.arange(len(data)) - starts[owners_of(starts)])
     numbers = np.add.reduceat((data & 0x7F) << shifts, starts[:-1])
-    return numbers, np.searchsorted(starts, offsets_of(pc.binary_length(packed).to_numpy()))
+    return numbers, np.searchsorted(starts, row_starts)
 
 
-def _splice(batches: Iterator[pa.RecordBatch], by_rank: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _splice(common: Broadcast, batches: Batches) -> Batches:
     """Lay the ids of common and of rare words end to end, in the order of their positions."""
+    by_rank = common.value["ids"].combine_chunks()
     no_ids = pa.array([[]], by_rank.type)
     for batch in batches:
         for chunk in chunks(batch["ranks"], max_bytes=1 << 19):
@@ -247,6 +286,12 @@ def _splice(batches: Iterator[pa.RecordBatch], by_rank: pa.ListArray) -> Iterato
             )
 
 
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``values`` end to end, and their offsets."""
+    data = np.frombuffer(b"".join(values.cast(pa.binary()).to_pylist()), np.uint8)
+    return data, offsets_of(pc.binary_length(values).to_numpy())
+
+
 def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
