@@ -157,6 +157,24 @@ def test_volatility_model_recovers_clustering_and_sees_none_in_steady_prices(spa
     assert flat.forecast_vol == 0
 
 
+def test_lasting_jump_counts_in_full_in_the_forecast(spark):
+    levels = [0.001 * (period % 2) + 0.15 * (period > 40) for period in range(79)]
+    quotes = [quote_around(math.exp(level), n * FIVE_MINUTES) for n, level in enumerate(levels)]
+    [forecast] = forecast_volatility(frame(spark, quotes)).collect()
+    assert forecast.forecast_vol == pytest.approx(np.linalg.norm(np.diff(levels)), rel=0.1)
+
+
+def test_lasting_large_step_earns_the_lead_and_a_spike_earns_nothing(spark):
+    mids = [("A", 100), ("A", 101), ("B", 140), ("A", 140), ("A", 1400), ("B", 140)]
+    quotes = [quote_around(mid, n * SECOND, exchange=name) for n, (name, mid) in enumerate(mids)]
+    shares = discovery_shares(frame(spark, quotes))
+    small = math.log(1.01) / math.log(1.4)
+    assert_same_rows(
+        shares.select("exchange", "discovery_share", "n_bad_ticks"),
+        [("A", small, 1), ("B", 1 - small, 0)],
+    )
+
+
 def test_backtest_keeps_the_held_out_day_out_of_the_forecast(spark):
     quotes = ODD_QUOTES + [quote(time, symbol="NEW", day=TUESDAY) for time in ("10:00", "11:00")]
     for day, step in {MONDAY: 0.01, TUESDAY: 0.04}.items():

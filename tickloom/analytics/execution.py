@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.analytics.ticks import price_steps
 from tickloom.functions.clock import FIVE_MINUTES, MICROSECOND, SECOND
 from tickloom.functions.prices import (
     BASIS_POINTS,
@@ -15,8 +16,8 @@ from tickloom.functions.prices import (
     sign_beyond,
 )
 from tickloom.operators.asof import as_of, on_both_sides
-from tickloom.operators.ordered import OrderedGroups, count, highest, latest, lowest, previous
-from tickloom.schemas import IDENTITY, SYMBOL_DAY, TAPE_ORDER, VENUE_DAY, VENUE_ORDER
+from tickloom.operators.ordered import count, highest, latest, lowest, previous
+from tickloom.schemas import IDENTITY, SYMBOL_DAY, VENUE_DAY, VENUE_ORDER
 
 
 def classify_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -91,28 +92,26 @@ def trading_costs(
     )
 
 
-def bounce_spreads(trades: DataFrame, max_step: float = 0.25, min_pairs: int = 10) -> DataFrame:
+def bounce_spreads(trades: DataFrame, max_spike: float = 0.25, min_pairs: int = 10) -> DataFrame:
     """Each symbol's daily spread from its trades alone, by the estimator of Roll (1984).
 
     Trades bounce between bid and ask, so successive price changes tend to undo each other, the more
-    so the wider the spread. The estimate is null where they do not. Changes of over ``max_step`` in
-    the logarithm are bad ticks and are left out.
+    so the wider the spread. The estimate is null where they do not. A change of over ``max_spike``
+    in the logarithm that is at once undone is passed over, and counted in ``n_bad_ticks``.
     """
-    days = OrderedGroups.of(trades.where(is_valid_price()), SYMBOL_DAY, TAPE_ORDER)
-    step, covariance = F.col("step"), F.col("covariance")
-    steps = (
-        days.scan(old_pr=previous("trade_pr"))
-        .with_columns(step=BASIS_POINTS * F.log(F.col("trade_pr") / F.col("old_pr")))
-        .scan(old_step=previous(step))
-    )
+    steps = price_steps(trades.where(is_valid_price()), F.col("trade_pr"), max_spike)
+    step, covariance = BASIS_POINTS * F.col("step"), F.col("covariance")
     spread = F.when(covariance < -TOLERANCE, 2 * F.sqrt(-covariance))
     return (
-        steps.rows.dropna(subset="old_step")
-        .where(F.greatest(F.abs(step), F.abs("old_step")) <= BASIS_POINTS * max_step)
-        .groupBy(*SYMBOL_DAY)
-        .agg(F.count("*").alias("n_pairs"), F.covar_pop(step, "old_step").alias("covariance"))
+        steps.scan(old_step=previous(step))
+        .rows.groupBy(*SYMBOL_DAY)
+        .agg(
+            F.regr_count(step, "old_step").alias("n_pairs"),
+            F.covar_pop(step, "old_step").alias("covariance"),
+            F.count_if("is_bad_tick").alias("n_bad_ticks"),
+        )
         .where(F.col("n_pairs") >= min_pairs)
-        .select(*SYMBOL_DAY, "n_pairs", spread.alias("implied_spread_bps"))
+        .select(*SYMBOL_DAY, "n_pairs", spread.alias("implied_spread_bps"), "n_bad_ticks")
     )
 
 

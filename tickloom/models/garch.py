@@ -18,9 +18,6 @@ from tickloom.runtime.scratch import checkpoint
 _ALPHAS = (0.02, 0.035, 0.05, 0.075, 0.1, 0.14, 0.2, 0.3)
 _PERSISTENCES = (0.3, 0.5, 0.65, 0.8, 0.87, 0.92, 0.95, 0.97, 0.98, 0.99, 0.995)
 
-# Returns are limited to this many typical moves, so that one bad tick cannot set a risk limit.
-_MAX_TYPICAL_MOVES = 15
-
 _FORECAST = (
     "symbol string, last_dt date, n_returns bigint, omega double, alpha double, beta double, "
     "long_run_vol double, forecast_vol double"
@@ -30,8 +27,8 @@ _FORECAST = (
 def forecast_volatility(quotes: DataFrame, period: timedelta = FIVE_MINUTES) -> DataFrame:
     """Per symbol: the model, its usual daily volatility, and that of the day after ``last_dt``.
 
-    Volatilities are standard deviations of the log return over one day's quoting. A task holds a
-    symbol's returns, one per period, whatever the number of its quotes.
+    Volatilities are standard deviations of the log return over one day's quoting, jumps included
+    in full. A task holds a symbol's returns, one per period, whatever the number of its quotes.
     """
     return _forecast(mid_returns(quotes, period))
 
@@ -68,10 +65,9 @@ def _forecast(returns: DataFrame) -> DataFrame:
 
 def _forecast_symbol(returns: pa.Table) -> pa.Table:
     returns = returns.sort_by([(name, "ascending") for name in PERIOD])
-    sizes = np.abs(returns["log_return"].to_numpy())
+    squares = np.square(returns["log_return"].to_numpy())
     alpha = beta = usual = upcoming = 0.0
-    if sizes.any():
-        squares = np.minimum(sizes, _MAX_TYPICAL_MOVES * np.median(sizes[sizes > 0])) ** 2
+    if squares.any():
         usual = squares.mean()
         alpha, beta, upcoming = _fit(squares / usual)
 

@@ -5,40 +5,41 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.analytics.ticks import price_steps
 from tickloom.functions.clock import HALF_HOUR, interval_start
 from tickloom.functions.prices import is_two_sided, mid_price, sign_beyond
-from tickloom.operators.ordered import previous, scan
-from tickloom.schemas import SYMBOL_DAY, TAPE_ORDER
+from tickloom.schemas import SYMBOL_DAY
 
 
 def discovery_shares(
-    quotes: DataFrame, period: timedelta = HALF_HOUR, max_step: float = 0.25
+    quotes: DataFrame, period: timedelta = HALF_HOUR, max_spike: float = 0.25
 ) -> DataFrame:
     """Per symbol and exchange, the weighted price contribution of Barclay and Warner (1993).
 
     Each quote is credited with the step from the symbol's last mid, on any exchange, to its own. A
     follower repeats a price that is already known, or brings back a stale one, and earns nothing or
-    less. Steps of over ``max_step`` in the logarithm are bad ticks and earn nothing.
+    less. A step of over ``max_spike`` in the logarithm that is at once undone earns nothing either,
+    and is counted in ``n_bad_ticks``.
 
     ``contribution`` is the exchange's part of the net moves over clock periods. ``discovery_share``
     is the same without negative parts, adding up to 1 for a symbol, and equals ``quote_share`` if
     the price never moved. ``lead_ratio`` is above 1 where an exchange leads more than it quotes.
     """
-    two_sided = quotes.where(is_two_sided()).withColumn("mid", mid_price())
-    step = F.log(F.col("mid") / F.col("last_mid"))
     moves = (
-        scan(two_sided, SYMBOL_DAY, TAPE_ORDER, last_mid=previous("mid"))
-        .groupBy(*SYMBOL_DAY, interval_start("event_tm", period).alias("period_start"), "exchange")
+        price_steps(quotes.where(is_two_sided()), mid_price(), max_spike)
+        .rows.withColumn("period_start", interval_start("event_tm", period))
+        .groupBy(*SYMBOL_DAY, "period_start", "exchange")
         .agg(
             F.count("*").alias("n_quotes"),
-            F.sum(F.when(F.abs(step) <= max_step, step).otherwise(0.0)).alias("move"),
+            F.count_if("is_bad_tick").alias("n_bad_ticks"),
+            F.zeroifnull(F.sum("step")).alias("move"),
         )
     )
     net_move = F.sum("move").over(Window.partitionBy(*SYMBOL_DAY, "period_start"))
     credited = (
         moves.withColumn("credit", F.col("move") * F.zeroifnull(sign_beyond(net_move)))
         .groupBy("symbol", "exchange")
-        .agg(F.sum("n_quotes").alias("n_quotes"), F.sum("credit").alias("credit"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_quotes", "n_bad_ticks", "credit")))
     )
 
     rivals = Window.partitionBy("symbol")
@@ -50,6 +51,7 @@ def discovery_shares(
         "symbol",
         "exchange",
         "n_quotes",
+        "n_bad_ticks",
         quote_share.alias("quote_share"),
         F.zeroifnull(F.try_divide("credit", F.sum("credit").over(rivals))).alias("contribution"),
         F.coalesce(share_of_gain, quote_share).alias("discovery_share"),
