@@ -66,6 +66,14 @@ def test_day_that_an_exchange_missed_is_a_shortfall_but_days_before_its_first_ar
     assert_same_rows(delivery.volume_shortfalls(frame(spark, records)), expected)
 
 
+def test_every_day_of_a_long_outage_is_a_shortfall(spark):
+    days = [MONDAY + timedelta(days=number) for number in range(12)]
+    records = [quote("10:00", day=day) for day in days]
+    records += [quote("10:00", exchange="Y", day=day) for day in days[:5] + days[11:]]
+    expected = [(day, "Y", 0, 1.0) for day in days[5:11]]
+    assert_same_rows(delivery.volume_shortfalls(frame(spark, records)), expected)
+
+
 def test_stray_spellings_point_to_the_most_frequent_one(spark):
     records = [quote("10:00", symbol=name) for name in ("Ab", "Ab", "AB", " ab ", "A B", "")]
     found = validation.stray_spellings(frame(spark, records)).select("symbol", "usual_symbol")
@@ -128,6 +136,15 @@ def test_spread_is_recovered_from_the_bounce_of_trades_despite_a_bad_tick(spark)
     prices[77] *= 10
     [day] = execution.bounce_spreads(frame(spark, tape(prices), TRADES)).collect()
     assert day.implied_spread_bps == pytest.approx(20, rel=0.05)
+    assert day.n_bad_ticks == 1
+
+
+def test_lasting_large_step_counts_in_the_bounce_of_trades(spark):
+    prices = [100, 110] * 6 + [150, 140] * 6
+    steps = 10_000 * np.diff(np.log(prices))
+    spread = 2 * math.sqrt(-np.cov(steps[1:], steps[:-1], bias=True)[0, 1])
+    found = execution.bounce_spreads(frame(spark, tape(prices), TRADES))
+    assert_same_rows(found, [(MONDAY, "AAA", 22, spread, 0)])
 
 
 def test_one_large_step_among_small_ones_counts_as_a_jump(spark):

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FIVE_MINUTES, interval_start, micros_between
 from tickloom.functions.prices import is_firm, spread, spread_bps
-from tickloom.operators.ordered import OrderedGroups, count, following, previous, scan
+from tickloom.operators.ordered import (
+    OrderedGroups,
+    Reach,
+    count,
+    following,
+    highest,
+    previous,
+    scan,
+)
 from tickloom.schemas import IDENTITY, QUOTE_VALUES, SYMBOL_DAY, TAPE_ORDER, VENUE_DAY, VENUE_ORDER
 
 
@@ -38,14 +46,22 @@ def frozen_quotes(
     """The quotes that an exchange left standing while the others went on quoting the symbol.
 
     The consolidated book never expires a quote, so these can leave it locked or crossed. An
-    exchange's last quote of the day has no successor and is not judged.
+    exchange's last quote of the day stands until the symbol's last, and has no ``replaced_tm``.
     """
-    numbered = OrderedGroups.of(quotes, SYMBOL_DAY, TAPE_ORDER).scan(quote_nb=count()).rows
+    numbered = scan(
+        quotes,
+        SYMBOL_DAY,
+        TAPE_ORDER,
+        quote_nb=count(),
+        last_nb=count(Reach.ALL),
+        last_tm=highest("event_tm", Reach.ALL),
+    )
     venues = OrderedGroups.of(numbered, VENUE_DAY, VENUE_ORDER, sized_like=quotes)
+    other_quotes = F.coalesce(F.col("next_nb") - 1, "last_nb") - F.col("quote_nb")
     return (
         venues.scan(replaced_tm=following("event_tm"), next_nb=following("quote_nb"))
-        .rows.withColumn("other_quotes", F.col("next_nb") - F.col("quote_nb") - 1)
-        .where(F.col("replaced_tm") - F.col("event_tm") > F.lit(longer_than))
+        .rows.withColumn("other_quotes", other_quotes)
+        .where(F.coalesce("replaced_tm", "last_tm") - F.col("event_tm") > F.lit(longer_than))
         .where(F.col("other_quotes") >= min_other_quotes)
         .select(*IDENTITY, "bid_pr", "ask_pr", "replaced_tm", "other_quotes")
     )

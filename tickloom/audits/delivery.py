@@ -21,8 +21,8 @@ def volume_shortfalls(
 ) -> DataFrame:
     """The days on which an exchange has under ``below_share`` of its recent median of records.
 
-    Every stored day after an exchange's first is judged, so a day that it missed altogether shows
-    here although it holds no silence between two records.
+    Every stored day after an exchange's first is judged, and the median is that of its last
+    ``lookback_days`` with deliveries. So each day of an outage shows here, however long it lasts.
     """
     counts = checkpoint(records.groupBy(*FEED_DAY).agg(F.count("*").alias("n_records")))
     all_days = F.array(*map(calendar_day, trade_dates(counts))).cast("array<date>")
@@ -32,11 +32,13 @@ def volume_shortfalls(
         .withColumn("trade_dt", F.explode(all_days))
         .where(F.col("trade_dt") >= F.col("first_dt"))
     )
-    before = Window.partitionBy("exchange").orderBy("trade_dt").rowsBetween(-lookback_days, -1)
+    by_date = Window.partitionBy("exchange").orderBy("trade_dt")
+    median = F.percentile("n_records", 0.5).over(by_date.rowsBetween(1 - lookback_days, 0))
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.last("median", ignorenulls=True).over(before).alias("usual_records")
     return (
-        due.join(counts, list(FEED_DAY), "left")
-        .select(*FEED_DAY, F.zeroifnull("n_records").alias("n_records"))
-        .withColumn("usual_records", F.percentile("n_records", 0.5).over(before))
+        due.join(counts.withColumn("median", median), list(FEED_DAY), "left")
+        .select(*FEED_DAY, F.zeroifnull("n_records").alias("n_records"), usual)
         .where(F.col("n_records") < below_share * F.col("usual_records"))
     )
 
