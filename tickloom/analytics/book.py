@@ -4,89 +4,39 @@ An exchange's quote replaces its earlier one whole and stands for the rest of th
 live if it has a valid price and a positive size, so a null or zero side withdraws the earlier one.
 """
 
-from pyspark.sql import Column, DataFrame
+import operator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros_between
 from tickloom.functions.prices import is_valid_price
-from tickloom.operators.asof import as_of
-from tickloom.operators.ordered import Measure, OrderedGroups, following, latest, total
-from tickloom.schemas import IDENTITY, SYMBOL_DAY, TAPE_ORDER
+from tickloom.operators.joins import stack
+from tickloom.operators.ordered import OrderedGroups, Reach, count, following, scan, total
+from tickloom.schemas import IDENTITY, SYMBOL_DAY, VENUE_DAY, VENUE_ORDER
 
 SIDES = ("bid", "ask")
 
-
-class _Book:
-    """The book as one column per exchange, so that a single scan follows all exchanges at once.
-
-    The alternative, a row per exchange at every moment, would multiply the shuffle by their number.
-    """
-
-    def __init__(self, quotes: DataFrame):
-        self._quotes = quotes
-        exchanges = sorted(row.exchange for row in quotes.select("exchange").distinct().collect())
-        # Without any quote, one column that stays null keeps every expression well-formed.
-        self.columns = {name: f"_venue_{index}" for index, name in enumerate(exchanges or [""])}
-
-    def standing_quotes(self) -> dict[str, Measure]:
-        """The measures that fill the columns; the price of a side that is not live is null."""
-        fields = []
-        for side in SIDES:
-            price, size = F.col(f"{side}_pr"), F.col(f"{side}_size")
-            fields += [F.when(is_valid_price(price) & (size > 0), price).alias(f"{side}_pr"), size]
-        return {
-            column: latest(F.when(F.col("exchange") == name, F.struct(*fields)))
-            for name, column in self.columns.items()
-        }
-
-    def best_prices(self) -> dict[str, Column]:
-        """``best_bid_pr`` and ``best_ask_pr``."""
-        bids = [F.col(f"{column}.bid_pr") for column in self.columns.values()]
-        asks = [F.col(f"{column}.ask_pr") for column in self.columns.values()]
-        return {
-            "best_bid_pr": F.greatest(*bids, F.lit(None)),
-            "best_ask_pr": F.least(*asks, F.lit(None)),
-        }
-
-    def is_best(self, exchange: str, side: str) -> Column:
-        return F.col(f"{self.columns[exchange]}.{side}_pr") == F.col(f"best_{side}_pr")
-
-    def size_at_best(self, side: str) -> Column:
-        """The shares that all exchanges show at the best price; null if the side is not live."""
-        shown = (
-            F.when(self.is_best(name, side), F.col(f"{column}.{side}_size").cast("long"))
-            for name, column in self.columns.items()
-        )
-        return F.nullifzero(sum(size.otherwise(0) for size in shown))
-
-    def first_at_best(self, side: str) -> Column:
-        """The smallest name among the exchanges at the best price."""
-        return F.coalesce(*(F.when(self.is_best(name, side), name) for name in self.columns))
-
-    def moments(self) -> OrderedGroups:
-        """The book after the last quote of each distinct time, with the next such time."""
-        return (
-            OrderedGroups.of(self._quotes, SYMBOL_DAY, TAPE_ORDER)
-            .scan(next_tm=following("event_tm"), **self.standing_quotes())
-            .where(~F.col("next_tm").eqNullSafe(F.col("event_tm")))
-            .with_columns(**self.best_prices())
-        )
+_BLOCK_ROWS = 16
 
 
 def best_quotes(quotes: DataFrame) -> DataFrame:
     """The best bid and offer at every moment, each with the size that all exchanges show at it."""
-    book = _Book(quotes)
     best = []
     for side in SIDES:
-        best += [F.col(f"best_{side}_pr"), book.size_at_best(side).alias(f"best_{side}_size")]
-    return book.moments().rows.select(*SYMBOL_DAY, "event_tm", *best)
+        shown = F.aggregate(_at_best(side)[f"{side}_size"], F.lit(0).cast("long"), operator.add)
+        best += [F.col(f"best_{side}_pr"), F.nullifzero(shown).alias(f"best_{side}_size")]
+    return _moments(quotes).select(*SYMBOL_DAY, "event_tm", *best)
 
 
 def tight_periods(quotes: DataFrame) -> DataFrame:
     """The runs of moments at which the best bid met or exceeded the best ask."""
-    overlap = F.col("best_bid_pr") - F.col("best_ask_pr")
+    overlap = F.col("overlap")
+    moments = _moments(quotes).withColumn("overlap", F.col("best_bid_pr") - F.col("best_ask_pr"))
+    moments = moments.select(*SYMBOL_DAY, "event_tm", "next_tm", overlap)
+    days = OrderedGroups.of(moments, SYMBOL_DAY, ["event_tm"], sized_like=quotes)
     # The moments of one run have the same number of ordinary moments before them.
-    numbered = _Book(quotes).moments().scan(run=total(F.when(overlap >= 0, 0).otherwise(1)))
+    numbered = days.scan(run=total(F.when(overlap >= 0, 0).otherwise(1)))
     return (
         numbered.rows.where(overlap >= 0)
         .groupBy(*SYMBOL_DAY, "run")
@@ -102,52 +52,113 @@ def tight_periods(quotes: DataFrame) -> DataFrame:
 
 def time_at_best(quotes: DataFrame) -> DataFrame:
     """For how many microseconds each exchange had, alone or not, the best bid and the best ask."""
-    book = _Book(quotes)
+    length = micros_between("event_tm", "next_tm")
 
-    def time_while(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("length_us"))), F.lit(0))
+    def times(quote: Column) -> Column:
+        at_best = (F.when(_is_best(quote, side), length).alias(side) for side in SIDES)
+        return F.struct(quote["exchange"].alias("exchange"), *at_best)
 
-    venues = (
-        F.struct(
-            F.lit(name).alias("exchange"),
-            *(time_while(book.is_best(name, side)).alias(f"best_{side}_us") for side in SIDES),
-            (F.count(column) > 0).alias("has_quoted"),
-        )
-        for name, column in book.columns.items()
-    )
+    shares = _moments(quotes).select(*SYMBOL_DAY, F.inline(F.transform("book", times)))
+    whole_day = Window.partitionBy(*SYMBOL_DAY)
+    span = micros_between(F.min("first_tm").over(whole_day), F.max("last_tm").over(whole_day))
     return (
-        book.moments()
-        .rows.withColumn("length_us", micros_between("event_tm", "next_tm"))
-        .groupBy(*SYMBOL_DAY)
-        .agg(F.array(*venues).alias("venues"), time_while(F.lit(True)).alias("span_us"))
-        .select(*SYMBOL_DAY, F.inline("venues"), "span_us")
-        .where("has_quoted")
-        .drop("has_quoted")
+        stack([shares.dropna("all", subset=SIDES), quotes.select(*VENUE_DAY, "event_tm")])
+        .groupBy(*VENUE_DAY)
+        .agg(
+            *(F.zeroifnull(F.sum(side)).alias(f"best_{side}_us") for side in SIDES),
+            F.min("event_tm").alias("first_tm"),
+            F.max("event_tm").alias("last_tm"),
+        )
+        .withColumn("span_us", span)
+        .drop("first_tm", "last_tm")
     )
 
 
 def trades_through_better_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """The trades priced worse than another exchange was quoting just before, once per side."""
-    book = _Book(quotes)
     valid = trades.where(is_valid_price()).select(*IDENTITY, "trade_pr")
-    met = as_of(valid, quotes, SYMBOL_DAY, TAPE_ORDER, strict=True, **book.standing_quotes())
-    only_others = {
-        column: F.when(F.col("exchange") != name, F.col(column))
-        for name, column in book.columns.items()
-    }
+    tape = stack([valid.withColumn("is_quote", F.lit(False)), _live_sides(quotes)])
+    met = _with_book(tape, ~F.col("is_quote"), ["exchange", *VENUE_ORDER, "trade_pr"])
+    elsewhere = F.filter("book", lambda quote: quote["exchange"] != F.col("exchange"))
 
     def best_elsewhere(side: str) -> Column:
         return F.struct(
             F.lit(side).alias("side"),
             "trade_pr",
             F.col(f"best_{side}_pr").alias("better_pr"),
-            book.first_at_best(side).alias("better_exchange"),
+            F.array_min(_at_best(side)["exchange"]).alias("better_exchange"),
         )
 
     price, better = F.col("trade_pr"), F.col("better_pr")
     return (
-        met.rows.withColumns(only_others)
-        .withColumns(book.best_prices())
+        _with_best_prices(met.withColumn("book", elsewhere))
         .select(*IDENTITY, F.inline(F.array(*map(best_elsewhere, SIDES))))
         .where(F.when(F.col("side") == "ask", price > better).otherwise(price < better))
     )
+
+
+def _live_sides(quotes: DataFrame) -> DataFrame:
+    """The quotes, with a null price on each side that is not live."""
+    values = []
+    for side in SIDES:
+        price, size = F.col(f"{side}_pr"), F.col(f"{side}_size")
+        values += [F.when(is_valid_price(price) & (size > 0), price).alias(f"{side}_pr"), size]
+    return quotes.select(*IDENTITY, *values, F.lit(True).alias("is_quote"))
+
+
+def _moments(quotes: DataFrame) -> DataFrame:
+    """The book after the last quote of each distinct time, with the next such time."""
+    ends_moment = ~F.col("next_tm").eqNullSafe(F.col("event_tm"))
+    return _with_best_prices(_with_book(_live_sides(quotes), ends_moment, ["event_tm", "next_tm"]))
+
+
+def _with_book(tape: DataFrame, asks: Column, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of each row that ``asks``, with the standing quotes as its ``book``.
+
+    A symbol's day is cut into short blocks, and each quote is handed to the blocks in which it
+    stands. So the work for a row follows the exchanges that quote its own symbol on that day.
+    """
+    numbered = scan(
+        tape,
+        SYMBOL_DAY,
+        ["event_tm", "is_quote", "event_seq_nb", "exchange"],
+        place=count(),
+        n_places=count(Reach.ALL),
+        next_tm=following("event_tm"),
+    )
+    venues = OrderedGroups.of(numbered, [*VENUE_DAY, "is_quote"], VENUE_ORDER, sized_like=tape)
+    is_live = F.coalesce("bid_pr", "ask_pr").isNotNull()
+    until = F.when(is_live, F.coalesce(F.col("successor") - 1, "n_places"))
+    own_block = F.floor(F.col("place") / _BLOCK_ROWS)
+    last_block = F.floor(F.coalesce("until", "place") / _BLOCK_ROWS)
+    offer = F.struct("place", "until", "exchange", "bid_pr", "bid_size", "ask_pr", "ask_size")
+    question = F.when(asks & (F.col("block") == own_block), F.struct("place", *kept))
+
+    def answer(row: Column) -> Column:
+        book = F.filter("offers", lambda quote: row.place.between(quote.place, quote.until))
+        return F.struct(*(row[name].alias(name) for name in kept), book.alias("book"))
+
+    return (
+        venues.scan(successor=following("place"))
+        .rows.withColumn("until", until)
+        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .groupBy(*SYMBOL_DAY, "block")
+        .agg(
+            F.collect_list(F.when(is_live, offer)).alias("offers"),
+            F.collect_list(question).alias("questions"),
+        )
+        .select(*SYMBOL_DAY, F.inline(F.transform("questions", answer)))
+    )
+
+
+def _with_best_prices(rows: DataFrame) -> DataFrame:
+    best = {"best_bid_pr": F.array_max("book.bid_pr"), "best_ask_pr": F.array_min("book.ask_pr")}
+    return rows.withColumns(best)
+
+
+def _is_best(quote: Column, side: str) -> Column:
+    return quote[f"{side}_pr"] == F.col(f"best_{side}_pr")
+
+
+def _at_best(side: str) -> Column:
+    return F.filter("book", lambda quote: _is_best(quote, side))
