@@ -8,6 +8,7 @@ from tickloom.functions.prices import is_finite
 from tickloom.operators.asof import as_of
 from tickloom.operators.calendar import TradingCalendar, trade_dates
 from tickloom.operators.ordered import Reach, latest, total
+from tickloom.operators.slices import KeySample
 from tickloom.plans.enrichment import with_moving_average
 from tickloom.runtime.scratch import checkpoint
 from tickloom.schemas import IDENTITY, VENUE_DAY, VENUE_ORDER
@@ -32,12 +33,13 @@ def with_next_trade(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     This looks into the quote's future: it is for studying what followed, not for trading signals.
     """
     backwards = -to_micros("event_tm")
+    sample = KeySample.of([quotes, trades], IDENTITY).saved()
     matched = as_of(
         quotes.select(*IDENTITY, "bid_pr", "ask_pr", backwards.alias("backwards")),
-        with_moving_average(trades).withColumn("backwards", backwards),
+        with_moving_average(trades, sample=sample.only(1)).withColumn("backwards", backwards),
         ["symbol"],
         ["backwards", "event_seq_nb", "exchange", "trade_dt"],
-        events_like=trades.withColumn("backwards", backwards),
+        sample=sample.map(lambda keys: keys.withColumn("backwards", backwards)),
         next_trade_pr=latest("trade_pr"),
         next_mov_avg_pr=latest("mov_avg_pr"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import in_micros, to_micros
 from tickloom.operators.joins import stack
 from tickloom.operators.ordered import Measure, OrderedGroups, Reach
-from tickloom.operators.slices import find_cuts
+from tickloom.operators.slices import KeySample, find_cuts
 from tickloom.runtime.scratch import checkpoint
 
 # At equal positions rows are ordered by their role: a probe sees the early events there and not
@@ -30,7 +30,7 @@ def as_of(
     order: Sequence[str],
     *,
     strict: bool = False,
-    events_like: DataFrame | None = None,
+    sample: KeySample | None = None,
     **measures: Measure,
 ) -> OrderedGroups:
     """Give each probe measures over the events of its group at or before it.
@@ -39,22 +39,24 @@ def as_of(
     is equal there counts as later. The other columns order the events among themselves. Every
     probe is returned once, and the result can be scanned further without another shuffle.
 
-    If the events are costly to compute, ``events_like`` gives cheaper rows with similar keys to
-    find oversized groups in. Should there be any, the events are saved rather than computed twice.
+    If the events are costly to compute, give a ``sample`` of the keys of both sides to find
+    oversized groups in. Should there be any, the events are saved rather than computed twice.
     """
     position, *tie_breaks = order
-    role = F.lit(_LATE if strict else _EARLY)
+    asked, role = F.lit(_PROBE), F.lit(_LATE if strict else _EARLY)
     answers = events.select(
         *by,
         *order,
         role.alias(_ROLE),
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
-    asking, merged_order = probes.withColumn(_ROLE, F.lit(_PROBE)), [position, _ROLE, *tie_breaks]
-    stand_in = answers if events_like is None else events_like.withColumn(_ROLE, role)
-    cuts = find_cuts([asking, stand_in], by, merged_order)
-    if cuts and events_like is not None:
-        answers = checkpoint(answers)
+    asking, merged_order = probes.withColumn(_ROLE, asked), [position, _ROLE, *tie_breaks]
+    if sample is None:
+        cuts = find_cuts([asking, answers], by, merged_order)
+    else:
+        sides = [rows.withColumn(_ROLE, own) for rows, own in zip(sample.parts, (asked, role))]
+        cuts = replace(sample, parts=sides).cuts(by, merged_order)
+        answers = checkpoint(answers) if cuts else answers
     answered = (
         OrderedGroups.cut_at(cuts, stack([asking, answers]), by, merged_order)
         .scan(**{name: replace(measure, value=F.col(name)) for name, measure in measures.items()})
@@ -70,6 +72,7 @@ def over_span(
     *,
     start: timedelta,
     end: timedelta = timedelta(0),
+    sample: KeySample | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Give each probe totals and extremes over the events of its group within a span of time.
@@ -79,6 +82,8 @@ def over_span(
     head of the next. Each event is listed where it enters spans and again, one block on, where it
     leaves them: the head is then a scan of the entries so far and the tail a scan of the exits to
     come. Nothing is ever subtracted, so a NaN or an absurd price taints only the spans holding it.
+
+    Where probes and events have the same keys, a ``sample`` of those saves looking at them again.
     """
     if start >= end:
         raise ValueError(f"a span must start before it ends, got {start} to {end}")
@@ -98,7 +103,14 @@ def over_span(
         tails[tail] = Measure(F.when(role == _LATE, F.col(name)), measure.fold, Reach.AFTER)
         wholes[name] = measure.fold.combine(F.col(head), F.col(tail))
 
-    blocks = _in_blocks([asking, entries, exits], by, length)
+    def in_all_roles(keys: DataFrame) -> DataFrame:
+        time, shifts = to_micros("event_tm"), {_PROBE: in_micros(end), _EARLY: 0, _LATE: length}
+        return stack(
+            keys.withColumns({_ROLE: F.lit(own), "_position": time + shift})
+            for own, shift in shifts.items()
+        )
+
+    blocks = _in_blocks([asking, entries, exits], by, length, sample and sample.map(in_all_roles))
     answered = blocks.scan(**heads).where(role != _EARLY).scan(**tails).where(role == _PROBE)
     return answered.rows.withColumns(wholes).select(*probes.columns, *measures)
 
@@ -146,10 +158,16 @@ def _timed(events: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -
     )
 
 
-def _in_blocks(parts: Sequence[DataFrame], by: Sequence[str], length: int) -> OrderedGroups:
+def _in_blocks(
+    parts: Sequence[DataFrame], by: Sequence[str], length: int, sample: KeySample | None = None
+) -> OrderedGroups:
     """The rows of all ``parts``, grouped by block of time and ordered by position and role."""
     block = F.col("_position") - F.pmod("_position", F.lit(length))
     parts = [rows.withColumn("_block", block) for rows in parts]
     # The sequence number is in the order only so that a crowded instant can be cut.
     key, order = ["_block", *by], ["_position", _ROLE, "event_seq_nb"]
-    return OrderedGroups.cut_at(find_cuts(parts, key, order), stack(parts), key, order)
+    if sample is None:
+        cuts = find_cuts(parts, key, order)
+    else:
+        cuts = sample.map(lambda rows: rows.withColumn("_block", block)).cuts(key, order)
+    return OrderedGroups.cut_at(cuts, stack(parts), key, order)

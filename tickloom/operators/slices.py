@@ -6,13 +6,16 @@ spaced cut points in their order. The cuts follow the data wherever it is dense:
 one minute, or among records of one instant. They affect only the balance of work, never a result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_null_safe, stack
+from tickloom.runtime.scratch import checkpoint
 from tickloom.settings import MIN_SLICE_ROWS
 
 # Columns added to sliced rows: the number of their group if it is cut, else null, and the number
@@ -54,38 +57,67 @@ class Cuts:
         return self.points.select(CUT_GROUP, F.explode(numbers).alias(SLICE))
 
 
-def find_cuts(inputs: Sequence[DataFrame], by: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cuts for the groups over half a task's share of all ``inputs``; None if there are none.
+@dataclass(frozen=True)
+class KeySample:
+    """One look at the keys of some tables, from which several operators can find their cuts.
 
-    Each input is sampled on its own, because a union would build every row before it is dropped.
+    ``parts`` has a sample of each table, and is empty if all together are too small to be cut.
     """
-    spark, keys = inputs[0].sparkSession, [rows.select(*by, *order) for rows in inputs]
-    n_rows = stack(keys).count()
-    slice_rows = max(MIN_SLICE_ROWS.get(spark), n_rows // (_SLICES_PER_TASK * _n_tasks(spark)))
-    if n_rows < 2 * slice_rows:
-        return None
-
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    starts_slice = F.filter("_sample", lambda _, index: (index > 0) & (index % per_slice == 0))
-    oversized = (
-        stack(rows.sample(per_slice / slice_rows, seed) for seed, rows in enumerate(keys))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
-        .where(F.size("_sample") >= 2 * per_slice)
-        .select(
-            *by,
-            F.monotonically_increasing_id().alias(CUT_GROUP),
-            starts_slice.alias("_points"),
+
+    parts: Sequence[DataFrame]
+    rows_per_slice: int
+
+    @classmethod
+    def of(cls, inputs: Sequence[DataFrame], columns: Sequence[str]) -> KeySample:
+        """Each input is sampled alone, as a union would build every row before it is dropped."""
+        spark, keys = inputs[0].sparkSession, [rows.select(*columns) for rows in inputs]
+        n_rows = stack(keys).count()
+        slice_rows = max(MIN_SLICE_ROWS.get(spark), n_rows // (_SLICES_PER_TASK * n_tasks(spark)))
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        parts = [rows.sample(per_slice / slice_rows, seed) for seed, rows in enumerate(keys)]
+        return cls(parts if n_rows >= 2 * slice_rows else [], per_slice)
+
+    def saved(self) -> KeySample:
+        """The same sample, drawn once for all who use it."""
+        return self.map(checkpoint)
+
+    def only(self, index: int) -> KeySample:
+        return replace(self, parts=self.parts[index : index + 1])
+
+    def map(self, derive: Callable[[DataFrame], DataFrame]) -> KeySample:
+        return replace(self, parts=[derive(rows) for rows in self.parts])
+
+    def cuts(self, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
+        """Cuts for the groups over half a task's share of all rows; None if there are none."""
+        if not self.parts:
+            return None
+        per_slice = self.rows_per_slice
+        starts_slice = F.filter("_sample", lambda _, index: (index > 0) & (index % per_slice == 0))
+        oversized = (
+            stack(self.parts)
+            .groupBy(*by)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
+            .where(F.size("_sample") >= 2 * per_slice)
+            .select(
+                *by,
+                F.monotonically_increasing_id().alias(CUT_GROUP),
+                starts_slice.alias("_points"),
+            )
         )
-    )
-    # Fetching fixes the cuts, so that every branch of a plan and every retried task sees the same.
-    points = oversized.toArrow()
-    if points.num_rows == 0:
-        return None
-    most_per_group = max(len(group) for group in points["_points"])
-    return Cuts(by, order, spark.createDataFrame(points, oversized.schema), most_per_group)
+        # Fetching fixes the cuts, so every branch of a plan and every retried task sees the same.
+        points = oversized.toArrow()
+        if points.num_rows == 0:
+            return None
+        fixed = oversized.sparkSession.createDataFrame(points, oversized.schema)
+        return Cuts(by, order, fixed, max(len(group) for group in points["_points"]))
+
+
+def find_cuts(inputs: Sequence[DataFrame], by: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """The cuts of an operator that samples its ``inputs`` for itself."""
+    return KeySample.of(inputs, [*by, *order]).cuts(by, order)
 
 
-def _n_tasks(spark: SparkSession) -> int:
+def n_tasks(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

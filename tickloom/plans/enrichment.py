@@ -15,8 +15,10 @@ from tickloom.operators.asof import as_of, over_span
 from tickloom.operators.calendar import TradingCalendar
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.ordered import count, latest, total
+from tickloom.operators.slices import KeySample
 from tickloom.schemas import (
     ENRICHED_QUOTES,
+    IDENTITY,
     QUOTE,
     QUOTE_VALUES,
     SYMBOL_DAY,
@@ -28,31 +30,39 @@ from tickloom.schemas import (
 AVERAGE_SPAN = HALF_HOUR
 
 
-def with_moving_average(trades: DataFrame, span: timedelta = AVERAGE_SPAN) -> DataFrame:
+def with_moving_average(
+    trades: DataFrame, span: timedelta = AVERAGE_SPAN, sample: KeySample | None = None
+) -> DataFrame:
     """Add ``mov_avg_pr``: the symbol's mean price that day over the ``span`` up to the trade."""
     priced = trades.where(F.col("trade_pr").isNotNull())
-    sums = over_span(trades, priced, SYMBOL_DAY, start=-span, amount=total("trade_pr"), n=count())
+    sums = over_span(
+        trades, priced, SYMBOL_DAY, start=-span, sample=sample, amount=total("trade_pr"), n=count()
+    )
     return sums.select(*trades.columns, (F.col("amount") / F.col("n")).alias("mov_avg_pr"))
 
 
 def with_last_trade(
-    quotes: DataFrame, averaged_trades: DataFrame, plain_trades: DataFrame | None = None
+    quotes: DataFrame, averaged_trades: DataFrame, sample: KeySample | None = None
 ) -> DataFrame:
-    """Add the day's last non-null trade price and moving average at or before each quote.
-
-    Give ``plain_trades`` too if the averages are yet to be computed, so that this happens once.
-    """
+    """Add the day's last non-null trade price and moving average at or before each quote."""
     return as_of(
         quotes,
         averaged_trades,
         SYMBOL_DAY,
         TAPE_ORDER,
-        events_like=plain_trades,
+        sample=sample,
         last_trade_pr=latest("trade_pr"),
         last_mov_avg_pr=latest("mov_avg_pr"),
     ).rows
 
 
+def with_trade_context(quotes: DataFrame, trades: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trades with their averages and the quotes with their last trade, from one key sample."""
+    sample = KeySample.of([quotes, trades], IDENTITY).saved()
+    averaged = with_moving_average(trades, sample=sample.only(1))
+    return averaged, with_last_trade(quotes, averaged, sample)
+
+
 def prior_closes(
     trades: DataFrame, prior_days: DataFrame, span: timedelta = AVERAGE_SPAN
 ) -> DataFrame:
@@ -92,7 +102,7 @@ def with_price_moves(quotes: DataFrame, closes: DataFrame) -> DataFrame:
 
 def enrich_quotes(quotes: DataFrame, trades: DataFrame, closes: DataFrame) -> DataFrame:
     """One enriched row per quote, from the trades of its date and :func:`prior_closes`."""
-    with_trade = with_last_trade(quotes, with_moving_average(trades), trades)
+    _, with_trade = with_trade_context(quotes, trades)
     return with_price_moves(with_trade, closes).select(*ENRICHED_QUOTES.names)
 
 
