@@ -1,106 +1,52 @@
 """Daily price statistics that bad ticks cannot distort, by removing outliers until none is left."""
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_valid_price
-from tickloom.operators.joins import broadcast_if_small
-from tickloom.runtime.scratch import checkpoint
+from tickloom.operators.joins import join_null_safe, stack
+from tickloom.runtime.scratch import working_tables, written
 from tickloom.schemas import SYMBOL_DAY
-from tickloom.settings import MAX_TASK_CELLS
 
 # Added to the allowed distance, so that rounding cannot remove one of many equal prices.
 _SLACK = 1e-6
 
-_CLIPPED = (
-    "trade_dt date, symbol string, n_trades bigint, n_kept bigint, n_rounds int, "
-    "mean_pr double, low_pr double, high_pr double"
-)
-
 
 def clip_prices(trades: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per symbol and day, drop prices over ``deviations`` from the mean until no more go.
 
-    A day is reduced to its distinct prices with their counts and then finished within one task. A
-    day with more distinct prices than a task should hold is clipped by repeated aggregations.
+    The trades are read once, into their distinct prices with counts. Each pass aggregates what is
+    left of those for the unfinished days, so no day has to fit one task.
     """
-    key = list(SYMBOL_DAY)
-    prices = trades.where(is_valid_price()).select(*key, "trade_pr")
-    n_prices = prices.groupBy(*key).agg(F.approx_count_distinct("trade_pr").alias("n"))
-    crowded = n_prices.where(F.col("n") > MAX_TASK_CELLS.get(trades.sparkSession)).select(*key)
-    if crowded.isEmpty():
-        return _clip_in_tasks(prices, deviations)
-    others = prices.join(broadcast_if_small(crowded), key, "left_anti")
-    return _clip_in_tasks(others, deviations).unionByName(
-        _clip_by_aggregation(prices, crowded, deviations)
-    )
-
-
-def _clip_in_tasks(prices: DataFrame, deviations: float) -> DataFrame:
-    def clip(histogram: pa.Table) -> pa.Table:
-        histogram = histogram.sort_by("trade_pr")
-        price, weight = histogram["trade_pr"].to_numpy(), histogram["count"].to_numpy()
-        n_trades, n_removals = weight.sum(), 0
-        while True:
-            mean = np.average(price, weights=weight)
-            deviation = np.sqrt(np.average((price - mean) ** 2, weights=weight))
-            is_outlier = np.abs(price - mean) > deviations * deviation + _SLACK
-            if not is_outlier.any():
-                break
-            price, weight, n_removals = price[~is_outlier], weight[~is_outlier], n_removals + 1
-        return pa.table(
-            {
-                **{name: histogram[name][:1] for name in SYMBOL_DAY},
-                "n_trades": [n_trades],
-                "n_kept": [weight.sum()],
-                "n_rounds": pa.array([n_removals], pa.int32()),
-                "mean_pr": [mean],
-                "low_pr": [price[0]],
-                "high_pr": [price[-1]],
-            }
-        )
-
-    histograms = prices.groupBy(*SYMBOL_DAY, "trade_pr").count()
-    return histograms.groupBy(*SYMBOL_DAY).applyInArrow(clip, _CLIPPED)
-
-
-def _clip_by_aggregation(prices: DataFrame, days: DataFrame, deviations: float) -> DataFrame:
-    """The kept prices always form one range, so only its two bounds pass from step to step."""
-    key, price, mean = list(SYMBOL_DAY), F.col("trade_pr"), F.col("mean_pr")
+    key, price, weight, mean = list(SYMBOL_DAY), F.col("trade_pr"), F.col("count"), F.col("mean_pr")
     allowed = deviations * F.col("deviation") + _SLACK
-    has_outlier = ~F.isnan(allowed) & (
-        (F.col("low_pr") < mean - allowed) | (F.col("high_pr") > mean + allowed)
-    )
-    state = {
-        "floor": F.lit(0.0),
-        "ceiling": F.lit(np.inf),
-        "n_trades": F.lit(None).cast("bigint"),
-        "n_rounds": F.lit(0),
-    }
-    narrowed = {
-        "floor": F.greatest("floor", mean - allowed),
-        "ceiling": F.least("ceiling", mean + allowed),
-        "n_rounds": F.col("n_rounds") + 1,
-    }
-    unfinished, finished = days.withColumns(state), []
-    while not unfinished.isEmpty():
-        kept = checkpoint(
-            prices.join(broadcast_if_small(unfinished), key)
-            .where(price.between(F.col("floor"), F.col("ceiling")))
-            .groupBy(*key, *state)
-            .agg(
-                F.count("*").alias("n_kept"),
-                F.avg(price).alias("mean_pr"),
-                F.min(price).alias("low_pr"),
-                F.max(price).alias("high_pr"),
-                F.stddev_pop(price).alias("deviation"),
+    farthest = F.greatest(mean - F.col("low_pr"), F.col("high_pr") - mean)
+    has_outlier = ~F.isnan(allowed) & (farthest > allowed)
+
+    def average(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    with working_tables(trades.sparkSession) as save:
+        histogram = save(trades.where(is_valid_price()).groupBy(*key, price).count())
+        passes = []
+        while not passes or not histogram.isEmpty():
+            means = histogram.groupBy(*key).agg(average(price).alias("mean_pr"))
+            summary = save(
+                join_null_safe(histogram, means, key)
+                .groupBy(*key, mean)
+                .agg(
+                    F.sum(weight).alias("n_kept"),
+                    F.min(price).alias("low_pr"),
+                    F.max(price).alias("high_pr"),
+                    F.sqrt(average((price - mean) ** 2)).alias("deviation"),
+                )
             )
-            .withColumn("n_trades", F.coalesce("n_trades", "n_kept"))
-        )
-        finished.append(kept.where(~has_outlier).drop("floor", "ceiling", "deviation"))
-        unfinished = kept.where(has_outlier).withColumns(narrowed).select(*key, *state)
-    return reduce(DataFrame.unionByName, finished)
+            passes.append(summary.withColumn("n_rounds", F.lit(len(passes))))
+            unfinished = histogram.join(summary.where(has_outlier), key)
+            kept = unfinished.where(F.abs(price - mean) <= allowed)
+            histogram = save(kept.select(*histogram.columns))
+
+        last = F.max_by(F.struct("n_kept", "n_rounds", mean, "low_pr", "high_pr"), "n_rounds")
+        days = stack(passes).groupBy(*key)
+        outcomes = days.agg(F.max("n_kept").alias("n_trades"), last.alias("last"))
+        return written(outcomes.select(*key, "n_trades", "last.*"))

@@ -2,12 +2,13 @@
 
 Where a bar ends depends on where the one before it did, which no window function can express, so
 tasks walk their trades with NumPy. A symbol's day that is too large for one task is walked in
-slices. That works because a bar entering a slice can only end at one of the slice's running highs
-or lows: each slice works out what follows from each of those few trades, a pass over these
-summaries links the slices up, and every slice then knows the bar it starts in.
+pieces. That works because a bar entering a piece can only end at one of the piece's running highs
+or lows: each piece works out what follows from each of those few trades, a pass over these
+summaries links the pieces up, and every piece then knows the bar it starts in.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,19 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import TOLERANCE, is_valid_price
-from tickloom.operators.ordered import OrderedGroups
-from tickloom.operators.slices import CUT_GROUP, SLICE
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.ordered import Reach, count, scan
 from tickloom.schemas import SYMBOL_DAY, TAPE_ORDER
+from tickloom.settings import MAX_TASK_CELLS
 
+_PIECE = (*SYMBOL_DAY, "piece")
 _BARS = (
     "trade_dt date, symbol string, bar_nb bigint, start_tm timestamp_ntz, end_tm timestamp_ntz, "
     "open_pr double, close_pr double, n_trades bigint, complete boolean"
 )
 _OUTCOMES = (
-    f"{CUT_GROUP} bigint, {SLICE} int, "
+    "trade_dt date, symbol string, piece bigint, "
     "extremes array<double>, bars_ended array<bigint>, last_open array<double>"
 )
-_ENTRIES = f"{CUT_GROUP} bigint, {SLICE} int, bars_before bigint, entry_open double"
+_ENTRIES = "trade_dt date, symbol string, piece bigint, bars_before bigint, entry_open double"
 
 # Stands for the open price when no bar is in progress.
 _NO_BAR = math.nan
@@ -39,27 +42,30 @@ def move_bars(trades: DataFrame, move: float = 0.01) -> DataFrame:
     """Cut each symbol's day into bars that end on the first trade over ``move`` from the open."""
     walk = _Walk(move + TOLERANCE)
     valid = trades.where(is_valid_price()).select(*SYMBOL_DAY, *TAPE_ORDER, "trade_pr")
-    days = OrderedGroups.of(valid, SYMBOL_DAY, TAPE_ORDER)
-    if not days.cuts:
-        return valid.groupBy(*SYMBOL_DAY).applyInArrow(lambda day: walk.bars(day), _BARS)
-
+    piece_rows = max(1, MAX_TASK_CELLS.get(trades.sparkSession) // len(valid.columns))
+    numbered = scan(valid, SYMBOL_DAY, TAPE_ORDER, piece=count(), last_piece=count(Reach.ALL))
+    pieces = numbered.withColumns(
+        {name: F.floor((F.col(name) - 1) / piece_rows) for name in ("piece", "last_piece")}
+    )
     entries = (
-        days.sliced.where(F.col(CUT_GROUP).isNotNull())
-        .groupBy(CUT_GROUP, SLICE)
+        pieces.where(F.col("piece") < F.col("last_piece"))
+        .groupBy(*_PIECE)
         .applyInArrow(lambda piece: walk.outcomes(piece), _OUTCOMES)
-        .groupBy(CUT_GROUP)
-        .applyInArrow(lambda outcomes: walk.entries(outcomes), _ENTRIES)
+        .repartition(*SYMBOL_DAY)
+        .sortWithinPartitions(*_PIECE)
+        .mapInArrow(lambda outcomes: walk.entries(outcomes), _ENTRIES)
     )
     return (
-        days.sliced.join(F.broadcast(entries), [CUT_GROUP, SLICE], "left")
-        .groupBy(*days.slice_key)
-        .applyInArrow(lambda piece: walk.bar_parts(piece), f"{_BARS}, {SLICE} int")
+        pieces.join(broadcast_if_small(entries), list(_PIECE), "left")
+        .drop("last_piece")
+        .groupBy(*_PIECE)
+        .applyInArrow(lambda piece: walk.bar_parts(piece), f"{_BARS}, piece bigint")
         .groupBy(*SYMBOL_DAY, "bar_nb")
         .agg(
             F.min("start_tm").alias("start_tm"),
             F.max("end_tm").alias("end_tm"),
-            F.min_by("open_pr", SLICE).alias("open_pr"),
-            F.max_by("close_pr", SLICE).alias("close_pr"),
+            F.min_by("open_pr", "piece").alias("open_pr"),
+            F.max_by("close_pr", "piece").alias("close_pr"),
             F.sum("n_trades").alias("n_trades"),
             F.bool_or("complete").alias("complete"),
         )
@@ -82,7 +88,7 @@ class _Walk:
             start, lookahead = start + lookahead, 2 * lookahead
         return None
 
-    def bars(self, trades: pa.Table, bars_before: int = 0, open_pr: float = _NO_BAR) -> pa.Table:
+    def bars(self, trades: pa.Table, bars_before: int, open_pr: float) -> pa.Table:
         """The bars of consecutive trades; the first continues one with this open, if any."""
         trades = _in_tape_order(trades)
         prices = trades["trade_pr"].to_numpy()
@@ -110,17 +116,21 @@ class _Walk:
         )
 
     def bar_parts(self, piece: pa.Table) -> pa.Table:
-        """The parts of bars that lie in one slice, whose rows carry the state it is entered in."""
+        """The parts of bars that lie in one piece, whose rows carry the state it is entered in."""
         [row] = piece.slice(0, 1).to_pylist()
         parts = self.bars(piece, row["bars_before"] or 0, row["entry_open"] or _NO_BAR)
-        return parts.append_column(SLICE, piece[SLICE][: len(parts)])
+        return parts.append_column("piece", piece["piece"][: len(parts)])
 
     def outcomes(self, piece: pa.Table) -> pa.Table:
-        """How a slice ends if a bar opens at its start, or right after one of its extremes."""
+        """How a piece ends if a bar opens at its start, or right after one of its extremes."""
         prices = _in_tape_order(piece)["trade_pr"].to_numpy()
         is_high = np.diff(np.maximum.accumulate(prices), prepend=0) > 0
         is_low = np.diff(np.minimum.accumulate(prices), prepend=math.inf) < 0
         extremes = np.flatnonzero(is_high | is_low)
+        # No bar outlasts two prices that lie further apart than any bar is wide.
+        highs, lows = (way.accumulate(prices[extremes]) for way in (np.maximum, np.minimum))
+        widest = self.limit + TOLERANCE
+        extremes = extremes[: np.count_nonzero(highs * (1 - widest) <= lows * (1 + widest)) + 1]
 
         # For a bar opening at an index: the bars that end from there on, and the open left over.
         known = {len(prices): (0, _NO_BAR)}
@@ -139,29 +149,25 @@ class _Walk:
                 known[earlier] = (bars_ended + steps, last_open)
         return pa.table(
             {
-                CUT_GROUP: piece[CUT_GROUP][:1],
-                SLICE: piece[SLICE][:1],
+                **{name: piece[name][:1] for name in _PIECE},
                 "extremes": [prices[extremes]],
                 "bars_ended": [[known[start][0] for start in starts]],
                 "last_open": [[known[start][1] for start in starts]],
             }
         )
 
-    def entries(self, outcomes: pa.Table) -> pa.Table:
-        """The state in which each slice of a day is entered, from one summary row per slice."""
-        outcomes = outcomes.sort_by(SLICE)
-        bars_before, entry_open = [0], [_NO_BAR]
-        for index in range(len(outcomes) - 1):
-            [row] = outcomes.slice(index, 1).to_pylist()
-            n_bars, open_pr = bars_before[-1], entry_open[-1]
+    def entries(self, outcomes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From the outcome of each piece, in order, the state in which the next one is entered."""
+        n_bars, open_pr = 0, _NO_BAR
+        for row in (row for batch in outcomes for row in batch.to_pylist()):
+            if row["piece"] == 0:
+                n_bars, open_pr = 0, _NO_BAR
             if math.isnan(open_pr):
                 n_bars, open_pr = n_bars + row["bars_ended"][0], row["last_open"][0]
             elif (end := self.bar_end(np.array(row["extremes"]), 0, open_pr)) is not None:
                 n_bars, open_pr = n_bars + 1 + row["bars_ended"][end + 1], row["last_open"][end + 1]
-            bars_before.append(n_bars)
-            entry_open.append(open_pr)
-        slices = {name: outcomes[name] for name in (CUT_GROUP, SLICE)}
-        return pa.table({**slices, "bars_before": bars_before, "entry_open": entry_open})
+            state = {"piece": row["piece"] + 1, "bars_before": n_bars, "entry_open": open_pr}
+            yield pa.RecordBatch.from_pylist([{name: row[name] for name in SYMBOL_DAY} | state])
 
 
 def _in_tape_order(trades: pa.Table) -> pa.Table:

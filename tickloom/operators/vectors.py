@@ -3,17 +3,22 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.slices import n_tasks
 from tickloom.settings import MAX_TASK_CELLS
 
 # Scores are ranked at this many decimals, so that rounding noise does not break true ties.
 _RANKING_DECIMALS = 12
 
+_CHUNKS_IN_MEMORY = 4
 _MAX_BASIS_WIDTH = 256
 _MAX_PASSES = 1_000
 _RESIDUAL = 1e-11
@@ -34,6 +39,42 @@ def _best_columns(scores: np.ndarray, n: int) -> np.ndarray:
     return best
 
 
+def _pack(rows: pa.Table) -> pa.Table:
+    """One chunk of the vectors of a block as a single row, in the order of their keys."""
+    rows = rows.sort_by("key")
+    cells, keys = as_matrix(rows["vector"]).tobytes(), rows["key"].to_pylist()
+    place = {name: rows[name][:1] for name in ("block", "chunk")}
+    return pa.table({**place, "keys": [keys], "cells": [cells]})
+
+
+def _unpack(row: dict) -> np.ndarray:
+    return np.frombuffer(row["cells"]).reshape(len(row["keys"]), -1)
+
+
+def _best_in_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each tile from its chunks, which come in order, and emit the best peers in it."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (low, high), tile in groupby(rows, itemgetter("low", "high")):
+        scores = 0.0
+        for _, (one, *rest) in groupby(tile, itemgetter("chunk")):
+            other = rest[0] if rest else one
+            scores += _unpack(one) @ _unpack(other).T
+        # If a block is empty, the tile holds only the other one.
+        if (one["block"], other["block"]) != (low, high):
+            continue
+        sides = [(one, other, scores), (other, one, scores.T)]
+        for own, peers, table in sides[: 1 + (low != high)]:
+            # One more than k, since a vector may find itself.
+            best = _best_columns(table, k + 1)
+            yield pa.record_batch(
+                {
+                    "key": pa.array(own["keys"]).take(np.arange(len(best)).repeat(best.shape[1])),
+                    "peer": pa.array(peers["keys"]).take(best.ravel()),
+                    "score": np.take_along_axis(table, best, axis=1).ravel(),
+                }
+            )
+
+
 @dataclass(frozen=True)
 class Vectors:
     """``count`` rows of a text ``key`` and a ``vector`` of ``length`` doubles."""
@@ -47,38 +88,32 @@ class Vectors:
 
         The result is exact, yet pairs never become rows: a task multiplies two blocks of vectors
         and emits only each vector's best ``k`` in the other block. Ties go to the smaller key.
-        """
-        max_cells = MAX_TASK_CELLS.get(self.rows.sparkSession)
-        block_size = max(1, min(math.isqrt(max_cells), max_cells // max(self.length, 1)))
-        n_blocks = max(1, math.ceil(self.count / block_size))
-
-        def best_in_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("key")
-            matrix, block = as_matrix(tile["vector"]), tile["block"].to_numpy()
-            low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-            found = []
-            for own, other in {(low, high), (high, low)}:
-                keys, peers = np.flatnonzero(block == own), np.flatnonzero(block == other)
-                scores = matrix[keys] @ matrix[peers].T
-                # One more than k, since a vector may find itself.
-                best = _best_columns(scores, k + 1)
-                columns = {
-                    "key": tile["key"].take(np.repeat(keys, best.shape[1])),
-                    "peer": tile["key"].take(peers[best].ravel()),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-                found.append(pa.table(columns))
-            return pa.concat_tables(found)
 
+        The products are added up over chunks of the coordinates, so the size of a block does not
+        depend on ``length``. There are enough blocks to give every task a tile.
+        """
+        spark = self.rows.sparkSession
+        max_cells = MAX_TASK_CELLS.get(spark)
+        for_all_tasks = min(math.isqrt(2 * n_tasks(spark)), self.count)
+        n_blocks = max(1, for_all_tasks, math.ceil(self.count / math.isqrt(max_cells)))
+        chunk_length = max(1, max_cells * n_blocks // (_CHUNKS_IN_MEMORY * max(self.count, 1)))
+        starts = F.sequence(F.lit(1), F.lit(max(self.length, 1)), F.lit(chunk_length))
+        chunks = F.transform(starts, lambda start: F.slice("vector", start, chunk_length))
+        packed = (
+            self.rows.select("key", F.posexplode(chunks).alias("chunk", "vector"))
+            .withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
+            .groupBy("block", "chunk")
+            .applyInArrow(_pack, "block int, chunk int, keys array<string>, cells binary")
+        )
         best_first = Window.partitionBy("key").orderBy(
             F.round("score", _RANKING_DECIMALS).desc(), "peer"
         )
         return (
-            self.rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+            packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .groupBy("low", "high")
-            .applyInArrow(best_in_tile, "key string, peer string, score double")
+            .repartition(n_tasks(spark), "low", "high")
+            .sortWithinPartitions("low", "high", "chunk", "block")
+            .mapInArrow(partial(_best_in_tiles, k), "key string, peer string, score double")
             .where(F.col("key") != F.col("peer"))
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k)
