@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tickloom.runtime.concurrency import for_each
+from tickloom.runtime.files import Files
 from tickloom.runtime.journal import FAILED, SUCCESS, Journal
 from tickloom.runtime.scratch import CHECKPOINT_SETTING, new_workspace, shared_folder, staged
 
@@ -22,6 +23,18 @@ def test_journal_remembers_how_each_step_ended(spark, tmp_path):
     assert (second.status, second.details) == (FAILED, {"error": "KeyError: 'lost'"})
 
 
+def test_long_journal_is_read_from_a_few_files(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(100):
+        journal.record(f"step {number % 7}" if number else "once", SUCCESS, run=number)
+    reads, read = [], Files.read_text
+    monkeypatch.setattr(Files, "read_text", lambda *args: reads.append(args) or read(*args))
+
+    reopened = Journal(spark, str(tmp_path))
+    assert [entry.details["run"] for entry in reopened.entries] == [0, *range(93, 100)]
+    assert len(reads) == 3 and reopened.record("next", SUCCESS).number == 101
+
+
 def test_overlapping_runs_cannot_both_write_the_journal(spark, tmp_path):
     one, other = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     one.record("load", SUCCESS)

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -32,25 +33,35 @@ class Journal:
     """A folder of numbered JSON files that is only ever added to.
 
     Two writers cannot take the same number, so a second run that overlaps with a first one fails.
+
+    ``entries`` holds the last entry of each step and status. Every second file sums up the one
+    before it, every fourth the three before it, and so on, so opening a journal of a million
+    entries reads twenty files at most, and never lists the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._files = Files(spark, folder)
-        self.entries = [
-            Entry(**json.loads(self._files.read_text(f"{folder}/{name}")))
-            for name in self._files.names(folder)
-        ]
+        found, number = [], self._count_files()
+        while number:
+            fields = json.loads(self._files.read_text(self._path(number)))
+            number = fields.pop("sums_up_after", number - 1)
+            found = [*fields.pop("earlier", ()), fields, *found]
+        self.entries = _without_outdated(Entry(**fields) for fields in found)
 
     def latest(self, status: str | None = None) -> dict[str, Entry]:
-        """The last entry of each step, or its last with ``status``, in the order steps began."""
+        """The last entry of each step, or its last with ``status``, the oldest steps first."""
         return {entry.step: entry for entry in self.entries if status in (None, entry.status)}
 
     def record(self, step: str, status: str, **details: Any) -> Entry:
         now = datetime.now(timezone.utc).isoformat(timespec="seconds")
-        entry = Entry(len(self.entries) + 1, step, status, now, details)
-        self._files.write_text(f"{self._folder}/{entry.number:09}.json", json.dumps(asdict(entry)))
-        self.entries.append(entry)
+        number = self.entries[-1].number + 1 if self.entries else 1
+        entry, after = Entry(number, step, status, now, details), number & (number - 1)
+        entries = _without_outdated([*self.entries, entry])
+        earlier = [asdict(other) for other in entries[:-1] if other.number > after]
+        fields = {**asdict(entry), "sums_up_after": after, "earlier": earlier}
+        self._files.write_text(self._path(number), json.dumps(fields))
+        self.entries = entries
         log.info("%s: %s", step, status)
         return entry
 
@@ -64,3 +75,20 @@ class Journal:
             self.record(step, FAILED, **details, error=f"{type(error).__name__}: {error}")
             raise
         self.record(step, SUCCESS, **details)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:09}.json"
+
+    def _count_files(self) -> int:
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
+
+def _without_outdated(entries: Iterable[Entry]) -> list[Entry]:
+    last = {(entry.step, entry.status): entry for entry in entries}
+    return sorted(last.values(), key=lambda entry: entry.number)
