@@ -30,6 +30,8 @@ def json_line(record: dict, **texts: str) -> str:
 ACCEPTED = [
     ("csv", csv_line(TRADE), TRADE),
     ("csv", csv_line(QUOTE), QUOTE),
+    ("json", json_line(TRADE, deep="[" * 5_000 + "]" * 5_000), TRADE),
+    ("json", json_line(TRADE, long="[" + "7" * 5_000 + "]"), TRADE),
     ("csv", csv_line(TRADE) + ",1,2,3,4,5", TRADE),
     ("csv", csv_line(QUOTE) + "," + "x" * 50_000, QUOTE),
     ("csv", csv_line(TRADE, trade_dt="2025-3-10", event_tm="2025-3-10 9:30:0.5"), TRADE),

@@ -4,7 +4,7 @@ Every line gives exactly one event. A line that is not well-formed gives an even
 with nulls everywhere else, so no line can stop a job. Everything here works on streams too.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,7 @@ JSON_KEYS = {
 }
 
 # A JSON number, and a JSON string without escapes, each with a group for its text.
-_JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 _PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
 _USUAL_EXTRA_KEYS = 8
 
@@ -90,14 +90,14 @@ def _usual_json_pattern() -> str:
 
     def members(names: Iterable[str]) -> str:
         return ", ?".join(
-            f'"{JSON_KEYS[name]}": ?{_JSON_NUMBER if name in _NUMBER_PARSERS else _PLAIN_STRING}'
+            f'"{JSON_KEYS[name]}": ?{JSON_NUMBER if name in _NUMBER_PARSERS else _PLAIN_STRING}'
             for name in names
         )
 
     header = members(name for name in JSON_KEYS if name in HEADER)
     values = f"(?:{members(TRADE_VALUES)}|{members(QUOTE_VALUES)})"
     known_key = "|".join(f'"{key}"' for key in JSON_KEYS.values())
-    extra = f"(?!{known_key}){_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|{_JSON_NUMBER})"
+    extra = f"(?!{known_key}){_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|{JSON_NUMBER})"
     return rf"\A\{{{header}, ?{values}(?:, ?{extra}){{0,{_USUAL_EXTRA_KEYS}}}\}}\z"
 
 
@@ -125,8 +125,13 @@ _TEXT_READERS = {"csv": _csv_texts, "json": _json_texts}
 FEEDS = tuple(_TEXT_READERS)
 
 
-def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Add the event columns to lines of one format, and a ``reject_reason`` for the bad ones."""
+def parse_feed(
+    lines: DataFrame, feed: str, repairs: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add the event columns to lines of one format, and a ``reject_reason`` for the bad ones.
+
+    ``repairs`` rewrite the text of columns before it is judged.
+    """
     rec_type, accepted = F.col("rec_type"), F.col("reject_reason").isNull()
     required = dict.fromkeys(HEADER, F.lit(True))
     for owner, names in VALUES_OF_TYPE.items():
@@ -143,6 +148,7 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     typed = {name: F.when(required[name], parse(F.col(name))) for name, parse in _PARSERS.items()}
     return (
         _TEXT_READERS[feed](lines)
+        .withColumns(dict(repairs or {}))
         .withColumns(typed)
         # A generator keeps later filters from being pushed down with a copy of all the parsing.
         .withColumn("reject_reason", F.explode(F.array(reason)))
@@ -164,3 +170,16 @@ def parse_lines(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
 def to_events(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """The lines of ``feeds`` as rows of the event lake."""
     return parse_lines(lines, feeds).select(*EVENTS.names)
+
+
+def sized_trades(lines: DataFrame) -> DataFrame:
+    """The well-formed trades with the ``size`` that some exchanges add, if it is above zero."""
+    trades = parse_lines(lines).where(F.col("partition") == TRADE)
+    is_csv = F.col("feed") == "csv"
+    after_price = F.split_part("line", F.lit(","), F.lit(CSV_POSITIONS["trade_pr"] + 2))
+    by_key = strict_json.number_text(strict_json.member("size"))
+    return (
+        strict_json.with_members(trades, F.when(~is_csv, F.col("line")), ["size"])
+        .withColumn("size", parse_integer(F.when(is_csv, after_price).otherwise(by_key)))
+        .select(*HEADER, "trade_pr", F.when(F.col("size") > 0, F.col("size")).alias("size"))
+    )

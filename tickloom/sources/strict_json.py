@@ -21,6 +21,8 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    # The parser would otherwise reject a line for a deep or long value that nobody reads.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 
@@ -82,13 +84,46 @@ def type_name(value: Column) -> Column:
     )
 
 
-def _with_object(lines: DataFrame, name: str, text: Column, shape: T.DataType) -> DataFrame:
+def objects_in(text: Column) -> Column:
+    """The objects of a text that is an array of them, or some in a row; null for any other text."""
+    marked = F.btrim(_marked(text), F.lit(" \t\r\n"))
+    # Unmarked strings go between the objects and after them, where the text cannot have put any.
+    up_to_seam = r'\G((?:"[^"]*+"|[^"}]++|\}(?!\s*+\{))*+\})'
+    seamed = F.regexp_replace(marked, up_to_seam, f'$1,"{_END_KEY}",')
+    is_array = marked.startswith("[") & marked.endswith("]")
+    listed = F.when(is_array, F.substring(marked, 2, F.length(marked) - 2)).otherwise(seamed)
+    wrapped = F.concat(F.lit('{"items":['), listed, F.lit(f',"{_END_KEY}"]}}'))
+    n_in_a_row = F.when(~is_array, F.regexp_count(marked, F.lit(up_to_seam)) + 1)
+
+    def if_whole(parsed: Column) -> Column:
+        objects = F.filter(parsed["items"], lambda item: item.startswith("{"))
+        n_ends = F.size(F.filter(parsed["items"], lambda item: item == _END_KEY))
+        is_whole = (
+            parsed["malformed"].isNull()
+            & (F.size(objects) + n_ends == F.size(parsed["items"]))
+            & (n_ends == F.coalesce(n_in_a_row, F.lit(1)))
+            & (is_array | (F.size(objects) == n_ends))
+        )
+        return F.when(is_whole, F.transform(objects, _unmarked))
+
+    parsed = F.from_json(wrapped, "items array<string>, malformed string", _OPTIONS)
+    return F.transform(F.array(parsed), if_whole)[0]
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"{_MARK}((?:[^"\\]++|\\.)*+)"', '"$1"')
+
+
+def _marked(text: Column) -> Column:
     # Spelling escaped backslashes and quotation marks by code point leaves only the delimiters.
     marked = text
     for char in ("\\", '"'):
         marked = F.replace(marked, F.lit(f"\\{char}"), F.lit(f"\\u{ord(char):04x}"))
-    marked = F.replace(marked, F.lit('"'), F.lit('"' + _MARK))
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    return F.replace(marked, F.lit('"'), F.lit('"' + _MARK))
+
+
+def _with_object(lines: DataFrame, name: str, text: Column, shape: T.DataType) -> DataFrame:
+    wrapped = F.concat(F.lit('{"items":['), _marked(text), F.lit(f',{{"{_END_KEY}":""}}]}}'))
     schema = T.StructType().add("items", T.ArrayType(shape)).add("malformed", T.StringType())
 
     items = F.col(name)["items"]
