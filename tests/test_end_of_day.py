@@ -1,8 +1,10 @@
 """Loading, resuming and merging the stored trade and quote tables."""
 
+import re
+
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.faults import stopped_at
 from tests.market import FRIDAY, MONDAY, TUESDAY, date_files, frame, quote, trade, values
 from tickloom.plans import end_of_day
@@ -10,6 +12,7 @@ from tickloom.plans.end_of_day import EndOfDayBackfill, load_end_of_day
 from tickloom.plans.merge import merge_versions
 from tickloom.runtime.files import Files
 from tickloom.schemas import RECORDS, TRADES
+from tickloom.sources import store as store_module
 from tickloom.sources.store import DatedTable, MarketStore
 
 UNTOUCHED = [trade("10:00", 1.0, day=FRIDAY), trade("10:00", 2.0, number=2)]
@@ -42,6 +45,33 @@ def test_rerun_of_a_date_replaces_only_that_date(spark, lake, store):
     assert_same_rows(store.records(), values([*friday, correction], RECORDS))
 
 
+@pytest.mark.parametrize("load", [load_end_of_day, lambda *both: EndOfDayBackfill(*both).run()])
+def test_late_rows_of_a_stored_date_do_not_replace_its_other_records(spark, lake, store, load):
+    store.trades.replace_dates(frame(spark, [*UNTOUCHED, KEPT, REPLACED]))
+    lake.replace(frame(spark, [STALE, *ACCEPTED]))
+    load(lake, store)
+    assert_same_rows(store.trades.read(), values([*UNTOUCHED, KEPT, *ACCEPTED], TRADES))
+
+
+def test_only_named_dates_can_be_rebuilt_from_the_lake_alone(spark, lake, store):
+    store.trades.replace_dates(frame(spark, [*UNTOUCHED, KEPT]))
+    lake.replace(frame(spark, [STALE]))
+    with pytest.raises(ValueError, match="name the dates"):
+        load_end_of_day(lake, store, replace=True)
+    load_end_of_day(lake, store, [MONDAY], replace=True)
+    assert_same_rows(store.trades.read(), values([UNTOUCHED[0], STALE], TRADES))
+
+
+def test_each_date_of_a_backfill_reads_only_its_own_folders(spark, lake, store, monkeypatch):
+    lake.replace(frame(spark, UNTOUCHED))
+    plans = []
+    monkeypatch.setattr(
+        end_of_day, "load_end_of_day", lambda own, _, days: plans.append(plan_of(own.read(days)))
+    )
+    EndOfDayBackfill(lake, store).run()
+    assert plans and all(re.search(r"PartitionFilters: \[.*trade_dt", plan) for plan in plans)
+
+
 def test_table_without_date_folders_does_not_pass_for_an_empty_one(spark, store):
     frame(spark, UNTOUCHED, TRADES).write.parquet(store.trades.path)
     with pytest.raises(ValueError, match="folders by trade_dt"):
@@ -73,7 +103,30 @@ def test_merge_rewrites_only_dates_that_receive_rows_and_can_be_repeated(any_spa
     assert date_files(table, FRIDAY) == friday_files
 
 
-@pytest.mark.parametrize("step", [(Files, "write_text", 1), (Files, "rename", 2)])
+def test_merge_rewrites_only_the_file_of_a_changed_record_and_once(spark, store, monkeypatch):
+    table, records = store.trades, [trade("10:00", 1.0, number=number) for number in range(40)]
+    table.replace_dates(frame(spark, records).repartition(8), n_dates=1)
+    before, writes, write = date_files(table, MONDAY), [], DatedTable._write
+    monkeypatch.setattr(DatedTable, "_write", lambda *args: writes.append(write(*args)))
+    changes = [trade("10:00", 2.0, number=0, arrived="18:00"), trade("11:00", 3.0, number=40)]
+    merge_versions(frame(spark, changes), table)
+
+    assert len(before.items() - date_files(table, MONDAY).items()) == len(writes) == 1
+    assert_same_rows(table.read(), values(records[1:] + changes, TRADES))
+
+
+def test_merge_folds_small_files_together_once_they_are_many(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "_MAX_SMALL_FILES", 7)
+    table, records = store.trades, [trade("10:00", 1.0, number=number) for number in range(40)]
+    table.replace_dates(frame(spark, records[1:]).repartition(8), n_dates=1)
+    merge_versions(frame(spark, records[:1]), table)
+    assert len(date_files(table, MONDAY)) < 5
+    assert_same_rows(table.read(), values(records, TRADES))
+
+
+@pytest.mark.parametrize(
+    "step", [(Files, "write_text", 1), (Files, "rename", 2), (Files, "rename", 4)]
+)
 def test_rerun_completes_a_stopped_merge(spark, tmp_path, step):
     table, changes = table_and_changes(spark, tmp_path)
     with stopped_at(*step):

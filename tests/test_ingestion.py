@@ -1,6 +1,8 @@
 """From landed files to the lake. All lines, the junk included, are made up for the tests."""
 
 import gzip
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,6 +32,7 @@ from tickloom.runtime.journal import Journal
 from tickloom.sources.archive import read_events
 from tickloom.sources.lake import EventLake
 from tickloom.sources.landing import Landing
+from tickloom.streaming.lake_jobs import corrections_job, ingestion_job
 
 TRADE, QUOTE = trade("10:00", 10.0), quote("10:01", day=TUESDAY)
 
@@ -79,6 +82,43 @@ def test_rebuild_keeps_only_the_chosen_dates_and_reads_compressed_files(landing,
     assert_same_rows(lake.read(), values([QUOTE]))
 
 
+def test_failed_rebuild_leaves_the_old_lake_and_its_ledger(landing, drop, lake):
+    ingest_new_files(landing, lake)
+    land(drop, f"csv/{TUESDAY}/X/b.txt", QUOTE)
+    with stopped_at(EventLake, "switch_to_successor"):
+        rebuild_lake(landing, lake)
+    assert_same_rows(lake.read(), values([TRADE, BAD_EVENT]))
+
+    assert [load.n_files for load in lake.loads()] == [1]
+    assert (rebuild_lake(landing, lake), ingest_new_files(landing, lake)) == (2, 0)
+    assert_same_rows(lake.read(), values([TRADE, BAD_EVENT, QUOTE]))
+
+
+def make_a_month_old(path: Path) -> None:
+    os.utime(path, (time.time() - 31 * 86_400,) * 2)
+
+
+def test_stream_takes_an_old_file_that_lands_after_a_fresh_one_once(landing, drop, tmp_path):
+    job = ingestion_job(landing, str(tmp_path / "stream"))
+    job.catch_up()
+    land(drop, f"csv/{MONDAY}/X/resent.txt", QUOTE)
+    make_a_month_old(drop / f"csv/{MONDAY}/X/resent.txt")
+    job.catch_up()
+    job.catch_up()
+    assert_same_rows(job.read(), values([TRADE, BAD_EVENT, QUOTE]))
+
+
+def test_stream_that_follows_the_lake_takes_an_old_file(spark, lake, tmp_path):
+    lake.append(frame(spark, [TRADE]), ["a.txt"])
+    job, first_files = corrections_job(lake.stream(), str(tmp_path / "out")), data_files(lake.root)
+    job.catch_up()
+    lake.append(frame(spark, [QUOTE]), ["b.txt"])
+    for path in data_files(lake.root).keys() - first_files.keys():
+        make_a_month_old(path)
+    job.catch_up()
+    assert job.read().count() == 2
+
+
 def test_folder_that_is_no_lake_is_never_replaced(spark, landing):
     with pytest.raises(ValueError, match="other than an event lake"):
         rebuild_lake(landing, EventLake(spark, landing.root))

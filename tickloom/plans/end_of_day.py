@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.calendar import trade_dates
 from tickloom.operators.versions import latest_versions, record_versions
+from tickloom.plans.merge import merge_versions
 from tickloom.runtime.concurrency import for_each
 from tickloom.runtime.journal import SUCCESS, Journal
 from tickloom.schemas import QUOTE, TRADE
@@ -17,30 +19,38 @@ from tickloom.sources.store import MarketStore
 
 
 def load_table(
-    lake: EventLake, store: MarketStore, rec_type: str, dates: Sequence[date] | None = None
+    lake: EventLake,
+    store: MarketStore,
+    rec_type: str,
+    dates: Sequence[date] | None = None,
+    replace: bool = False,
 ) -> None:
-    """Store the accepted version of each trade or each quote, replacing the dates they are of."""
+    """Store the accepted version of each trade or each quote; see :func:`load_end_of_day`."""
     table = store.table_of_type[rec_type]
-    events = lake.read(dates).where(F.col("partition") == rec_type)
-    accepted = latest_versions(record_versions(events).select(*table.schema.names))
-    table.replace_dates(accepted, n_dates=len(trade_dates(events) if dates is None else dates))
+    versions = record_versions(lake.read(dates).where(F.col("partition") == rec_type))
+    if replace:
+        table.replace_dates(latest_versions(versions.select(*table.schema.names)), len(dates))
+    else:
+        merge_versions(versions, table)
 
 
 def load_end_of_day(
-    lake: EventLake, store: MarketStore, dates: Sequence[date] | None = None
+    lake: EventLake, store: MarketStore, dates: Sequence[date] | None = None, replace: bool = False
 ) -> None:
-    """Rebuild the trades and quotes of ``dates``, by default all, from the lake alone.
+    """Load the trades and quotes of ``dates``, by default all. Other dates are left alone.
 
-    For a lake that holds only part of a stored date, use ``merge_events`` instead.
+    The lake may hold only a few late rows of a stored date, so its versions replace the stored
+    records that they correct, and the others stay. With ``replace``, the dates are rebuilt from the
+    lake alone, and have to be named.
     """
-    for_each(store.spark, (TRADE, QUOTE), lambda kind: load_table(lake, store, kind, dates))
+    if replace and dates is None:
+        raise ValueError("name the dates to be replaced")
+    load = partial(load_table, lake, store, dates=dates, replace=replace)
+    for_each(store.spark, (TRADE, QUOTE), load)
 
 
 class EndOfDayBackfill:
-    """Loads a lake date by date, oldest first, and can be resumed from its saved status alone.
-
-    Compact a large lake first, so that each date's load reads only that date's folders.
-    """
+    """Loads a lake date by date, oldest first, and can be resumed from its saved status alone."""
 
     def __init__(self, lake: EventLake, store: MarketStore):
         self.lake = lake
@@ -55,14 +65,15 @@ class EndOfDayBackfill:
     def run(self, max_dates: int | None = None) -> list[date]:
         """Load the unfinished dates, or only the first ``max_dates`` of them, and return them.
 
-        A date counts as finished once both its tables are written. Loading replaces whatever an
-        interrupted run left of it.
+        A date counts as finished once both its tables are written. Loading replaces the records
+        that an interrupted run left of it.
         """
         run_nb = 1 + max((entry.details["run_nb"] for entry in self.journal.entries), default=0)
         days = self.remaining_dates()[:max_dates]
-        for day in days:
-            with self.journal.track(str(day), run_nb=run_nb):
-                load_end_of_day(self.lake, self.store, [day])
+        with self.lake.split_by_date(days) as dated:
+            for day in days:
+                with self.journal.track(str(day), run_nb=run_nb):
+                    load_end_of_day(dated, self.store, [day])
         return days
 
     def report(self) -> DataFrame:

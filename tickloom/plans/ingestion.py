@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.schemas import EVENTS
 from tickloom.sources.feeds import parse_lines, to_events
 from tickloom.sources.lake import EventLake
 from tickloom.sources.landing import Landing
-from tickloom.sources.store import DatedTable, no_rows, save_by_date
+from tickloom.sources.store import DatedTable, save_by_date
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +41,14 @@ def ingest_new_files(
 
 
 def rebuild_lake(landing: Landing, lake: EventLake, dates: Sequence[date] | None = None) -> int:
-    """Replace the lake by the files that landed on ``dates``. Returns their number."""
-    lake.replace(no_rows(lake.spark, EVENTS))
-    return ingest_new_files(landing, lake, dates)
+    """Replace the lake by the files that landed on ``dates``. Returns their number.
+
+    The new lake is built beside the old, which stays readable if that fails and is kept afterwards.
+    """
+    n_files = ingest_new_files(landing, lake.empty_successor(), dates)
+    kept = lake.switch_to_successor()
+    log.info("rebuilt %s; its old files are kept in %s", lake.root, kept)
+    return n_files
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,7 @@ def publish_enriched_quotes(
 
     Only those dates' quotes and trades and their prior days' trades are read. Taking a long history
     a few dates at a time keeps the closes small enough to broadcast, so quotes are shuffled once.
-    Raises if a date does not end up with one row for each of its quotes.
+    Raises, and leaves what is published, if a date does not get one row for each of its quotes.
     """
     store.recover()
     all_days = store.quotes.dates() if dates is None else sorted(set(dates))
@@ -46,8 +47,7 @@ def publish_history(quotes: DataFrame, trades: DataFrame, table: DatedTable) ->
 def _write_checked(
     enriched: DataFrame, quotes: DataFrame, days: list[date], table: DatedTable
 ) -> None:
-    table.replace_dates(enriched, n_dates=len(days))
-    require_same_counts(quotes, table.read(days), ["trade_dt"])
+    table.replace_checked(enriched, days, partial(require_same_counts, quotes, by=["trade_dt"]))
     log.info("published %s to %s", ", ".join(map(str, days)), table.path)
 
 

@@ -6,11 +6,17 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # A file of this name says that the staged output in its folder is whole and may be published.
 COMPLETE_MARKER = "_COMPLETE"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. Spark's own skips those with a week-old time."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class Files:
     """The Hadoop file system that holds ``location``. Table rows never pass through it."""
 

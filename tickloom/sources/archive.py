@@ -5,17 +5,53 @@
 daily run writes the last three in this layout, so reports run directly on its output folder.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.clock import is_one_of_days
+from tickloom.operators.calendar import trade_dates
 from tickloom.sources.feeds import FEEDS
 from tickloom.sources.lake import EventLake
-from tickloom.sources.store import table_path
+from tickloom.sources.store import DatedTable, MarketStore, table_path
+
+
+class FixedHistory:
+    """Rows that do not change, read by date like a :class:`DatedTable`."""
+
+    def __init__(self, rows: DataFrame):
+        self.spark = rows.sparkSession
+        self._rows = rows
+
+    def dates(self) -> list[date]:
+        return self._dates
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        return self._rows if dates is None else self._rows.where(is_one_of_days("trade_dt", dates))
+
+    @cached_property
+    def _dates(self) -> list[date]:
+        return trade_dates(self._rows)
+
+
+History = DatedTable | FixedHistory
+
+
+def open_trades(spark: SparkSession, archive: str) -> History:
+    """The archive's trades, for jobs that need only some dates."""
+    table = MarketStore(spark, archive).trades
+    return table if table.has_date_folders() else FixedHistory(read_trades(spark, archive))
+
+
+def open_quotes(spark: SparkSession, archive: str) -> History:
+    """The archive's quotes, for jobs that need only some dates."""
+    table = MarketStore(spark, archive).quotes
+    return table if table.has_date_folders() else FixedHistory(read_quotes(spark, archive))
 
 
 def open_lake(spark: SparkSession, archive: str) -> EventLake:

@@ -1,7 +1,8 @@
 """The event lake: every delivered version of every trade and quote, and a row per bad line."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import is_one_of_days
-from tickloom.runtime.files import COMPLETE_MARKER, Files
+from tickloom.runtime.files import COMPLETE_MARKER, Files, file_stream
 from tickloom.runtime.journal import SUCCESS, Journal
+from tickloom.runtime.scratch import shared_folder
 from tickloom.schemas import BAD, EVENTS, layout
 from tickloom.sources.store import no_rows
 
 _STAGED = "staged"
+_LEDGER = "_loads"
 _OWN_FOLDERS = ("partition=", "trade_dt=")
 
 
@@ -41,7 +44,7 @@ class EventLake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.successor = f"{self.root}.next"
-        self._ledger = f"{self.root}/_loads"
+        self._ledger = f"{self.root}/{_LEDGER}"
         self._files = Files(spark, root)
 
     def read(self, trade_dates: Iterable[date] | None = None) -> DataFrame:
@@ -61,19 +64,42 @@ class EventLake:
             return self._read(parts)
         return self.read({day for load in loads for day in load.trade_dates})
 
+    @contextmanager
+    def split_by_date(self, trade_dates: Sequence[date]) -> Iterator["EventLake"]:
+        """A lake in which each of ``trade_dates`` can be read without opening the others' files.
+
+        That is this one once it has been compacted, and else a copy that lasts for the block.
+        """
+        if self.is_dated() or len(trade_dates) < 2:
+            yield self
+            return
+        shared, levels = shared_folder(self.spark), ("trade_dt", "partition")
+        with Files(self.spark, shared).temporary_folder(shared) as folder:
+            regrouped = self.read(trade_dates).hint("rebalance", *levels)
+            regrouped.write.partitionBy(*levels).parquet(f"{folder}/lake")
+            yield EventLake(self.spark, f"{folder}/lake")
+
     def stream(self, **options: str) -> DataFrame:
         """Events as files are added; ``options`` go to Spark's file source."""
-        events = self.spark.readStream.schema(EVENTS).options(**options).parquet(self.root)
+        events = file_stream(self.spark).schema(EVENTS).options(**options).parquet(self.root)
         return events.select(*EVENTS.names)
 
     def replace(self, events: DataFrame) -> None:
         """Make ``events`` the whole lake, with an empty ledger. Other folders are refused."""
-        if not all(name.startswith(_OWN_FOLDERS) for name in self._files.names(self.root)):
-            raise ValueError(f"{self.root} holds something other than an event lake")
-        self.recover()
+        self._prepare_to_replace()
         writer = events.select(*EVENTS.names).write.partitionBy("partition")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.root)
 
+    def empty_successor(self) -> "EventLake":
+        """A lake beside this one, to be filled before :meth:`switch_to_successor`."""
+        if self.is_stream_output():
+            raise ValueError(f"{self.root} belongs to a stream, which would lose track of it")
+        self._prepare_to_replace()
+        successor = EventLake(self.spark, self.successor)
+        successor.replace(no_rows(self.spark, EVENTS))
+        self._files.make_folder(successor._ledger)
+        return successor
+
     def append(self, events: DataFrame, file_paths: Sequence[str]) -> None:
         """Add the events of the landed files ``file_paths`` without touching any existing file.
 
@@ -123,11 +149,13 @@ class EventLake:
     def switch_to_successor(self, trade_dates: Iterable[date] | None = None) -> str:
         """Put the folders at ``successor`` in place of those of ``trade_dates``, by default all.
 
-        Returns where the old folders are kept.
+        A successor with a ledger of its own brings it along. Returns where the old folders are.
         """
         kept, retired = f"{self.root}.before-{uuid.uuid4().hex}", set(self._files.names(self.root))
         if trade_dates is not None:
             retired &= {f"trade_dt={day}" for day in trade_dates}
+        if self._files.exists(f"{self.successor}/{_LEDGER}") and self._files.exists(self._ledger):
+            retired.add(_LEDGER)
         self._files.write_text(self._switch_marker, "\n".join([kept, *sorted(retired)]))
         self._finish_switch()
         return kept
@@ -141,6 +169,11 @@ class EventLake:
                 self._files.publish(f"{self._ledger}/{name}/events", self.root)
                 journal.record(name, SUCCESS, **entry.details)
 
+    def _prepare_to_replace(self) -> None:
+        if not all(name.startswith(_OWN_FOLDERS) for name in self._files.names(self.root)):
+            raise ValueError(f"{self.root} holds something other than an event lake")
+        self.recover()
+
     def _finish_switch(self) -> None:
         if not self._files.exists(self._switch_marker):
             return
@@ -150,6 +183,8 @@ class EventLake:
             if not self._files.exists(f"{kept}/{name}"):
                 self._files.rename(f"{self.root}/{name}", f"{kept}/{name}")
         self._files.publish(self.successor, self.root)
+        if self._files.exists(f"{self.successor}/{_LEDGER}"):
+            self._files.rename(f"{self.successor}/{_LEDGER}", self._ledger)
         self._files.rename(self._switch_marker, f"{kept}/{COMPLETE_MARKER}")
 
     def _read(self, paths: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.runtime.concurrency import for_each
-from tickloom.runtime.files import Files
+from tickloom.runtime.files import Files, file_stream
 from tickloom.sources.feeds import FEEDS
 from tickloom.sources.store import no_rows
 
@@ -62,7 +62,7 @@ class Landing:
     def stream(self, feed: str, **options: str) -> DataFrame:
         """The lines of one feed as its files land; ``options`` go to Spark's file source."""
         self._files.make_folder(f"{self.root}/{feed}")
-        text = self.spark.readStream.options(**_FIND_FILES, **options).text(self._locate(feed))
+        text = file_stream(self.spark).options(**_FIND_FILES, **options).text(self._locate(feed))
         return self._with_origin(text, feed)
 
     def restore(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import to_micros
 from tickloom.operators.calendar import trade_dates
 from tickloom.runtime.concurrency import for_each
-from tickloom.runtime.files import Files
+from tickloom.runtime.files import Files, file_stream
 from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_events, read_lines, read_quotes, read_trades
 from tickloom.sources.feeds import FEEDS
@@ -90,5 +90,5 @@ def replay_rows(
             files.publish(f"{waiting}/delivery={number}", f"{delivered}/{number}")
             yield number
 
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    reader = file_stream(spark).schema(rows.schema).option("recursiveFileLookup", "true")
     return reader.parquet(delivered), deliver()

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,10 @@ from tickloom.runtime.scratch import checkpoint
 # A task's rows still make files of a fair size when divided among this many dates.
 FEW_DATES = 10
 
+# An upsert folds the small files of a date together once there are more than so many.
+_MAX_SMALL_FILES = 32
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 def table_path(archive: str, name: str) -> str:
     """Where a market archive keeps one of its tables, as a single file or as a folder."""
@@ -34,7 +38,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table that is read and replaced by whole dates. It expects one writer at a time."""
+    """A table that is read by whole dates. It expects one writer at a time.
+
+    Files that an upsert or a checked replacement takes out are kept in ``_superseded``, where
+    readers do not look, until the table's owner retires them.
+    """
 
     spark: SparkSession
     path: str
@@ -49,13 +57,14 @@ class DatedTable:
             raise ValueError(f"{self.path} is not laid out in folders by {self.date_column}")
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
+    def has_date_folders(self) -> bool:
+        """False for a table that is missing, or was delivered as plain files."""
+        return any(name.startswith(f"{self.date_column}=") for name in self._files.names(self.path))
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, by default all. The folders of other dates are not even listed."""
         days = self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
-        if not days:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, days)).select(*self.schema.names)
+        return self._read([self._folder(day) for day in days])
 
     def replace_dates(self, rows: DataFrame, n_dates: int | None = None) -> None:
         """Replace the dates that occur in ``rows`` and leave all others alone.
@@ -67,36 +76,45 @@ class DatedTable:
         is_few = n_dates is not None and n_dates <= FEW_DATES
         self._write(rows if is_few else self._regrouped(rows))
 
+    def replace_checked(
+        self, rows: DataFrame, days: Sequence[date], check: Callable[[DataFrame], None]
+    ) -> None:
+        """Replace ``days`` by ``rows``, unless ``check`` raises when it sees them as written."""
+        self.recover()
+        folders = map(self._folder, days)
+        old = [f"{own}/{name}" for own in folders for name in self._files.names(self._at(own))]
+        self._exchange(old, rows if len(days) <= FEW_DATES else self._regrouped(rows), check)
+
     def upsert(
         self, changes: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
     ) -> list[date]:
         """Put new rows in place of the stored ones that share a ``key`` with ``changes``.
 
         ``resolve`` is given those stored rows and returns all rows to be stored for the changed
-        keys. Only the dates of ``changes`` are rewritten, and they are returned.
+        keys. Only files that hold such a key are rewritten. Returns the dates of ``changes``.
         """
         self.recover()
         days = sorted(day for (day,) in changes.select(self.date_column).distinct().collect())
         stored_days = sorted(set(days).intersection(self.dates()))
-        stored = self.read(stored_days)
         if not stored_days:
-            self.replace_dates(resolve(stored), len(days))
+            self.replace_dates(resolve(self._read([])), len(days))
             return days
 
         in_stored_day = is_one_of_days(self.date_column, stored_days)
         keys = checkpoint(changes.where(in_stored_day).select(*key).distinct())
-        if fits_broadcast(keys):
-            # The usual case: all other rows go from the old files to the new without a shuffle.
-            keys = F.broadcast(keys)
-            untouched = stored.join(keys, list(key), "left_anti")
-        else:
-            untouched = self._regrouped(stored.join(keys, list(key), "left_anti"))
-        resolved = resolve(stored.join(keys, list(key), "left_semi"))
-        self._rewrite(stored_days, untouched.unionByName(self._regrouped(resolved)))
+        # Usually they are few, and all other rows go from old files to new without a shuffle.
+        are_few = fits_broadcast(keys)
+        keys = F.broadcast(keys) if are_few else keys
+        old = self._files_to_rewrite(stored_days, keys)
+        stored = self._read(old)
+        untouched = stored.join(keys, list(key), "left_anti")
+        resolved = self._regrouped(resolve(stored.join(keys, list(key), "left_semi")))
+        untouched = untouched if are_few else self._regrouped(untouched)
+        self._exchange(old, untouched.unionByName(resolved))
         return days
 
     def recover(self) -> None:
-        """Finish an upsert that was interrupted. Its saved rows stay, marked as applied."""
+        """Finish an exchange of files that was committed but interrupted."""
         for name in self._files.names(self._pending):
             folder = f"{self._pending}/{name}"
             complete, applied = f"{folder}/{COMPLETE_MARKER}", f"{folder}/_APPLIED"
@@ -104,35 +122,64 @@ class DatedTable:
                 self._apply(folder)
                 self._files.write_text(applied, "")
 
-    def _rewrite(self, stored_days: Sequence[date], rows: DataFrame) -> None:
-        """Store ``rows``, which were computed from the folders of ``stored_days``, in their place.
+    def _files_to_rewrite(self, days: Sequence[date], keys: DataFrame) -> list[str]:
+        """The files that hold one of ``keys``, and the small files of dates that have too many."""
+        size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+        file = F.struct(self.date_column, name, (size < _SMALL_FILE_BYTES).alias("is_small"))
+        n_small = F.count_if("is_small").over(Window.partitionBy(self.date_column))
+        files = (
+            self.read(days)
+            .select(*keys.columns, file.alias("_file"))
+            .join(keys.withColumn("_changes", F.lit(True)), keys.columns, "left")
+            .groupBy("_file")
+            .agg(F.count("_changes").alias("n_changes"))
+            .select("_file.*", "n_changes")
+            .withColumn("is_clutter", F.col("is_small") & (n_small > _MAX_SMALL_FILES))
+            .where("n_changes > 0 OR is_clutter")
+        )
+        return [f"{self._folder(row[0])}/{row.file_name}" for row in files.collect()]
+
+    def _exchange(
+        self,
+        old_files: Sequence[str],
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Write ``rows`` beside the table, and then move them in and ``old_files`` out.
 
-        Replacing a folder is not atomic, and the new rows could not be computed again without the
-        old. So they are first saved beside the table, where :meth:`recover` finds them.
+        A marker commits the exchange before any file moves, so that :meth:`recover` can finish it.
         """
         with self._files.temporary_folder(self._pending) as folder:
-            self._saved_in(folder)._write(rows)
-            self._files.write_text(f"{folder}/{COMPLETE_MARKER}", " ".join(map(str, stored_days)))
+            saved = replace(self, path=f"{folder}/rows")
+            saved._write(rows)
+            if check:
+                check(saved.read())
+            self._files.write_text(f"{folder}/{COMPLETE_MARKER}", "\n".join(old_files))
             self._apply(folder)
 
     def _apply(self, folder: str) -> None:
-        saved = self._saved_in(folder)
-        saved_days = set(saved.dates())
-        listed = self._files.read_text(f"{folder}/{COMPLETE_MARKER}").split()
-        stored_days = set(map(date.fromisoformat, listed))
-        self._write(saved.read(stored_days))
-        for new_day in saved_days - stored_days:
-            self._files.rename(saved._folder(new_day), self._folder(new_day))
-        for emptied_day in stored_days - saved_days:
-            writer = no_rows(self.spark, self.schema).drop(self.date_column).write
-            writer.mode("overwrite").parquet(self._folder(emptied_day))
+        self._files.publish(f"{folder}/rows", self.path)
+        for name in self._files.read_text(f"{folder}/{COMPLETE_MARKER}").splitlines():
+            if self._files.exists(self._at(name)):
+                kept = self._at(f"_superseded/{name}")
+                self._files.make_folder(kept.rpartition("/")[0])
+                self._files.rename(self._at(name), kept)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._at, names)).select(*self.schema.names)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """A small date goes to one task, and a large one is spread over as many as it needs."""
         return rows.hint("rebalance", self.date_column)
 
     def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.date_column}={day}"
+        return f"{self.date_column}={day}"
+
+    def _at(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
     def _write(self, rows: DataFrame) -> None:
         rows = rows.select(*self.schema.names)
@@ -140,9 +187,6 @@ class DatedTable:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.path)
 
-    def _saved_in(self, folder: str) -> DatedTable:
-        return replace(self, path=f"{folder}/rows")
-
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending"

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.runtime.files import Files
+from tickloom.runtime.files import Files, file_stream
 from tickloom.schemas import layout
 
 
@@ -30,4 +30,4 @@ class Heartbeats:
 
     def stream(self) -> DataFrame:
         """The announced times, as ``event_tm``."""
-        return self.spark.readStream.schema(layout("event_tm")).json(self.folder)
+        return file_stream(self.spark).schema(layout("event_tm")).json(self.folder)
