@@ -34,7 +34,7 @@ def archive(spark, tmp_path_factory) -> str:
             [False, True, True],
         ),
         (["validate"], "outcome=quarantined", "violations", ["crossed_quote"]),
-        (["follow-lake", "--stream", "feed-health"], "table", "n_trades", [0, 1, 1]),
+        (["follow-lake", "--stream", "feed-health"], "table/0", "n_trades", [0, 1, 1]),
     ],
 )
 def test_command_works_on_a_daily_run(archive, tmp_path, command, subfolder, column, expected):

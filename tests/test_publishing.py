@@ -7,10 +7,12 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.faults import stopped_at
 from tests.market import FRIDAY, MONDAY, TUESDAY, date_files, frame, land, quote, trade
-from tickloom.plans import daily_run
+from tickloom.operators.slices import KeySample
+from tickloom.plans import daily_run, publishing
 from tickloom.plans.checks import RowCountError, require_same_counts
 from tickloom.plans.daily_run import run_daily, run_journal
 from tickloom.plans.publishing import publish_enriched_quotes, restate
+from tickloom.plans.views import register_views
 
 TRADES = [
     trade("15:29:59.999999", 900.0, day=FRIDAY),
@@ -61,6 +63,28 @@ def test_nightly_job_reads_only_its_date_and_the_day_before(loaded):
     assert_same_rows(published(loaded), ENRICHED)
 
 
+def test_views_of_one_date_read_only_it_and_the_day_before(spark, loaded):
+    for path in {**date_files(loaded.trades, FRIDAY), **date_files(loaded.quotes, MONDAY)}:
+        path.write_text("made unreadable for the test")
+    register_views(loaded.trades, loaded.quotes, [TUESDAY])
+    assert_same_rows(spark.sql("SELECT event_seq_nb, bid_pr_mv FROM quote_movement"), [(4, -2.0)])
+
+
+def test_failed_row_check_leaves_the_published_quotes(loaded, monkeypatch):
+    publish_enriched_quotes(loaded)
+    monkeypatch.setattr(publishing, "enrich_quotes", lambda *_: loaded.enriched.read().limit(1))
+    with pytest.raises(RowCountError):
+        publish_enriched_quotes(loaded)
+    assert_same_rows(published(loaded), ENRICHED)
+
+
+def test_enrichment_samples_its_keys_once(loaded, monkeypatch):
+    samples, take = [], KeySample.of
+    monkeypatch.setattr(KeySample, "of", lambda *args: samples.append(args) or take(*args))
+    publish_enriched_quotes(loaded)
+    assert len(samples) == 1
+
+
 def test_backfill_in_several_jobs_takes_closes_from_the_job_before(loaded):
     publish_enriched_quotes(loaded, dates_per_job=1)
     assert_same_rows(published(loaded), ENRICHED)

@@ -4,14 +4,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
+from tests.faults import stopped_at
 from tests.market import FRIDAY, MONDAY, TUESDAY, at, frame, quote, table, trade, values
+from tickloom.runtime.files import Files
 from tickloom.schemas import EVENTS, RECORDS, TRADES
+from tickloom.sources.archive import FixedHistory
 from tickloom.streaming import lake_jobs, market_jobs
 from tickloom.streaming.enrichment import enrichment_job
 from tickloom.streaming.heartbeats import Heartbeats
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.sinks import Snapshots
 
 
 class Inbox:
@@ -99,13 +104,54 @@ def test_late_trade_counts_once_in_the_windows_that_it_reaches(inbox, output):
 
 
 def test_earlier_breach_that_comes_late_replaces_the_alert_of_a_new_day(spark, inbox, output):
-    history = frame(spark, [trade("16:00", 100.0, day=FRIDAY)], TRADES)
+    history = FixedHistory(frame(spark, [trade("16:00", 100.0, day=FRIDAY)], TRADES))
     job = market_jobs.price_alerts_job(inbox.stream, history, output)
     inbox.deliver(job, trade("09:45", 105.0), trade("11:00", 110.0), trade("12:00", 90.0))
     inbox.deliver(job, trade("10:00", 106.0), trade("13:00", 80.0))
     assert_same_rows(job.read().select("direction", "trade_pr"), [("up", 106.0), ("down", 90.0)])
 
 
+def test_alerts_of_a_second_new_day_wait_for_the_close_of_the_first(spark, inbox, store, output):
+    store.trades.replace_dates(frame(spark, [trade("16:00", 100.0, day=FRIDAY)]))
+    job = market_jobs.price_alerts_job(inbox.stream, store.trades, output)
+    inbox.deliver(job, trade("16:00", 104.0))
+    with pytest.raises(StreamingQueryException, match="must be stored"):
+        inbox.deliver(job, trade("10:00", 106.0, day=TUESDAY), trade("11:00", 98.0, day=TUESDAY))
+
+    store.trades.replace_dates(frame(spark, [trade("16:00", 104.0)]))
+    job.catch_up()
+    assert_same_rows(job.read().select("trade_pr", "prior_last_pr"), [(98.0, 104.0)])
+
+
+def test_snapshot_stays_readable_while_the_next_is_unfinished(spark, output):
+    table = Snapshots(spark, output, spark.range(0).schema)
+    for n_rows in (1, 2):
+        table.write(spark.range(n_rows))
+    with stopped_at(Files, "write_text"):
+        table.write(spark.range(3))
+    assert table.read().count() == 2
+
+
+def test_quote_that_comes_too_late_for_its_burst_is_reported(inbox, heartbeats, output, caplog):
+    job = market_jobs.quote_bursts_job(inbox.stream, heartbeats, output)
+    inbox.deliver(job, quote("12:00"))
+    inbox.deliver(job, quote("10:00"))
+    assert "dropped 1 rows" in caplog.text
+
+
+def test_batch_leaves_the_carries_of_other_dates_alone(spark, tmp_path, heartbeats, output):
+    trades, quotes = Inbox(spark, tmp_path / "trades"), Inbox(spark, tmp_path / "quotes")
+    job = enrichment_job(trades.stream, quotes.stream, heartbeats, output)
+    heartbeats.announce(at("23:00", FRIDAY))
+    trades.deliver(job, trade("10:00", 1.0, day=FRIDAY))
+    carried = list(Path(output, "carries", f"trade_dt={FRIDAY}").rglob("*.parquet"))
+    for path in carried:
+        path.write_text("made unreadable for the test")
+    trades.deliver(job, trade("10:00", 2.0), trade("12:00", 3.0))
+    quotes.deliver(job, quote("11:00"))
+    assert carried and job.read().first().last_trade_pr == 2.0
+
+
 def test_burst_spans_batches_and_gaps_of_exactly_one_second(inbox, heartbeats, output):
     job = market_jobs.quote_bursts_job(inbox.stream, heartbeats, output, min_quotes=3)
     inbox.deliver(job, quote("10:00:00"), quote("10:00:01"), quote("10:00:02", symbol="BBB"))

@@ -17,9 +17,10 @@ from tickloom.plans.compaction import compact_lake
 from tickloom.plans.daily_run import run_daily, run_journal
 from tickloom.plans.end_of_day import EndOfDayBackfill, load_end_of_day
 from tickloom.plans.views import register_views
+from tickloom.runtime.files import file_stream
 from tickloom.schemas import QUOTES, TRADES
 from tickloom.settings import start_session
-from tickloom.sources.archive import open_lake, read_events, read_quotes, read_trades
+from tickloom.sources.archive import open_lake, open_quotes, open_trades, read_events
 from tickloom.sources.landing import Landing
 from tickloom.sources.store import MarketStore, table_path
 from tickloom.streaming import lake_jobs, market_jobs
@@ -65,10 +66,16 @@ def quarantine(
 
 
 def end_of_day(spark: SparkSession, archive: str, trade_dates: Dates = None) -> None:
-    """Rebuild the corrected trades and quotes from the event lake."""
+    """Merge the event lake into the corrected trades and quotes."""
     load_end_of_day(open_lake(spark, archive), MarketStore(spark, archive), trade_dates)
 
 
+def rebuild_day(spark: SparkSession, archive: str, trade_date: date) -> None:
+    """Replace one date's trades and quotes by what the event lake has of it."""
+    lake, store = open_lake(spark, archive), MarketStore(spark, archive)
+    load_end_of_day(lake, store, [trade_date], replace=True)
+
+
 def backfill(spark: SparkSession, archive: str, max_dates: int | None = None) -> None:
     """Run the end-of-day load date by date, skipping the dates that are finished."""
     EndOfDayBackfill(open_lake(spark, archive), MarketStore(spark, archive)).run(max_dates)
@@ -114,7 +121,7 @@ def follow_alerts(
     spark: SparkSession, archive: str, trades: str, output: str, every: str | None = None
 ) -> None:
     """Alert when a stream of trades moves over 5% from the archive's prior last price."""
-    live, history = _stream(spark, trades, TRADES), read_trades(spark, archive)
+    live, history = _stream(spark, trades, TRADES), open_trades(spark, archive)
     _run_stream(market_jobs.price_alerts_job(live, history, output), every)
 
 
@@ -168,9 +175,15 @@ def as_known_at(
     _deliver(known_at(read_events(spark, archive), cutoff), output)
 
 
-def sql(spark: SparkSession, archive: str, statement: str, output: str | None = None) -> None:
+def sql(
+    spark: SparkSession,
+    archive: str,
+    statement: str,
+    trade_dates: Dates = None,
+    output: str | None = None,
+) -> None:
     """Run SQL on the views trades, quotes, trade_mov_avg, prior_close and quote_movement."""
-    register_views(read_trades(spark, archive), read_quotes(spark, archive))
+    register_views(open_trades(spark, archive), open_quotes(spark, archive), trade_dates)
     _deliver(spark.sql(statement), output)
 
 
@@ -187,12 +200,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(folder)
+    return file_stream(spark).schema(schema).parquet(folder)
 
 
 def _run_stream(job: StreamJob, every: str | None) -> None:
     if every:
-        job.start(every).awaitTermination()
+        job.follow(every)
     else:
         job.catch_up()
 
@@ -203,6 +216,7 @@ _COMMANDS = (
     ingest,
     quarantine,
     end_of_day,
+    rebuild_day,
     backfill,
     publish,
     restate,

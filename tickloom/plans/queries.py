@@ -15,8 +15,16 @@ from tickloom.plans import enrichment, ingestion, publishing, views
 from tickloom.plans.daily_run import run_daily
 from tickloom.plans.end_of_day import load_end_of_day
 from tickloom.plans.merge import merge_events, preview_merge
+from tickloom.plans.recovery import recover_lines
 from tickloom.runtime.scratch import new_workspace
-from tickloom.sources.archive import read_events, read_lines, read_quotes, read_trades
+from tickloom.sources.archive import (
+    open_quotes,
+    open_trades,
+    read_events,
+    read_lines,
+    read_quotes,
+    read_trades,
+)
 from tickloom.sources.feeds import to_events
 from tickloom.sources.lake import EventLake
 from tickloom.sources.replay import replay_landing, restore_lake, restore_landing, restore_store
@@ -185,5 +193,13 @@ def sql_views_coverage_report(spark: SparkSession, archive: str) -> DataFrame:
 
     A rise in either count means that trades are missing.
     """
-    views.register_views(read_trades(spark, archive), read_quotes(spark, archive))
+    views.register_views(open_trades(spark, archive), open_quotes(spark, archive))
     return views.coverage_report(spark)
+
+
+def recover_quarantined_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """Every piece of a rejected line, with the trade or quote that a lenient reading wins back.
+
+    Only what is really lost has to be asked for again.
+    """
+    return recover_lines(quarantine_bad_lines(spark, archive), new_workspace(spark, "recovery"))

@@ -1,14 +1,13 @@
 """The tables and the enrichment stages as named views, for users who work in SQL."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.calendar import TradingCalendar, trade_dates
-from tickloom.plans.enrichment import (
-    prior_closes,
-    with_last_trade,
-    with_moving_average,
-    with_price_moves,
-)
+from tickloom.operators.calendar import TradingCalendar
+from tickloom.plans.enrichment import prior_closes, with_price_moves, with_trade_context
+from tickloom.sources.archive import History
 
 _COVERAGE_REPORT = """
     SELECT trade_dt,
@@ -22,17 +21,25 @@ _COVERAGE_REPORT = """
 """
 
 
-def register_views(trades: DataFrame, quotes: DataFrame) -> None:
-    """Register both tables and the three enrichment stages as temporary views."""
-    calendar = TradingCalendar.of(trades)
-    averaged = with_moving_average(trades)
-    closes = prior_closes(trades, calendar.prior_days({*calendar.days, *trade_dates(quotes)}))
+def register_views(
+    all_trades: History, all_quotes: History, dates: Sequence[date] | None = None
+) -> None:
+    """Register both tables and the three enrichment stages as temporary views.
+
+    With ``dates``, the views hold only those, and read nothing else but the prior days' trades.
+    """
+    calendar = TradingCalendar(all_trades.spark, all_trades.dates())
+    days = {*calendar.days, *all_quotes.dates()} if dates is None else set(dates)
+    trades, quotes = all_trades.read(dates), all_quotes.read(dates)
+    prior_trades = all_trades.read(set(filter(None, map(calendar.prior_day, days))))
+    closes = prior_closes(prior_trades, calendar.prior_days(days))
+    averaged, with_trade = with_trade_context(quotes, trades)
     views = {
         "trades": trades,
         "quotes": quotes,
         "trade_mov_avg": averaged,
         "prior_close": closes,
-        "quote_movement": with_price_moves(with_last_trade(quotes, averaged, trades), closes),
+        "quote_movement": with_price_moves(with_trade, closes),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

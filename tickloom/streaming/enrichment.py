@@ -2,17 +2,18 @@
 
 A quote can be finished only when the trade stream has passed it. A stream-to-stream join cannot
 wait for "the last one before", and state per symbol would put a busy symbol into one task. So each
-batch runs the batch operators on the new rows plus a small table of held rows: waiting quotes,
-trades that averages may yet need, and one carry row per symbol and day for all older trades.
+batch runs the batch operators on the new rows plus a few held ones: waiting quotes, trades that
+averages may yet need and, for just the dates of those, one carry row per symbol for older trades.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import in_micros, to_micros
+from tickloom.operators.joins import stack
 from tickloom.operators.ordered import latest
 from tickloom.plans.enrichment import AVERAGE_SPAN, with_last_trade, with_moving_average
 from tickloom.runtime.files import Files
@@ -27,13 +28,14 @@ from tickloom.schemas import (
     VALUES,
     layout,
 )
+from tickloom.sources.store import no_rows
 from tickloom.streaming.heartbeats import Heartbeats
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.sinks import BatchLog
 
 _HEARTBEAT = "heartbeat"
-_CARRY = "carry"
-_HELD = layout("rec_type", *IDENTITY, *VALUES, "mov_avg_pr")
+_HELD = layout("rec_type", *IDENTITY, *VALUES)
+_CARRIES = layout(*SYMBOL_DAY, "event_tm", "trade_pr", "mov_avg_pr")
 _OUTPUT = layout(*IDENTITY, *QUOTE_VALUES, "last_trade_pr", "last_mov_avg_pr")
 _BEFORE_ALL_TIME = -(2**62)
 
@@ -53,10 +55,14 @@ def enrichment_job(
 
 @dataclass(frozen=True)
 class _Progress:
-    """The times, in microseconds, before which each stream has delivered everything."""
+    """The times, in microseconds, before which each stream has delivered everything.
+
+    ``turns`` says for each date which of its two folders has its current carry rows.
+    """
 
     trades: int = _BEFORE_ALL_TIME
     quotes: int = _BEFORE_ALL_TIME
+    turns: dict[str, int] = field(default_factory=dict)
 
     @property
     def settled(self) -> int:
@@ -67,7 +73,6 @@ class _Progress:
 def _carry_rows(averaged_trades: DataFrame) -> DataFrame:
     """One row per symbol and day that answers every later quote as these trades would."""
     return averaged_trades.groupBy(*SYMBOL_DAY).agg(
-        F.lit(_CARRY).alias("rec_type"),
         F.max("event_tm").alias("event_tm"),
         latest("trade_pr").of_slice(TAPE_ORDER).alias("trade_pr"),
         latest("mov_avg_pr").of_slice(TAPE_ORDER).alias("mov_avg_pr"),
@@ -75,12 +80,13 @@ def _carry_rows(averaged_trades: DataFrame) -> DataFrame:
 
 
 class _Enricher:
-    """Held rows alternate between two folders, so a repeated batch finds its predecessor's."""
+    """Saved rows alternate between two folders, so a repeated batch finds its predecessor's."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.output = BatchLog(spark, f"{folder}/table", _OUTPUT)
         self._folder = folder
+        self._carries = f"{folder}/carries"
         self._files = Files(spark, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,24 +100,41 @@ class _Enricher:
 
         trades = rows.where((kind == TRADE) & (time < now.trades) & (time <= now.quotes))
         # Older trades are held only to feed averages; the carry rows already stand for them.
-        averaged = with_moving_average(trades.drop("mov_avg_pr")).where(time >= before.settled)
+        averaged = with_moving_average(trades).where(time >= before.settled)
         ready = rows.where((kind == QUOTE) & (time < now.trades))
         still_needed = rows.where(
             ((kind == TRADE) & (time >= now.settled - in_micros(AVERAGE_SPAN)))
             | ((kind == QUOTE) & (time >= now.trades))
         )
-        with staged(averaged.unionByName(rows.where(kind == _CARRY))) as answers:
+        touched = dict(now.turns.items() - before.turns.items())
+        old_carries = self._read_carries(dict(before.turns.items() - now.turns.items()))
+        with staged(stack([averaged, old_carries])) as answers:
             self.output.write(with_last_trade(ready, answers), batch_id)
-            carries = _carry_rows(answers.where(time < now.settled))
-            self._hold(still_needed.unionByName(carries, allowMissingColumns=True), now, batch_id)
+            self._write_carries(_carry_rows(answers.where(time < now.settled)), touched)
+            self._hold(still_needed, now, batch_id)
 
     def _advance(self, before: _Progress, rows: DataFrame) -> _Progress:
         def reached(rec_type: str, so_far: int) -> Column:
             time = F.when(F.col("rec_type").isin(rec_type, _HEARTBEAT), F.col("event_tm"))
             return F.greatest(to_micros(F.max(time)), F.lit(so_far))
 
-        times = rows.agg(reached(TRADE, before.trades), reached(QUOTE, before.quotes))
-        return _Progress(*times.first())
+        dates = F.collect_set("trade_dt").cast("array<string>")
+        seen = rows.agg(reached(TRADE, before.trades), reached(QUOTE, before.quotes), dates)
+        *times, days = seen.first()
+        return _Progress(*times, before.turns | {day: 1 - before.turns.get(day, 1) for day in days})
+
+    def _read_carries(self, turns: dict[str, int]) -> DataFrame:
+        folders = (f"{self._carries}/trade_dt={day}/turn={turn}" for day, turn in turns.items())
+        if not (present := list(filter(self._files.exists, folders))):
+            return no_rows(self.spark, _CARRIES)
+        reader = self.spark.read.schema(_CARRIES).option("basePath", self._carries)
+        return reader.parquet(*present).select(*_CARRIES.names)
+
+    def _write_carries(self, carries: DataFrame, turns: dict[str, int]) -> None:
+        is_second = F.col("trade_dt").cast("string").isin([day for day in turns if turns[day]])
+        writer = carries.withColumn("turn", is_second.cast("int")).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("trade_dt", "turn")
+        writer.parquet(self._carries)
 
     def _with_held_rows(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, _Progress]:
         rows = batch.to(_HELD)

@@ -1,11 +1,16 @@
 """A streaming job, defined once and started any number of times from its checkpoint."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
+_REPORT_EVERY_S = 5
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -21,9 +26,28 @@ class StreamJob:
         """Run until stopped, looking for new input at this interval."""
         return self._start(processingTime=every)
 
-    def catch_up(self) -> None:
-        """Process all input that has appeared since the last run, then stop."""
-        self._start(availableNow=True).awaitTermination()
+    def follow(self, every: str = "10 seconds") -> int:
+        """Like :meth:`start`, but wait for the end and report late rows like :meth:`catch_up`."""
+        return self._watch(self.start(every))
+
+    def catch_up(self) -> int:
+        """Process all input that has appeared since the last run, then stop.
+
+        Returns, and logs, how many rows or merged runs of rows came too late for a watermark.
+        """
+        return self._watch(self._start(availableNow=True))
+
+    def _watch(self, query: StreamingQuery) -> int:
+        dropped: dict[int, int] = {}
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(_REPORT_EVERY_S)
+            for batch in query.recentProgress:
+                n_rows = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if n_rows and batch.batchId not in dropped:
+                    dropped[batch.batchId] = n_rows
+                    log.warning("%s dropped %d rows that came too late", self.folder, n_rows)
+        return sum(dropped.values())
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they can be put back at once.

@@ -1,23 +1,22 @@
 """Live market reports from streams of corrected trades or quotes."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickloom.analytics.daily import prior_last_prices
-from tickloom.functions.clock import (
-    FIVE_MINUTES,
-    HALF_HOUR,
-    SECOND,
-    calendar_day,
-    in_micros,
-    to_instant,
-)
+from tickloom.functions.clock import FIVE_MINUTES, HALF_HOUR, SECOND, in_micros, to_instant
 from tickloom.functions.prices import TOLERANCE, direction_beyond, is_valid_price, relative_change
-from tickloom.operators.calendar import TradingCalendar
+from tickloom.operators.calendar import TradingCalendar, trade_dates
 from tickloom.operators.joins import broadcast_if_small
-from tickloom.schemas import SYMBOL_DAY, TAPE_ORDER, VENUE_DAY
+from tickloom.runtime.files import Files
+from tickloom.runtime.scratch import staged
+from tickloom.schemas import SYMBOL_DAY, TAPE_ORDER, VENUE_DAY, layout
+from tickloom.sources.archive import History
+from tickloom.sources.store import DatedTable
 from tickloom.streaming.heartbeats import Heartbeats
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.sinks import upsert_job
@@ -25,6 +24,15 @@ from tickloom.streaming.sinks import upsert_job
 # Makes each task merge its own quotes into runs before the shuffle, which tames a busy symbol.
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+_ALERTS = StructType(
+    [
+        *layout(*SYMBOL_DAY),
+        StructField("direction", StringType()),
+        *layout(*TAPE_ORDER, "trade_pr"),
+        StructField("prior_last_pr", DoubleType()),
+    ]
+)
+
 
 def _duration(span: timedelta) -> str:
     return f"{in_micros(span)} microseconds"
@@ -50,30 +58,40 @@ def sliding_average_job(
 
 
 def price_alerts_job(
-    trades: DataFrame, history: DataFrame, folder: str, move: float = 0.05
+    trades: DataFrame, history: History, folder: str, move: float = 0.05
 ) -> StreamJob:
     """Keep the first trade per symbol, day and direction over ``move`` from the prior last price.
 
-    ``history`` is the stored trades. Trades of a date after its last are measured against that last
-    date, so define the job anew after each end-of-day load.
+    Each batch looks its prior days up in ``history``, the stored trades. If the stream has moved on
+    from a day that is not stored yet, the job stops rather than measure against an older one; start
+    it again after the end-of-day load.
     """
-    calendar = TradingCalendar.of(history)
-    prior = prior_last_prices(history, calendar.prior_days({*calendar.days, date.max}))
-    is_new_day = F.col("trade_dt") > calendar_day(max(calendar.days, default=None))
+    spark, key, seen = trades.sparkSession, [*SYMBOL_DAY, "direction"], f"{folder}/seen"
+    table, files = DatedTable(spark, f"{folder}/table", _ALERTS), Files(spark, folder)
     direction = direction_beyond(relative_change("trade_pr", "prior_last_pr"), move + TOLERANCE)
-    key = [*SYMBOL_DAY, "direction"]
-    alerts = (
-        trades.where(is_valid_price())
-        .withColumn("day", F.when(is_new_day, date.max).otherwise(F.col("trade_dt")))
-        .join(broadcast_if_small(prior.withColumnRenamed("trade_dt", "day")), ["day", "symbol"])
-        .withColumn("direction", direction)
-        .dropna(subset="direction")
-        .groupBy(*key)
-        .agg(F.min(F.struct(*TAPE_ORDER, "trade_pr", "prior_last_pr")).alias("breach"))
-        .select(*key, "breach.*")
-        .drop("event_seq_nb")
-    )
-    return upsert_job(alerts, key, folder)
+
+    def first_of(breaches: DataFrame) -> DataFrame:
+        first = F.min(F.struct(*TAPE_ORDER, "trade_pr", "prior_last_pr")).alias("first")
+        return breaches.groupBy(*key).agg(first).select(*key, "first.*")
+
+    def alert(batch: DataFrame, _: int) -> None:
+        days, calendar = trade_dates(batch), TradingCalendar(spark, history.dates())
+        earlier = set(map(date.fromisoformat, files.names(seen)))
+        for before, day in pairwise(sorted(earlier.union(days))):
+            if before > (calendar.prior_day(day) or date.min):
+                raise RuntimeError(f"the trades of {before} must be stored before {day} is judged")
+        for day in set(days) - earlier:
+            files.write_text(f"{seen}/{day}", "")
+
+        stored = history.read(set(filter(None, map(calendar.prior_day, days))))
+        prior = broadcast_if_small(prior_last_prices(stored, calendar.prior_days(days)))
+        judged = batch.where(is_valid_price()).join(prior, list(SYMBOL_DAY))
+        breaches = judged.withColumn("direction", direction).dropna(subset="direction")
+        with staged(first_of(breaches)) as new:
+            table.upsert(new, key, lambda old: first_of(new.unionByName(old)))
+
+    writer = trades.writeStream.foreachBatch(alert)
+    return StreamJob(spark, folder, writer, lambda: table.read().drop("event_seq_nb"))
 
 
 def quote_bursts_job(

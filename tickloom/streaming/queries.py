@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.runtime.scratch import new_workspace
-from tickloom.sources.archive import read_events, read_quotes, read_trades
+from tickloom.sources.archive import open_trades, read_events, read_quotes, read_trades
 from tickloom.sources.replay import replay_landing, replay_rows
 from tickloom.streaming import lake_jobs, market_jobs
 from tickloom.streaming.enrichment import enrichment_job
@@ -82,8 +82,8 @@ def stream_price_move_alerts(spark: SparkSession, archive: str) -> DataFrame:
 
     One alert per move keeps a volatile symbol from flooding the desk.
     """
-    history = read_trades(spark, archive)
-    trades, deliveries = replay_rows(history, "arrival_tm")
+    history = open_trades(spark, archive)
+    trades, deliveries = replay_rows(history.read(), "arrival_tm")
     job = market_jobs.price_alerts_job(trades, history, new_workspace(spark, "stream"))
     return _follow(job, deliveries)
 

@@ -71,12 +71,37 @@ def upsert_job(aggregates: DataFrame, key: Sequence[str], folder: str) -> Stream
     return StreamJob(table.spark, folder, writer, table.read)
 
 
+@dataclass(frozen=True)
+class Snapshots:
+    """A small table that is written anew each time, into two folders in turn.
+
+    A version counts once its number is in its folder, so the current one is never being written.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame) -> None:
+        version = self._version() + 1
+        folder = f"{self.path}/{version % 2}"
+        rows.write.mode("overwrite").parquet(folder)
+        Files(self.spark, folder).write_text(f"{folder}/_VERSION", str(version))
+
+    def read(self) -> DataFrame:
+        if (version := self._version()) < 0:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version % 2}")
+
+    def _version(self) -> int:
+        files = Files(self.spark, self.path)
+        markers = filter(files.exists, (f"{self.path}/{turn}/_VERSION" for turn in (0, 1)))
+        return max((int(files.read_text(marker)) for marker in markers), default=-1)
+
+
 def snapshot_job(aggregates: DataFrame, folder: str) -> StreamJob:
     """Keep a streaming aggregation with few groups in a table that each batch writes anew."""
-    spark, path = aggregates.sparkSession, f"{folder}/table"
-    Files(spark, path).make_folder(path)
-    writer = aggregates.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, _: rows.write.mode("overwrite").parquet(path)
-    )
-    reader = spark.read.schema(aggregates.schema)
-    return StreamJob(spark, folder, writer, lambda: reader.parquet(path))
+    table = Snapshots(aggregates.sparkSession, f"{folder}/table", aggregates.schema)
+    writer = aggregates.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda rows, _: table.write(rows))
+    return StreamJob(table.spark, folder, writer, table.read)
