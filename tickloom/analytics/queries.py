@@ -13,11 +13,15 @@ from tickloom.analytics import (
     snapshots,
     trailing,
 )
+from tickloom.analytics.backtest import trade_on_signals
 from tickloom.analytics.clipping import clip_prices
 from tickloom.analytics.clock_bars import bars_of_lengths
 from tickloom.analytics.move_bars import move_bars
+from tickloom.analytics.tail_risk import tail_risk
+from tickloom.analytics.volume import volume_by_exchange
 from tickloom.runtime.scratch import new_workspace
 from tickloom.sources.archive import read_quotes, read_trades
+from tickloom.sources.replay import restore_landing
 from tickloom.sources.store import save_by_date
 
 
@@ -279,3 +283,28 @@ def symbol_market_beta(spark: SparkSession, archive: str) -> DataFrame:
     It gives the size of the market hedge for a position.
     """
     return returns.market_betas(read_quotes(spark, archive))
+
+
+def crossover_backtest(spark: SparkSession, archive: str) -> DataFrame:
+    """Each symbol's daily profit from trading one share on its moving-average crossovers.
+
+    It shows whether the signal earns more than the spread costs.
+    """
+    signals = trailing.average_crossovers(read_trades(spark, archive))
+    return trade_on_signals(signals, read_quotes(spark, archive))
+
+
+def portfolio_tail_risk(spark: SparkSession, archive: str) -> DataFrame:
+    """The 95% value at risk and expected shortfall of each symbol and of all in equal weights.
+
+    It names the symbols that the portfolio's worst half-hours come from.
+    """
+    return tail_risk(read_quotes(spark, archive))
+
+
+def volume_weighted_prices(spark: SparkSession, archive: str) -> DataFrame:
+    """Volume and volume-weighted price per symbol, exchange and day, from the landed files.
+
+    Some exchanges send trade sizes, which the event lake does not keep.
+    """
+    return volume_by_exchange(restore_landing(spark, archive).read())
