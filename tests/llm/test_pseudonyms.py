@@ -31,7 +31,8 @@ VALID = {
 }
 INVALID = (
     *("4111111111111112", "DE88370400440532013000", "192.0.2.256", "1.2.3.4.5", "666-05-1120"),
-    *("2023-02-29", "1776-07-04", "Version 2.0.", "ab4111111111111111", "0.4111111111111111", "a@b"),
+    *("2023-02-29", "1776-07-04", "Version 2.0.", "ab4111111111111111", "0.4111111111111111"),
+    "name@host",
 )
 
 

@@ -9,7 +9,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fit_centres(points: np.ndarray, n_centres: int, n_steps: int = 10) -> np.ndarray:
-    """Up to ``n_centres`` centres, whatever the order of ``points``; the origin if there are none."""
+    """Up to ``n_centres`` centres, whatever the order of ``points``; without any, the origin."""
     points = np.unique(points, axis=0).astype(np.float64)
     if not len(points):
         return np.zeros((1, points.shape[1]))

@@ -44,7 +44,8 @@ class MinHash:
         """
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\S+"), 0)
         hashed = F.transform(words, lambda word: F.xxhash64(word))
-        return reduce(_let, (self._sorted_shingles, self._minima, self._densify, self._pack), hashed)
+        steps = (self._sorted_shingles, self._minima, self._densify, self._pack)
+        return reduce(_let, steps, hashed)
 
     def likeness(self, fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
         """The estimated Jaccard similarity, from 0 to 1; null if either fingerprint is null."""

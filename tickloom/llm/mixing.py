@@ -57,8 +57,8 @@ def calibrate(
     the margins contradict each other, later ones prevail; :func:`mixture_report` shows the outcome.
 
     Null or negative ``n_tokens`` count as 0, and such rows are drawn like the others of their cell.
-    The draw depends on ``doc_id``, ``n_tokens`` and ``seed`` alone, so repeated rows share it. Other
-    columns stay, and an empty table gives an empty result. The raked table is collected and
+    The draw depends on ``doc_id``, ``n_tokens`` and ``seed`` alone, so repeated rows share it.
+    Other columns stay, and an empty table gives an empty result. The raked table is collected and
     broadcast, and one of more than ``max_cells`` cells is refused.
     """
     if not 0 < token_share <= 1:

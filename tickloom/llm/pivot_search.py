@@ -3,8 +3,8 @@
 Every vector is keyed by its nearest pivot and its distance from it, which cuts the space into
 annuli. By the triangle inequality, a query is at least as far from any vector of an annulus as its
 own distance from the pivot lies outside the annulus. Since ``2 q.x = |q|² + |x|² - |q - x|²``, that
-bounds the scores. A query visits the annuli from the highest bound down, in growing waves, and stops
-where the bound falls below its k-th score.
+bounds the scores. A query visits the annuli from the highest bound down, in growing waves, and
+stops where the bound falls below its k-th score.
 """
 
 import io
@@ -53,7 +53,7 @@ class _Annuli:
     n_shards: np.ndarray
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The highest score that each query can reach in each annulus, with room for float error."""
+        """The highest score that each query can reach in each annulus, with room for rounding."""
         squares = np.square(queries, dtype=np.float64).sum(axis=1, keepdims=True)
         both = squares + np.square(self.pivots).sum(axis=1)
         distance = np.sqrt(np.maximum(both - 2 * (queries @ self.pivots.T), 0))[:, self.pivot]
@@ -225,7 +225,7 @@ def _pack_shard(rows: pa.Table, width: int) -> pa.Table:
 def _plan_visits(
     annuli: _Annuli, wave: slice, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each block of queries and each shard, the queries that have to look at it in this wave."""
+    """For each block of queries and each shard, the queries that visit it in this wave."""
     for block in _blocks(batches):
         asked = _matrix(block["vector"], annuli.pivots.shape[1])
         to_beat = block["score"].fill_null(_LOWEST).to_numpy()

@@ -2,8 +2,8 @@
 
 Each term scores its log-odds of toxic against clean text, smoothed by a Dirichlet prior (Monroe et
 al., 2008). One linear scan finds all maximal segments of a text (Ruzzo and Tompa, 1999). In clean
-text their scores follow an extreme-value law (Karlin and Altschul, 1990), which gives each a p-value
-that allows for the length of the text. The p-values combine to the probability of the label.
+text their scores follow an extreme-value law (Karlin and Altschul, 1990), which gives each a
+p-value that allows for the length of the text. These combine to the probability of the label.
 """
 
 import math
@@ -58,7 +58,7 @@ class _Candidate(NamedTuple):
 def maximal_segments(
     positions: Sequence[int], scores: Sequence[float], background: float
 ) -> list[Segment]:
-    """All maximal segments of a sequence that is ``background`` but for some positive ``scores``."""
+    """All maximal segments of a sequence that is ``background`` but for positive ``scores``."""
     stack: list[_Candidate] = []
     total, previous = 0.0, -1
     for position, score in zip(positions, scores):
@@ -154,10 +154,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` of the ``doc_id, toxic`` in ``labels``.
 
-    A term counts once in a text, and equal texts count once. ``prior`` is the Dirichlet pseudo-count
-    of a term. The model keeps up to ``max_terms`` terms that lean to toxic texts more than chance
-    would make any term. It is calibrated on texts that are scored by terms from other folds. Unless
-    both labels occur, it scores every text 0.
+    A term counts once in a text, and equal texts count once. ``prior`` is a term's Dirichlet
+    pseudo-count. The model keeps up to ``max_terms`` terms that lean to toxic texts more than
+    chance would make any term. It is calibrated on texts that are scored by terms from other folds.
+    Unless both labels occur, it scores every text 0.
     """
     labelled = labelled_texts(docs, labels, "toxic", max_labelled)
     fold = F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS))
