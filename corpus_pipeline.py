@@ -1,4 +1,4 @@
-"""From raw documents to the token ids of a training mixture, with the operators of ``tickloom.llm``.
+"""From raw documents to the token ids of a training mixture, by way of ``tickloom.llm``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables,
 and works on all that the stage before it kept. All but the last return the columns of
