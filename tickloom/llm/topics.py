@@ -1,7 +1,7 @@
 """Token counts and coarse topics for mixing, where a corpus brings neither.
 
-A topic is a cluster of hashed word frequencies. The mean of a text's language is taken off first,
-or the clusters would only repeat the languages.
+A topic is a cluster of texts whose hashed word counts stray in the same way from what their language
+and length lead one to expect. Plain frequencies would only cluster by those two.
 """
 
 from collections.abc import Iterator
@@ -28,23 +28,30 @@ def with_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 4000) ->
     lang = or_empty(F.col("lang").cast("string"))
     texts = docs.select("doc_id", "text", lang.alias("lang"))
     sample = bounded_sample(texts, sample_rows, "doc_id", "text")
-    profiled = sample.mapInArrow(_sample_profiles, "lang string, profile array<double>").toArrow()
-    languages = profiled["lang"].combine_chunks().dictionary_encode()
-    profiles = pc.list_flatten(profiled["profile"]).to_numpy().reshape(-1, _N_FEATURES)
+    counted = sample.mapInArrow(_sample_counts, "lang string, counts array<long>").toArrow()
+    languages = counted["lang"].combine_chunks().dictionary_encode()
+    counts = pc.list_flatten(counted["counts"]).to_numpy().reshape(-1, _N_FEATURES)
     names, codes = languages.dictionary, languages.indices.to_numpy()
     # The last row serves the languages that the sample lacks.
-    means = np.zeros((len(names) + 1, _N_FEATURES))
+    usual = np.ones((len(names) + 1, _N_FEATURES))
+    np.add.at(usual, codes, counts)
+    usual /= usual.sum(axis=1, keepdims=True)
+    points = _residuals(counts, usual[codes])
+    centres = fit_centres(points, n_topics)
+    # Standard scores within each language spread it over all topics, so margins can be met.
+    mean, spread = np.zeros((len(usual), len(centres))), np.ones((len(usual), len(centres)))
     for code in range(len(names)):
-        means[code] = profiles[codes == code].mean(axis=0)
-    centres = _unit(fit_centres(_unit(profiles - means[codes]), n_topics))
+        scores = points[codes == code] @ centres.T
+        mean[code], spread[code] = scores.mean(axis=0), scores.std(axis=0) + 1e-6
 
     @F.arrow_udf("n_tokens long, topic int")
     def assign(texts: pa.Array, langs: pa.Array) -> pa.Array:
         language = pc.index_in(langs, names).fill_null(len(names)).to_numpy()
         n_tokens, topic = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int32)
         for chunk in chunks(texts):
-            n_tokens[chunk], profile = _profiles(texts[chunk])
-            topic[chunk] = ((profile - means[language[chunk]]) @ centres.T).argmax(axis=1)
+            own, code = _hashed_counts(texts[chunk]), language[chunk]
+            affinity = (_residuals(own, usual[code]) @ centres.T - mean[code]) / spread[code]
+            n_tokens[chunk], topic[chunk] = own.sum(axis=1), affinity.argmax(axis=1)
         columns = [pa.array(n_tokens), pa.array(topic, mask=n_tokens == 0)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "topic"])
 
@@ -52,21 +59,21 @@ def with_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 4000) ->
     return both.withColumns({"topic": both["topic.topic"], "n_tokens": both["topic.n_tokens"]})
 
 
-def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words of each text, and the roots of their hashed frequencies."""
+def _hashed_counts(texts: pa.Array) -> np.ndarray:
     words = split_words(texts)
     feature = (hash_strings(pc.utf8_lower(words.distinct)) % _N_FEATURES).astype(np.int64)
     cells = owners_of(words.offsets) * _N_FEATURES + feature[words.codes]
-    counts = np.bincount(cells, minlength=len(texts) * _N_FEATURES).reshape(-1, _N_FEATURES)
-    return np.diff(words.offsets), _unit(np.sqrt(counts))
+    return np.bincount(cells, minlength=len(texts) * _N_FEATURES).reshape(-1, _N_FEATURES)
 
 
-def _sample_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            _, profiles = _profiles(batch["text"][chunk])
-            yield pa.record_batch({"lang": batch["lang"][chunk], "profile": list(profiles)})
+            counts = _hashed_counts(batch["text"][chunk])
+            yield pa.record_batch({"lang": batch["lang"][chunk], "counts": list(counts)})
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+def _residuals(counts: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
+    """The direction in which each row of ``counts`` differs from the expected ones."""
+    residuals = (counts - counts.sum(axis=1, keepdims=True) * usual_shares) / np.sqrt(usual_shares)
+    return residuals / np.maximum(np.linalg.norm(residuals, axis=1, keepdims=True), 1e-12)
