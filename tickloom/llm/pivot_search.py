@@ -97,7 +97,8 @@ class PivotIndex:
 
         schema = "vec_id long, vector array<long>, key long, distance double, square double"
         as_longs = vectors.withColumn("vector", F.col("vector").cast("array<long>"))
-        with staged(as_longs.mapInArrow(partial(_key_vectors, pivots, radii), schema)) as keyed:
+        located = as_longs.mapInArrow(partial(_key_vectors, pivots, radii), schema)
+        with staged(located.withColumn("row", F.monotonically_increasing_id())) as keyed:
             directory = written(
                 keyed.groupBy("key").agg(
                     F.floor(F.col("key") / n_rings).alias("pivot"),
@@ -109,7 +110,7 @@ class PivotIndex:
             )
             shards = written(
                 keyed.join(F.broadcast(directory.select("key", "n_shards")), "key")
-                .withColumn("shard", F.pmod(F.xxhash64("vec_id"), "n_shards"))
+                .withColumn("shard", F.pmod(F.xxhash64("row"), "n_shards"))
                 .groupBy("key", "shard")
                 .applyInArrow(
                     lambda rows: _pack_shard(rows, width),

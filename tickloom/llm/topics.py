@@ -1,7 +1,7 @@
 """Token counts and coarse topics for mixing, where a corpus brings neither.
 
-A topic is a cluster of texts whose hashed word counts stray in the same way from what their language
-and length lead one to expect. Plain frequencies would only cluster by those two.
+A topic is a cluster of texts whose hashed word counts stray in the same way from what their
+language and length lead one to expect. Plain frequencies would only cluster by those two.
 """
 
 from collections.abc import Iterator
