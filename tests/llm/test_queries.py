@@ -1,11 +1,15 @@
 """The corpus queries on the sample tables."""
 
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pytest
 
+import tickloom
 from tests.compare import area_under_curve, assert_same_rows
 from tickloom.llm import definitions, queries
 
@@ -63,3 +67,17 @@ def test_labels_of_held_out_documents_are_never_learned_from(spark, folder):
 def test_pseudonyms_without_a_secret_come_with_a_warning(spark, folder):
     with pytest.warns(UserWarning, match=queries.SECRET_SETTING):
         assert not queries.pseudonymised_documents(spark, folder).where("n_replaced > 0").isEmpty()
+
+
+def test_models_reach_executors_that_cannot_import_the_library(data_folder, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(tickloom.__file__).parents[1])!r})
+from tickloom.llm import queries
+from tickloom.settings import start_session
+settings = {{"spark.master": "local[2]", "spark.checkpoint.dir": {str(tmp_path)!r}}}
+spark = start_session("apart", settings | {{"spark.sql.shuffle.partitions": "2"}})
+for query in (queries.language_predictions, queries.token_digests):
+    assert query(spark, {str(data_folder / "sf0.001")!r}).collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=300)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickloom.llm.batches import Words, chunks, chunks_of, offsets_of, owners_of
-from tickloom.llm.corpus import or_empty
+from tickloom.llm.corpus import broadcast_model, or_empty
 from tickloom.operators.joins import join_null_safe
 from tickloom.runtime.scratch import staged, written
 
@@ -186,7 +186,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` with its ``ids`` and a ``level`` that rises with its frequency."""
-    shared, splitter = texts.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.splitter
+    shared, splitter = broadcast_model(texts.sparkSession, vocabulary), vocabulary.splitter
 
     def count_words(batches: Batches) -> Batches:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import chunks, offsets_of, owners_of
-from tickloom.llm.corpus import draw
+from tickloom.llm.corpus import broadcast_model, draw
 
 UNDETERMINED = "und"
 
@@ -169,7 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned. Of tied languages the first by name wins. Repeated rows and null ids each keep their
     row, other columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
