@@ -35,7 +35,7 @@ _MAX_TERM_CHARS = 64
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
-_VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_RATING = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
 class Segment(NamedTuple):
@@ -124,13 +124,13 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def judge(self, texts: pa.Array) -> pa.Array:
-        verdicts = []
+    def rate(self, texts: pa.Array) -> pa.Array:
+        ratings = []
         for text, (n_terms, segments) in zip(texts, self.scores.scan(texts)):
             evidence = self.extremes.evidence([segment.score for segment in segments], n_terms)
             score = float(sigmoid(self.intercept + self.slope * evidence)) if segments else 0.0
-            verdicts.append((score, self._passages(text, n_terms, segments)))
-        return pa.array(verdicts, _VERDICT)
+            ratings.append((score, self._passages(text, n_terms, segments)))
+        return pa.array(ratings, _RATING)
 
     def _passages(self, text: pa.Scalar, n_terms: int, segments: list[Segment]) -> list[tuple]:
         rated = ((s, math.exp(-self.extremes.surprise(s.score, n_terms))) for s in segments)
@@ -182,20 +182,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     term, such as a null or empty one, scores 0. Repeated rows and null ids each keep their row,
     other columns are ignored, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", _rating(model).alias("rating")).select("doc_id", "rating.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that :func:`score_toxicity` puts below ``threshold``, unchanged."""
-    return docs.where(_verdict(model)["score"] < threshold)
+    return docs.where(_rating(model)["score"] < threshold)
 
 
-def _verdict(model: ToxicityModel) -> Column:
-    @F.arrow_udf(from_arrow_type(_VERDICT))
-    def judge(texts: pa.Array) -> pa.Array:
-        return model.judge(texts)
+def _rating(model: ToxicityModel) -> Column:
+    @F.arrow_udf(from_arrow_type(_RATING))
+    def rate(texts: pa.Array) -> pa.Array:
+        return model.rate(texts)
 
-    return judge("text")
+    return rate("text")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
