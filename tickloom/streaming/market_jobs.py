@@ -85,8 +85,8 @@ def price_alerts_job(
 
         stored = history.read(set(filter(None, map(calendar.prior_day, days))))
         prior = broadcast_if_small(prior_last_prices(stored, calendar.prior_days(days)))
-        judged = batch.where(is_valid_price()).join(prior, list(SYMBOL_DAY))
-        breaches = judged.withColumn("direction", direction).dropna(subset="direction")
+        priced = batch.where(is_valid_price()).join(prior, list(SYMBOL_DAY))
+        breaches = priced.withColumn("direction", direction).dropna(subset="direction")
         with staged(first_of(breaches)) as new:
             table.upsert(new, key, lambda old: first_of(new.unionByName(old)))
 
