@@ -50,10 +50,11 @@ def near_duplicate_groups(
             rows.groupBy("text_key", "n_shingles").agg(
                 F.min("node").alias("node"),
                 F.min("doc_id").alias("first_id"),
-                F.bool_or("suspect").alias("suspect"),
+                F.bool_or("suspect_at_home").alias("at_home"),
+                F.bool_or("suspect_as_guest").alias("as_guest"),
             )
         )
-        suspects = distinct.where("suspect").select("text_key", "node", "n_shingles")
+        suspects = distinct.where("at_home OR as_guest").drop("first_id", "at_home")
         texts = save(
             docs.select(text_key("text").alias("text_key"), "text")
             .join(broadcast_if_small(suspects), "text_key")
@@ -73,22 +74,24 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _postings(texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
-    """``list, node, probes``: the lists that each text probes, and those in which it is found."""
+    """``list, node, probes``: the lists that each text probes, and those in which it is found.
+
+    A list is named by a hash of its members, so the many that two near copies share become one.
+    """
     schema = "signature long, is_cut boolean, node long, segment int, depth int, spare int"
+    is_cut, member = F.col("is_cut"), F.xxhash64("node")
     with staged(texts.mapInArrow(partial(_index_entries, likeness), schema)) as entries:
-        lengths = entries.groupBy("signature").agg(
-            F.count_if(~F.col("is_cut")).alias("n_whole"),
-            F.count_if("is_cut").alias("n_cut"),
-            F.count("segment").alias("n_at_home"),
+        lists = entries.groupBy("signature").agg(
+            F.count_if(~is_cut).alias("n_whole"),
+            F.count_if(is_cut).alias("n_cut"),
+            F.bit_xor(F.when(~is_cut, member)).alias("whole_list"),
+            F.bit_xor(F.when(is_cut, member)).alias("cut_list"),
         )
-        can_match = "n_whole > 0 AND n_whole + n_cut > 1 AND n_at_home > 0"
-        matched = save(entries.join(lengths.where(can_match).drop("n_at_home"), "signature"))
-    listed = matched.select(_list_key(), "node", F.lit(False).alias("probes"))
-    return listed.union(_allocate(matched).select(_list_key(), "node", F.lit(True)))
-
-
-def _list_key() -> Column:
-    return F.xxhash64("signature", "is_cut").alias("list")
+        can_match = save(lists.where("n_whole > 0 AND n_whole + n_cut > 1"))
+        matched = save(entries.join(can_match, "signature").drop("signature"))
+    own_list = F.when(is_cut, F.col("cut_list")).otherwise(F.col("whole_list"))
+    listed = matched.select(own_list.alias("list"), "node", F.lit(False).alias("probes"))
+    return save(listed.union(_allocate(matched).select("list", "node", F.lit(True))).distinct())
 
 
 def _index_entries(
@@ -103,8 +106,9 @@ def _index_entries(
     """
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            visits = likeness.visits(batch["text"][chunk])
-            nodes = batch["node"][chunk].to_numpy()[visits.row]
+            rows = batch[chunk]
+            visits = likeness.visits(rows["text"], rows["as_guest"].to_numpy(zero_copy_only=False))
+            nodes = rows["node"].to_numpy()[visits.row]
             depth = np.minimum(visits.segment_size, 2)
             needed = likeness.max_distance(visits.size, visits.size) + 1
             spare = np.bincount(visits.segment_visit, depth).astype(np.int64) - needed
@@ -134,7 +138,7 @@ def _index_entries(
 
 
 def _allocate(matched: DataFrame) -> DataFrame:
-    """The ``signature, is_cut`` of the lists that each ``node`` has to probe.
+    """Each ``list`` that a ``node`` has to probe.
 
     To rule out one difference in a segment, a text probes its subset among the whole subsets. For
     a second, it also probes the subset among the cut ones, and its own cuts among the whole ones.
@@ -142,19 +146,17 @@ def _allocate(matched: DataFrame) -> DataFrame:
     spare; steps whose lists hold nobody else are free, and are not even in ``matched``.
     """
 
-    def step(number: int, among_cut: bool, length: Column) -> Column:
-        return F.struct(
-            F.lit(number).alias("step"), F.lit(among_cut).alias("is_cut"), length.alias("length")
-        )
+    def step(number: int, among: str, n_own: int = 0) -> Column:
+        length = (F.col(f"n_{among}") - n_own).alias("length")
+        return F.struct(F.lit(number).alias("step"), F.col(f"{among}_list").alias("list"), length)
 
-    steps = F.when(F.col("is_cut"), F.array(step(2, False, F.col("n_whole")))).otherwise(
-        F.array(step(1, False, F.col("n_whole") - 1), step(2, True, F.col("n_cut")))
-    )
+    of_subset = F.array(step(1, "whole", n_own=1), step(2, "cut"))
+    steps = F.when(F.col("is_cut"), F.array(step(2, "whole"))).otherwise(of_subset)
     cost = F.sum("length").over(Window.partitionBy("node", "segment").orderBy("step"))
     dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), "segment", F.desc("step"))
     return (
         matched.where(F.col("segment").isNotNull())
-        .select("node", "segment", "depth", "spare", "signature", F.inline(steps))
+        .select("node", "segment", "depth", "spare", F.inline(steps))
         .where("step <= depth")
         .repartition("node")
         .withColumn("cost", cost)
@@ -173,7 +175,8 @@ def _connect(
     of their list, so a crowd of near copies costs in proportion to its size.
     """
     alone = postings.withColumns({"root": F.col("node"), "component_size": F.lit(0)})
-    placed = save(_place(alone, texts, block_shingles).withColumn("put_off", F.col("shard") > 0))
+    placed = _place(alone, texts, block_shingles, save)
+    placed = save(placed.withColumn("put_off", F.col("shard") > 0))
     roots = _components(save(_verified_links(placed, texts, likeness)))
 
     waiting = placed.where("put_off").select("list", "node", "probes")
@@ -181,19 +184,19 @@ def _connect(
         return roots
     members = roots.union(roots.select("root", "root").distinct())
     sized = with_group_aggregates(members, ["root"], component_size=F.count("*"))
-    placed = _place(_with_root(waiting, sized), texts, block_shingles)
+    placed = _place(save(_with_root(waiting, sized)), texts, block_shingles, save)
     links = _verified_links(save(placed.withColumn("put_off", F.col("inside"))), texts, likeness)
     return _components(save(links.union(roots)))
 
 
-def _place(postings: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
+def _place(postings: DataFrame, texts: DataFrame, block_shingles: int, save: Save) -> DataFrame:
     """Keep the lists that can still link something, and give each text a ``block``.
 
     Texts group under the leading text of all their lists, so partners tend to share a block and
     are shipped once, however many lists they share. A heavy group has several shards.
     ``inside`` marks the postings of a list's largest component.
     """
-    lists = (
+    lists = save(
         postings.groupBy("list")
         .agg(
             (F.bool_or("probes") & (F.min("root") != F.max("root"))).alias("is_open"),
@@ -206,10 +209,10 @@ def _place(postings: DataFrame, texts: DataFrame, block_shingles: int) -> DataFr
     live = postings.join(lists, "list").select("list", "node", "probes", "root", "leader", inside)
     of_text = Window.partitionBy("node")
     group = F.xxhash64(F.min("leader").over(of_text), F.bool_or("inside").over(of_text))
-    grouped = live.withColumn("group", group)
+    grouped = save(live.withColumn("group", group).drop("leader"))
 
     weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
-    n_shards = (
+    n_shards = save(
         grouped.select("node", "group")
         .distinct()
         .join(texts.select("node", "n_shingles"), "node")
@@ -221,7 +224,7 @@ def _place(postings: DataFrame, texts: DataFrame, block_shingles: int) -> DataFr
     return (
         grouped.join(n_shards, "group", "left")
         .withColumns({"shard": shard, "block": F.xxhash64("group", shard)})
-        .drop("leader", "group", "n_shards")
+        .drop("group", "n_shards")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import (
+    MAX_CHUNK_ROWS,
     chunks,
     hash_strings,
     mix,
@@ -33,8 +34,8 @@ from tickloom.runtime.scratch import staged
 
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 
-# Stands in a parcel for all the sets of its chunk that share a signature.
-_SEVERAL = np.iinfo(np.uint16).max
+# A sender is twice its row in the chunk, plus one for a guest. This one stands for several.
+_SEVERAL = 2 * MAX_CHUNK_ROWS
 
 _SIEVE_SCHEMA = (
     "chunk long, parcel struct<bucket: long, signatures: binary, visits: binary>, "
@@ -97,11 +98,11 @@ class Likeness:
         is_new = starts_run(shingles) | starts_run(row)
         return shingles[is_new], np.bincount(row[is_new], minlength=len(texts))
 
-    def visits(self, texts: pa.Array) -> Visits:
+    def visits(self, texts: pa.Array, may_be_guest: np.ndarray | bool = True) -> Visits:
         """A subset's signature is the sum of its hashes, so a deletion is a subtraction."""
         shingles, sizes = self.hashed_sets(texts)
         bands = np.frexp(sizes)[1].astype(np.int64)
-        is_guest = self.largest_partner(sizes) >= 1 << bands
+        is_guest = may_be_guest & (self.largest_partner(sizes) >= 1 << bands)
         row = np.concatenate([np.arange(len(sizes)), np.flatnonzero(is_guest)])
         at_home = np.arange(len(row)) < len(sizes)
         size, band = sizes[row], bands[row] + ~at_home
@@ -126,12 +127,12 @@ def band_signature(band: np.ndarray) -> np.ndarray:
 
 
 def sieve(docs: DataFrame, likeness: Likeness, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each document as ``doc_id, text_key, n_shingles``, a unique ``node`` and ``suspect``.
+    """Each document as ``doc_id, text_key, n_shingles``, a unique ``node`` and two flags.
 
     A set with more subsets of its very own than it may have differences has an allocation that
-    costs nothing, and so no partner. Only the others are suspect. As this pass covers the whole
-    corpus, a signature travels as six bytes, packed in one parcel per chunk of texts and bucket.
-    Shortened signatures can only raise false suspicion.
+    costs nothing, and so no partner in that band. Only the others are ``suspect_at_home`` or
+    ``suspect_as_guest``. As this pass covers the whole corpus, a signature travels as six bytes, in
+    one parcel per chunk of texts and bucket. Shortening it can only raise false suspicion.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pack = partial(_pack, likeness, n_bytes // _TEXT_BYTES_PER_BUCKET + 1)
@@ -140,21 +141,20 @@ def sieve(docs: DataFrame, likeness: Likeness, save: Callable[[DataFrame], DataF
         parcels = packed.where(F.col("parcel").isNotNull()).select("chunk", "parcel.*")
         shared = (
             parcels.groupBy("bucket")
+            .applyInArrow(_find_shared, "chunk long, visits binary")
+            .groupBy("chunk")
             .applyInArrow(_count_shared, "chunk long, row long, at_home long, as_guest long")
-            .groupBy("chunk", "row")
-            .agg(F.sum("at_home").alias("at_home"), F.sum("as_guest").alias("as_guest"))
         )
         rows = packed.select("chunk", "document.*").where(F.col("row").isNotNull())
-        shares_enough = (F.zeroifnull("at_home") >= F.col("lacks_at_home")) | (
-            F.zeroifnull("as_guest") >= F.col("lacks_as_guest")
-        )
+        at_home = (F.zeroifnull("at_home") >= F.col("lacks_at_home")) & (F.col("n_shingles") > 0)
         return save(
             rows.join(shared, ["chunk", "row"], "left").select(
                 "doc_id",
                 "text_key",
                 "n_shingles",
                 (F.shiftleft("chunk", 16) + F.col("row")).alias("node"),
-                (shares_enough & (F.col("n_shingles") > 0)).alias("suspect"),
+                at_home.alias("suspect_at_home"),
+                (F.zeroifnull("as_guest") >= F.col("lacks_as_guest")).alias("suspect_as_guest"),
             )
         )
 
@@ -206,32 +206,44 @@ def _parcels(signatures: np.ndarray, senders: np.ndarray, n_buckets: int) -> pa.
     """Cut sorted signatures by their high bits into buckets, and keep only the low 32."""
     bucket = (signatures >> 33).view(np.int64) * n_buckets >> 31
     starts = np.flatnonzero(starts_run(bucket))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
-
     return pa.record_batch(
         {
             "bucket": bucket[starts],
-            "signatures": packed(signatures.astype("<u4")),
-            "visits": packed(senders.astype("<u2")),
+            "signatures": _cut_at(starts, signatures.astype("<u4")),
+            "visits": _cut_at(starts, senders.astype("<u2")),
         }
     ).to_struct_array()
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    """For each text, how many of its signatures in this bucket came from another chunk too."""
-    signature = np.frombuffer(b"".join(parcels["signatures"].to_pylist()), "<u4")
-    sender = np.frombuffer(b"".join(parcels["visits"].to_pylist()), "<u2")
-    parcel = owners_of(offsets_of(pc.binary_length(parcels["visits"]).to_numpy() // 2))
+def _cut_at(starts: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
+
+
+def _joined(parts: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), dtype)
+
+
+def _find_shared(parcels: pa.Table) -> pa.Table:
+    """Answer each parcel with the senders who share a signature, unless only with other guests."""
+    signature, sender = _joined(parcels["signatures"], "<u4"), _joined(parcels["visits"], "<u2")
     order = np.argsort(signature)
     is_first = starts_run(signature[order])
-    shared = order[~(is_first & np.roll(is_first, -1))]
+    run = np.cumsum(is_first)
+    has_host = np.bincount(run, sender[order] % 2 == 0) > 0
+    shared = np.sort(order[has_host[run] & ~(is_first & np.roll(is_first, -1))])
     shared = shared[sender[shared] != _SEVERAL]
-    row, as_guest = np.divmod(sender[shared].astype(np.int64), 2)
-    chunk = parcels["chunk"].to_numpy()[parcel[shared]]
-    found = pa.table({"chunk": chunk, "row": row, "at_home": 1 - as_guest, "as_guest": as_guest})
-    sums = found.group_by(["chunk", "row"], use_threads=False).aggregate(
-        [("at_home", "sum"), ("as_guest", "sum")]
-    )
-    return sums.rename_columns({"at_home_sum": "at_home", "as_guest_sum": "as_guest"})
+    parcel_ends = np.cumsum(pc.binary_length(parcels["visits"]).to_numpy() // 2)
+    parcel = np.searchsorted(parcel_ends, shared, side="right")
+    starts = np.flatnonzero(starts_run(parcel))
+    chunk = parcels["chunk"].take(parcel[starts])
+    return pa.table({"chunk": chunk, "visits": _cut_at(starts, sender[shared])})
+
+
+def _count_shared(answers: pa.Table) -> pa.Table:
+    """For the texts of one chunk, how many of their signatures the buckets found elsewhere."""
+    sender = _joined(answers["visits"], "<u2")
+    counts = np.bincount(sender, minlength=(int(sender.max()) | 1) + 1).reshape(-1, 2)
+    row = np.flatnonzero(counts.any(axis=1))
+    at_home, as_guest = counts[row].T
+    chunk = np.full(len(row), answers["chunk"][0].as_py())
+    return pa.table({"chunk": chunk, "row": row, "at_home": at_home, "as_guest": as_guest})
