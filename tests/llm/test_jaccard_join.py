@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import hashlib
 import random
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, with_words_replaced
 from tickloom.llm import jaccard_join
-from tickloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tickloom.llm.jaccard_join import drop_near_duplicates, linked_texts, near_duplicate_groups
 from tickloom.llm.universe import Likeness, band_signature
 from tickloom.runtime.scratch import written
 
@@ -73,6 +74,17 @@ def test_other_threshold_and_width_without_any_broadcast(cramped_spark):
     assert_exact(cramped_spark, list(enumerate(texts)), Likeness(percent=60, width=1))
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    crowd = [with_words_replaced(prose(7, 90), n, prose(n, n % 4).split()) for n in range(40)]
+    sets = {hashlib.sha256(text.encode()).digest()[:16]: shingles(text, 5) for text in crowd}
+    expected = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(sets), 2)
+        if are_alike(sets[one], sets[other], 75)
+    ]
+    assert_same_rows(linked_texts(documents(spark, enumerate(crowd)), block_shingles=900), expected)
+
+
 def test_allocation_keeps_every_link_and_passes_over_a_shared_passage(spark):
     footer = prose(0, 40)
     texts = [*borderline_texts(), *(f"{prose(seed, 60)} {footer}" for seed in range(1, 41))]

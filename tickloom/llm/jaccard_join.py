@@ -6,7 +6,7 @@
    have, so that it has to probe the shortest lists.
 4. The texts of a probed list meet in tiles of bounded size, which compare the real shingles.
 
-Pairs never become rows, and texts that are known to be connected are not compared again.
+Candidates never become rows, and for groups, texts that are already connected are not compared.
 """
 
 from collections import defaultdict
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import chunks
@@ -45,26 +45,32 @@ def near_duplicate_groups(
     empty table gives an empty result. ``block_shingles`` bounds what a task holds, not the result.
     """
     with working_tables(docs.sparkSession) as save:
-        rows = sieve(docs, likeness, save)
-        distinct = save(
-            rows.groupBy("text_key", "n_shingles").agg(
-                F.min("node").alias("node"),
-                F.min("doc_id").alias("first_id"),
-                F.bool_or("suspect_at_home").alias("at_home"),
-                F.bool_or("suspect_as_guest").alias("as_guest"),
-            )
-        )
-        suspects = distinct.where("at_home OR as_guest").drop("first_id", "at_home")
-        texts = save(
-            docs.select(text_key("text").alias("text_key"), "text")
-            .join(broadcast_if_small(suspects), "text_key")
-            .drop("text_key")
-            .dropDuplicates(["node"])
-        )
+        rows, distinct, texts = _suspects(docs, likeness, save)
         roots = _connect(_postings(texts, likeness, save), texts, likeness, block_shingles, save)
         return written(_name_components(rows, _with_root(distinct, roots)))
 
 
+def linked_texts(
+    docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = 60_000
+) -> DataFrame:
+    """Every link between two different texts, once: ``text_key, other_key, similarity``.
+
+    A document has the ``corpus.text_key`` of its text, so copies are not expanded. A crowd of near
+    copies has links by its square; :func:`near_duplicate_groups` does not pay for those.
+    """
+    with working_tables(docs.sparkSession) as save:
+        _, distinct, texts = _suspects(docs, likeness, save)
+        placed = _place(_unconnected(_postings(texts, likeness, save)), texts, block_shingles, save)
+        links = _tiles(save(placed.withColumn("put_off", F.lit(False))), texts).applyInArrow(
+            lambda tile: _Tile(tile, likeness).links(), "node long, other long, similarity double"
+        )
+        keys = distinct.select("node", "text_key")
+        named = links.distinct().join(keys, "node").join(keys.toDF("other", "other_key"), "other")
+        ends = F.least("text_key", "other_key"), F.greatest("text_key", "other_key")
+        ordered = named.select(*ends, "similarity").toDF("text_key", "other_key", "similarity")
+        return written(ordered)
+
+
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row, with all its columns, for each group of :func:`near_duplicate_groups`."""
     keys = ["doc_id", "text_key"]
@@ -73,6 +79,29 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return join_null_safe(keyed, firsts, keys).dropDuplicates(keys).select("row.*")
 
 
+def _suspects(
+    docs: DataFrame, likeness: Likeness, save: Save
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sieved rows, a ``node`` for each distinct text, and the texts that may have a partner."""
+    rows = sieve(docs, likeness, save)
+    distinct = save(
+        rows.groupBy("text_key", "n_shingles").agg(
+            F.min("node").alias("node"),
+            F.min("doc_id").alias("first_id"),
+            F.bool_or("suspect_at_home").alias("at_home"),
+            F.bool_or("suspect_as_guest").alias("as_guest"),
+        )
+    )
+    suspects = distinct.where("at_home OR as_guest").drop("first_id", "at_home")
+    texts = save(
+        docs.select(text_key("text").alias("text_key"), "text")
+        .join(broadcast_if_small(suspects), "text_key")
+        .drop("text_key")
+        .dropDuplicates(["node"])
+    )
+    return rows, distinct, texts
+
+
 def _postings(texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
     """``list, node, probes``: the lists that each text probes, and those in which it is found.
 
@@ -174,10 +203,15 @@ def _connect(
     The second pass takes the pairs that this put off, except those within the largest component
     of their list, so a crowd of near copies costs in proportion to its size.
     """
-    alone = postings.withColumns({"root": F.col("node"), "component_size": F.lit(0)})
-    placed = _place(alone, texts, block_shingles, save)
+
+    def verify(placed: DataFrame) -> DataFrame:
+        return _tiles(placed, texts).applyInArrow(
+            lambda tile: _Tile(tile, likeness).stars(), "node long, root long"
+        )
+
+    placed = _place(_unconnected(postings), texts, block_shingles, save)
     placed = save(placed.withColumn("put_off", F.col("shard") > 0))
-    roots = _components(save(_verified_links(placed, texts, likeness)))
+    roots = _components(save(verify(placed)))
 
     waiting = placed.where("put_off").select("list", "node", "probes")
     if waiting.isEmpty():
@@ -185,10 +219,14 @@ def _connect(
     members = roots.union(roots.select("root", "root").distinct())
     sized = with_group_aggregates(members, ["root"], component_size=F.count("*"))
     placed = _place(save(_with_root(waiting, sized)), texts, block_shingles, save)
-    links = _verified_links(save(placed.withColumn("put_off", F.col("inside"))), texts, likeness)
+    links = verify(save(placed.withColumn("put_off", F.col("inside"))))
     return _components(save(links.union(roots)))
 
 
+def _unconnected(postings: DataFrame) -> DataFrame:
+    return postings.withColumns({"root": F.col("node"), "component_size": F.lit(0)})
+
+
 def _place(postings: DataFrame, texts: DataFrame, block_shingles: int, save: Save) -> DataFrame:
     """Keep the lists that can still link something, and give each text a ``block``.
 
@@ -228,8 +266,8 @@ def _place(postings: DataFrame, texts: DataFrame, block_shingles: int, save: Sav
     )
 
 
-def _verified_links(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare each text with the others in the lists that it probes, unless both are put off."""
+def _tiles(placed: DataFrame, texts: DataFrame) -> GroupedData:
+    """Let each text meet the others in the lists that it probes, unless both are put off."""
     accepts = F.explode(F.array(F.lit(False), ~F.col("put_off")))
     hosts = placed.select(
         "list",
@@ -245,7 +283,6 @@ def _verified_links(placed: DataFrame, texts: DataFrame, likeness: Likeness) ->
         .agg(F.collect_list("list").alias("lists"))
         .join(texts.select("node", F.col("text").cast("binary")), "node")
         .groupBy("probing", "probed")
-        .applyInArrow(lambda tile: _link_tile(tile, likeness), "node long, root long")
     )
 
 
@@ -272,30 +309,51 @@ class _Forest:
         return pa.table({"node": pa.array(nodes, pa.int64()), "root": pa.array(roots, pa.int64())})
 
 
-def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """Check a tile's candidates on their words, not their hashes; return what they connect."""
-    rows = tile.to_pylist()
-    numbers: dict[tuple[bytes, ...], int] = {}
-    sets, roots, members = {}, {}, defaultdict(list)
-    for row in rows:
-        if row["node"] not in sets:
-            words = row["text"].lower().split()
-            shingles = zip(*(words[lag:] for lag in range(min(likeness.width, len(words)))))
-            sets[row["node"]] = {numbers.setdefault(shingle, len(numbers)) for shingle in shingles}
-            roots[row["node"]] = row["root"]
-        if not row["probes"]:
-            for key in row["lists"]:
-                members[key].append(row["node"])
-
-    forest = _Forest()
-    for row in filter(lambda row: row["probes"], rows):
-        own = sets[row["node"]]
-        for other in set().union(*(members[key] for key in row["lists"])):
-            if forest.root(row["root"]) != forest.root(roots[other]):
-                common = len(own & sets[other])
-                if 100 * common >= likeness.percent * (len(own) + len(sets[other]) - common):
-                    forest.join(row["root"], roots[other])
-    return forest.stars()
+class _Tile:
+    """The candidates between two blocks, which are checked on their words and not their hashes."""
+
+    def __init__(self, tile: pa.Table, likeness: Likeness):
+        self._percent = likeness.percent
+        self._sets, self._roots, self._probes, self._members = {}, {}, {}, defaultdict(list)
+        numbers: dict[tuple[bytes, ...], int] = {}
+        for row in tile.to_pylist():
+            node = row["node"]
+            if node not in self._sets:
+                words = row["text"].lower().split()
+                shingles = zip(*(words[lag:] for lag in range(min(likeness.width, len(words)))))
+                self._sets[node] = {numbers.setdefault(each, len(numbers)) for each in shingles}
+                self._roots[node] = row["root"]
+            if row["probes"]:
+                self._probes[node] = row["lists"]
+            else:
+                for key in row["lists"]:
+                    self._members[key].append(node)
+
+    def stars(self) -> pa.Table:
+        """``node, root`` for what the tile's links connect."""
+        forest = _Forest()
+        for node, other in self._candidates():
+            ends = forest.root(self._roots[node]), forest.root(self._roots[other])
+            if ends[0] != ends[1] and self._similarity(node, other):
+                forest.join(*ends)
+        return forest.stars()
+
+    def links(self) -> pa.Table:
+        pairs = {(min(pair), max(pair)) for pair in self._candidates()}
+        rated = ({"node": a, "other": b, "similarity": self._similarity(a, b)} for a, b in pairs)
+        schema = pa.schema({"node": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
+        return pa.Table.from_pylist([link for link in rated if link["similarity"]], schema)
+
+    def _candidates(self) -> Iterator[tuple[int, int]]:
+        for node, lists in self._probes.items():
+            for other in set().union(*(self._members[key] for key in lists)) - {node}:
+                yield node, other
+
+    def _similarity(self, node: int, other: int) -> float | None:
+        """The Jaccard similarity, if it makes a link."""
+        common = len(self._sets[node] & self._sets[other])
+        either = len(self._sets[node]) + len(self._sets[other]) - common
+        return common / either if 100 * common >= self._percent * either else None
 
 
 def _components(links: DataFrame) -> DataFrame:
