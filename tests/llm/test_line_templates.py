@@ -67,5 +67,11 @@ def test_first_text_and_its_copies_can_keep_their_lines(spark):
     assert_same_rows(result.select("doc_id", "text"), [(0, page(0)), (9, page(0)), *others])
 
 
+def test_text_of_very_many_lines_stays_linear_under_a_later_filter(spark):
+    rows = [(n, str(n) + "\nshort line\nAll rights reserved." * 40_000) for n in range(5)]
+    result = drop_recurring_lines(written(documents(spark, rows))).where("text != ''")
+    assert [row.n_lines_dropped for row in result.collect()] == [40_000] * 5
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()

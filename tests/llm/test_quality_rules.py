@@ -51,6 +51,11 @@ def test_compiled_rules_agree_with_reading_them_on_odd_rows(spark, model):
     assert rows[0][1:] == rows[1][1:] and rows[6].n_words == 60_000
 
 
+def test_long_text_stays_linear_under_a_filter_on_its_statistics(spark):
+    measured = text_statistics(written(documents(spark, odd_rows())), "doc_id")
+    assert measured.where("distinct_pair_share > 0").count() == len(odd_rows()) - 3
+
+
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 1), (2, 1)], 0.9, 1)])
 def test_too_few_labels_give_one_score_to_all(spark, labels, low, high):
     docs = documents(spark, [(number, text_of(number)) for number in range(4)])

@@ -1,6 +1,7 @@
 """What the corpus operators share: the tables, keys for texts, and samples of bounded size."""
 
 import pickle
+from collections.abc import Callable
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,15 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it.
+
+    A column of its own is not enough: the optimizer may copy its expression into a lambda, where
+    it is computed again for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 

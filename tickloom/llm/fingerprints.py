@@ -7,7 +7,6 @@ comparison discounts the matches that this causes by chance (Li and König, 2010
 """
 
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
-from tickloom.llm.corpus import or_empty
+from tickloom.llm.corpus import let, or_empty
 
 _WORD_BITS = 32
 _WORD_DIGITS = _WORD_BITS // 4
@@ -45,35 +44,30 @@ class MinHash:
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\S+"), 0)
         hashed = F.transform(words, lambda word: F.xxhash64(word))
         steps = (self._sorted_shingles, self._minima, self._densify, self._pack)
-        return reduce(_let, steps, hashed)
+        return reduce(let, steps, hashed)
 
     def likeness(self, fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
         """The estimated Jaccard similarity, from 0 to 1; null if either fingerprint is null."""
         lowest_bits = sum(1 << shift for shift in range(0, _WORD_BITS, self.bits))
 
-        def word(digits: ColumnOrName, number: Column) -> Column:
-            own = F.substring(digits, number * _WORD_DIGITS + 1, _WORD_DIGITS)
-            return F.conv(own, 16, 10).cast("long")
+        def words(digits: ColumnOrName) -> Column:
+            groups = F.regexp_extract_all(digits, F.lit("." * _WORD_DIGITS), 0)
+            return F.transform(groups, lambda group: F.conv(group, 16, 10).cast("long"))
 
         def count_unequal(difference: Column) -> Column:
             shifted = (F.shiftright(difference, shift) for shift in range(self.bits))
             smeared = reduce(lambda bits, more: bits.bitwiseOR(more), shifted)
             return F.bit_count(smeared.bitwiseAND(lowest_bits))
 
-        differences = F.transform(
-            self._word_numbers(), lambda at: word(fingerprint, at).bitwiseXOR(word(other, at))
-        )
+        differences = F.zip_with(words(fingerprint), words(other), lambda a, b: a.bitwiseXOR(b))
         n_unequal = F.aggregate(F.transform(differences, count_unequal), F.lit(0), operator.add)
         estimate = 1 - n_unequal / (self.n_bins * (1 - 0.5**self.bits))
-        return _let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     @property
     def _bits_within_bin(self) -> int:
         return 65 - self.n_bins.bit_length()
 
-    def _word_numbers(self) -> Column:
-        return F.sequence(F.lit(0), F.lit(self.n_bins * self.bits // _WORD_BITS - 1))
-
     def _sorted_shingles(self, words: Column) -> Column:
         """The shingle hashes in order, among them the highest value of each bin as a stopper."""
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (self.width - 1), F.lit(1)))
@@ -109,7 +103,7 @@ class MinHash:
             return F.coalesce(value, *probes, F.get(minima, donor))
 
         numbers = F.transform(minima, lambda value, at: F.when(value.isNotNull(), at))
-        return _let(
+        return let(
             F.array_compact(numbers),
             lambda filled: F.transform(minima, lambda value, at: fill(filled, value, at)),
         )
@@ -127,9 +121,5 @@ class MinHash:
             word = F.aggregate(own_bins, F.lit(0).cast("long"), append)
             return F.lpad(F.hex(word), _WORD_DIGITS, "0")
 
-        return F.lower(F.array_join(F.transform(self._word_numbers(), digits), ""))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+        numbers = F.sequence(F.lit(0), F.lit(self.n_bins // per_word - 1))
+        return F.lower(F.array_join(F.transform(numbers, digits), ""))

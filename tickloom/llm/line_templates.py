@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import text_key
+from tickloom.llm.corpus import let, text_key
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.runtime.scratch import working_tables, written
 
@@ -54,14 +54,14 @@ def drop_recurring_lines(
             recurring = recurring.where(F.col("text_key") != F.col("first_text"))
         gone = written(recurring.groupBy("text_key").agg(F.collect_set("position").alias("gone")))
 
-    lines = F.split("row.text", "\n")
+    def shorten(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
     keyed = docs.select(text_key("text").alias("text_key"), F.struct("*").alias("row"))
-    marked = keyed.join(gone, "text_key", "left").select("row", "gone", lines.alias("lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    shortened = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
-    row = F.col("row").withField(
-        "text", F.when(F.isnull("gone"), F.col("row.text")).otherwise(shortened)
-    )
+    marked, text = keyed.join(gone, "text_key", "left"), F.col("row.text")
+    shortened = F.when(F.isnull("gone"), text).otherwise(let(F.split(text, "\n"), shorten))
+    row = F.col("row").withField("text", shortened)
     row = row.withField("n_lines_dropped", F.zeroifnull(F.array_size("gone")))
     return marked.select(row.alias("row")).select("row.*")
 

@@ -73,7 +73,7 @@ def text_statistics(docs: DataFrame, keep: str) -> DataFrame:
         F.split(text, "\n").alias("lines"),
     )
     n_chars, n_words, n_lines = F.col("n_chars"), F.size("words"), F.size("lines")
-    word_pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    word_pairs = F.zip_with("words", F.slice("words", 2, n_words), lambda a, b: F.xxhash64(a, b))
     short_words = F.filter("words", lambda word: F.length(word) <= 3)
     ended_lines = F.filter("lines", lambda line: F.rtrim(line).endswith("."))
 
