@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import chunks, hash_strings, owners_of, split_words
 from tickloom.llm.centroids import fit_centres
 from tickloom.llm.corpus import bounded_sample, or_empty
+from tickloom.runtime.scratch import staged
 
 _N_FEATURES = 256
 
@@ -28,7 +29,8 @@ def with_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 4000) ->
     lang = or_empty(F.col("lang").cast("string"))
     texts = docs.select("doc_id", "text", lang.alias("lang"))
     sample = bounded_sample(texts, sample_rows, "doc_id", "text")
-    counted = sample.mapInArrow(_sample_counts, "lang string, counts array<long>").toArrow()
+    with staged(sample.mapInArrow(_sample_counts, "lang string, counts array<long>")) as saved:
+        counted = saved.toArrow()
     languages = counted["lang"].combine_chunks().dictionary_encode()
     counts = pc.list_flatten(counted["counts"]).to_numpy().reshape(-1, _N_FEATURES)
     names, codes = languages.dictionary, languages.indices.to_numpy()
