@@ -8,9 +8,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.runtime.files import Files
+from tickloom.settings import applied
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WHILE_WRITING = {
+    # The table takes the place of the shuffle files behind it, so they can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the heap, and once more in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+# Narrow rows compress so well that a usual row group is too much for the task that reads it.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,13 +77,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a table, and free the shuffle files behind it at once since it takes their place."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(folder)
-    finally:
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with applied(rows.sparkSession, _WHILE_WRITING):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,6 +1,7 @@
 """The library's tuning knobs, read from the Spark session, and a session suited to its jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import SparkConf
@@ -58,3 +59,17 @@ def start_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
         conf.setIfMissing(key, value)
     conf.setAll(list((overrides or {}).items()))
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+@contextmanager
+def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session ``settings`` during the block, and put back those that this changed."""
+    before = {key: spark.conf.get(key) for key in settings}
+    changed = [key for key in settings if before[key] != settings[key]]
+    try:
+        for key in changed:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in changed:
+            spark.conf.set(key, before[key])

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.settings import applied
+
 log = logging.getLogger(__name__)
 
 _REPORT_EVERY_S = 5
@@ -51,12 +53,6 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they can be put back at once.
-        before = {key: self.spark.conf.get(key) for key in self.settings}
-        try:
-            for key, value in self.settings.items():
-                self.spark.conf.set(key, value)
+        with applied(self.spark, self.settings):
             writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
             return writer.trigger(**trigger).start()
-        finally:
-            for key, value in before.items():
-                self.spark.conf.set(key, value)
