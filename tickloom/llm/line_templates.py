@@ -90,16 +90,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     return keyed.select("doc_id", "text_key", each)
 
 
-def _tokens(line: Column) -> Column:
-    masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)
-    return F.regexp_extract_all(F.when(line.rlike(r"\d"), masked).otherwise(line), F.lit(r"\S+"), 0)
+def _masked(line: Column) -> Column:
+    """The tokens of a line with one space between them, and wildcards for those with a digit."""
+    spaced = F.regexp_replace(line, r"\s++", " ")
+    masked = F.regexp_replace(spaced, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)
+    needs_it = line.rlike(r"[0-9\t-\r]") | line.contains("  ")
+    return F.trim(F.when(needs_it, masked).otherwise(line))
 
 
 def _with_tokens(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``tokens`` of the lines that ``wanted`` names by ``text_key, position``."""
     found = _lines(docs).drop("doc_id").join(broadcast_if_small(wanted), ["text_key", "position"])
     once = found.drop("text_key", "position").distinct()
-    return once.withColumn("tokens", _tokens(F.col("line"))).drop("line")
+    return once.withColumn("tokens", F.split(_masked(F.col("line")), " ")).drop("line")
 
 
 def _recurring_lines(
@@ -110,15 +113,15 @@ def _recurring_lines(
     A variant is a distinct sequence of masked tokens. Only hashes of lines are shuffled, except
     for the variants of leaves that are busy enough to hold a recurring template.
     """
-    tokenised = _lines(docs).withColumn("tokens", _tokens(F.col("line")))
-    n_tokens = F.size("tokens")
-    parsed = tokenised.select(
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    masked = _lines(docs).withColumn("line", _masked(F.col("line")))
+    parsed = masked.withColumn("n_tokens", n_spaces + (F.col("line") != "").cast("int")).select(
         "doc_id",
         "text_key",
         "position",
-        n_tokens.alias("n_tokens"),
-        F.xxhash64(n_tokens, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        F.xxhash64("tokens").alias("variant"),
+        "n_tokens",
+        F.xxhash64("n_tokens", F.substring_index("line", " ", tree.leading_tokens)).alias("leaf"),
+        F.xxhash64("line").alias("variant"),
     )
     lines = save(parsed).where(F.col("n_tokens") >= max(tree.min_tokens, 1))
 
