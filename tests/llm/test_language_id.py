@@ -35,7 +35,7 @@ def count_phrases_slowly(text, sample):
     n_phrases, phrase = 0, ""
     for place, char in enumerate(spelt):
         phrase += char
-        if place % STRETCH == 0 or phrase not in known:
+        if place == 0 or phrase not in known:
             n_phrases, phrase = n_phrases + 1, char
     return n_phrases
 
@@ -47,6 +47,15 @@ def test_phrases_are_the_longest_substrings_of_the_sample():
     assert LanguageModel(samples).count_phrases(texts).tolist() == expected
 
 
+def test_phrases_run_on_across_stretches_and_never_across_texts():
+    samples = {"long": prose(1, 400), "periodic": "a" * 7 + "bc" * 50}
+    around_the_edge = ["a" * (STRETCH + extra) for extra in range(-4, 2)]
+    texts = [samples["long"], "a" * 9 * STRETCH, "bc" * 4 * STRETCH, *around_the_edge]
+    expected = [[count_phrases_slowly(text, own) for own in samples.values()] for text in texts]
+    assert expected[0][0] == 1
+    assert LanguageModel(samples).count_phrases(texts).tolist() == expected
+
+
 def test_unseen_texts_get_their_language_also_if_it_is_rare(spark, model):
     unseen = labelled(spark, range(400, 600))
     guessed = identify_languages(unseen, model).join(unseen, "doc_id")

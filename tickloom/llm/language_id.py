@@ -21,8 +21,8 @@ from tickloom.llm.corpus import broadcast_model, draw
 
 UNDETERMINED = "und"
 
-# Texts are parsed in stretches of so many symbols side by side, and a phrase ends with its stretch.
-STRETCH = 256
+# Texts are parsed in stretches of so many symbols side by side, each after a short run-up.
+STRETCH, _RUN_UP = 256, 64
 
 _PADDING, _GAP, _UNKNOWN_LETTER, _FIRST_LETTER = range(4)
 _MAX_COLUMNS = 64
@@ -65,14 +65,36 @@ class SuffixAutomaton:
         return table.ravel()
 
     def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of ``stretches``."""
-        table = self._table
-        state = np.full(stretches.shape[1], len(table) - self._width, np.int32)
-        n_phrases = np.zeros(stretches.shape[1], np.int16)
+        """How many phrases begin in each column, if the columns are read one after the other.
+
+        The last column must end in padding. Parses from different starts soon fall into step, so a
+        run-up nearly always finds the state in which a column starts. Where it does not, as in
+        periodic text, the column is parsed once more.
+        """
+        outside = np.full(stretches.shape[1], len(self._table) - self._width, np.int32)
+        _, guessed_ends = self._parse_all(stretches[-_RUN_UP:], outside)
+        starts = np.roll(guessed_ends, 1)
+        n_phrases, ends = self._parse_all(stretches, starts)
+        for at in np.flatnonzero(starts != np.roll(ends, 1)):
+            while at < len(starts) and starts[at] != ends[at - 1]:
+                starts[at] = ends[at - 1]
+                n_phrases[at], ends[at] = self._parse_one(stretches[:, at], int(starts[at]))
+                at += 1
+        return n_phrases
+
+    def _parse_all(self, stretches: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_phrases = np.zeros(len(state), np.int16)
         for symbols in stretches:
-            state = table.take(state + self._column.take(symbols))
+            state = self._table.take(state + self._column.take(symbols))
             n_phrases += state < self._width**2
-        return n_phrases
+        return n_phrases, state
+
+    def _parse_one(self, symbols: np.ndarray, state: int) -> tuple[int, int]:
+        table, n_opening, n_phrases = memoryview(self._table), self._width**2, 0
+        for column in self._column[symbols].tolist():
+            state = table[state + column]
+            n_phrases += state < n_opening
+        return n_phrases, state
 
 
 class LanguageModel:
@@ -95,7 +117,7 @@ class LanguageModel:
     def count_phrases(self, texts: list[str | None]) -> np.ndarray:
         """The number of phrases, with a row for each text and a column for each language."""
         spelt = [self._spell(text or "") for text in texts]
-        first = offsets_of([math.ceil(len(symbols) / STRETCH) for symbols in spelt])
+        first = offsets_of([len(symbols) // STRETCH + 1 for symbols in spelt])
         padded = np.full(first[-1] * STRETCH, _PADDING, np.uint16)
         for start, symbols in zip(first * STRETCH, spelt):
             padded[start : start + len(symbols)] = symbols
