@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import pytest
 
@@ -32,8 +33,13 @@ VALID = {
 INVALID = (
     *("4111111111111112", "DE88370400440532013000", "192.0.2.256", "1.2.3.4.5", "666-05-1120"),
     *("2023-02-29", "1776-07-04", "Version 2.0.", "ab4111111111111111", "0.4111111111111111"),
-    "name@host",
+    *("name@host", "password: required", "token = 12", "commit 0123456789abcdef0123456789abcdef"),
 )
+SECRETS = {
+    'token = "{}"': "0123456789abcdef0123456789abcdef01234567",
+    "export MADE_UP_API_KEY={}": "Made-Up_key+42/xyz",
+    '{{"password": "{}"}}': "madeup123.madeup456",
+}
 
 
 def pseudonym(value: str) -> str:
@@ -63,6 +69,22 @@ def test_value_that_fails_its_check_stays(value):
     assert rewrite_text(value, FORWARD) == (value, [])
 
 
+@pytest.mark.parametrize(("line", "secret"), SECRETS.items())
+def test_assigned_secret_is_replaced_and_its_name_stays(line, secret):
+    hidden, [(kind, start, end)] = rewrite_text(line.format(secret), FORWARD)
+    image = hidden[start:end]
+    assert kind == "secret" and image != secret and hidden == line.format(image)
+    assert [char in string.hexdigits for char in image] == [c in string.hexdigits for c in secret]
+    assert pseudonym(f"Secret: {secret}.") == f"Secret: {image}."
+    assert rewrite_text(hidden, BACKWARD)[0] == line.format(secret)
+
+
+def test_very_long_secret_is_replaced_to_its_end():
+    text = "token=" + "0123456789abcdef" * 4000
+    assert "0123456789abcdef" not in pseudonym(text)
+    assert rewrite_text(pseudonym(text), BACKWARD)[0] == text
+
+
 def test_one_value_stays_linked_across_notations():
     year, month, day = pseudonym("2024-02-29").split("-")
     assert pseudonym("29.02.2024 02/29/2024") == f"{day}.{month}.{year} {month}/{day}/{year}"
@@ -74,8 +96,9 @@ def test_one_value_stays_linked_across_notations():
 
 def test_any_jumble_of_values_comes_back():
     chance = random.Random(0)
-    for _ in range(1500):
-        values = chance.choices([*VALID, *INVALID, "7", "word"], k=4)
+    assigned = [line.format(secret) for line, secret in SECRETS.items()]
+    for _ in range(2500):
+        values = chance.choices([*VALID, *INVALID, *assigned, "token=", "7", "word"], k=4)
         text = "".join(value + chance.choice(["", " ", " ", "\n", ".", "-"]) for value in values)
         assert rewrite_text(pseudonym(text), BACKWARD)[0] == text
 

@@ -7,8 +7,9 @@ different values never share one. No table of values is needed, and nothing is s
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +26,7 @@ _RESULT = pa.struct({"text": pa.string(), "spans": _SPANS})
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+_SECRET_BLOCK_CHARS = 256
 
 # A character of an address is replaced by one from the same alphabet.
 _ALPHABETS = (
@@ -36,14 +38,22 @@ _ALPHABETS = (
 )
 _ALPHABET_OF = {char: letters for letters in _ALPHABETS for char in letters + letters.upper()}
 
+# In a secret, hexadecimal digits stay hexadecimal.
+_SECRET_ALPHABET_OF = {
+    char: letters
+    for letters in (string.digits, "abcdef", "ghijklmnopqrstuvwxyz")
+    for char in letters + letters.upper()
+}
+
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Each row of ``docs`` with pseudonyms in ``text``, and their ``spans`` in code points.
 
     The kinds are e-mail addresses, IBANs, card numbers, IPv4 addresses, US social security numbers,
-    dates from 1900 to 2099 and phone numbers. What fails its check, such as a number with a wrong
-    check digit, stays. Texts keep their length; null and empty ones stay as they are, without
-    spans. Every row is treated alone, and all other columns stay, but for an earlier ``spans``.
+    dates from 1900 to 2099, phone numbers, and secrets with a digit that are assigned to a name
+    such as ``token`` or ``password``. What fails its check, such as a number with a wrong check
+    digit, stays. Texts keep their length; null and empty ones stay as they are, without spans.
+    Every row is treated alone, and all other columns stay, but for an earlier ``spans``.
     """
     return _rewrite_texts(docs, Feistel(key))
 
@@ -79,9 +89,10 @@ def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
         line_start = text.rfind("\n", 0, hint.start()) + 1
         line_end = text.find("\n", hint.start()) + 1 or len(text)
         for match in _CANDIDATE.finditer(text, line_start, line_end):
-            if pseudonym := _KINDS[match.lastgroup][1](match[0], cipher):
-                pieces += [text[copied : match.start()], pseudonym]
-                spans.append((match.lastgroup, *match.span()))
+            kind = match.lastgroup
+            if pseudonym := _KINDS[kind].permute(match[kind], cipher):
+                pieces += [text[copied : match.start(kind)], pseudonym]
+                spans.append((kind, *match.span(kind)))
                 copied = match.end()
     return "".join([*pieces, text[copied:]]), spans
 
@@ -96,13 +107,15 @@ def _with_digits(value: str, digits: Iterable[str]) -> str:
     return re.sub("[0-9]", lambda _: next(supply), value)
 
 
-def _scramble(value: str, cipher: Feistel, tweak: str) -> str:
+def _scramble(
+    value: str, cipher: Feistel, tweak: str, alphabet_of: Mapping[str, str] = _ALPHABET_OF
+) -> str:
     """Permute the letters and digits of ``value`` together, keeping case and all other signs."""
-    chars = [char.lower() for char in value if char in _ALPHABET_OF]
-    images = iter(cipher.permute_fields(chars, [_ALPHABET_OF[char] for char in chars], tweak))
+    chars = [char.lower() for char in value if char in alphabet_of]
+    images = iter(cipher.permute_fields(chars, [alphabet_of[char] for char in chars], tweak))
 
     def image(char: str) -> str:
-        if char not in _ALPHABET_OF:
+        if char not in alphabet_of:
             return char
         return next(images).upper() if char.isupper() else next(images)
 
@@ -181,30 +194,59 @@ def _phone(value: str, cipher: Feistel) -> str | None:
     return _with_digits(value, digits[:n_kept] + _scramble(digits[n_kept:], cipher, "phone"))
 
 
+def _secret(value: str, cipher: Feistel) -> str | None:
+    """A word without a digit is taken for prose. Long secrets are permuted block by block."""
+    if not _digits(value):
+        return None
+    return "".join(
+        _scramble(value[at : at + _SECRET_BLOCK_CHARS], cipher, f"secret/{at}", _SECRET_ALPHABET_OF)
+        for at in range(0, len(value), _SECRET_BLOCK_CHARS)
+    )
+
+
 def _standing_alone(pattern: str) -> str:
     """``pattern`` in ASCII digits, where it is not part of a longer word or number."""
     return rf"(?<!\w)(?<!\d[-./])(?a:{pattern})(?!\w)(?![-./]\d)"
 
 
-_KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?!\w)", _email),
-    "iban": (
-        _standing_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
+class _Kind(NamedTuple):
+    """Values that match ``pattern`` where ``lead`` comes right before them."""
+
+    permute: Callable[[str, Feistel], str | None]
+    pattern: str
+    lead: str = ""
+
+
+_KINDS = {
+    "email": _Kind(
+        _email, r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?!\w)"
+    ),
+    "iban": _Kind(
         _iban,
+        _standing_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
+    ),
+    "card": _Kind(
+        _card, _standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
     ),
-    "card": (_standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
-    "ipv4": (r"(?<!\w)(?<!\d\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w)(?!\.\d)", _ipv4),
-    "ssn": (_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "date": (_standing_alone(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"), _date),
-    "phone": (
+    "ipv4": _Kind(_ipv4, r"(?<!\w)(?<!\d\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w)(?!\.\d)"),
+    "ssn": _Kind(_ssn, _standing_alone(r"\d{3}-\d\d-\d{4}")),
+    "date": _Kind(_date, _standing_alone(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}")),
+    "phone": _Kind(
+        _phone,
         _standing_alone(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
             r"|\+\d{8,15}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]\d{1,8}){1,5}"
         ),
-        _phone,
+    ),
+    "secret": _Kind(
+        _secret,
+        r"(?a:[\w+/-]{8,}+(?:\.[\w+/-]++)*+)",
+        lead=r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? *+[=:] *+["']?""",
     ),
 }
-_CANDIDATE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in _KINDS.items()))
+_CANDIDATE = re.compile(
+    "|".join(f"{kind.lead}(?P<{name}>{kind.pattern})" for name, kind in _KINDS.items())
+)
 
 # Only lines with one of these are searched.
 _HINT = re.compile("[0-9@]")
