@@ -31,6 +31,9 @@ Save = Callable[[DataFrame], DataFrame]
 # What a text weighs in a block besides its shingles, which bounds the pairs of a tile.
 _TEXT_WEIGHT = 100
 
+# While texts are indexed, they take about forty times their own size.
+_INDEX_CHUNK_BYTES = 1 << 19
+
 
 def near_duplicate_groups(
     docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = 60_000
@@ -134,7 +137,7 @@ def _index_entries(
     text's shingles crowd into too few segments, it probes a list of its whole band.
     """
     for batch in batches:
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], _INDEX_CHUNK_BYTES):
             rows = batch[chunk]
             visits = likeness.visits(rows["text"], rows["as_guest"].to_numpy(zero_copy_only=False))
             nodes = rows["node"].to_numpy()[visits.row]

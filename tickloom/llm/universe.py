@@ -228,9 +228,10 @@ def _find_shared(parcels: pa.Table) -> pa.Table:
     signature, sender = _joined(parcels["signatures"], "<u4"), _joined(parcels["visits"], "<u2")
     order = np.argsort(signature)
     is_first = starts_run(signature[order])
-    run = np.cumsum(is_first)
+    is_repeated = ~(is_first & np.roll(is_first, -1))
+    order, run = order[is_repeated], np.cumsum(is_first[is_repeated])
     has_host = np.bincount(run, sender[order] % 2 == 0) > 0
-    shared = np.sort(order[has_host[run] & ~(is_first & np.roll(is_first, -1))])
+    shared = np.sort(order[has_host[run]])
     shared = shared[sender[shared] != _SEVERAL]
     parcel_ends = np.cumsum(pc.binary_length(parcels["visits"]).to_numpy() // 2)
     parcel = np.searchsorted(parcel_ends, shared, side="right")
