@@ -31,6 +31,9 @@ from tickloom.runtime.scratch import staged, written
 _MAX_COMMON_WORD_BYTES = 32
 _CHUNK_BYTES = 4 << 20
 
+# A task that splices and then decodes has a worker for each, so both take small steps.
+_CHUNK_RANK_BYTES, _CHUNK_IDS = 1 << 17, 1 << 18
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -174,7 +177,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def spell(ids: pa.Array) -> pa.Array:
         known, pieces = (column.combine_chunks() for column in table.value.columns)
         lengths, texts = pc.list_value_length(ids).fill_null(0).to_numpy(), []
-        for chunk in chunks_of(lengths, _CHUNK_BYTES // 4):
+        for chunk in chunks_of(lengths, _CHUNK_IDS):
             joined = pieces.take(pc.index_in(ids[chunk].flatten(), known)).fill_null(b"")
             by_text = pa.ListArray.from_arrays(offsets_of(lengths[chunk]), joined)
             texts.append(pc.binary_join(by_text, b""))
@@ -267,7 +270,7 @@ def _splice(common: Broadcast, batches: Batches) -> Batches:
     by_rank = common.value["ids"].combine_chunks()
     no_ids = pa.array([[]], by_rank.type)
     for batch in batches:
-        for chunk in chunks(batch["ranks"], max_bytes=1 << 19):
+        for chunk in chunks(batch["ranks"], _CHUNK_RANK_BYTES):
             rows = batch[chunk]
             slots, offsets = _from_varints(rows["ranks"])
             rare = rows["rare"].flatten()
