@@ -23,7 +23,7 @@ def page(number: int) -> str:
 
 
 def remainder(number: int) -> str:
-    return f"{prose(100 + number, 12)}\n\nThank you"
+    return f"{prose(100 + number, 12)}\n"
 
 
 def test_fields_are_generalised_and_templates_of_one_leaf_stay_apart(spark):
@@ -34,6 +34,7 @@ def test_fields_are_generalised_and_templates_of_one_leaf_stay_apart(spark):
             ("Posted by <*> in the general forum", 6),
             ("Connection from <*> closed by user <*>", 6),
             ("Connection from <*> opened for user <*>", 6),
+            ("Thank you", 6),
             ("All rights reserved.", 6),
         ],
     )
@@ -45,6 +46,12 @@ def test_variants_follow_their_template_into_a_more_frequent_one(spark):
     assert_same_rows(recurring_templates(docs), [("k k <*> b c <*> <*>", 7)])
 
 
+def test_short_lines_go_if_they_recur_and_blank_ones_stay(spark):
+    rows = [(n, f"Advertisement\n{name}\n\n \nRead more\nPage {n}") for n, name in enumerate(NAMES)]
+    result = drop_recurring_lines(documents(spark, rows)).select("text", "n_lines_dropped")
+    assert_same_rows(result, [(f"{name}\n\n ", 3) for name in NAMES])
+
+
 def test_recurring_lines_go_and_all_else_is_untouched(any_spark):
     copies = [(20 + number, "one text that was copied a lot") for number in range(9)]
     same_start = [(40 + number, f"It is {prose(number, 5)}") for number in range(9)]
@@ -56,7 +63,7 @@ def test_recurring_lines_go_and_all_else_is_untouched(any_spark):
     assert stays_in_the_jvm(plan_of(result))
     cleaned = [*((number, remainder(number)) for number in range(6)), (6, "")]
     expected = rows_of(documents(any_spark, cleaned + untouched).drop("n_chars"))
-    n_dropped = [4] * 6 + [1] + [0] * len(untouched)
+    n_dropped = [5] * 6 + [1] + [0] * len(untouched)
     assert_same_rows(result.drop("n_chars"), [(*row, n) for row, n in zip(expected, n_dropped)])
 
 
@@ -68,9 +75,10 @@ def test_first_text_and_its_copies_can_keep_their_lines(spark):
 
 
 def test_text_of_very_many_lines_stays_linear_under_a_later_filter(spark):
-    rows = [(n, str(n) + "\nshort line\nAll rights reserved." * 40_000) for n in range(5)]
+    blocks = [f"\n{name} stays\nshort line\nAll rights reserved." for name in NAMES]
+    rows = [(n, str(n) + blocks[n] * 40_000) for n in range(5)]
     result = drop_recurring_lines(written(documents(spark, rows))).where("text != ''")
-    assert [row.n_lines_dropped for row in result.collect()] == [40_000] * 5
+    assert [row.n_lines_dropped for row in result.collect()] == [80_001] * 5
 
 
 def test_empty_table(spark):

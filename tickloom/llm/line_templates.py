@@ -29,13 +29,12 @@ class TemplateTree:
 
     Lines share a template if they agree in their ``leading_tokens`` and in more than the share
     ``similarity`` of the others. It recurs if ``min_texts`` different texts have it; copies of a
-    text count once. Lines with fewer than ``min_tokens`` tokens recur by chance, and always stay.
+    text count once. Lines of any length are counted; only blank ones always stay.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.5
     min_texts: int = 5
-    min_tokens: int = 3
 
 
 def drop_recurring_lines(
@@ -123,7 +122,7 @@ def _recurring_lines(
         F.xxhash64("n_tokens", F.substring_index("line", " ", tree.leading_tokens)).alias("leaf"),
         F.xxhash64("line").alias("variant"),
     )
-    lines = save(parsed).where(F.col("n_tokens") >= max(tree.min_tokens, 1))
+    lines = save(parsed).where(F.col("n_tokens") > 0)
 
     variants = save(
         lines.groupBy("leaf", "variant").agg(
