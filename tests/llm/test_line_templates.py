@@ -1,5 +1,10 @@
 """Recurring line templates. The log lines and names are made up for the tests."""
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import documents, odd_rows, prose, stays_in_the_jvm
 from tickloom.llm.line_templates import drop_recurring_lines, recurring_templates
@@ -46,6 +51,39 @@ def test_variants_follow_their_template_into_a_more_frequent_one(spark):
     assert_same_rows(recurring_templates(docs), [("k k <*> b c <*> <*>", 7)])
 
 
+@pytest.mark.parametrize("n_texts", [6, 20_000])
+def test_template_is_found_although_other_lines_lead_its_fixed_words(spark, n_texts):
+    names = (str(n).translate(str.maketrans("0123456789", "ABCDEFGHIJ")) for n in range(n_texts))
+    lines = ["k k a b p q r", "k k s t c d u"] * 2 + [f"k k a b c d {name}" for name in names]
+    docs = documents(spark, enumerate(lines))
+    assert_same_rows(recurring_templates(docs), [("k k a b c d <*>", n_texts)])
+
+
+def test_crowded_leaf_gives_the_templates_of_a_full_comparison(spark):
+    chance = random.Random(0)
+    lines = [" ".join(["k", "k", *chance.choices("abcde", k=8)]) for _ in range(500)]
+    lines += chance.choices(lines[:40], k=100)
+    docs = documents(spark, [(n, line + "\n" * n) for n, line in enumerate(lines)])
+
+    counted = spark.createDataFrame(zip(lines), "line string").groupBy("line").count()
+    by_rank = counted.orderBy(F.floor(F.log2("count")), F.shiftrightunsigned(F.xxhash64("line"), 7))
+    template_of = {}
+    for row in reversed(by_rank.collect()):
+        own = row.line.split()[2:]
+        agreement = {line: sum(map(str.__eq__, own, line.split()[2:])) for line in template_of}
+        closest = max(agreement, key=agreement.get, default=None)
+        template_of[row.line] = template_of[closest] if agreement.get(closest, 0) > 4 else row.line
+
+    expected = []
+    for template in set(template_of.values()):
+        group = [line.split() for line in lines if template_of[line] == template]
+        fields = (tokens[0] if len(set(tokens)) == 1 else "<*>" for tokens in zip(*group))
+        if len(group) >= 5:
+            expected.append((" ".join(fields), len(group)))
+    assert len(expected) > 10
+    assert_same_rows(recurring_templates(docs), expected)
+
+
 def test_short_lines_go_if_they_recur_and_blank_ones_stay(spark):
     rows = [(n, f"Advertisement\n{name}\n\n \nRead more\nPage {n}") for n, name in enumerate(NAMES)]
     result = drop_recurring_lines(documents(spark, rows)).select("text", "n_lines_dropped")

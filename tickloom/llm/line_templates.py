@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import let, text_key
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import broadcast_if_small, stack
 from tickloom.runtime.scratch import working_tables, written
 
 WILDCARD = "<*>"
 
-# A line is compared with each line that leads at least one in so many of its positions.
-_MAX_NOMINEES = 8
+# A leaf is searched in bands of falling rank, each about so many times as large as the one before.
+_BAND_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -156,8 +156,10 @@ def _merge_variants(
 ) -> DataFrame:
     """Each ``variant`` that resembles one of higher rank, with the closest as its ``template``.
 
-    A cell is one token at one position of one leaf, and its leader is the variant of highest rank
-    that has it. Ranks rise with frequency, and hashes break the ties.
+    Ranks rise with frequency, and hashes break the ties. Of equally close variants, the one of
+    highest rank is taken. The result is that of comparing all pairs of a leaf, but the leaf is
+    searched band by band: after a match only a closer one counts, so the many variants of one
+    template settle on its first few instead of being paired with each other.
     """
     frequency = F.floor(F.log2("n_lines"))
     rank = F.shiftleft(frequency, 57) + F.shiftrightunsigned("variant", 7)
@@ -167,33 +169,94 @@ def _merge_variants(
         F.array(leaf),
         lambda key: F.transform(rest, lambda token, place: F.xxhash64(key, place, token)),
     )[0]
-    ranked = save(variants.select("variant", rank.alias("rank"), cells.alias("cells")))
+    ranked = save(
+        variants.select("variant", leaf.alias("leaf"), rank.alias("rank"), cells.alias("cells"))
+    )
+    bands = save(_bands(ranked))
+    seekers = save(_seekers(ranked, tree, save).join(bands, "rank"))
+
+    found, unsettled = [], seekers
+    for band in range((seekers.agg(F.max("band")).first()[0] or 0) + 1):
+        offers = ranked.join(bands.where(F.col("band") == band), "rank")
+        found.append(save(_closest(unsettled.where(F.col("band") >= band), offers)))
+        best = stack(found).groupBy("rank").agg(F.max("best").alias("best"))
+        unsettled = (
+            seekers.join(best, "rank", "left")
+            .withColumn("needed", F.greatest("needed", F.col("best.agreement") + 1))
+            .where(F.col("needed") <= F.size("cells"))
+            .drop("best")
+        )
+    return ranked.join(best, "rank").select("variant", "best.template")
+
+
+def _bands(ranked: DataFrame) -> DataFrame:
+    """The ``band`` of each ``rank``. Within a leaf, a higher rank never has a later band.
+
+    The hashes in the ranks of one frequency are spread evenly, so they tell a variant's place in
+    its leaf closely enough without sorting the leaf.
+    """
+    ranks = ranked.select("leaf", "rank", F.shiftright("rank", 57).alias("frequency"))
+    from_top = Window.partitionBy("leaf").orderBy(F.desc("frequency"))
+    tiers = ranks.groupBy("leaf", "frequency").count()
+    tiers = tiers.withColumn("end", F.sum("count").over(from_top))
+    place = F.col("end") - F.col("count") * (F.col("rank") % (1 << 57) / float(1 << 57))
+    band = F.floor(F.log(float(_BAND_GROWTH), place + 1))
+    return ranks.join(tiers, ["leaf", "frequency"]).select("rank", band.alias("band"))
+
+
+def _seekers(
+    ranked: DataFrame, tree: TemplateTree, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each ``rank`` that shares enough ``cells`` with higher ones, and the agreement ``needed``.
 
+    A cell is one token at one position of one leaf, and its leader is the variant of highest rank
+    that has it. Only the cells that others lead are listed, the rarest first. The closest variant
+    agrees in at least as many of them as any one leader leads.
+    """
     each_cell = ranked.select("rank", F.size("cells").alias("n"), F.explode("cells").alias("cell"))
     leaders = save(
         each_cell.groupBy("cell")
-        .agg(F.max("rank").alias("leader"), F.min("rank").alias("last"))
-        .where("leader != last")
-        .drop("last")
+        .agg(F.max("rank").alias("leader"), F.count("*").alias("n_variants"))
+        .where("n_variants > 1")
     )
-    nominees = (
+    rarest_first = F.sort_array(F.flatten(F.collect_list("led")))["cell"]
+    needed = F.greatest(F.floor(tree.similarity * F.col("n")) + 1, F.max(F.size("led")))
+    return (
         each_cell.join(leaders, "cell")
         .where("rank != leader")
         .repartition("rank")
         .groupBy("rank", "n", "leader")
-        .agg(F.count("*").alias("votes"))
-        .withColumn("n_led", F.sum("votes").over(Window.partitionBy("rank")))
-        .where(F.col("n_led") > tree.similarity * F.col("n"))
-        .where(F.col("votes") * _MAX_NOMINEES >= F.col("n"))
+        .agg(F.collect_list(F.struct("n_variants", "cell")).alias("led"))
+        .groupBy("rank", "n")
+        .agg(rarest_first.alias("cells"), needed.cast("int").alias("needed"))
+        .where(F.col("needed") <= F.size("cells"))
+        .drop("n")
+    )
+
+
+def _closest(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each ``rank``, the ``best`` of the higher ``offers`` that reach the needed agreement.
+
+    Such an offer lacks at most ``size - needed`` of the seeker's cells, so looking up one more
+    than that finds it for certain.
+    """
+    telling = F.slice("cells", 1, F.size("cells") - F.col("needed") + 1)
+    offers = offers.select("variant", "rank", "cells").toDF("template", "offer", "offered")
+    pairs = (
+        seekers.select("rank", F.explode(telling).alias("cell"))
+        .join(offers.select("offer", F.explode("offered").alias("cell")).hint("merge"), "cell")
+        .where("offer > rank")
+        .select("rank", "offer")
+        .distinct()
     )
-    agreement = F.size(F.array_intersect("cells", "leader_cells"))
+    agreement = F.size(F.array_intersect("cells", "offered"))
     return (
-        nominees.join(ranked, "rank")
-        .join(ranked.toDF("template", "leader", "leader_cells"), "leader")
-        .groupBy("variant", "n")
-        .agg(F.max(F.struct(agreement.alias("agreement"), "leader", "template")).alias("best"))
-        .where(F.col("best.agreement") > tree.similarity * F.col("n"))
-        .select("variant", "best.template")
+        pairs.join(seekers, "rank")
+        .join(offers, "offer")
+        .groupBy("rank", "needed")
+        .agg(F.max(F.struct(agreement.alias("agreement"), "offer", "template")).alias("best"))
+        .where("best.agreement >= needed")
+        .drop("needed")
     )
 
 
