@@ -72,6 +72,14 @@ def test_topics_cut_across_languages(spark):
     assert found in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
 
 
+def test_every_rare_language_is_spread_over_the_topics(spark):
+    rows = [(n, prose(n, 20), "common") for n in range(20_000)]
+    rows += [(-n, prose(n, 60, ("xo", f"y{n % 40}")), f"rare {n % 40}") for n in range(1, 161)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = with_topics(docs, n_topics=2).groupBy("lang").agg(F.count_distinct("topic"))
+    assert [n_topics for _, n_topics in found.collect()] == [2] * 41
+
+
 def test_odd_rows_keep_their_columns_and_get_a_probability(spark):
     docs = documents(spark, odd_rows())
     result = calibrate(with_topics(docs))

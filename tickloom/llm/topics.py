@@ -4,7 +4,7 @@ A topic is a cluster of texts whose hashed word counts stray in the same way fro
 language and length lead one to expect. Plain frequencies would only cluster by those two.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,38 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import chunks, hash_strings, owners_of, split_words
-from tickloom.llm.centroids import fit_centres
-from tickloom.llm.corpus import bounded_sample, or_empty
+from tickloom.llm.centroids import nearest
+from tickloom.llm.corpus import or_empty
 from tickloom.runtime.scratch import staged
 
 _N_FEATURES = 256
+_N_STEPS = 10
 
+# Fractions are added as whole multiples of this, so that no sum depends on the order of the rows.
+_UNIT = 2.0**-26
 
-def with_topics(docs: DataFrame, n_topics: int = 8, sample_rows: int = 4000) -> DataFrame:
+
+def with_topics(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     """Add or replace ``n_tokens``, the words between white space, and a numbered ``topic``.
 
-    The clusters are fitted on at most ``sample_rows`` documents; every whole text is assigned.
-    A text without words has no tokens and a null topic.
+    The clusters are fitted on all texts; only their first centres, and sums by language and by
+    cluster, are collected. A text without words has no tokens and a null topic.
     """
     lang = or_empty(F.col("lang").cast("string"))
-    texts = docs.select("doc_id", "text", lang.alias("lang"))
-    sample = bounded_sample(texts, sample_rows, "doc_id", "text")
-    with staged(sample.mapInArrow(_sample_counts, "lang string, counts array<long>")) as saved:
-        counted = saved.toArrow()
-    languages = counted["lang"].combine_chunks().dictionary_encode()
-    counts = pc.list_flatten(counted["counts"]).to_numpy().reshape(-1, _N_FEATURES)
-    names, codes = languages.dictionary, languages.indices.to_numpy()
-    # The last row serves the languages that the sample lacks.
-    usual = np.ones((len(names) + 1, _N_FEATURES))
-    np.add.at(usual, codes, counts)
-    usual /= usual.sum(axis=1, keepdims=True)
-    points = _residuals(counts, usual[codes])
-    centres = fit_centres(points, n_topics)
-    # Standard scores within each language spread it over all topics, so margins can be met.
-    mean, spread = np.zeros((len(usual), len(centres))), np.ones((len(usual), len(centres)))
-    for code in range(len(names)):
-        scores = points[codes == code] @ centres.T
-        mean[code], spread[code] = scores.mean(axis=0), scores.std(axis=0) + 1e-6
+    texts = docs.select("text", lang.alias("lang"))
+    with staged(texts.mapInArrow(_packed_counts, "lang string, counts binary")) as counted:
+        names = counted.select("lang").distinct().toArrow()["lang"].combine_chunks().sort()
+        # The last row serves the languages whose texts have no words.
+        shape = len(names) + 1, _N_FEATURES
+        usual = 1.0 + _sums(counted, names, shape, lambda code, counts: (code, counts))
+        usual /= usual.sum(axis=1, keepdims=True)
+        centres = _fit_centres(counted, names, usual, n_topics)
+        # Standard scores within each language spread it over all topics, so margins can be met.
+        mean, spread = _score_moments(counted, names, usual, centres)
 
     @F.arrow_udf("n_tokens long, topic int")
     def assign(texts: pa.Array, langs: pa.Array) -> pa.Array:
@@ -68,11 +64,81 @@ def _hashed_counts(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * _N_FEATURES).reshape(-1, _N_FEATURES)
 
 
-def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            counts = _hashed_counts(batch["text"][chunk])
-            yield pa.record_batch({"lang": batch["lang"][chunk], "counts": list(counts)})
+            counts = _hashed_counts(batch["text"][chunk]).astype("<u4")
+            packed = pa.array([row.tobytes() for row in counts], pa.binary())
+            rows = pa.record_batch({"lang": batch["lang"][chunk], "counts": packed})
+            yield rows.filter(counts.any(axis=1))
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each row's language in ``names``, and its counts."""
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4").reshape(-1, _N_FEATURES)
+    return pc.index_in(rows["lang"], names).to_numpy(), counts.astype(np.int64)
+
+
+def _sums(
+    counted: DataFrame, names: pa.Array, shape: tuple[int, int], terms: Callable, unit: float = 1.0
+) -> np.ndarray:
+    """A row of sums for each group. ``terms(code, counts)`` gives each text's group and row."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(shape, np.int64)
+        for batch in batches:
+            for chunk in chunks(batch["counts"], 1 << 19):
+                groups, values = terms(*_unpacked(batch[chunk], names))
+                whole = np.rint(values / unit).astype(np.int64)
+                for group in np.unique(groups):
+                    own[group] += whole[groups == group].sum(axis=0)
+        places = np.flatnonzero(own)
+        yield pa.record_batch({"place": places, "total": own.flat[places]})
+
+    parts = counted.mapInArrow(add_up, "place long, total long")
+    totals = parts.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(shape)
+    sums.flat[totals["place"].to_numpy()] = totals["total"].to_numpy() * unit
+    return sums
+
+
+def _fit_centres(
+    counted: DataFrame, names: pa.Array, usual: np.ndarray, n_topics: int
+) -> np.ndarray:
+    """k-means over all texts, starting from the distinct ones with the smallest hashes."""
+    key = F.xxhash64("lang", "counts")
+    smallest = counted.select(key.alias("key")).distinct().orderBy("key").take(n_topics)
+    if not smallest:
+        return np.zeros((1, _N_FEATURES))
+    seeds = counted.where(key.isin([row.key for row in smallest])).distinct().toArrow()
+    code, counts = _unpacked(seeds, names)
+    centres = np.unique(_residuals(counts, usual[code]), axis=0)
+
+    def by_cluster(code: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = _residuals(counts, usual[code])
+        return nearest(points, centres), np.column_stack([np.ones(len(points)), points])
+
+    for _ in range(_N_STEPS):
+        sums = _sums(counted, names, (len(centres), 1 + _N_FEATURES), by_cluster, _UNIT)
+        moved = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
+def _score_moments(
+    counted: DataFrame, names: pa.Array, usual: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each language and centre, the mean and the spread of its texts' scores."""
+
+    def by_language(code: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = _residuals(counts, usual[code]) @ centres.T
+        return code, np.column_stack([np.ones(len(scores)), scores, np.square(scores)])
+
+    sums = _sums(counted, names, (len(usual), 1 + 2 * len(centres)), by_language, _UNIT)
+    mean, mean_square = np.hsplit(sums[:, 1:] / np.maximum(sums[:, :1], 1), 2)
+    return mean, np.sqrt(np.maximum(mean_square - np.square(mean), _UNIT))
 
 
 def _residuals(counts: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
