@@ -38,11 +38,34 @@ def test_all_margins_meet_their_targets_at_once(corpus):
     assert drawn == pytest.approx(wanted, abs=0.02)
 
 
-def test_values_beyond_the_largest_share_one_target(corpus):
-    margins = [Margin("source", flattening=0, max_values=1)]
+def test_values_weigh_the_same_when_fully_flattened(corpus):
+    margins = [Margin("source", flattening=0)]
     report = mixture_report(calibrate(corpus, margins, token_share=0.3), margins).collect()
     kept = {row.value: row.expected_tokens for row in report}
-    assert kept["small"] + kept[None] == pytest.approx(2 * kept["big"])
+    supply = {row.value: row.tokens for row in report}
+    each = (0.3 * sum(supply.values()) - supply[None]) / 2
+    assert kept == pytest.approx({"big": each, "small": each, None: supply[None]})
+
+
+def test_each_of_very_many_values_has_its_own_target(any_spark):
+    sizes = np.arange(100, 1600)
+    rows = [(size, str(size), size) for size in sizes.tolist()]
+    docs = any_spark.createDataFrame(rows, "doc_id long, source string, n_tokens long")
+    result = sorted(calibrate(docs, [Margin("source")], token_share=0.1).collect())
+    wanted = 0.1 * sizes.sum() * np.sqrt(sizes) / np.sqrt(sizes).sum()
+    assert [row.probability * row.n_tokens for row in result] == pytest.approx(wanted)
+
+
+def test_raking_by_joins_agrees_with_raking_in_memory(spark, cramped_spark):
+    sources = {"big": 50, "small": 2, None: 30, "omitted": 9}
+    rows = [(0, key, "ab"[n], size * n) for key, size in sources.items() for n in range(2)]
+    margins = [Margin("lang"), Margin("source", {"big": 1, "small": 1, None: 1})]
+    schema = "doc_id long, source string, lang string, n_tokens long"
+    one, other = (
+        calibrate(session.createDataFrame(rows, schema), margins).sort("source", "lang").collect()
+        for session in (spark, cramped_spark)
+    )
+    assert [row.probability for row in other] == pytest.approx([row.probability for row in one])
 
 
 def test_value_with_too_few_tokens_is_drawn_whole_and_the_others_fill_up():

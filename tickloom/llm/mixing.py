@@ -5,7 +5,8 @@ language and topic to each margin in turn. A cell's factor, which cannot exceed
 probability with which each of its documents is drawn.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import draw
-from tickloom.operators.joins import stack
-from tickloom.runtime.scratch import staged
+from tickloom.operators.joins import (
+    broadcast_if_small,
+    join_null_safe,
+    stack,
+    with_group_aggregates,
+)
+from tickloom.runtime.scratch import staged, working_tables
+from tickloom.settings import MAX_TASK_CELLS
 
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-9
@@ -26,14 +33,12 @@ class Margin:
     """The wanted split of tokens over the values of ``column``, where null is a value too.
 
     ``shares`` gives the relative weight of each value, and values that it omits are not drawn.
-    Without it, a value weighs its own tokens to the power ``flattening``. Then the largest
-    ``max_values`` have a target each, and the others have one together.
+    Without it, a value weighs its own tokens to the power ``flattening``.
     """
 
     column: str
     shares: Mapping[object, float] | None = None
     flattening: float = 0.5
-    max_values: int = 1000
 
     def __post_init__(self):
         if self.shares is not None and not all(0 <= x < np.inf for x in self.shares.values()):
@@ -48,7 +53,7 @@ def calibrate(
     margins: Sequence[Margin] = MARGINS,
     token_share: float = 0.5,
     seed: int = 0,
-    max_cells: int = 1_000_000,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """Add or replace each row's ``probability``, and whether it is ``sampled``.
 
@@ -58,27 +63,32 @@ def calibrate(
 
     Null or negative ``n_tokens`` count as 0, and such rows are drawn like the others of their cell.
     The draw depends on ``doc_id``, ``n_tokens`` and ``seed`` alone, so repeated rows share it.
-    Other columns stay, and an empty table gives an empty result. The raked table is collected and
-    broadcast, and one of more than ``max_cells`` cells is refused.
+    Other columns stay, and an empty table gives an empty result. Every value has its own target.
+    A table of cells that is too large for one array is raked by joins, which takes many more jobs;
+    give ``max_cells`` to have a table of more cells than that refused instead.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    rows = docs.select(F.struct("*").alias("row"))
-    values = F.struct(*(F.col("row")[m.column].alias(m.column) for m in margins)).alias("row")
+    spark = docs.sparkSession
+    values = {f"value_{n}": F.col("row")[margin.column] for n, margin in enumerate(margins)}
+    rows = docs.select(F.struct("*").alias("row")).withColumns(values)
     tokens = F.sum(F.greatest("row.n_tokens", F.lit(0))).cast("double").alias("tokens")
-    with staged(rows.groupBy(values).agg(tokens)) as counts:
-        targets = [_Targets.of(margin, counts) for margin in margins]
-        by_cell = _with_cell(counts, targets).groupBy("cell").agg(F.sum("tokens").alias("tokens"))
-        cells = by_cell.orderBy("cell").limit(max_cells + 1).toArrow()
-    if len(cells) > max_cells:
-        raise ValueError(f"the margins have over {max_cells} cells; lower their max_values")
-
-    codes = cells["cell"].combine_chunks().flatten().to_numpy().reshape(-1, len(margins)).T
-    chance = rake(cells["tokens"].to_numpy(), codes, [t.weights for t in targets], token_share)
-    chances = docs.sparkSession.createDataFrame(pa.table({"cell": cells["cell"], "chance": chance}))
+    with working_tables(spark) as save:
+        counts = rows.groupBy(*values).agg(tokens)
+        counts = save(counts.withColumn("cell", F.monotonically_increasing_id()))
+        n_cells = counts.count()
+        if max_cells is not None and n_cells > max_cells:
+            raise ValueError(f"the margins have over {max_cells} cells")
+        cells = _with_targets(counts, margins)
+        if n_cells * len(cells.columns) <= MAX_TASK_CELLS.get(spark):
+            raked = _rake_collected(cells.orderBy(*values).drop(*values), len(margins), token_share)
+        else:
+            raked = _rake_by_joins(save(cells.drop(*values)), len(margins), token_share, save)
+        chances = broadcast_if_small(counts.join(raked, "cell").select(*values, "chance"))
+
     is_sampled = draw("row.doc_id", "row.n_tokens", F.lit(seed)) < F.col("chance")
     row = F.col("row").withField("probability", F.col("chance")).withField("sampled", is_sampled)
-    placed = _with_cell(rows, targets).join(F.broadcast(chances), "cell", "left")
+    placed = join_null_safe(rows, chances, list(values), "left")
     return placed.select(row.alias("row")).select("row.*")
 
 
@@ -133,38 +143,86 @@ def _within_supply(weights: np.ndarray, supply: np.ndarray, budget: float) -> np
     return goal
 
 
-@dataclass(frozen=True)
-class _Targets:
-    """The ``weights`` of a margin's ``values``, followed by that of all other values."""
-
-    column: str
-    values: list
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, margin: Margin, counts: DataFrame) -> "_Targets":
-        if margin.shares is not None:
-            return cls(margin.column, list(margin.shares), np.array([*margin.shares.values(), 0.0]))
-        weighed = counts.groupBy(F.col("row")[margin.column].alias("value")).agg(
-            F.sum("tokens").alias("tokens"),
-            F.pow(F.sum("tokens"), margin.flattening).alias("weight"),
-        )
-        largest = weighed.orderBy(F.desc("tokens"), "value").take(margin.max_values)
-        weights = [row.weight for row in largest]
-        is_whole = len(largest) < margin.max_values
-        rest = 0.0 if is_whole else max(weighed.agg(F.sum("weight")).first()[0] - sum(weights), 0.0)
-        return cls(margin.column, [row.value for row in largest], np.array([*weights, rest]))
-
-
-def _with_cell(rows: DataFrame, targets: Sequence[_Targets]) -> DataFrame:
-    """Add ``cell``: for each margin, the place of the row's value among the targets."""
-    codes = []
-    for number, target in enumerate(targets):
-        kind = rows.schema["row"].dataType[target.column].dataType.simpleString()
-        places = rows.sparkSession.createDataFrame(
-            list(enumerate(target.values)), f"code_{number} int, value_{number} {kind}"
-        )
-        is_value = F.col("row")[target.column].eqNullSafe(F.col(f"value_{number}"))
-        rows = rows.join(F.broadcast(places), is_value, "left")
-        codes.append(F.coalesce(f"code_{number}", F.lit(len(target.values))))
-    return rows.withColumn("cell", F.array(*codes))
+def _with_targets(counts: DataFrame, margins: Sequence[Margin]) -> DataFrame:
+    """For each margin ``n``, add a ``code_n`` that stands for ``value_n``, and its ``weight_n``."""
+    cells = counts
+    for n, margin in enumerate(margins):
+        value, code, weight = f"value_{n}", f"code_{n}", f"weight_{n}"
+        if margin.shares is None:
+            targets = counts.groupBy(value).agg(
+                F.min("cell").alias(code), F.pow(F.sum("tokens"), margin.flattening).alias(weight)
+            )
+        else:
+            kind = counts.schema[value].dataType.simpleString()
+            targets = counts.sparkSession.createDataFrame(
+                [(key, place, float(x)) for place, (key, x) in enumerate(margin.shares.items())],
+                f"{value} {kind}, {code} long, {weight} double",
+            )
+        cells = join_null_safe(cells, targets, [value], "left").fillna({code: -1, weight: 0.0})
+    return cells
+
+
+def _rake_collected(cells: DataFrame, n_margins: int, token_share: float) -> DataFrame:
+    """The ``chance`` of each ``cell``, by :func:`rake`."""
+    table, codes, weights = cells.toArrow(), [], []
+    for n in range(n_margins):
+        code = table[f"code_{n}"].combine_chunks().dictionary_encode().indices.to_numpy()
+        codes.append(code)
+        weights.append(table[f"weight_{n}"].to_numpy()[np.unique(code, return_index=True)[1]])
+    chance = rake(table["tokens"].to_numpy(), np.array(codes), weights, float(token_share))
+    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "chance": chance}))
+
+
+def _rake_by_joins(
+    cells: DataFrame, n_margins: int, token_share: float, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``chance`` of each ``cell``, by the steps of :func:`rake` on a table of any size."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    factor, share = F.col("factor"), F.lit(float(token_share))
+    if not total:
+        return cells.select("cell", share.alias("chance"))
+    cells = cells.withColumn("factor", share)
+    for n in range(n_margins):
+        is_barred = (F.max(f"weight_{n}") == 0) & (F.sum("tokens") > 0)
+        cells = with_group_aggregates(cells, [f"code_{n}"], barred=is_barred)
+        cells = cells.withColumn("factor", F.when(F.col("barred"), 0.0).otherwise(factor))
+        cells = save(cells.drop("barred"))
+    goals = [_goals(cells, n, token_share * total, save) for n in range(n_margins)]
+    for n, goal in enumerate(goals):
+        cells = cells.join(goal, f"code_{n}").drop(f"weight_{n}")
+
+    chance = F.least(factor, F.lit(1.0))
+    kept = F.sum(F.col("tokens") * chance)
+    cells = save(cells)
+    with ExitStack() as last_sweep:
+        for _ in range(_MAX_SWEEPS):
+            cells = cells.withColumn("before", factor)
+            for n in range(n_margins):
+                ratio = F.when(kept > 0, F.max(f"goal_{n}") / kept).otherwise(1.0)
+                cells = with_group_aggregates(cells, [f"code_{n}"], ratio=ratio)
+                cells = cells.withColumn("factor", F.least(factor * F.col("ratio"), F.lit(1e100)))
+                cells = cells.drop("ratio")
+            # The table of one sweep goes as soon as that of the next is written.
+            with last_sweep.pop_all():
+                cells = last_sweep.enter_context(staged(cells))
+            change = F.abs(factor - F.col("before"))
+            if cells.where(change > _TOLERANCE * F.col("before")).isEmpty():
+                break
+        return save(cells.select("cell", chance.alias("chance")))
+
+
+def _goals(
+    cells: DataFrame, n: int, budget: float, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``goal_n`` of each ``code_n``, as :func:`_within_supply` splits ``budget``."""
+    weight, supply = F.col("weight"), F.col("supply")
+    available = F.sum(F.when(F.col("factor") > 0, F.col("tokens")).otherwise(0.0)).alias("supply")
+    values = save(cells.groupBy(f"code_{n}").agg(F.max(f"weight_{n}").alias("weight"), available))
+    level = 0.0
+    while True:
+        is_open = level * weight < supply
+        left = budget - F.zeroifnull(F.sum(F.when(~is_open, supply)))
+        raised = values.agg(F.try_divide(left, F.sum(F.when(is_open, weight)))).first()[0]
+        if raised is None or raised <= level:
+            return values.select(f"code_{n}", F.least(level * weight, supply).alias(f"goal_{n}"))
+        level = raised
