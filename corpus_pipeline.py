@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``packed_ids``, with digests to check them by. A null text has none."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
-    # Encoding and decoding in one task would keep two Python workers alive for every core.
+    # Writing bounds the Arrow batches by bytes, which matters as each expands into ids.
     return with_digests(written(bpe.encode(docs, vocabulary)), vocabulary, "packed_ids")
 
 

@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 import struct
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +12,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.texts import documents, odd_rows
 from tickloom.llm import bpe
-from tickloom.llm.queries import VOCABULARY_FILE
+from tickloom.llm.queries import VOCABULARY_FILE, with_digests
 
 # Contractions, kinds of white space, a special token, and letters of recent Unicode versions.
 FRAGMENTS = (
@@ -47,6 +49,18 @@ def test_ids_are_the_tokenizers_and_spell_the_text(spark, vocabulary, tokenizer,
     assert_same_rows(bpe.decode(encoded, vocabulary), [expected(*row) for row in rows])
 
 
+def test_task_that_encodes_and_decodes_needs_one_python_worker(spark, vocabulary, tokenizer):
+    def expected(doc_id, text):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        contents = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
+        return doc_id, len(ids), *(sha256(content).hexdigest() for content in contents)
+
+    digests = with_digests(bpe.encode(documents(spark, odd_rows()), vocabulary, 300), vocabulary)
+    after_the_join = plan_of(digests).partition("Join")[0]
+    assert len(re.findall("EvalPython|InArrow", after_the_join)) == 1
+    assert_same_rows(digests, [expected(*row) for row in odd_rows()])
+
+
 def test_any_ids_decode_as_the_tokenizer_has_it(spark, vocabulary, tokenizer):
     lists = [None, [], [50256], [60_000, 13], [127], [158, 222, 13], list(range(256))]
     encoded = spark.createDataFrame(list(enumerate(lists)), "row int, ids array<int>")

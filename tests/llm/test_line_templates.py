@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import documents, odd_rows, prose, stays_in_the_jvm
+from tickloom.llm import line_templates
 from tickloom.llm.line_templates import drop_recurring_lines, recurring_templates
 from tickloom.runtime.scratch import written
 
@@ -84,6 +85,24 @@ def test_crowded_leaf_gives_the_templates_of_a_full_comparison(spark):
     assert_same_rows(recurring_templates(docs), expected)
 
 
+def test_small_leaves_find_the_same_templates_without_the_index(spark, cramped_spark, monkeypatch):
+    chance = random.Random(0)
+    starts = [*NAMES * 40, *["large"] * 200]
+    lines = {" ".join([start, "k", *chance.choices("abcd", k=7)]) for start in starts}
+    rows = list(enumerate(sorted(lines) + sorted(lines)[::3]))
+    n_indexed, seekers = [], line_templates._seekers
+
+    def counted(ranked, *others):
+        n_indexed.append(ranked.count())
+        return seekers(ranked, *others)
+
+    monkeypatch.setattr(line_templates, "_seekers", counted)
+    by_index = rows_of(recurring_templates(documents(cramped_spark, rows)))
+    assert_same_rows(recurring_templates(documents(spark, rows)), by_index)
+    assert {template.split()[0] for template, _ in by_index} == set(starts)
+    assert n_indexed == [len(lines), sum(line.startswith("large") for line in lines)]
+
+
 def test_short_lines_go_if_they_recur_and_blank_ones_stay(spark):
     rows = [(n, f"Advertisement\n{name}\n\n \nRead more\nPage {n}") for n, name in enumerate(NAMES)]
     result = drop_recurring_lines(documents(spark, rows)).select("text", "n_lines_dropped")

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.market import frame, quote, trade
 from tickloom.audits.numbering import runs_of_numbers
 from tickloom.catalog import QUERIES
 from tickloom.operators.joins import broadcast_if_small
-from tickloom.settings import MAX_BROADCAST_BYTES
+from tickloom.plans.enrichment import with_trade_context
+from tickloom.schemas import QUOTES, TRADES
+from tickloom.settings import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, MIN_SLICE_ROWS
 from tickloom.sources.archive import read_records
 
 SHUFFLES = {
@@ -34,6 +37,31 @@ def test_query_stays_in_the_jvm_and_shuffles_no_more_than_it_must(spark, odd_arc
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize("n_symbols", [200, 800])
+def test_enrichment_takes_more_tasks_for_more_rows_and_no_more_shuffles(spark, n_symbols):
+    session = spark.newSession()
+    session.conf.set(MAX_TASK_ROWS.key, "50")
+    symbols = [f"S{number}" for number in range(n_symbols)]
+    quotes = frame(session, [quote("10:30", symbol=symbol) for symbol in symbols])
+    trades = frame(session, [trade("10:00", 5.0, symbol=symbol) for symbol in symbols])
+
+    results = with_trade_context(quotes.select(*QUOTES.names), trades.select(*TRADES.names))
+    for n_shuffles, rows in enumerate(results, start=1):
+        assert len(re.findall(r"\(\d+\) Exchange", plan_of(rows))) == n_shuffles
+        by_task = rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]))
+        sizes = [n_rows for _, n_rows in by_task.collect()]
+        assert sum(sizes) == n_symbols and max(sizes) <= 50
+
+
+@pytest.mark.parametrize("name", ["enriched_quotes", "quotes_around_trades", "trade_direction"])
+def test_cut_groups_in_many_tasks_give_the_same_rows(spark, odd_archive, name):
+    session = spark.newSession()
+    session.conf.set(MAX_TASK_ROWS.key, "100")
+    session.conf.set(MIN_SLICE_ROWS.key, "2")
+    expected = rows_of(QUERIES[name](spark, odd_archive))
+    assert_same_rows(QUERIES[name](session, odd_archive), expected)
+
+
 def test_join_with_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     session = spark.newSession()
     # Spark's size thresholds, scaled down with the data.

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.faults import stopped_at
@@ -13,6 +14,8 @@ from tickloom.plans.checks import RowCountError, require_same_counts
 from tickloom.plans.daily_run import run_daily, run_journal
 from tickloom.plans.publishing import publish_enriched_quotes, restate
 from tickloom.plans.views import register_views
+from tickloom.settings import MAX_TASK_ROWS
+from tickloom.sources.store import MarketStore
 
 TRADES = [
     trade("15:29:59.999999", 900.0, day=FRIDAY),
@@ -85,6 +88,18 @@ def test_enrichment_samples_its_keys_once(loaded, monkeypatch):
     assert len(samples) == 1
 
 
+def test_restated_day_is_sorted_and_written_by_tasks_of_bounded_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_TASK_ROWS.key, "50")
+    store, symbols = MarketStore(session, str(tmp_path)), [f"S{number}" for number in range(300)]
+    store.quotes.replace_dates(frame(session, [quote("10:30", symbol=name) for name in symbols]))
+
+    restate(frame(session, [trade("10:00", 5.0, symbol=name) for name in symbols]), store)
+    restated = store.enriched.read().withColumn("file", F.input_file_name())
+    assert_same_rows(restated.select("symbol", "last_trade_pr"), [(name, 5.0) for name in symbols])
+    assert max(n_rows for _, n_rows in restated.groupBy("file").count().collect()) <= 50
+
+
 def test_backfill_in_several_jobs_takes_closes_from_the_job_before(loaded):
     publish_enriched_quotes(loaded, dates_per_job=1)
     assert_same_rows(published(loaded), ENRICHED)

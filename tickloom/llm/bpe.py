@@ -31,7 +31,7 @@ from tickloom.runtime.scratch import staged, written
 _MAX_COMMON_WORD_BYTES = 32
 _CHUNK_BYTES = 4 << 20
 
-# A task that splices and then decodes has a worker for each, so both take small steps.
+# Splicing and decoding expand their input many times over, so both take small steps.
 _CHUNK_RANK_BYTES, _CHUNK_IDS = 1 << 17, 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
@@ -159,9 +159,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
         partial(_packed_ranks, vocabulary.splitter, common),
         f"{id_field}, text_hash long, ranks binary",
     )
-    return join_null_safe(ranked, rare, keys, "left").mapInArrow(
-        partial(_splice, common), f"{id_field}, ids array<int>, packed_ids binary"
-    )
+
+    # Spark runs nested column functions in one Python worker, so decoding needs none of its own.
+    @F.arrow_udf("array<int>")
+    def splice(ranks: pa.Array, rare_words: pa.Array) -> pa.Array:
+        runs = list(_spliced(common, ranks, rare_words))
+        return pa.chunked_array(runs, pa.list_(pa.int32())).combine_chunks()
+
+    @F.arrow_udf("binary")
+    def pack(ids: pa.Array) -> pa.Array:
+        offsets = offsets_of(pc.list_value_length(ids).to_numpy())
+        return _binary_array(ids.flatten().to_numpy().astype("<u4", copy=False), 4 * offsets)
+
+    ids = splice("ranks", "rare")
+    joined = join_null_safe(ranked, rare, keys, "left")
+    return joined.select("doc_id", ids.alias("ids"), pack(ids).alias("packed_ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -265,28 +277,19 @@ def _from_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(starts, row_starts)
 
 
-def _splice(common: Broadcast, batches: Batches) -> Batches:
+def _spliced(common: Broadcast, ranks: pa.Array, rare_words: pa.Array) -> Iterator[pa.Array]:
     """Lay the ids of common and of rare words end to end, in the order of their positions."""
     by_rank = common.value["ids"].combine_chunks()
     no_ids = pa.array([[]], by_rank.type)
-    for batch in batches:
-        for chunk in chunks(batch["ranks"], _CHUNK_RANK_BYTES):
-            rows = batch[chunk]
-            slots, offsets = _from_varints(rows["ranks"])
-            rare = rows["rare"].flatten()
-            row_starts = offsets[pc.list_parent_indices(rows["rare"]).to_numpy()]
-            places = row_starts + rare.field("position").to_numpy()
-            slots[places] = 1 + len(by_rank) + np.arange(len(rare))
-            table = pa.concat_arrays([no_ids, by_rank, rare.field("ids").cast(by_rank.type)])
-            by_word = table.take(slots)
-            ids, id_offsets = by_word.flatten(), by_word.offsets.to_numpy()[offsets]
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "ids": pa.ListArray.from_arrays(id_offsets, ids),
-                    "packed_ids": _binary_array(ids.to_numpy().astype("<u4"), 4 * id_offsets),
-                }
-            )
+    for chunk in chunks(ranks, _CHUNK_RANK_BYTES):
+        slots, offsets = _from_varints(ranks[chunk])
+        rare = rare_words[chunk].flatten()
+        row_starts = offsets[pc.list_parent_indices(rare_words[chunk]).to_numpy()]
+        places = row_starts + rare.field("position").to_numpy()
+        slots[places] = 1 + len(by_rank) + np.arange(len(rare))
+        table = pa.concat_arrays([no_ids, by_rank, rare.field("ids").cast(by_rank.type)])
+        by_word = table.take(slots)
+        yield pa.ListArray.from_arrays(by_word.offsets.to_numpy()[offsets], by_word.flatten())
 
 
 def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

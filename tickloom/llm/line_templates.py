@@ -3,8 +3,9 @@
 Lines are parsed by a tree of fixed depth, as in Drain (He et al., 2017): tokens with a digit become
 wildcards, and the number of tokens and the leading tokens lead to a leaf. Within a leaf, a line
 takes the template of a more frequent line with which it agrees in most positions, and the positions
-that differ become wildcards too. Frequency takes the place of arrival order, and positions are
-compared by aggregations, so no leaf is ever gathered in one task.
+that differ become wildcards too. Frequency takes the place of arrival order. The lines of a small
+leaf are compared in pairs. A large one is searched through an index of its tokens, by joins and
+aggregations, so it is never gathered in one task.
 """
 
 from collections.abc import Callable
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import let, text_key
 from tickloom.operators.joins import broadcast_if_small, stack
 from tickloom.runtime.scratch import working_tables, written
+from tickloom.settings import MAX_TASK_CELLS
 
 WILDCARD = "<*>"
 
 # A leaf is searched in bands of falling rank, each about so many times as large as the one before.
 _BAND_GROWTH = 16
 
+# Up to so many variants of a leaf, comparing all pairs costs less than a shuffled row per token.
+_MAX_PAIRED_VARIANTS = 128
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -70,7 +75,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     with working_tables(docs.sparkSession) as save:
         examples = _recurring_lines(docs, tree, save).dropDuplicates(["variant"])
         wanted = examples.select("text_key", "position", "template", "n_texts")
-        tokens = _with_tokens(wanted, docs)
+        tokens = _with_tokens(_with_line(wanted, docs).distinct())
     field = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
     in_order = F.sort_array(F.collect_list(F.struct("place", "field")))["field"]
     return (
@@ -97,11 +102,14 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(needs_it, masked).otherwise(line))
 
 
-def _with_tokens(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``tokens`` of the lines that ``wanted`` names by ``text_key, position``."""
+def _with_line(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace ``text_key, position`` by the ``line`` they name, once for each copy of its text."""
     found = _lines(docs).drop("doc_id").join(broadcast_if_small(wanted), ["text_key", "position"])
-    once = found.drop("text_key", "position").distinct()
-    return once.withColumn("tokens", F.split(_masked(F.col("line")), " ")).drop("line")
+    return found.drop("text_key", "position")
+
+
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("tokens", F.split(_masked(F.col("line")), " ")).drop("line")
 
 
 def _recurring_lines(
@@ -123,19 +131,32 @@ def _recurring_lines(
         F.xxhash64("line").alias("variant"),
     )
     lines = save(parsed).where(F.col("n_tokens") > 0)
+    # A template lies within one leaf, so nothing recurs in a leaf of fewer lines than texts needed.
+    loaded = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
+    lines = save(lines.join(broadcast_if_small(save(loaded)), "leaf", "left_semi"))
 
     variants = save(
-        lines.groupBy("leaf", "variant").agg(
+        lines.groupBy("leaf", "n_tokens", "variant").agg(
             F.count("*").alias("n_lines"), F.min(F.struct("text_key", "position")).alias("example")
         )
     )
+    n_variants = F.count("*")
+    max_cells = MAX_TASK_CELLS.get(docs.sparkSession) // _MAX_PAIRED_VARIANTS
+    is_small = (n_variants <= _MAX_PAIRED_VARIANTS) & (F.sum("n_tokens") <= max_cells)
     busy_leaves = save(
         variants.groupBy("leaf")
-        .agg(F.count("*").alias("n_variants"), F.sum("n_lines").alias("load"))
-        .where((F.col("n_variants") > 1) & (F.col("load") >= tree.min_texts))
+        .agg(n_variants.alias("n_variants"), is_small.alias("is_small"))
+        .where("n_variants > 1")
+    )
+    crowded = variants.join(busy_leaves, "leaf").select(
+        "variant", "n_lines", "is_small", "example.*"
     )
-    crowded = variants.join(busy_leaves, "leaf").select("variant", "n_lines", "example.*")
-    merges = _follow_chains(_merge_variants(_with_tokens(crowded, docs), tree, save), save)
+    examples = save(_with_line(crowded, docs))
+    merges = _merge_in_pairs(_ranked(examples.where("is_small"), tree), tree)
+    if not busy_leaves.where("NOT is_small").isEmpty():
+        in_large_leaves = _ranked(examples.where("NOT is_small").distinct(), tree)
+        merges = merges.unionByName(_merge_by_index(save(in_large_leaves), tree, save))
+    merges = _follow_chains(merges, save)
 
     templated = lines.join(merges, "variant", "left").withColumn(
         "template", F.coalesce("template", "variant")
@@ -151,16 +172,8 @@ def _recurring_lines(
     return templated.join(save(recurring), "template")
 
 
-def _merge_variants(
-    variants: DataFrame, tree: TemplateTree, save: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each ``variant`` that resembles one of higher rank, with the closest as its ``template``.
-
-    Ranks rise with frequency, and hashes break the ties. Of equally close variants, the one of
-    highest rank is taken. The result is that of comparing all pairs of a leaf, but the leaf is
-    searched band by band: after a match only a closer one counts, so the many variants of one
-    template settle on its first few instead of being paired with each other.
-    """
+def _ranked(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``variant, leaf, rank, cells``. Ranks rise with frequency, and hashes break the ties."""
     frequency = F.floor(F.log2("n_lines"))
     rank = F.shiftleft(frequency, 57) + F.shiftrightunsigned("variant", 7)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
@@ -169,9 +182,39 @@ def _merge_variants(
         F.array(leaf),
         lambda key: F.transform(rest, lambda token, place: F.xxhash64(key, place, token)),
     )[0]
-    ranked = save(
-        variants.select("variant", leaf.alias("leaf"), rank.alias("rank"), cells.alias("cells"))
+    return _with_tokens(variants).select(
+        "variant", leaf.alias("leaf"), rank.alias("rank"), cells.alias("cells")
+    )
+
+
+def _merge_in_pairs(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``variant`` that resembles one of higher rank, with the closest as its ``template``.
+
+    Of equally close variants, the one of highest rank is taken. Leaves must be small.
+    """
+    members = F.collect_set(F.struct("variant", "rank", "cells")).alias("members")
+    offers = F.inline("members").alias("template", "offer", "offered")
+    agreement = F.size(F.array_intersect("cells", "offered"))
+    return (
+        ranked.groupBy("leaf")
+        .agg(members)
+        .select("members", F.inline("members"))
+        .select("variant", "rank", "cells", offers)
+        .where("offer > rank")
+        .where(agreement > F.floor(tree.similarity * F.size("cells")))
+        .groupBy("variant")
+        .agg(F.max(F.struct(agreement, "offer", "template"))["template"].alias("template"))
     )
+
+
+def _merge_by_index(
+    ranked: DataFrame, tree: TemplateTree, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of :func:`_merge_in_pairs`, for leaves of any size.
+
+    A leaf is searched band by band: after a match only a closer one counts, so the many variants
+    of one template settle on its first few instead of being paired with each other.
+    """
     bands = save(_bands(ranked))
     seekers = save(_seekers(ranked, tree, save).join(bands, "rank"))
 

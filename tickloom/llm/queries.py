@@ -69,7 +69,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
     encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return with_digests(encoded, vocabulary)
+    # Writing bounds the Arrow batches by bytes, which matters as each expands into ids and text.
+    return written(with_digests(encoded, vocabulary))
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary, *kept: str) -> DataFrame:
     """Decode the result of ``bpe.encode`` again, and sum both up beside the ``kept`` columns."""
-    counts = F.size("ids").cast("long").alias("n_tokens")
+    counts = (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens")
     digest = F.sha2("packed_ids", 256).alias("ids_sha256")
     decoded = bpe.decode(encoded.select("doc_id", counts, digest, "ids", *kept), vocabulary)
     text_digest = F.sha2("text", 256).alias("decoded_sha256")

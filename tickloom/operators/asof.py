@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import in_micros, to_micros
 from tickloom.operators.joins import stack
 from tickloom.operators.ordered import Measure, OrderedGroups, Reach
-from tickloom.operators.slices import KeySample, find_cuts
+from tickloom.operators.slices import KeySample
 from tickloom.runtime.scratch import checkpoint
 
 # At equal positions rows are ordered by their role: a probe sees the early events there and not
@@ -52,13 +52,14 @@ def as_of(
     )
     asking, merged_order = probes.withColumn(_ROLE, asked), [position, _ROLE, *tie_breaks]
     if sample is None:
-        cuts = find_cuts([asking, answers], by, merged_order)
+        sample = KeySample.of([asking, answers], [*by, *merged_order])
+        cuts = sample.cuts(by, merged_order)
     else:
         sides = [rows.withColumn(_ROLE, own) for rows, own in zip(sample.parts, (asked, role))]
         cuts = replace(sample, parts=sides).cuts(by, merged_order)
         answers = checkpoint(answers) if cuts else answers
     answered = (
-        OrderedGroups.cut_at(cuts, stack([asking, answers]), by, merged_order)
+        OrderedGroups.cut_at(cuts, stack([asking, answers]), by, merged_order, sum(sample.sizes))
         .scan(**{name: replace(measure, value=F.col(name)) for name, measure in measures.items()})
         .where(F.col(_ROLE) == _PROBE)
     )
@@ -110,7 +111,8 @@ def over_span(
             for own, shift in shifts.items()
         )
 
-    blocks = _in_blocks([asking, entries, exits], by, length, sample and sample.map(in_all_roles))
+    parts = [asking, entries, exits]
+    blocks = _in_blocks(parts, by, length, sample and sample.map(in_all_roles, len(parts)))
     answered = blocks.scan(**heads).where(role != _EARLY).scan(**tails).where(role == _PROBE)
     return answered.rows.withColumns(wholes).select(*probes.columns, *measures)
 
@@ -167,7 +169,8 @@ def _in_blocks(
     # The sequence number is in the order only so that a crowded instant can be cut.
     key, order = ["_block", *by], ["_position", _ROLE, "event_seq_nb"]
     if sample is None:
-        cuts = find_cuts(parts, key, order)
+        sample = KeySample.of(parts, [*key, *order])
     else:
-        cuts = sample.map(lambda rows: rows.withColumn("_block", block)).cuts(key, order)
-    return OrderedGroups.cut_at(cuts, stack(parts), key, order)
+        sample = sample.map(lambda rows: rows.withColumn("_block", block))
+    cuts = sample.cuts(key, order)
+    return OrderedGroups.cut_at(cuts, stack(parts), key, order, sum(sample.sizes))

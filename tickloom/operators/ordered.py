@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, any_of, as_column
-from tickloom.operators.slices import CUT_GROUP, SLICE, Cuts, find_cuts
+from tickloom.operators.slices import CUT_GROUP, SLICE, Cuts, KeySample, n_sorting_tasks
 from tickloom.runtime.scratch import checkpoint
 
 
@@ -130,13 +130,15 @@ def following(value: ColumnOrName) -> Measure:
 class OrderedGroups:
     """Rows grouped by some columns and in ascending order of others.
 
-    Successive scans and filters share one shuffle.
+    Successive scans and filters share one shuffle. If ``n_tasks`` is set, that is still to come
+    and has so many partitions.
     """
 
     sliced: DataFrame
     by: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None
+    n_tasks: int | None
 
     @classmethod
     def of(
@@ -152,16 +154,19 @@ class OrderedGroups:
         look at instead, such as the input of an aggregation. Cut groups are read twice, so costly
         rows are then computed once and saved.
         """
-        cuts = find_cuts([rows if sized_like is None else sized_like], by, order)
+        sample = KeySample.of([rows if sized_like is None else sized_like], [*by, *order])
+        cuts = sample.cuts(by, order)
         if cuts and sized_like is not None:
             rows = checkpoint(rows)
-        return cls.cut_at(cuts, rows, by, order)
+        return cls.cut_at(cuts, rows, by, order, sum(sample.sizes))
 
     @classmethod
     def cut_at(
-        cls, cuts: Cuts | None, rows: DataFrame, by: Sequence[str], order: Sequence[str]
+        cls, cuts: Cuts | None, rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int
     ) -> OrderedGroups:
-        return cls(cuts.assign_slices(rows) if cuts else rows, by, order, cuts)
+        """Group ``rows``, of which there are about ``size``, with cuts that are already known."""
+        n_tasks = n_sorting_tasks(rows.sparkSession, size)
+        return cls(cuts.assign_slices(rows) if cuts else rows, by, order, cuts, n_tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -181,7 +186,10 @@ class OrderedGroups:
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add or replace one column for each measure."""
         own_slice = Window.partitionBy(*self.slice_key)
-        scanned = self.sliced.withColumns(
+        dealt = self.sliced
+        if self.n_tasks:
+            dealt = dealt.repartition(self.n_tasks, *self.slice_key)
+        scanned = dealt.withColumns(
             {name: measure.over(own_slice, self.order) for name, measure in measures.items()}
         )
         if self.cuts:
@@ -192,7 +200,7 @@ class OrderedGroups:
             carries = F.broadcast(self._carries(measures))
             scanned = scanned.join(carries, [CUT_GROUP, SLICE], "left")
             scanned = scanned.withColumns(completed).drop("_carry")
-        return replace(self, sliced=scanned)
+        return replace(self, sliced=scanned, n_tasks=None)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each slice of a cut group, with what the other slices contribute to it."""

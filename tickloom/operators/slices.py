@@ -8,6 +8,7 @@ one minute, or among records of one instant. They affect only the balance of wor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_null_safe, stack
 from tickloom.runtime.scratch import checkpoint
-from tickloom.settings import MIN_SLICE_ROWS
+from tickloom.settings import MAX_TASK_ROWS, MIN_SLICE_ROWS
 
 # Columns added to sliced rows: the number of their group if it is cut, else null, and the number
 # of their slice within it, which never falls along the group's order.
@@ -31,8 +32,8 @@ _SAMPLES_PER_SLICE = 16
 class Cuts:
     """The cut points of all oversized groups.
 
-    There are about four per shuffle partition at most, however large the data, which is what
-    allows them, and any table with one row per slice, to be broadcast.
+    There are about four per task at most, which is what allows them, and any table with one row
+    per slice, to be broadcast.
     """
 
     by: Sequence[str]
@@ -62,30 +63,38 @@ class KeySample:
     """One look at the keys of some tables, from which several operators can find their cuts.
 
     ``parts`` has a sample of each table, and is empty if all together are too small to be cut.
+    ``sizes`` has the number of rows of each table.
     """
 
     parts: Sequence[DataFrame]
+    sizes: Sequence[int]
     rows_per_slice: int
 
     @classmethod
     def of(cls, inputs: Sequence[DataFrame], columns: Sequence[str]) -> KeySample:
         """Each input is sampled alone, as a union would build every row before it is dropped."""
         spark, keys = inputs[0].sparkSession, [rows.select(*columns) for rows in inputs]
-        n_rows = stack(keys).count()
-        slice_rows = max(MIN_SLICE_ROWS.get(spark), n_rows // (_SLICES_PER_TASK * n_tasks(spark)))
+        tagged = stack(rows.select(F.lit(n).alias("part")) for n, rows in enumerate(keys))
+        sizes = list(tagged.agg(*(F.count_if(tagged.part == n) for n in range(len(keys)))).first())
+        n_rows = sum(sizes)
+        n_slices = _SLICES_PER_TASK * max(n_tasks(spark), n_sorting_tasks(spark, n_rows) or 0)
+        slice_rows = max(MIN_SLICE_ROWS.get(spark), n_rows // n_slices)
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         parts = [rows.sample(per_slice / slice_rows, seed) for seed, rows in enumerate(keys)]
-        return cls(parts if n_rows >= 2 * slice_rows else [], per_slice)
+        return cls(parts if n_rows >= 2 * slice_rows else [], sizes, per_slice)
 
     def saved(self) -> KeySample:
         """The same sample, drawn once for all who use it."""
         return self.map(checkpoint)
 
     def only(self, index: int) -> KeySample:
-        return replace(self, parts=self.parts[index : index + 1])
+        own = slice(index, index + 1)
+        return replace(self, parts=self.parts[own], sizes=self.sizes[own])
 
-    def map(self, derive: Callable[[DataFrame], DataFrame]) -> KeySample:
-        return replace(self, parts=[derive(rows) for rows in self.parts])
+    def map(self, derive: Callable[[DataFrame], DataFrame], copies: int = 1) -> KeySample:
+        """The sample of the tables that ``derive`` gives, with ``copies`` rows for each of ours."""
+        sizes = [copies * size for size in self.sizes]
+        return replace(self, parts=[derive(rows) for rows in self.parts], sizes=sizes)
 
     def cuts(self, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
         """Cuts for the groups over half a task's share of all rows; None if there are none."""
@@ -112,9 +121,14 @@ class KeySample:
         return Cuts(by, order, fixed, max(len(group) for group in points["_points"]))
 
 
-def find_cuts(inputs: Sequence[DataFrame], by: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """The cuts of an operator that samples its ``inputs`` for itself."""
-    return KeySample.of(inputs, [*by, *order]).cuts(by, order)
+def n_sorting_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough tasks to sort ``n_rows`` in bounded memory; None if a single one could hold them.
+
+    The session's own number does not grow with the data, and adaptive execution merges partitions
+    by their compressed size, which is a small part of what they take up in a sort.
+    """
+    needed, cores = n_rows / MAX_TASK_ROWS.get(spark), spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
 
 
 def n_tasks(spark: SparkSession) -> int:

@@ -22,6 +22,9 @@ class Setting:
 # Ordered groups are never cut into slices smaller than about this many rows.
 MIN_SLICE_ROWS = Setting("spark.tickloom.minSliceRows", 200_000)
 
+# Ordered groups are dealt to enough tasks that one sorts no more rows than this on average.
+MAX_TASK_ROWS = Setting("spark.tickloom.maxTaskRows", 500_000)
+
 # A lookup table is broadcast only if its measured size stays within this many bytes.
 MAX_BROADCAST_BYTES = Setting("spark.tickloom.maxBroadcastBytes", 64 * 1024 * 1024)
 
