@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopped_at
 from tests.market import FRIDAY, MONDAY, TUESDAY, date_files, frame, land, quote, trade
+from tickloom import schemas
 from tickloom.operators.slices import KeySample
 from tickloom.plans import daily_run, publishing
 from tickloom.plans.checks import RowCountError, require_same_counts
@@ -15,7 +16,8 @@ from tickloom.plans.daily_run import run_daily, run_journal
 from tickloom.plans.publishing import publish_enriched_quotes, restate
 from tickloom.plans.views import register_views
 from tickloom.settings import MAX_TASK_ROWS
-from tickloom.sources.store import MarketStore
+from tickloom.sources.replay import restore_store
+from tickloom.sources.store import MarketStore, table_path
 
 TRADES = [
     trade("15:29:59.999999", 900.0, day=FRIDAY),
@@ -100,6 +102,38 @@ def test_restated_day_is_sorted_and_written_by_tasks_of_bounded_size(spark, tmp_
     assert max(n_rows for _, n_rows in restated.groupBy("file").count().collect()) <= 50
 
 
+@pytest.fixture
+def crowded_instant(spark):
+    """Quotes of one symbol and time, three times as many for each core as a task should sort."""
+    session = spark.newSession()
+    session.conf.set(MAX_TASK_ROWS.key, "50")
+    numbers = range(150 * spark.sparkContext.defaultParallelism)
+    rows = [quote("10:30", number=number) for number in numbers]
+    return frame(session, rows, schemas.QUOTES).coalesce(1)
+
+
+def most_rows_in_a_file(table):
+    return max(n_rows for _, n_rows in table.read().groupBy(F.input_file_name()).count().collect())
+
+
+def test_large_archive_is_restored_by_tasks_of_bounded_size(crowded_instant, tmp_path):
+    session, archive = crowded_instant.sparkSession, str(tmp_path)
+    crowded_instant.write.parquet(table_path(archive, "eod_quotes"))
+    frame(session, TRADES, schemas.TRADES).write.parquet(table_path(archive, "eod_trades"))
+    store = restore_store(session, archive)
+    assert_same_rows(store.quotes.read(), rows_of(crowded_instant))
+    assert most_rows_in_a_file(store.quotes) <= 60
+
+
+def test_large_file_is_corrected_by_tasks_of_bounded_size(crowded_instant, tmp_path):
+    store = MarketStore(crowded_instant.sparkSession, str(tmp_path))
+    store.quotes.replace_dates(crowded_instant)
+    restate(frame(store.spark, [quote("10:30", 9.0, number=7, arrived="23:00")]), store)
+    bids = [(number, 9.0 if number == 7 else 10.0) for number in range(crowded_instant.count())]
+    assert_same_rows(store.quotes.read().select("event_seq_nb", "bid_pr"), bids)
+    assert most_rows_in_a_file(store.quotes) <= 60
+
+
 def test_backfill_in_several_jobs_takes_closes_from_the_job_before(loaded):
     publish_enriched_quotes(loaded, dates_per_job=1)
     assert_same_rows(published(loaded), ENRICHED)

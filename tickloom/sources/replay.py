@@ -44,7 +44,7 @@ def restore_store(spark: SparkSession, archive: str) -> MarketStore:
 
     def restore(table: DatedTable) -> None:
         rows = (read_trades if table is store.trades else read_quotes)(spark, archive)
-        table.replace_dates(rows, n_dates=len(trade_dates(rows)))
+        table.replace_dates(rows, n_dates=len(trade_dates(rows)), n_rows=rows.count())
 
     for_each(spark, (store.trades, store.quotes), restore)
     return store

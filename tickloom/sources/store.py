@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.functions.clock import is_one_of_days
 from tickloom.operators.joins import fits_broadcast
+from tickloom.operators.slices import n_sorting_tasks
 from tickloom.runtime.files import COMPLETE_MARKER, Files
 from tickloom.runtime.scratch import checkpoint
 
@@ -66,15 +67,16 @@ class DatedTable:
         days = self.dates() if dates is None else sorted(set(dates).intersection(self.dates()))
         return self._read([self._folder(day) for day in days])
 
-    def replace_dates(self, rows: DataFrame, n_dates: int | None = None) -> None:
+    def replace_dates(self, rows: DataFrame, n_dates: int | None = None, n_rows: int = 0) -> None:
         """Replace the dates that occur in ``rows`` and leave all others alone.
 
         Every task writes a file for each date it holds, so the rows are first regrouped by date,
-        unless ``n_dates`` says that they have too few dates to be worth that shuffle.
+        unless ``n_dates`` says that they have too few dates to be worth that shuffle. Even those
+        are regrouped if ``n_rows`` says that they are too many to be sorted where they are.
         """
         self.recover()
         is_few = n_dates is not None and n_dates <= FEW_DATES
-        self._write(rows if is_few else self._regrouped(rows))
+        self._write(self._in_bounded_tasks(rows, n_rows) if is_few else self._regrouped(rows))
 
     def replace_checked(
         self, rows: DataFrame, days: Sequence[date], check: Callable[[DataFrame], None]
@@ -102,15 +104,15 @@ class DatedTable:
 
         in_stored_day = is_one_of_days(self.date_column, stored_days)
         keys = checkpoint(changes.where(in_stored_day).select(*key).distinct())
-        # Usually they are few, and all other rows go from old files to new without a shuffle.
+        # Usually they are few, and all other rows are told apart from theirs without a shuffle.
         are_few = fits_broadcast(keys)
         keys = F.broadcast(keys) if are_few else keys
-        old = self._files_to_rewrite(stored_days, keys)
+        old, n_rows = self._files_to_rewrite(stored_days, keys)
         stored = self._read(old)
         untouched = stored.join(keys, list(key), "left_anti")
         resolved = self._regrouped(resolve(stored.join(keys, list(key), "left_semi")))
-        untouched = untouched if are_few else self._regrouped(untouched)
-        self._exchange(old, untouched.unionByName(resolved))
+        kept = self._in_bounded_tasks(untouched, n_rows) if are_few else self._regrouped(untouched)
+        self._exchange(old, kept.unionByName(resolved))
         return days
 
     def recover(self) -> None:
@@ -122,8 +124,11 @@ class DatedTable:
                 self._apply(folder)
                 self._files.write_text(applied, "")
 
-    def _files_to_rewrite(self, days: Sequence[date], keys: DataFrame) -> list[str]:
-        """The files that hold one of ``keys``, and the small files of dates that have too many."""
+    def _files_to_rewrite(self, days: Sequence[date], keys: DataFrame) -> tuple[list[str], int]:
+        """The files that hold one of ``keys``, and the small files of dates that have too many.
+
+        Returns their names, and how many rows they have together.
+        """
         size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
         file = F.struct(self.date_column, name, (size < _SMALL_FILE_BYTES).alias("is_small"))
         n_small = F.count_if("is_small").over(Window.partitionBy(self.date_column))
@@ -132,12 +137,14 @@ class DatedTable:
             .select(*keys.columns, file.alias("_file"))
             .join(keys.withColumn("_changes", F.lit(True)), keys.columns, "left")
             .groupBy("_file")
-            .agg(F.count("_changes").alias("n_changes"))
-            .select("_file.*", "n_changes")
+            .agg(F.count("_changes").alias("n_changes"), F.count("*").alias("n_rows"))
+            .select("_file.*", "n_changes", "n_rows")
             .withColumn("is_clutter", F.col("is_small") & (n_small > _MAX_SMALL_FILES))
             .where("n_changes > 0 OR is_clutter")
+            .collect()
         )
-        return [f"{self._folder(row[0])}/{row.file_name}" for row in files.collect()]
+        names = [f"{self._folder(row[0])}/{row.file_name}" for row in files]
+        return names, sum(row.n_rows for row in files)
 
     def _exchange(
         self,
@@ -175,6 +182,18 @@ class DatedTable:
         """A small date goes to one task, and a large one is spread over as many as it needs."""
         return rows.hint("rebalance", self.date_column)
 
+    def _in_bounded_tasks(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Deal about ``n_rows`` out by ranges of the file order, if a task per core is too few.
+
+        A scan is split by compressed size, which is a small part of what rows take up in a sort.
+        """
+        n_tasks = n_sorting_tasks(self.spark, n_rows) or 0
+        if n_tasks <= self.spark.sparkContext.defaultParallelism:
+            return rows
+        # The hash lets a range end among rows that are equal in the file order.
+        tie_break = F.xxhash64(*self.schema.names)
+        return rows.repartitionByRange(n_tasks, self.date_column, *self.file_order, tie_break)
+
     def _folder(self, day: date) -> str:
         return f"{self.date_column}={day}"
 
