@@ -53,6 +53,20 @@ def test_enrichment_takes_more_tasks_for_more_rows_and_no_more_shuffles(spark, n
         assert sum(sizes) == n_symbols and max(sizes) <= 50
 
 
+def test_busy_symbols_do_not_pile_up_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_TASK_ROWS.key, "500")
+    session.conf.set(MIN_SLICE_ROWS.key, "200")
+    symbols = ["HOT"] * 3_000 + [f"S{number}" for number in range(135)] * 200
+    quotes = [quote("10:30", symbol=name, number=number) for number, name in enumerate(symbols)]
+    trades = [trade("10:00", 5.0, symbol=name) for name in sorted(set(symbols))]
+
+    _, rows = with_trade_context(frame(session, quotes, QUOTES), frame(session, trades, TRADES))
+    by_task = rows.groupBy(F.spark_partition_id()).agg(F.count("last_trade_pr"))
+    sizes = [n_rows for _, n_rows in by_task.collect()]
+    assert sum(sizes) == len(quotes) and max(sizes) <= 2 * 500
+
+
 @pytest.mark.parametrize("name", ["enriched_quotes", "quotes_around_trades", "trade_direction"])
 def test_cut_groups_in_many_tasks_give_the_same_rows(spark, odd_archive, name):
     session = spark.newSession()

@@ -1,11 +1,14 @@
 """The analytical job and the daily run, on a market small enough to work out by hand."""
 
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.faults import stopped_at
 from tests.market import FRIDAY, MONDAY, TUESDAY, date_files, frame, land, quote, trade
 from tickloom import schemas
@@ -13,9 +16,9 @@ from tickloom.operators.slices import KeySample
 from tickloom.plans import daily_run, publishing
 from tickloom.plans.checks import RowCountError, require_same_counts
 from tickloom.plans.daily_run import run_daily, run_journal
-from tickloom.plans.publishing import publish_enriched_quotes, restate
+from tickloom.plans.publishing import publish_enriched_quotes, publish_history, restate
 from tickloom.plans.views import register_views
-from tickloom.settings import MAX_TASK_ROWS
+from tickloom.settings import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, MIN_SLICE_ROWS
 from tickloom.sources.replay import restore_store
 from tickloom.sources.store import MarketStore, table_path
 
@@ -134,6 +137,40 @@ def test_large_file_is_corrected_by_tasks_of_bounded_size(crowded_instant, tmp_p
     assert most_rows_in_a_file(store.quotes) <= 60
 
 
+def publish_busy_symbol(session, folder):
+    """Publish 300 quotes, latest first, of a symbol that has to be cut into slices."""
+    session.conf.set(MAX_TASK_ROWS.key, "100")
+    session.conf.set(MIN_SLICE_ROWS.key, "2")
+    times = [f"{hour}:{minute:02}" for hour in range(10, 15) for minute in range(60)]
+    quotes = [quote(time, number=n, exchange="XY"[n % 2]) for n, time in enumerate(times[::-1])]
+    table = MarketStore(session, str(folder)).enriched
+    trades = frame(session, TRADES, schemas.TRADES)
+    publish_history(frame(session, quotes, schemas.QUOTES), trades, table)
+
+
+def test_quotes_of_a_busy_symbol_are_not_sorted_again_for_writing(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        # Spark itself asks for this order when it writes a folder for each date.
+        plans.append(plan_of(writer._df.sortWithinPartitions("trade_dt")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    publish_busy_symbol(spark.newSession(), tmp_path)
+    assert [len(re.findall(r"\(\d+\) Sort\nInput .*bid_size", plan)) for plan in plans] == [1, 1]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, MAX_BROADCAST_BYTES.default])
+def test_published_files_are_in_order_however_closes_are_joined(spark, tmp_path, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES.key, str(broadcast_bytes))
+    publish_busy_symbol(session, tmp_path)
+    files = [pq.read_table(path)["event_tm"].to_pylist() for path in tmp_path.rglob("part-*")]
+    assert sum(map(len, files)) == 300 and all(times == sorted(times) for times in files)
+
+
 def test_backfill_in_several_jobs_takes_closes_from_the_job_before(loaded):
     publish_enriched_quotes(loaded, dates_per_job=1)
     assert_same_rows(published(loaded), ENRICHED)

@@ -38,6 +38,21 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], task_order: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join a flat lookup table, by broadcast or by shuffle as in :func:`broadcast_if_small`.
+
+    If each task holds its ``rows`` in ``task_order``, the result is in that order too. A broadcast
+    leaves the rows as they lie, so only a shuffle has to be followed by a sort.
+    """
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    joined = rows.join(lookup.hint("merge"), list(keys), "left")
+    return joined.sortWithinPartitions(*task_order) if task_order else joined
+
+
 def join_null_safe(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

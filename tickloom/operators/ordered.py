@@ -186,10 +186,7 @@ class OrderedGroups:
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add or replace one column for each measure."""
         own_slice = Window.partitionBy(*self.slice_key)
-        dealt = self.sliced
-        if self.n_tasks:
-            dealt = dealt.repartition(self.n_tasks, *self.slice_key)
-        scanned = dealt.withColumns(
+        scanned = self._dealt().withColumns(
             {name: measure.over(own_slice, self.order) for name, measure in measures.items()}
         )
         if self.cuts:
@@ -202,6 +199,18 @@ class OrderedGroups:
             scanned = scanned.withColumns(completed).drop("_carry")
         return replace(self, sliced=scanned, n_tasks=None)
 
+    def _dealt(self) -> DataFrame:
+        """The rows in ``n_tasks`` partitions, each slice whole in one.
+
+        A hash spreads small groups evenly, but piles several large ones up in some task. Ranges
+        follow the numbers of rows, so a task exceeds its share by about one slice at most. Finding
+        them takes another pass, which is spent only where groups were large enough to be cut.
+        """
+        if not self.n_tasks:
+            return self.sliced
+        deal = self.sliced.repartitionByRange if self.cuts else self.sliced.repartition
+        return deal(self.n_tasks, *self.slice_key)
+
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each slice of a cut group, with what the other slices contribute to it."""
         # This filter lets the optimizer skip an input that has no values, such as a join's probes.

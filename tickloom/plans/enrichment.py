@@ -4,7 +4,7 @@ Averages and last prices are consolidated over all exchanges, while the close is
 quote's own exchange. Null prices are skipped; zero, negative and NaN prices count as they are.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HALF_HOUR, interval_start
 from tickloom.operators.asof import as_of, over_span
 from tickloom.operators.calendar import TradingCalendar
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import broadcast_if_small, with_lookup
 from tickloom.operators.ordered import count, latest, total
 from tickloom.operators.slices import KeySample
 from tickloom.schemas import (
@@ -93,17 +93,26 @@ def prior_closes(
     )
 
 
-def with_price_moves(quotes: DataFrame, closes: DataFrame) -> DataFrame:
-    """Add ``close_pr`` and how far bid and ask have moved from it; null without a close."""
-    lookup = broadcast_if_small(closes.select(*VENUE_DAY, "close_pr"))
+def with_price_moves(
+    quotes: DataFrame, closes: DataFrame, task_order: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``close_pr`` and how far bid and ask have moved from it; null without a close.
+
+    If each task holds its quotes in ``task_order``, that order is kept.
+    """
+    lookup = closes.select(*VENUE_DAY, "close_pr")
     moves = {f"{side}_mv": F.col(side) - F.col("close_pr") for side in ("bid_pr", "ask_pr")}
-    return quotes.join(lookup, list(VENUE_DAY), "left").withColumns(moves)
+    return with_lookup(quotes, lookup, VENUE_DAY, task_order).withColumns(moves)
 
 
 def enrich_quotes(quotes: DataFrame, trades: DataFrame, closes: DataFrame) -> DataFrame:
-    """One enriched row per quote, from the trades of its date and :func:`prior_closes`."""
+    """One enriched row per quote, from the trades of its date and :func:`prior_closes`.
+
+    Each task has its rows by date, symbol and time, as the scan for the last trade leaves them.
+    """
     _, with_trade = with_trade_context(quotes, trades)
-    return with_price_moves(with_trade, closes).select(*ENRICHED_QUOTES.names)
+    with_moves = with_price_moves(with_trade, closes, task_order=[*SYMBOL_DAY, "event_tm"])
+    return with_moves.select(*ENRICHED_QUOTES.names)
 
 
 def enrich_history(quotes: DataFrame, trades: DataFrame, days: Iterable[date]) -> DataFrame:

@@ -47,7 +47,8 @@ def publish_history(quotes: DataFrame, trades: DataFrame, table: DatedTable) ->
 def _write_checked(
     enriched: DataFrame, quotes: DataFrame, days: list[date], table: DatedTable
 ) -> None:
-    table.replace_checked(enriched, days, partial(require_same_counts, quotes, by=["trade_dt"]))
+    check = partial(require_same_counts, quotes, by=["trade_dt"])
+    table.replace_checked(enriched, days, check, is_ordered=True)
     log.info("published %s to %s", ", ".join(map(str, days)), table.path)
 
 

@@ -79,13 +79,24 @@ class DatedTable:
         self._write(self._in_bounded_tasks(rows, n_rows) if is_few else self._regrouped(rows))
 
     def replace_checked(
-        self, rows: DataFrame, days: Sequence[date], check: Callable[[DataFrame], None]
+        self,
+        rows: DataFrame,
+        days: Sequence[date],
+        check: Callable[[DataFrame], None],
+        is_ordered: bool = False,
     ) -> None:
-        """Replace ``days`` by ``rows``, unless ``check`` raises when it sees them as written."""
+        """Replace ``days`` by ``rows``, unless ``check`` raises when it sees them as written.
+
+        ``is_ordered`` says that each task already has its rows by date and in the file order. Spark
+        cannot always tell, and would then hold them all in memory for a second sort.
+        """
         self.recover()
         folders = map(self._folder, days)
         old = [f"{own}/{name}" for own in folders for name in self._files.names(self._at(own))]
-        self._exchange(old, rows if len(days) <= FEW_DATES else self._regrouped(rows), check)
+        if len(days) <= FEW_DATES:
+            self._exchange(old, rows, check, is_ordered)
+        else:
+            self._exchange(old, self._regrouped(rows), check)
 
     def upsert(
         self, changes: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
@@ -151,6 +162,7 @@ class DatedTable:
         old_files: Sequence[str],
         rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
+        is_ordered: bool = False,
     ) -> None:
         """Write ``rows`` beside the table, and then move them in and ``old_files`` out.
 
@@ -158,7 +170,7 @@ class DatedTable:
         """
         with self._files.temporary_folder(self._pending) as folder:
             saved = replace(self, path=f"{folder}/rows")
-            saved._write(rows)
+            saved._write(rows, is_ordered)
             if check:
                 check(saved.read())
             self._files.write_text(f"{folder}/{COMPLETE_MARKER}", "\n".join(old_files))
@@ -200,10 +212,11 @@ class DatedTable:
     def _at(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, is_ordered: bool = False) -> None:
         rows = rows.select(*self.schema.names)
-        writer = rows.sortWithinPartitions(self.date_column, *self.file_order).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if not is_ordered:
+            rows = rows.sortWithinPartitions(self.date_column, *self.file_order)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.path)
 
     @property
